@@ -1,0 +1,69 @@
+"""Least squares through an MLlib pipeline, for designs with too many levels to solve directly."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormledger.models.linear import LABEL, Design, Level, LinearModel
+from stormledger.operators.missing import fill_numbers
+from stormledger.operators.profiling import value_counts
+
+_MAX_ITERATIONS = 1_000
+_TOLERANCE = 1e-12
+
+
+@dataclass(frozen=True)
+class IterativeSolver:
+    """Fits prepared `rows` by L-BFGS on sparse vectors, in memory linear in the levels."""
+
+    rows: DataFrame
+    medians: Mapping[str, float]
+
+    def solve(self, design: Design) -> LinearModel:
+        n, mean, variance = self.rows.agg(F.count(LABEL), F.avg(LABEL), F.var_pop(LABEL)).first()
+        if n == 0:
+            return LinearModel.untrained(design)
+
+        # The encoder drops each category's last level, which this order makes the most frequent.
+        counts = {name: {} for name in design.categories}
+        for row in value_counts(self.rows, design.categories).orderBy("n", "category").collect():
+            counts[row.column_name][row.category] = row.n
+        varying = {name: list(levels) for name, levels in counts.items() if len(levels) > 1}
+
+        intercept, weights, mse = mean, iter(()), variance
+        if varying or design.numbers:
+            rows = fill_numbers(self.rows, self.medians)
+            fitted = _pipeline(varying, design).fit(rows).stages[-1]
+            intercept, mse = fitted.intercept, fitted.summary.meanSquaredError
+            weights = iter(fitted.coefficients.toArray().tolist())
+
+        slopes = {name: next(weights) for name in design.numbers}
+        levels = {}
+        for name, sizes in counts.items():
+            *others, base = sizes
+            levels[name] = {level: Level(sizes[level], next(weights)) for level in others}
+            levels[name][base] = Level(sizes[base], 0.0)
+        medians = {name: self.medians[name] for name in slopes}
+        return LinearModel(n, intercept, slopes, medians, levels, mean, mse)
+
+
+def _pipeline(levels: Mapping[str, list[str]], design: Design) -> Pipeline:
+    stages = []
+    for name, labels in levels.items():
+        stages.append(StringIndexerModel.from_labels(labels, name, f"_{name}_code"))
+        stages.append(OneHotEncoder(inputCol=f"_{name}_code", outputCol=f"_{name}_indicators"))
+    inputs = [*design.numbers, *(f"_{name}_indicators" for name in levels)]
+    regression = LinearRegression(
+        featuresCol="_features",
+        labelCol=LABEL,
+        solver="l-bfgs",
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    )
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
+    return Pipeline(stages=[*stages, assembler, regression])
