@@ -4,15 +4,13 @@ Each analysis returns the numbers behind one printout or chart. Several read the
 once, so give them the saved table and not a view over the raw feeds.
 """
 
-import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger import feeds
-from stormledger.concurrency import for_each
 from stormledger.feeds import KEY, TARGET
 from stormledger.functions.numeric import log1p_clipped
 from stormledger.operators import correlation, distributions, profiling, trends
@@ -26,12 +24,10 @@ from stormledger.operators.quantiles import (
 from stormledger.operators.reshape import melt
 from stormledger.operators.rows import drop_null_rows, top_rows
 from stormledger.plans.features import load_merged
-from stormledger.sources.scratch import local_table, stage
-from stormledger.sources.tables import save_table, write_counted
+from stormledger.plans.reports import write_reports
+from stormledger.sources.scratch import stage
 from stormledger.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 GROUPINGS = ("incidentType", "declarationType", "state", "region")
 MONEY_AND_COUNTS = (
     *(name for name in feeds.SUMMARY_TOTALS if "Amount" in name),
@@ -53,7 +49,6 @@ ABBREVIATIONS = {"total": "", "Amount": "Amt"}
 
 TARGET_BINS = 60
 FEATURE_BINS = 50
-REPORT_INDEX = "exploration_index"
 
 
 def preview_rows(merged: DataFrame, k: int = 5) -> DataFrame:
@@ -195,9 +190,9 @@ def run_exploration(spark: SparkSession, workspace: Workspace) -> DataFrame:
     merged = load_merged(spark, workspace)
     ranking = stage(top_target_correlations(merged)).frame
     analyses: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "kde_grid": lambda table: kde_grid(table, ranking),
-        "pair_table": lambda table: pair_table(table, ranking),
-        "feature_signals": lambda table: feature_signals(table, ranking),
+        "kde_grid": partial(kde_grid, ranking=ranking),
+        "pair_table": partial(pair_table, ranking=ranking),
+        "feature_signals": partial(feature_signals, ranking=ranking),
         "top_target_correlations": lambda table: ranking,
         "log_corr_matrix": correlation.log_corr_matrix,
         "describe_numeric": profiling.describe_numeric,
@@ -218,15 +213,8 @@ def run_exploration(spark: SparkSession, workspace: Workspace) -> DataFrame:
         "yearly_counts": yearly_counts,
         "yearly_cost_trend": yearly_cost_trend,
     }
-
-    def write_report(name: str) -> tuple[str, int, int]:
-        report = analyses[name](merged)
-        return name, write_counted(report, workspace.report(name)), len(report.columns)
-
-    sizes = for_each(spark, analyses, write_report).values()
-    logger.info("Saved %d reports under %s", len(sizes), workspace.path("reports"))
-    index = local_table(spark, sizes, "report string, n_rows bigint, n_columns int").frame
-    return save_table(index.coalesce(1), workspace.report(REPORT_INDEX))
+    reports = {name: partial(analysis, merged) for name, analysis in analyses.items()}
+    return write_reports(spark, reports, workspace, "exploration_index")
 
 
 def _dated(merged: DataFrame) -> DataFrame:

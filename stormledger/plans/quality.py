@@ -29,9 +29,11 @@ from stormledger.plans.cleaning import (
     PA_DECLARED,
     Feeds,
     clean_declarations,
+    merged_disasters,
     typed_declarations,
     typed_projects,
 )
+from stormledger.plans.reports import write_reports
 from stormledger.sources.scratch import stage
 from stormledger.sources.tables import save_table
 from stormledger.sources.workspace import Workspace
@@ -190,6 +192,20 @@ def reconcile_obligations(merged: DataFrame, tolerance: float = 0.05) -> DataFra
     return amounts.withColumn("status", status)
 
 
+def run_audit(raw: Feeds, workspace: Workspace) -> DataFrame:
+    """Quarantine the rejected rows, overwrite one report per check, and list the reports' sizes."""
+    reports = {
+        "validation_rejects": lambda: quarantine_rejects(raw, workspace),
+        "raw_quality_report": lambda: raw_quality_report(raw),
+        "approx_distinct_counts": lambda: approx_distinct_counts(raw),
+        "key_coverage": lambda: key_coverage(raw),
+        "declaration_conflicts": lambda: declaration_conflicts(raw[DECLARATIONS]),
+        "repeated_projects": lambda: repeated_projects(raw[PUBLIC_ASSISTANCE]),
+        "reconcile_obligations": lambda: reconcile_obligations(merged_disasters(raw)),
+    }
+    return write_reports(raw[DECLARATIONS].sparkSession, reports, workspace, "audit_index")
+
+
 def _unreadable_values(table: DataFrame, source: str) -> DataFrame:
     by_kind = {
         "date": present(table, feeds.DATES),

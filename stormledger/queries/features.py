@@ -12,6 +12,7 @@ from stormledger.plans.features import DATE_FEATURES, INDICATORS, FeatureEncoder
 from stormledger.plans.forecasting import PROGRAM_FLAGS
 from stormledger.queries import inputs
 from stormledger.sources.scratch import local_table, stage
+from stormledger.sources.tables import read_named
 
 # The feature table's full schema. A column that was pruned as constant comes back as all null.
 FEATURE_TYPES = {
@@ -86,6 +87,6 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_state_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each disaster its state's latest earlier figures, and its cost per resident."""
-    indicators = inputs.table(spark, data_dir, "state_indicators")
+    indicators = read_named(spark, data_dir, "state_indicators")
     described = features.attach_state_indicators(inputs.merged(spark, data_dir), indicators)
     return described.select(KEY, "dataYear", *INDICATORS, "cost_per_resident")

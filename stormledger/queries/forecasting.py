@@ -8,6 +8,7 @@ from stormledger.plans import forecasting
 from stormledger.plans.forecasting import COST_DESIGN, COST_MODEL
 from stormledger.queries import inputs
 from stormledger.queries.projects import project_features
+from stormledger.sources.tables import read_named
 
 
 def train_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def indicator_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast recovery cost from a state's socio-economic figures in place of its identity."""
     trained = forecasting.train_indicator_model(
         inputs.merged(spark, data_dir),
-        inputs.table(spark, data_dir, "state_indicators"),
+        read_named(spark, data_dir, "state_indicators"),
         inputs.new_workspace(spark),
     )
     return trained.predictions.select(KEY, "split", LABEL, PREDICTED)

@@ -8,12 +8,13 @@ from stormledger.plans import editions, end_to_end, ingestion
 from stormledger.queries import inputs
 from stormledger.queries.features import FEATURE_TYPES
 from stormledger.sources import files
+from stormledger.sources.downloads import Downloads
 from stormledger.sources.tables import read_csv
 
 
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every source in the raw zone, and say of each download whether it landed or failed."""
-    downloads, workspace = inputs.downloads(spark, data_dir), inputs.new_workspace(spark)
+    downloads, workspace = Downloads.read(spark, data_dir), inputs.new_workspace(spark)
     return ingestion.run_ingestion(downloads, workspace, strict=False).drop("reason")
 
 
@@ -32,34 +33,34 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every source, infer each column's type from all its values, and report the schemas."""
     workspace = inputs.new_workspace(spark)
-    ingestion.run_ingestion(inputs.downloads(spark, data_dir), workspace, strict=False)
+    ingestion.run_ingestion(Downloads.read(spark, data_dir), workspace, strict=False)
     return ingestion.load_raw(spark, workspace.raw).schemas
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the downloads to the saved feature table, and return it with its key."""
-    result = end_to_end.run_end_to_end(inputs.downloads(spark, data_dir), inputs.new_workspace(spark))
+    result = end_to_end.run_end_to_end(Downloads.read(spark, data_dir), inputs.new_workspace(spark))
     return conform(result.features, FEATURE_TYPES)
 
 
 def clean_drifting_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the money per disaster in every edition of the project feed, whatever its columns."""
-    return editions.project_totals_by_edition(inputs.downloads(spark, data_dir))
+    return editions.project_totals_by_edition(Downloads.read(spark, data_dir))
 
 
 def download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records added, removed or changed between each source's last two downloads."""
-    return editions.download_changes(inputs.downloads(spark, data_dir))
+    return editions.download_changes(Downloads.read(spark, data_dir))
 
 
 def header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns added, removed or moved between each source's last two downloads."""
-    return editions.header_changes(inputs.downloads(spark, data_dir))
+    return editions.header_changes(Downloads.read(spark, data_dir))
 
 
 def _land(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The source as read back from the raw zone; no rows if none of its downloads is sound."""
     workspace = inputs.new_workspace(spark)
-    ingestion.ingest_source(inputs.downloads(spark, data_dir), source, workspace, strict=False)
+    ingestion.ingest_source(Downloads.read(spark, data_dir), source, workspace, strict=False)
     path = workspace.raw_table(source)
     return read_csv(spark, path) if files.exists(spark, path) else spark.range(0).drop("id")

@@ -2,28 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.concurrency import for_each
 from stormledger.operators.columns import select_present
 from stormledger.plans import cleaning
 from stormledger.plans.ingestion import load_feeds
-from stormledger.sources import files
-from stormledger.sources.downloads import Downloads
 from stormledger.sources.scratch import scratch_folder, stage
 from stormledger.sources.workspace import Workspace
-from stormledger.streaming.runner import read_stream
-
-
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
-
-
-def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, files.join(data_dir, f"{name}.parquet"), name)
-
-
-def downloads(spark: SparkSession, data_dir: str) -> Downloads:
-    names = ("downloads", "download_records")
-    return Downloads(*for_each(spark, names, lambda name: table(spark, data_dir, name)).values())
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:

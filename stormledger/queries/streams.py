@@ -3,52 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, PUBLIC_ASSISTANCE, SOURCES
-from stormledger.queries import inputs
 from stormledger.queries.cleaning import clean_declarations
 from stormledger.sources.scratch import scratch_folder
+from stormledger.sources.tables import read_named
 from stormledger.streaming import cleaning, ingestion, model_updates, totals
+from stormledger.streaming.runner import read_stream
 
 
 def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land CSV records as they arrive, quarantine malformed ones, and count both per download."""
-    records = inputs.stream(spark, data_dir, "download_records")
-    log = inputs.table(spark, data_dir, "downloads")
+    records = read_stream(spark, data_dir, "download_records")
+    log = read_named(spark, data_dir, "downloads")
     return ingestion.stream_ingest_records(records, log, scratch_folder(spark)).result()
 
 
 def stream_collapse_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per disaster while its declaration rows arrive in any order."""
-    declarations = inputs.stream(spark, data_dir, DECLARATIONS)
+    declarations = read_stream(spark, data_dir, DECLARATIONS)
     return cleaning.stream_collapse_declarations(declarations, scratch_folder(spark)).result()
 
 
 def stream_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the merged table current while all three feeds arrive as streams."""
-    streams = [inputs.stream(spark, data_dir, source) for source in SOURCES]
+    streams = [read_stream(spark, data_dir, source) for source in SOURCES]
     return cleaning.stream_cleaning(*streams, scratch_folder(spark)).result()
 
 
 def stream_revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-disaster totals of changed projects, each revision replacing the one before."""
-    updates = inputs.stream(spark, data_dir, "project_updates")
+    updates = read_stream(spark, data_dir, "project_updates")
     return totals.stream_revised_totals(updates, scratch_folder(spark)).result()
 
 
 def stream_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the volume and lateness of project changes per day, despite redeliveries."""
-    updates = inputs.stream(spark, data_dir, "project_updates")
+    updates = read_stream(spark, data_dir, "project_updates")
     return totals.stream_daily_updates(updates, scratch_folder(spark)).result()
 
 
 def stream_yearly_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running obligations per declaration year and incident type as projects arrive."""
-    projects = inputs.stream(spark, data_dir, PUBLIC_ASSISTANCE)
+    projects = read_stream(spark, data_dir, PUBLIC_ASSISTANCE)
     disasters = clean_declarations(spark, data_dir)
     return totals.stream_yearly_obligations(projects, disasters, scratch_folder(spark)).result()
 
 
 def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a cost model as financial summaries arrive, and return its latest weights."""
-    summaries = inputs.stream(spark, data_dir, DISASTER_SUMMARIES)
+    summaries = read_stream(spark, data_dir, DISASTER_SUMMARIES)
     disasters = clean_declarations(spark, data_dir)
     return model_updates.stream_model_updates(summaries, disasters, scratch_folder(spark)).result()

@@ -6,13 +6,14 @@ from stormledger.feeds import KEY, PROJECT_AMOUNTS, PUBLIC_ASSISTANCE
 from stormledger.plans import updates
 from stormledger.plans.ingestion import load_feed, load_feeds
 from stormledger.queries import inputs
+from stormledger.sources.tables import read_named
 
 
 def upsert_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the project feed, merge the updates into it, and return each current project."""
     workspace = inputs.new_workspace(spark)
     updates.store_projects(load_feed(spark, data_dir, PUBLIC_ASSISTANCE), workspace)
-    table = updates.upsert_projects(inputs.table(spark, data_dir, "project_updates"), workspace)
+    table = updates.upsert_projects(read_named(spark, data_dir, "project_updates"), workspace)
     return table.read().select(
         "id", KEY, "pwNumber", "projectStatus", *PROJECT_AMOUNTS, "lastRefresh", "outcome"
     )
@@ -22,6 +23,6 @@ def refresh_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merged table, apply the project updates, and total only the disasters touched."""
     workspace = inputs.new_workspace(spark)
     updates.store_merged(load_feeds(spark, data_dir), workspace)
-    updates.upsert_projects(inputs.table(spark, data_dir, "project_updates"), workspace)
+    updates.upsert_projects(read_named(spark, data_dir, "project_updates"), workspace)
     table = updates.refresh_merged(spark, workspace)
     return table.read().select(KEY, *PROJECT_AMOUNTS, "numProjects", "touched")

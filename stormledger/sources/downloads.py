@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.concurrency import for_each
 from stormledger.feeds import ROW_ID, SOURCES
 from stormledger.functions.csv_text import count_fields, split_fields, split_values
 from stormledger.functions.names import quoted, sql_list, sql_text
-from stormledger.operators.joins import join_lookup
+from stormledger.operators.joins import join_lookup, only_keys_of
 from stormledger.sources.scratch import Measured
+from stormledger.sources.tables import read_named
 
 LANDED = "landed"
 FAILED = "failed"
@@ -28,6 +31,12 @@ class Downloads:
     log: DataFrame
     records: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Downloads":
+        """From the tables `downloads` and `download_records` in `folder`."""
+        tables = for_each(spark, ["downloads", "download_records"], partial(read_named, spark, folder))
+        return cls(*tables.values())
+
     def check(self) -> DataFrame:
         """One row per download: `status`, the `reason` for a failure, counts and header `columns`.
 
@@ -64,8 +73,7 @@ class Downloads:
 
     def of(self, chosen: Measured) -> "Downloads":
         """Only the downloads in `chosen`, a measured part of the log."""
-        ids = chosen.narrowed(chosen.frame.select("download_id"))
-        return Downloads(chosen.frame, join_lookup(self.records, ids, ["download_id"], "semi"))
+        return Downloads(chosen.frame, only_keys_of(self.records, chosen, ["download_id"]))
 
     def table(self, download_id: int, header: Sequence[str]) -> DataFrame:
         """One sound download as text columns, after a `row_id` that keeps its order."""

@@ -8,10 +8,11 @@ from stormledger.functions.csv_text import null_if_missing
 from stormledger.functions.names import column
 from stormledger.sources import files
 
-# Spark's defaults escape quotes with a backslash and trim text; both would corrupt these feeds.
+# By default Spark escapes quotes with a backslash, trims text and drops quoted NUL characters.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -64,6 +65,11 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(write_parquet(df, path))
 
 
+def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet file or folder `<name>.parquet` in `folder`."""
+    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
+
+
 def find_table(spark: SparkSession, folder: str, name: str, stage: str) -> str:
     """The path of `<name>.parquet` or else `<name>.csv` in `folder`, which `stage` produces.
 

@@ -5,7 +5,6 @@ batch numbers, so a batch that Spark replays after a stop finds its own earlier
 counted twice. No job uses a watermark, because a record counts however late it arrives.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -42,14 +41,14 @@ class StreamJob:
 
 
 def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet file or folder at `path` under the stated schema of `table`."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
+    """Stream the Parquet file or folder `<name>.parquet` in `folder` under its stated schema."""
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path to a single file, but takes a pattern that matches only it.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+    return reader.parquet(files.join(folder, "{" + name + ".parquet}"))
 
 
 def start_stream(
