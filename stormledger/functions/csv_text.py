@@ -37,7 +37,9 @@ MISSING_TOKENS = (
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED_AT_FIELD_START = sql_text(f'"(?<![^,]"){_INSIDE_QUOTES}"')
 _FIELD_AFTER_COMMA = sql_text(f',((?:"{_INSIDE_QUOTES}")?+[^,]*+)')
-_QUOTED_AND_REST = sql_text(rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)')
+
+# In a quoted field: the opening quote, a doubled quote, or the closing one and any text after it.
+_QUOTING = sql_text(r'(?s)\A"|"(")|"(.*+)')
 
 
 def count_fields(name: str) -> Column:
@@ -55,14 +57,25 @@ def count_fields(name: str) -> Column:
            {count(record)})""")
 
 
+def split_raw(name: str) -> Column:
+    """The record's fields as they stand, quotes and all, for when only a few will be read."""
+    return F.expr(_raw_fields_sql(name))
+
+
+def value_at(raw_fields: str, index: str) -> Column:
+    """The value at the 0-based SQL `index` of a `split_raw` column; null if there is none."""
+    return F.expr(_value_sql(_unquoted_sql(f"get({quoted(raw_fields)}, {index})")))
+
+
 def split_fields(name: str) -> Column:
     """The record's fields as an array of text, with their quoting undone."""
-    return F.expr(_fields_sql(name))
+    return F.expr(f"transform({_raw_fields_sql(name)}, raw -> {_unquoted_sql('raw')})")
 
 
 def split_values(name: str) -> Column:
     """Like `split_fields`, with null in place of each missing-value token."""
-    return F.expr(f"transform({_fields_sql(name)}, field -> {_value_sql('field')})")
+    value = f"""if(startswith(raw, '"'), {_value_sql(_inside_sql("raw"))}, {_value_sql("raw")})"""
+    return F.expr(f"transform({_raw_fields_sql(name)}, raw -> {value})")
 
 
 def null_if_missing(name: str) -> Column:
@@ -70,16 +83,21 @@ def null_if_missing(name: str) -> Column:
     return F.expr(_value_sql(quoted(name)))
 
 
-def _fields_sql(name: str) -> str:
+def _raw_fields_sql(name: str) -> str:
     record = quoted(name)
-    inside = f"""replace(regexp_extract(raw, {_QUOTED_AND_REST}, 1), '""', '"')"""
-    rest = f"regexp_extract(raw, {_QUOTED_AND_REST}, 2)"
     return f"""
         if(contains({record}, '"'),
-           transform(regexp_extract_all(',' || {record}, {_FIELD_AFTER_COMMA}),
-                     raw -> if(startswith(raw, '"'), {inside} || {rest}, raw)),
+           regexp_extract_all(',' || {record}, {_FIELD_AFTER_COMMA}),
            split({record}, ','))"""
 
 
+def _unquoted_sql(raw: str) -> str:
+    return f"""if(startswith({raw}, '"'), {_inside_sql(raw)}, {raw})"""
+
+
+def _inside_sql(raw: str) -> str:
+    return f"regexp_replace({raw}, {_QUOTING}, '$1$2')"
+
+
 def _value_sql(text: str) -> str:
     return f"if({text} IN ({sql_list(MISSING_TOKENS)}), NULL, {text})"

@@ -26,14 +26,13 @@ _INTEGER = sql_text(r"\A *+[+-]?+\d++ *+\z")
 def parse_timestamp(name: str) -> Column:
     """An ISO 8601 date or date and time as a zone-less UTC time, in any session time zone."""
     text = quoted(name)
-    bare = f"trim({text})"
-    clock_time = f"try_cast(substr({bare}, 1, length({bare}) - 6) AS timestamp_ntz)"
-    hours = f"int(substr({bare}, -6, 3))"
-    minutes = f"int(substr({bare}, -6, 1) || substr({bare}, -2))"
+    offset = f"substr(rtrim({text}), -6)"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE {_UTC_TIMESTAMP} THEN try_cast(replace({text}, 'Z') AS timestamp_ntz)
+        CASE WHEN {text} RLIKE {_UTC_TIMESTAMP}
+             THEN try_cast(replace({text}, 'Z') AS timestamp_ntz)
              WHEN {text} RLIKE {_OFFSET_TIMESTAMP}
-             THEN {clock_time} - make_dt_interval(0, {hours}, {minutes})
+             THEN try_cast(replace({text}, {offset}) AS timestamp_ntz)
+                  - cast({offset} AS INTERVAL HOUR TO MINUTE)
         END""")
 
 

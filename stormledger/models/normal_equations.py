@@ -6,7 +6,7 @@ year) and by which numbers were missing. Because they add up, the same pass serv
 cells with any imputed values: all folds, all years of a backtest, every subset of predictors.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
@@ -25,13 +25,13 @@ MAX_SUM_ROWS = 1_000_000
 _NOISE = 1e-12
 
 
-def moment_sums(values: Sequence[str], weight: str = "1L") -> dict[str, Column]:
-    """Aggregates for the count, sums and sums of products of these SQL expressions."""
-    sums = {"n": weight}
-    sums.update({f"sum_{i}": f"{weight} * {value}" for i, value in enumerate(values)})
+def moment_sums(values: Sequence[str], weight: str = "1L") -> dict[str, str]:
+    """Named SQL aggregates for the count, sums and sums of products of these SQL expressions."""
+    terms = {"n": weight}
+    terms.update({f"sum_{i}": f"{weight} * {value}" for i, value in enumerate(values)})
     for (i, a), (j, b) in combinations_with_replacement(enumerate(values), 2):
-        sums[f"product_{i}_{j}"] = f"{weight} * {a} * {b}"
-    return {name: F.expr(f"sum({term}) AS {name}") for name, term in sums.items()}
+        terms[f"product_{i}_{j}"] = f"{weight} * {a} * {b}"
+    return {name: f"sum({term.removeprefix('1L * ')})" for name, term in terms.items()}
 
 
 @dataclass(frozen=True)
@@ -201,42 +201,49 @@ class CellSums:
 
 
 def _aggregate(rows: DataFrame, design: Design, cell: str, origin: Mapping[str, float]) -> DataFrame:
-    """Sum per combination of levels first, so that only those few rows are rolled up."""
-    numbers = [quoted(name) for name in origin]
-    values = [f"coalesce({quoted(name)} - {start!r}D, 0D)" for name, start in origin.items()]
-    values = {f"z{i}": value for i, value in enumerate([*values, LABEL])}
-    pattern = " + ".join(["0L", *(f"if({x} IS NULL, {1 << i}L, 0L)" for i, x in enumerate(numbers))])
+    """Rows of sums by `cell`, by the bit mask `missing`, and by zero, one or two `levels`."""
+    offsets = [f"coalesce({quoted(name)} - {start!r}D, 0D)" for name, start in origin.items()]
+    values = {f"z{i}": value for i, value in enumerate([*offsets, f"coalesce({LABEL}, 0D)"])}
+    bits = [f"if({quoted(name)} IS NULL, {1 << i}L, 0L)" for i, name in enumerate(origin)]
     categories = {f"c{i}": quoted(name) for i, name in enumerate(design.categories)}
-    columns = {"cell": quoted(cell), "missing": pattern, **categories, **values}
+    columns = {"cell": quoted(cell), "missing": " | ".join(["0L", *bits]), **categories, **values}
+    rows = rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
     moments = moment_sums(list(values))
-    summed = (
-        rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
-        .groupBy("cell", "missing", *categories)
-        .agg(*moments.values())
+    sums = [name for name in moments if name.startswith("sum_")]
+    products = [name for name in moments if name.startswith("product_")]
+    counted = [F.expr("count(*) AS n"), _array_of(map(moments.get, sums), "sums")]
+    overall = rows.groupBy("cell", "missing").agg(
+        *counted,
+        _array_of(map(moments.get, products), "products"),
+        F.expr(f"array_repeat(string(NULL), {len(categories)}) AS levels"),
     )
-    if categories:
-        groupings = [
-            ["cell", "missing"],
-            *(["cell", "missing", name] for name in categories),
-            *(["cell", *pair] for pair in combinations(categories, 2)),
-        ]
-        summed = summed.groupingSets(groupings, "cell", "missing", *categories).agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in moments)
+    if not categories:
+        return overall
+
+    # Summing per combination of levels first leaves only a few rows to be rolled up.
+    groupings = [
+        *(["cell", "missing", name] for name in categories),
+        *(["cell", *pair] for pair in combinations(categories, 2)),
+    ]
+    by_level = (
+        rows.groupBy("cell", "missing", *categories)
+        .agg(*counted)
+        .groupingSets(groupings, "cell", "missing", *categories)
+        .agg(F.expr("sum(n) AS n"), _array_of((f"sum(sums[{i}])" for i in range(len(sums))), "sums"))
+        .selectExpr(
+            "cell",
+            "missing",
+            "n",
+            "if(missing IS NULL, NULL, sums) AS sums",
+            f"array({', '.join(categories)}) AS levels",
         )
-
-    def gathered(prefix: str) -> str:
-        return f"array({', '.join(name for name in moments if name.startswith(prefix))})"
-
-    no_level = " AND ".join(["true", *(f"{name} IS NULL" for name in categories)])
-    return summed.selectExpr(
-        "cell",
-        "missing",
-        "n",
-        f"cast(array({', '.join(categories)}) AS array<string>) AS levels",
-        f"if(missing IS NULL, NULL, {gathered('sum_')}) AS sums",
-        f"if({no_level}, {gathered('product_')}, NULL) AS products",
     )
+    return overall.unionByName(by_level, allowMissingColumns=True)
+
+
+def _array_of(aggregates: Iterable[str], name: str) -> Column:
+    return F.expr(f"array({', '.join(aggregates)}) AS {name}")
 
 
 def _symmetric(upper: np.ndarray, size: int) -> np.ndarray:

@@ -99,7 +99,8 @@ def _training_medians(
         f"_set int, {quoted(cell)} int",
     )
     per_set = join_lookup(counts.frame, membership, [cell], "inner")
-    found = exact_quantiles(per_set, ["_set", "column_name"], "value", MEDIAN, weight="n")
+    by = ["_set", "column_name"]
+    found = exact_quantiles(per_set, by, "value", MEDIAN, weight="n", max_rows=counts.n_rows)
     medians = {key: dict.fromkeys(design.numbers, 0.0) for key in training_sets}
     for key, name, median in found.collect():
         medians[key][name] = median

@@ -38,12 +38,14 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     aggregates: Sequence[Column] = (),
     weight: str | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """One row per group: the `by` columns, the named quantiles of `value`, then `aggregates`.
 
     A quantile p lies at position p * (n - 1) of the n sorted non-null values, and is null without
     values. Null is a group key like any other. `weight` names a column of positive whole numbers
     that say how often each row counts. `df` is read more than once, so it should be cheap to read.
+    A caller that knows a bound on the rows of any group can give it as `max_rows` to save a scan.
     """
     limit = MAX_GROUP_ROWS.get(df.sparkSession)
     keys = [quoted(name) for name in by]
@@ -55,6 +57,8 @@ def exact_quantiles(
     def by_sorting(small: DataFrame) -> DataFrame:
         return _rank_by_sorting(small, keys).groupBy(*keys).agg(*picks, *aggregates)
 
+    if max_rows is not None and max_rows <= limit:
+        return by_sorting(rows)
     sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *aggregates)
     oversized = sizes.where(f"_rows > {limit}").drop("_rows")
     if oversized.isEmpty():

@@ -6,10 +6,11 @@ shuffle, and the joins reuse that partitioning: the whole stage shuffles each fe
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,9 +204,8 @@ def run_cleaning(
     path = workspace.processed_table(name)
     table = save_table(watch("validate", validate(_clean_and_merge(raw, watch))), path)
 
-    row_counts = {step: observed.get.get("n_rows") for step, observed in observations.items()}
+    row_counts = {step: _observed_rows(observed) for step, observed in observations.items()}
     if not all(row_counts.values()):
-        # Spark cuts branches out of a running plan once an input proves empty, counters included.
         row_counts = {row.stage: row.n_rows for row in stage_row_counts(raw).collect()}
     logger.info("Saved the merged table to %s; rows after each step: %s", path, row_counts)
     return CleaningResult(path, table, row_counts)
@@ -255,6 +255,14 @@ def _clean_and_merge(raw: Feeds, watch: Watcher) -> DataFrame:
     return post_merge_clean(disasters)
 
 
+def _observed_rows(observation: Observation) -> int | None:
+    """The count, or None if Spark cut its branch out of the plan because an input proved empty."""
+    try:
+        return observation.get.get("n_rows")
+    except Py4JJavaError:
+        return None
+
+
 def _count_steps(keys: DataFrame, **counts: str) -> DataFrame:
     rows = ", ".join(f"'{step}', {STEPS.index(step) + 1}, {step}" for step in counts)
     return keys.agg(*(F.expr(f"{count} AS {step}") for step, count in counts.items())).selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.feeds import KEY, PROJECT_MONEY_KEYWORDS, PUBLIC_ASSISTANCE
+from stormledger.functions.csv_text import value_at
 from stormledger.functions.parsing import parse_integer, parse_money
 from stormledger.operators.rows import top_rows_per_group
 from stormledger.sources.downloads import LANDED, Downloads, field
@@ -27,7 +28,7 @@ def project_totals_by_edition(downloads: Downloads) -> DataFrame:
         .withColumn(KEY, field(KEY))
         .withColumn(KEY, parse_integer(KEY))
         .selectExpr("*", f"explode(if({KEY} IS NULL, NULL, money_positions)) AS i")
-        .selectExpr("download_id", KEY, "columns[i] AS column_name", "get(fields, i) AS amount")
+        .withColumns({"column_name": F.expr("columns[i]"), "amount": value_at("fields", "i")})
         .groupBy("download_id", KEY, "column_name")
         .agg(F.sum(parse_money("amount")).alias("amount"))
     )

@@ -15,12 +15,15 @@ from stormledger import feeds
 from stormledger.feeds import KEY, ROW_ID, TARGET
 from stormledger.functions.names import quoted, sql_list, sql_text
 from stormledger.functions.numeric import expm1_clipped, log1p_clipped
+from stormledger.functions.text import normalize_category
 from stormledger.models.linear import LABEL, PREDICTED, Design, LinearModel, read_terms, score_each
 from stormledger.models.metrics import regression_metrics
 from stormledger.models.training import TrainingSets, fit, fit_each, forward_selection
 from stormledger.operators.casting import flags_to_int
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.missing import fill_numbers
+from stormledger.operators.quantiles import column_quantiles
+from stormledger.operators.reshape import melt
 from stormledger.operators.rows import assign_folds, train_test_split
 from stormledger.plans.features import (
     DATE_FEATURES,
@@ -60,6 +63,7 @@ SCENARIOS = {
 }
 
 _IN_TRAINING = "split = 'train'"
+_ERROR = f"{LABEL} - {PREDICTED}"
 
 
 @dataclass(frozen=True)
@@ -168,6 +172,38 @@ def forecast_pending_costs(merged: DataFrame, workspace: Workspace) -> DataFrame
     return save_table(forecasts, workspace.path("final", "forecasts.parquet"))
 
 
+def forecast_cost_ranges(merged: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """A dollar range around the estimate for each disaster that has no cost yet.
+
+    The model learns from the known costs in the training split. The range is the central
+    `coverage` of its errors on the known costs in the test split, so it assumes no distribution.
+    """
+    examples = cost_examples(merged)
+    known = examples.where(f"{TARGET} > 0")
+    model = fit(known.where(_IN_TRAINING), COST_DESIGN)
+    errors = model.score(known.where(f"NOT {_IN_TRAINING}")).selectExpr(f"{_ERROR} AS error")
+    tails = {"low_cost": (1 - coverage) / 2, "high_cost": (1 + coverage) / 2}
+    offsets = {"predicted_cost": 0.0, **column_quantiles(errors, ["error"], tails)["error"]}
+    logs = model.score(examples.where(f"{TARGET} = 0")).select(
+        KEY, *((F.col(PREDICTED) + F.lit(offset)).alias(name) for name, offset in offsets.items())
+    )
+    return logs.withColumns({name: expm1_clipped(name) for name in offsets})
+
+
+def errors_by_segment(predictions: DataFrame) -> DataFrame:
+    """The log-scale errors per level of each category. A positive `bias` means forecasts too low."""
+    errors = predictions.withColumn("error", F.expr(_ERROR))
+    return (
+        melt(errors, feeds.CATEGORIES, normalize_category, keep=["error"])
+        .groupBy("column_name", F.expr("value AS category"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(error) AS bias"),
+            F.expr("avg(abs(error)) AS mae"),
+        )
+    )
+
+
 def cost_scenarios(
     examples: DataFrame, model: LinearModel, scenarios: Mapping[str, Mapping[str, str]] = SCENARIOS
 ) -> DataFrame:

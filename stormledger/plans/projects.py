@@ -101,6 +101,29 @@ def category_cost_trend(projects: DataFrame, merged: DataFrame) -> DataFrame:
     return totals.join(exact_quantiles(amounts, cell, "totalObligated", {"median_cost": 0.5}), cell)
 
 
+def obligation_pace(projects: DataFrame, merged: DataFrame) -> DataFrame:
+    """How fast money is committed: obligations per incident type and year since declaration.
+
+    `cumulative_share` tells how much of its final cost a recent disaster can be expected to show.
+    A year is 365 days, and only positive obligations with both dates count.
+    """
+    kinds = normalize_categories(merged, ["incidentType"])
+    disasters = stage(kinds.select(KEY, "incidentType", "declarationDate"))
+    own = parse_timestamps(typed_projects(projects), ["lastObligationDate"]).select(
+        KEY, "totalObligated", "lastObligationDate"
+    )
+    of_kind = Window.partitionBy("incidentType")
+    so_far = F.sum("obligated").over(of_kind.orderBy("years_since"))
+    return (
+        join_lookup(own, disasters, [KEY], "inner")
+        .withColumn("days", elapsed_days("declarationDate", "lastObligationDate"))
+        .groupBy("incidentType", F.expr("if(totalObligated > 0, days div 365, NULL) years_since"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(totalObligated) AS obligated"))
+        .where("years_since IS NOT NULL")
+        .withColumn("cumulative_share", so_far / F.sum("obligated").over(of_kind))
+    )
+
+
 def approx_project_quantiles(projects: DataFrame) -> DataFrame:
     """Estimated `PERCENTS` of every money column, in a single scan."""
     amounts = melt(typed_projects(projects), project_money_names(projects))

@@ -15,6 +15,7 @@ from stormledger.feeds import (
     ROW_ID,
     TARGET,
 )
+from stormledger.functions.aggregates import varies
 from stormledger.functions.names import quoted, sql_list
 from stormledger.functions.parsing import parse_flag, parse_number, parse_timestamp
 from stormledger.functions.text import normalize_label
@@ -123,22 +124,27 @@ def key_coverage(raw: Feeds) -> DataFrame:
 
 
 def declaration_conflicts(declarations: DataFrame) -> DataFrame:
-    """The attributes on which a disaster's rows disagree, the value kept and the rows overruled."""
+    """The attributes on which a disaster's rows disagree, the value kept and the rows overruled.
+
+    Few attributes are in dispute. A first pass finds them, so that only their cells are shuffled.
+    """
 
     def comparable(name: str) -> Column:
         return normalize_label(name) if name in feeds.CATEGORIES else as_text(name)
 
-    # Most rows of a disaster agree on everything, so they are merged before being split by column.
-    variants = (
-        typed_declarations(declarations)
-        .groupBy(KEY, *ATTRIBUTES)
-        .agg(F.expr("count(*) AS n"), F.expr("min(precedence) AS precedence"))
+    rows = typed_declarations(declarations)
+    if_varying = [F.when(varies(name), name) for name in ATTRIBUTES]
+    suspects = stage(
+        rows.groupBy(KEY)
+        .agg(F.array_compact(F.array(*if_varying)).alias("varying"))
+        .where("array_size(varying) > 0")
     )
+    disputed = join_lookup(rows, suspects, [KEY], "inner")
     return (
-        melt(variants, ATTRIBUTES, comparable, keep=[KEY, "n", "precedence"])
-        .where("value IS NOT NULL")
+        melt(disputed, ATTRIBUTES, comparable, keep=[KEY, "precedence", "varying"])
+        .where("value IS NOT NULL AND array_contains(varying, column_name)")
         .groupBy(KEY, "column_name", "value")
-        .agg(F.expr("sum(n) AS n"), F.expr("min(precedence) AS precedence"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(precedence) AS precedence"))
         .groupBy(KEY, "column_name")
         .agg(
             F.expr("count(*) AS n_values"),

@@ -14,7 +14,7 @@ from stormledger.operators.casting import parse_timestamps
 from stormledger.operators.columns import conform, drop_columns
 from stormledger.operators.joins import only_keys_of
 from stormledger.operators.missing import fill_zero
-from stormledger.operators.rows import keep_last
+from stormledger.operators.rows import top_rows_per_group
 from stormledger.plans.cleaning import (
     Feeds,
     clean_public_assistance,
@@ -61,7 +61,7 @@ def store_projects(projects: DataFrame, workspace: Workspace) -> KeyedTable:
     if table.version() is None:
         unnamed = projects.where(f"{PROJECT_ID} IS NULL")
         write_parquet(unnamed, workspace.quarantine("projects_without_id"))
-        current = keep_last(project_versions(projects, ROW_ID, False), [PROJECT_ID], PRECEDENCE)
+        current = _latest(project_versions(projects, ROW_ID, is_update=False))
         table.commit(
             current.selectExpr("*", "'kept' AS outcome", "bigint(NULL) AS replaced_disaster")
         )
@@ -77,7 +77,7 @@ def upsert_projects(updates: DataFrame, workspace: Workspace) -> KeyedTable:
     unnamed = updates.where(f"{PROJECT_ID} IS NULL").dropDuplicates(["update_id"])
     KeyedTable(spark, workspace.quarantine("updates_without_id"), ["update_id"]).commit(unnamed)
 
-    offered = stage(keep_last(project_versions(updates, "update_id", True), [PROJECT_ID], PRECEDENCE))
+    offered = stage(_latest(project_versions(updates, "update_id", is_update=True)))
     rank = f"struct({', '.join(PRECEDENCE)})"
     rivals = only_keys_of(stored, offered, [PROJECT_ID]).selectExpr(
         PROJECT_ID, f"{rank} AS _rank", "outcome AS _outcome", f"{KEY} AS replaced_disaster"
@@ -125,3 +125,8 @@ def refresh_merged(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     refreshed = fill_zero(refreshed, sums).withColumn("touched", F.lit(True))
     table.commit(conform(refreshed, dict(stored.dtypes)), latest)
     return table
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last(name) for name in PRECEDENCE]
+    return top_rows_per_group(versions, [PROJECT_ID], order, 1).drop("position")

@@ -39,13 +39,18 @@ def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every disaster by five-fold cross-validation, from a model that never saw it."""
-    validated = forecasting.cross_validate(inputs.merged(spark, data_dir), inputs.new_workspace(spark))
-    return validated.predictions.select(KEY, "fold", LABEL, PREDICTED)
+    return _cross_validated(spark, data_dir).select(KEY, "fold", LABEL, PREDICTED)
+
+
+def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for which states and kinds of disaster the cross-validated forecasts are off."""
+    return forecasting.errors_by_segment(_cross_validated(spark, data_dir))
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each year's disasters with a model trained only on earlier years."""
-    tested = forecasting.backtest_by_year(inputs.merged(spark, data_dir), inputs.new_workspace(spark))
+    merged = inputs.merged(spark, data_dir)
+    tested = forecasting.backtest_by_year(merged, inputs.new_workspace(spark))
     return tested.predictions.select(KEY, "declaration_year", "n_train", LABEL, PREDICTED)
 
 
@@ -60,6 +65,11 @@ def forecast_pending_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_pending_costs(merged, inputs.new_workspace(spark))
 
 
+def forecast_cost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give an 80% dollar range for every disaster that has no recovery cost on record yet."""
+    return forecasting.forecast_cost_ranges(inputs.merged(spark, data_dir))
+
+
 def indicator_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast recovery cost from a state's socio-economic figures in place of its identity."""
     trained = forecasting.train_indicator_model(
@@ -79,3 +89,8 @@ def project_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.cost_examples(inputs.merged(spark, data_dir))
+
+
+def _cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = inputs.merged(spark, data_dir)
+    return forecasting.cross_validate(merged, inputs.new_workspace(spark)).predictions

@@ -20,6 +20,12 @@ def category_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return projects.category_cost_trend(raw[PUBLIC_ASSISTANCE], merged_disasters(raw))
 
 
+def obligation_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each incident type's money is committed by each year after declaration."""
+    raw = load_feeds(spark, data_dir)
+    return projects.obligation_pace(raw[PUBLIC_ASSISTANCE], merged_disasters(raw))
+
+
 def project_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the spread of project sizes within every disaster, with exact quartiles."""
     return projects.project_cost_profile(_feed(spark, data_dir))

@@ -27,6 +27,15 @@ SELECT year(declarationDate)::INT AS declaration_year, category, count(*) AS n_r
 FROM ({TYPED_PROJECTS}) p JOIN merged USING (disasterNumber)
 WHERE declarationDate IS NOT NULL GROUP BY declaration_year, category"""
 
+OBLIGATIONS_BY_AGE = f"""{WITH_MERGED}
+SELECT *, sum(obligated) OVER (PARTITION BY incidentType ORDER BY years_since)
+          / sum(obligated) OVER (PARTITION BY incidentType) AS cumulative_share
+FROM (SELECT {category("d.incidentType")} AS incidentType,
+             {days("declarationDate", "lastObligationDate")} // 365 AS years_since,
+             count(*) AS n_rows, sum(p.totalObligated) AS obligated
+      FROM ({TYPED_PROJECTS}) p JOIN merged d USING (disasterNumber)
+      WHERE p.totalObligated > 0 AND years_since IS NOT NULL GROUP BY 1, 2)"""
+
 PROJECT_SIZE_PROFILES = f"""
 SELECT disasterNumber, {NUMERIC_STATISTICS}
 FROM (SELECT disasterNumber, projectAmount AS v FROM ({TYPED_PROJECTS}))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from stormledger.concurrency import for_each
 from stormledger.feeds import ROW_ID, SOURCES
-from stormledger.functions.csv_text import count_fields, split_fields, split_values
+from stormledger.functions.csv_text import (
+    count_fields,
+    split_fields,
+    split_raw,
+    split_values,
+    value_at,
+)
 from stormledger.functions.names import quoted, sql_list, sql_text
 from stormledger.operators.joins import join_lookup, only_keys_of
 from stormledger.sources.scratch import Measured
@@ -85,13 +91,13 @@ class Downloads:
         )
 
     def parsed(self, chosen: Measured) -> DataFrame:
-        """The records of the `chosen` rows of `check`, each with its `fields` and its `columns`.
+        """The records of the `chosen` rows of `check`, with their raw `fields` and `columns`.
 
         Downloads with different headers are read in one scan; see `field`.
         """
         records = self.records.where("csv_text != ''")
         matched = join_lookup(records, chosen, ["download_id"], "inner")
-        return matched.withColumn("fields", split_values("csv_text")).drop("csv_text")
+        return matched.withColumn("fields", split_raw("csv_text")).drop("csv_text")
 
 
 def with_header_columns(log: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def record_fault() -> Column:
 
 def field(name: str) -> Column:
     """The value under this header name in a parsed record; null if the header lacks it."""
-    return F.expr(f"get(fields, int(array_position(columns, {sql_text(name)})) - 1)")
+    return value_at("fields", f"int(array_position(columns, {sql_text(name)})) - 1")
 
 
 def unique_names(header: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:

@@ -35,6 +35,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application created removed when the application ends."""
+    file_system, location = _open(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -50,11 +50,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def stage(df: DataFrame) -> Measured:
-    """Compute `df` once into a scratch table, measuring it on the way."""
+    """Compute and measure `df` once, into a new table that lasts until the application ends."""
     spark = df.sparkSession
     path = scratch_folder(spark)
     size = Observation()
-    df.observe(size, *_size_of(df)).write.parquet(path)
+    df.observe(size, *_size_of(df)).write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
     return Measured(spark.read.schema(df.schema).parquet(path), **size.get)
 
 

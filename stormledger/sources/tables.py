@@ -43,7 +43,11 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Overwrite `path` with headed CSV, one file per task, and return it."""
-    df.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    if df.columns:
+        df.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    else:
+        # The CSV writer refuses a table without columns, yet older output must still be replaced.
+        df.limit(0).select(F.lit("")).write.mode("overwrite").text(path)
     return path
 
 

@@ -42,13 +42,10 @@ def stream_ingest_records(
         counts = _batches(spark, folder, _COUNTS)
         if counts.has(batch_id):
             return
-        reason = F.coalesce(
-            F.expr("if(destination IS NULL, 'unknown_download', fault)"), record_fault()
-        )
         judged = (
             join_lookup(batch.where("csv_text != ''"), downloads, ["download_id"])
             .withColumn("n_fields", count_fields("csv_text"))
-            .withColumn("reason", reason)
+            .selectExpr("*", "fault IS NULL AND n_fields <= array_size(columns) AS is_sound")
         )
 
         def append(name: str) -> DataFrame:
@@ -106,8 +103,7 @@ def _landed(judged: DataFrame, name: str) -> DataFrame:
     # A repeated header name gets its position appended, as map keys must differ.
     label = "if(array_position(columns, columns[i]) = i + 1, columns[i], columns[i] || '#' || i)"
     return (
-        judged.where(f"destination = '{name}'")
-        .where("reason IS NULL")
+        judged.where(f"destination = '{name}' AND is_sound IS TRUE")
         .withColumn("fields", split_values("csv_text"))
         .selectExpr(
             "download_id",
@@ -120,7 +116,9 @@ def _landed(judged: DataFrame, name: str) -> DataFrame:
 
 
 def _quarantined(judged: DataFrame) -> DataFrame:
-    faulty = judged.where("reason IS NOT NULL")
+    of_download = F.expr("if(destination IS NULL, 'unknown_download', fault)")
+    faulty = judged.where("is_sound IS NOT TRUE")
+    faulty = faulty.withColumn("reason", F.coalesce(of_download, record_fault()))
     return faulty.select("download_id", "record_id", "source", "reason", "csv_text")
 
 

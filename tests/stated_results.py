@@ -82,6 +82,7 @@ STATED_RESULTS = {
     quality.reconcile_obligations: quality_sql.RECONCILED_COSTS,
     projects.project_features: projects_sql.PROJECT_FEATURES,
     projects.category_cost_trend: projects_sql.YEARLY_CATEGORY_COSTS,
+    projects.obligation_pace: projects_sql.OBLIGATIONS_BY_AGE,
     projects.project_cost_profile: projects_sql.PROJECT_SIZE_PROFILES,
     projects.project_cost_outliers: projects_sql.UNUSUAL_PROJECTS,
     projects.top_projects_per_disaster: projects_sql.LARGEST_PROJECTS,

@@ -3,10 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stormledger.feeds import KEY, TARGET
-from stormledger.plans.forecasting import COST_DESIGN, INDICATOR_DESIGN, PROJECT_DESIGN
-from stormledger.queries import forecasting
+from stormledger.plans.forecasting import (
+    COST_DESIGN,
+    INDICATOR_DESIGN,
+    PROJECT_DESIGN,
+    errors_by_segment,
+    forecast_cost_ranges,
+)
+from stormledger.queries import forecasting, inputs
 from stormledger.queries.features_sql import STATE_FIGURES
 from stormledger.queries.projects_sql import PROJECT_FEATURES
 from tests.least_squares import COST_EXAMPLES, assert_least_squares, exact_predictions, examples_from
@@ -123,3 +130,26 @@ def test_the_project_model(run, examples, odd_dir):
     found = run(forecasting.project_cost_model, "row_id")
     assert ((found.split == "train") == in_training).all()
     assert_least_squares(found.predicted, rows, rows[in_training], PROJECT_DESIGN)
+
+
+def test_cost_ranges_cover_costs_that_were_hidden_from_the_model(spark, sample_dir):
+    merged = inputs.staged_merged(spark, sample_dir).where(f"{TARGET} > 0")
+    hidden = merged.withColumn(TARGET, F.expr(f"if({KEY} % 4 = 0, 0, {TARGET})"))
+    ranges = forecast_cost_ranges(hidden).join(merged, KEY).toPandas()
+    assert len(ranges) == merged.where(f"{KEY} % 4 = 0").count()
+    assert ranges.predicted_cost.between(ranges.low_cost, ranges.high_cost).all()
+    covered = ranges[TARGET].between(ranges.low_cost, ranges.high_cost)
+    assert covered.mean() == pytest.approx(0.8, abs=0.1)
+
+
+def test_errors_are_grouped_by_normalised_level(frame):
+    predictions = frame(
+        "state string, declarationType string, incidentType string, label double, predicted double",
+        [("TX", "DR", None, 5.0, 2.0), (" tx", "EM", None, 1.0, 2.0)],
+    )
+    assert sorted(errors_by_segment(predictions).collect()) == [
+        ("declarationType", "DR", 1, 3, 3),
+        ("declarationType", "EM", 1, -1, 1),
+        ("incidentType", "NAN", 2, 1, 2),
+        ("state", "TX", 2, 1, 2),
+    ]
