@@ -129,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument("--workspace", type=Workspace, required=True, help="folder for the outputs")
+        sub.add_argument("--workspace", type=Workspace, required=True, help="folder for outputs")
         if data:
             sub.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
         if raw:

@@ -79,14 +79,15 @@ class LinearModel:
             elif row.level is None:
                 slopes[row.predictor], medians[row.predictor] = row.coefficient, row.median
             else:
-                levels.setdefault(row.predictor, {})[row.level] = Level(row.n_train, row.coefficient)
+                weight = Level(row.n_train, row.coefficient)
+                levels.setdefault(row.predictor, {})[row.level] = weight
         summary = {"label_mean": whole.label_mean, "train_mse": whole.train_mse}
         return cls(whole.n_train, whole.coefficient, slopes, medians, levels, **summary)
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Overwrite `path` with the whole model as one Parquet table, a row per term."""
-        n, no_summary = self.n_train, (None, None)
-        terms = [("intercept", None, None, n, self.intercept, None, self.label_mean, self.train_mse)]
+        n, summary, no_summary = self.n_train, (self.label_mean, self.train_mse), (None, None)
+        terms = [("intercept", None, None, n, self.intercept, None, *summary)]
         for name, slope in self.slopes.items():
             terms.append((name, name, None, n, slope, self.medians[name], *no_summary))
         for name, levels in self.levels.items():
@@ -96,7 +97,8 @@ class LinearModel:
 
     def score(self, df: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add this model's prediction to every row."""
-        return score_each(df.withColumn("_only", F.lit(0)), {0: self}, "_only", output).drop("_only")
+        rows = df.withColumn("_model", F.lit(0))
+        return score_each(rows, {0: self}, "_model", output).drop("_model")
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:

@@ -83,8 +83,8 @@ class NormalEquations:
             slopes=slopes,
             medians={name: self.medians[name] for name in slopes},
             levels={
-                name: {self.levels[i][1]: Level(int(self.sums[i]), float(weights[i])) for i in found}
-                for name, found in seen.items()
+                name: {self.levels[i][1]: Level(int(self.sums[i]), float(weights[i])) for i in own}
+                for name, own in seen.items()
             },
             label_mean=float(means[-1]),
             train_mse=mse,
@@ -200,7 +200,9 @@ class CellSums:
         return NormalEquations(self.levels, self.origin, medians, int(rows.n.sum()), sums, products)
 
 
-def _aggregate(rows: DataFrame, design: Design, cell: str, origin: Mapping[str, float]) -> DataFrame:
+def _aggregate(
+    rows: DataFrame, design: Design, cell: str, origin: Mapping[str, float]
+) -> DataFrame:
     """Rows of sums by `cell`, by the bit mask `missing`, and by zero, one or two `levels`."""
     offsets = [f"coalesce({quoted(name)} - {start!r}D, 0D)" for name, start in origin.items()]
     values = {f"z{i}": value for i, value in enumerate([*offsets, f"coalesce({LABEL}, 0D)"])}
@@ -226,11 +228,12 @@ def _aggregate(rows: DataFrame, design: Design, cell: str, origin: Mapping[str,
         *(["cell", "missing", name] for name in categories),
         *(["cell", *pair] for pair in combinations(categories, 2)),
     ]
+    rolled_up = _array_of((f"sum(sums[{i}])" for i in range(len(sums))), "sums")
     by_level = (
         rows.groupBy("cell", "missing", *categories)
         .agg(*counted)
         .groupingSets(groupings, "cell", "missing", *categories)
-        .agg(F.expr("sum(n) AS n"), _array_of((f"sum(sums[{i}])" for i in range(len(sums))), "sums"))
+        .agg(F.expr("sum(n) AS n"), rolled_up)
         .selectExpr(
             "cell",
             "missing",

@@ -140,8 +140,8 @@ def kernel_density(
         )
     )
 
-    # All distances are in bandwidths. For a value at d from its cell's centre and a grid point
-    # at u from it, exp(-(u - d)^2 / 2) = exp(-u^2 / 2) * sum over k of u^k / k! * d^k exp(-d^2 / 2).
+    # In bandwidths, for a value at d from its cell's centre and a grid point at u from it:
+    # exp(-(u - d)^2 / 2) = exp(-u^2 / 2) * sum over k of u^k / k! * d^k exp(-d^2 / 2).
     terms = range(_SERIES_TERMS)
     cells = (
         join_lookup(values, grids, by, "inner", match_nulls=True)

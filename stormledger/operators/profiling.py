@@ -130,7 +130,8 @@ def describe_all(df: DataFrame, method: QuantileMethod = exact_quantiles) -> Dat
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """How often, `n`, each non-null value occurs in each column, with the value as text."""
-    return melt_categories(df, names).groupBy("column_name", "category").agg(F.expr("count(*) AS n"))
+    cells = melt_categories(df, names)
+    return cells.groupBy("column_name", "category").agg(F.expr("count(*) AS n"))
 
 
 def top_values(df: DataFrame, names: Sequence[str], k: int) -> DataFrame:

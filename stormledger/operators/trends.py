@@ -143,8 +143,9 @@ def _residuals(points: DataFrame, lines: dict[str, tuple[float, float, float]])
         for name, line in lines.items()
     )
     # A map literal is data to the generated code, which is therefore compiled only once.
+    by_feature = f"cast(map({entries}) AS map<string, array<double>>)"
     return (
-        points.selectExpr("*", f"cast(map({entries}) AS map<string, array<double>>)[feature] AS line")
+        points.selectExpr("*", f"{by_feature}[feature] AS line")
         .where("line IS NOT NULL")
         .selectExpr("feature", "line", "x - line[0] AS u", "y - line[1] - line[2] * u AS r")
     )

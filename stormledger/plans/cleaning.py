@@ -168,7 +168,8 @@ def merge_datasets(
 
 def post_merge_clean(merged: DataFrame) -> DataFrame:
     """Make unknown costs 0, end an open incident on its first day, and drop the load dates."""
-    filled = fill_from_column(fill_zero(merged, ZERO_FILLED), "incidentEndDate", "incidentBeginDate")
+    filled = fill_zero(merged, ZERO_FILLED)
+    filled = fill_from_column(filled, "incidentEndDate", "incidentBeginDate")
     return drop_columns(filled, feeds.LOAD_DATES)
 
 

@@ -15,12 +15,7 @@ from stormledger.feeds import KEY, TARGET
 from stormledger.functions.numeric import log1p_clipped
 from stormledger.operators import correlation, distributions, profiling, trends
 from stormledger.operators.columns import present, rename_columns, select_present
-from stormledger.operators.quantiles import (
-    MEDIAN,
-    QuantileMethod,
-    approx_quantiles,
-    exact_quantiles,
-)
+from stormledger.operators.quantiles import QuantileMethod, approx_quantiles, exact_quantiles
 from stormledger.operators.reshape import melt
 from stormledger.operators.rows import drop_null_rows, top_rows
 from stormledger.plans.features import load_merged
@@ -169,10 +164,10 @@ def kde_grid(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
 
 def feature_signals(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """Advice on features: skewed, incomplete, nearly constant and cost-correlated columns."""
+    skewed = f"'high_skew', if(abs(skew) > {profiling.HIGH_SKEW}, skew, NULL)"
+    flat = f"'low_variance', if(std < {profiling.LOW_STD}, std, NULL)"
     shapes = profiling.spread_and_skew(merged).selectExpr(
-        "column_name",
-        f"""stack(2, 'high_skew', if(abs(skew) > {profiling.HIGH_SKEW}, skew, NULL),
-                     'low_variance', if(std < {profiling.LOW_STD}, std, NULL)) AS (signal, score)""",
+        "column_name", f"stack(2, {skewed}, {flat}) AS (signal, score)"
     )
     gaps = profiling.null_counts(merged).where("n_null > 0")
     signals = [

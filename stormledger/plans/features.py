@@ -136,7 +136,9 @@ def prepare_features(merged: DataFrame, keep: Sequence[str] = ()) -> FeatureTabl
     return FeatureTable(codes.apply(handle_missing(pruned)), codes.sizes, constants)
 
 
-def load_merged(spark: SparkSession, workspace: Workspace, name: str = cleaning.MERGED) -> DataFrame:
+def load_merged(
+    spark: SparkSession, workspace: Workspace, name: str = cleaning.MERGED
+) -> DataFrame:
     """A table that the cleaning stage saved. A CSV copy gets its types back from its values."""
     path = find_table(spark, workspace.processed, name, cleaning.STAGE)
     table = read_table(spark, path)

@@ -127,7 +127,9 @@ def train_project_model(project_features: DataFrame, workspace: Workspace) -> Ev
     return train_and_evaluate(examples, PROJECT_DESIGN, workspace, PROJECT_MODEL)
 
 
-def model_coefficients(spark: SparkSession, workspace: Workspace, name: str = COST_MODEL) -> DataFrame:
+def model_coefficients(
+    spark: SparkSession, workspace: Workspace, name: str = COST_MODEL
+) -> DataFrame:
     """A saved model's weights under readable names, with the training rows behind each."""
     terms = read_terms(spark, workspace.model(name))
     return terms.where("n_train > 0").select("term", "n_train", "coefficient")
@@ -142,7 +144,7 @@ def cross_validate(merged: DataFrame, workspace: Workspace, n_folds: int = 5) ->
 
 
 def backtest_by_year(merged: DataFrame, workspace: Workspace, min_history: int = 5) -> Evaluation:
-    """Predict each year's disasters from earlier years only, once `min_history` years precede it."""
+    """Predict each year that has `min_history` years before it from those earlier years only."""
     year = "declaration_year"
     examples = cost_examples(merged.where("declarationDate IS NOT NULL"))
     # The calendar bounds this list: a date has a four-digit year.
@@ -166,7 +168,8 @@ def forecast_pending_costs(merged: DataFrame, workspace: Workspace) -> DataFrame
     """Overwrite the forecast table with an estimate for each disaster that has no cost yet."""
     spark = merged.sparkSession
     examples = cost_examples(merged)
-    path = fit(examples.where(f"{TARGET} > 0"), COST_DESIGN).save(spark, workspace.model(PENDING_MODEL))
+    model = fit(examples.where(f"{TARGET} > 0"), COST_DESIGN)
+    path = model.save(spark, workspace.model(PENDING_MODEL))
     pending = LinearModel.load(spark, path).score(examples.where(f"{TARGET} = 0"))
     forecasts = pending.select(KEY, PREDICTED, expm1_clipped(PREDICTED).alias("predicted_cost"))
     return save_table(forecasts, workspace.path("final", "forecasts.parquet"))
@@ -191,7 +194,7 @@ def forecast_cost_ranges(merged: DataFrame, coverage: float = 0.8) -> DataFrame:
 
 
 def errors_by_segment(predictions: DataFrame) -> DataFrame:
-    """The log-scale errors per level of each category. A positive `bias` means forecasts too low."""
+    """Log-scale errors per level of each category. A positive `bias` means forecasts too low."""
     errors = predictions.withColumn("error", F.expr(_ERROR))
     return (
         melt(errors, feeds.CATEGORIES, normalize_category, keep=["error"])

@@ -33,7 +33,7 @@ _FENCE_SLACK = 1e-6
 
 
 def project_features(projects: DataFrame, merged: DataFrame) -> DataFrame:
-    """One row per project of a merged disaster: its own size and timing, and its disaster's kind."""
+    """One row per project of a merged disaster: its size and timing, and its disaster's kind."""
     inherited = ("state", "incidentType", "declaration_year", "incident_duration_days")
     disasters = stage(
         normalize_categories(add_date_features(merged), ["state", "incidentType"]).selectExpr(

@@ -56,9 +56,8 @@ def rejected_rows(raw: Feeds) -> dict[str, DataFrame]:
              ELSE 'pa_unknown'
         END AS _verdict""")
     first_summaries = raw[DISASTER_SUMMARIES].groupBy(KEY).agg(F.min(ROW_ID).alias("_first"))
-    disasters = stage(
-        clean_declarations(raw[DECLARATIONS]).select(KEY, verdict).join(first_summaries, KEY, "left")
-    )
+    verdicts = clean_declarations(raw[DECLARATIONS]).select(KEY, verdict)
+    disasters = stage(verdicts.join(first_summaries, KEY, "left"))
 
     def rejected(source: str) -> DataFrame:
         repeated = f"{ROW_ID} > _first" if source == DISASTER_SUMMARIES else "false"
@@ -165,6 +164,7 @@ def repeated_projects(projects: DataFrame) -> DataFrame:
     parts = ", ".join(f"{name} IS NULL, {name}" for name in content)
     fingerprint = {f"_print_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}
     numbered = projects.where(f"{HAS_KEY} AND pwNumber IS NOT NULL").withColumns(fingerprint)
+    beyond_original = "sum(n * totalObligated) - min_by(totalObligated, first_row)"
     return (
         coerce_money(numbered, ["totalObligated"])
         .groupBy(KEY, "pwNumber", "totalObligated", *fingerprint)
@@ -173,7 +173,7 @@ def repeated_projects(projects: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n) - 1 AS n_extra"),
             F.expr("min_by(n, first_row) - 1 AS n_identical"),
-            F.expr("sum(n * totalObligated) - min_by(totalObligated, first_row) AS extra_obligated"),
+            F.expr(f"{beyond_original} AS extra_obligated"),
         )
         .where("n_extra > 0")
         .groupBy(KEY)

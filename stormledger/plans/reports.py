@@ -14,9 +14,11 @@ logger = logging.getLogger(__name__)
 
 
 def write_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], workspace: Workspace, index: str
+    spark: SparkSession, reports: Mapping[
+        str, Callable[[], DataFrame]
+    ], workspace: Workspace, index: str
 ) -> DataFrame:
-    """Build and overwrite the reports side by side, then save and return an index of their sizes."""
+    """Overwrite the reports side by side, then save and return an index of their sizes."""
 
     def write(name: str) -> tuple[str, int, int]:
         report = reports[name]()

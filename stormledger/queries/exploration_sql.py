@@ -40,7 +40,8 @@ def _histograms(values: str) -> str:
                (max(x) - min(x) + if(min(x) = max(x), 1, 0)) / n_bins AS width
         FROM measured WHERE x IS NOT NULL GROUP BY column_name, n_bins),
     counts AS (
-        SELECT column_name, n_bins, least(floor((x - low) / width), n_bins - 1) AS bin, count(x) AS n
+        SELECT column_name, n_bins, least(floor((x - low) / width), n_bins - 1) AS bin,
+               count(x) AS n
         FROM measured JOIN axes USING (column_name, n_bins) GROUP BY ALL)
     SELECT column_name, n_bins, bin::INT AS bin, low + bin * width AS lower_edge,
            low + (bin + 1) * width AS upper_edge, coalesce(n, 0) AS n
@@ -109,7 +110,8 @@ UNION ALL BY NAME FROM ({DATE_SUMMARY})"""
 
 FREQUENT_VALUES = f"""{_WITH_CELLS}
 SELECT column_name,
-       row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category)::INT AS position,
+       row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category)::INT
+       AS position,
        category, count(*) AS n
 FROM groupings GROUP BY column_name, category QUALIFY position <= 20"""
 
@@ -196,7 +198,8 @@ PAIR_VALUES = f"""{_WITH_CELLS}
 SELECT disasterNumber, replace(replace(column_name, 'total', ''), 'Amount', 'Amt') AS column_name,
        x AS log_value
 FROM numbers
-WHERE column_name = '{TARGET}' OR column_name IN (SELECT column_name FROM ranking WHERE position <= 4)
+WHERE column_name = '{TARGET}'
+   OR column_name IN (SELECT column_name FROM ranking WHERE position <= 4)
 QUALIFY count(x) OVER (PARTITION BY disasterNumber) = 5"""
 
 PAIR_DENSITIES = f"""

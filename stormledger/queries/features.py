@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger import feeds
 from stormledger.feeds import CATEGORIES, FLAGS, KEY
-from stormledger.operators import encoding, rows
+from stormledger.operators import encoding, profiling, rows
 from stormledger.operators.columns import conform
-from stormledger.operators.profiling import low_variance as columns_with_low_variance
 from stormledger.plans import features
 from stormledger.plans.features import DATE_FEATURES, INDICATORS, FeatureEncoder
 from stormledger.plans.forecasting import PROGRAM_FLAGS
@@ -28,12 +27,14 @@ _INCIDENT_DATES = ("declarationDate", "incidentBeginDate", "incidentEndDate")
 
 def extract_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive calendar parts, incident length and declaration delay for each disaster."""
-    return features.extract_date_features(inputs.merged(spark, data_dir)).select(KEY, *DATE_FEATURES)
+    merged = inputs.merged(spark, data_dir)
+    return features.extract_date_features(merged).select(KEY, *DATE_FEATURES)
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the text categories by integer codes and the program flags by 0 or 1."""
-    return features.encode_categoricals(inputs.staged_merged(spark, data_dir, KEY, *CATEGORIES, *FLAGS))
+    labels = inputs.staged_merged(spark, data_dir, KEY, *CATEGORIES, *FLAGS)
+    return features.encode_categoricals(labels)
 
 
 def handle_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +63,12 @@ def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the prepared features that hardly vary and might be dropped."""
     prepared = features.prepare_features(inputs.staged_merged(spark, data_dir))
-    return columns_with_low_variance(prepared.table)
+    return profiling.low_variance(prepared.table)
 
 
-def transform_new_disasters(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+def transform_new_disasters(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01"
+) -> DataFrame:
     """Prepare the disasters from `cutoff` on with codes and medians saved from the earlier ones."""
     merged = inputs.staged_merged(spark, data_dir, KEY, *CATEGORIES, *_INCIDENT_DATES)
     is_history = (merged["declarationDate"] < cutoff).eqNullSafe(True)
@@ -77,7 +80,8 @@ def transform_new_disasters(spark: SparkSession, data_dir: str, cutoff: str = "2
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each disaster's three categories into one array of indicators."""
-    return encoding.one_hot_encode(inputs.staged_merged(spark, data_dir, KEY, *CATEGORIES), CATEGORIES)
+    labels = inputs.staged_merged(spark, data_dir, KEY, *CATEGORIES)
+    return encoding.one_hot_encode(labels, CATEGORIES)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

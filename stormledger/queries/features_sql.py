@@ -74,14 +74,12 @@ SELECT disasterNumber, {each(CATEGORIES, _HISTORY_CODE)},
 FROM normalised fresh
 WHERE declarationDate >= '2023-01-01' OR declarationDate IS NULL"""
 
+_LEVELS = "(SELECT list(DISTINCT {c} ORDER BY {c}) FROM normalised) AS levels_{c}"
 _INDICATORS = "list_transform(levels_{c}, lambda level: (level = {c})::INT)"
 
 CATEGORY_INDICATORS = f"""{WITH_MERGED},
 normalised AS (SELECT disasterNumber, {read_all(CATEGORIES, category)} FROM merged),
-listed AS (
-    SELECT *,
-           {each(CATEGORIES, "(SELECT list(DISTINCT {c} ORDER BY {c}) FROM normalised) AS levels_{c}")}
-    FROM normalised)
+listed AS (SELECT *, {each(CATEGORIES, _LEVELS)} FROM normalised)
 SELECT disasterNumber, {each(CATEGORIES, _INDICATORS, " || ")} AS indicators FROM listed"""
 
 DISASTER_SPLITS = f"""{WITH_MERGED}

@@ -34,7 +34,8 @@ def cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run what-if scenarios through the saved cost model and compare them with the baseline."""
     examples, workspace = _examples(spark, data_dir), inputs.new_workspace(spark)
     forecasting.train(examples, COST_DESIGN, workspace, COST_MODEL)
-    return forecasting.cost_scenarios(examples, LinearModel.load(spark, workspace.model(COST_MODEL)))
+    reloaded = LinearModel.load(spark, workspace.model(COST_MODEL))
+    return forecasting.cost_scenarios(examples, reloaded)
 
 
 def cross_validate_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:

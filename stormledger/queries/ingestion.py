@@ -18,7 +18,9 @@ def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.run_ingestion(downloads, workspace, strict=False).drop("reason")
 
 
-def ingest_one_source(spark: SparkSession, data_dir: str, source: str = PUBLIC_ASSISTANCE) -> DataFrame:
+def ingest_one_source(
+    spark: SparkSession, data_dir: str, source: str = PUBLIC_ASSISTANCE
+) -> DataFrame:
     """Land one source and read it back as text, in the source's standard columns."""
     landed = _land(spark, data_dir, source)
     return conform(landed, dict.fromkeys(FEED_COLUMNS[source], "string"))

@@ -17,9 +17,9 @@ _FIELD = f',({_QUOTED}(?:[^,"][^,]*)?|[^,"][^,]*|)'
 
 
 def _fields(record: str) -> str:
-    unquoted = f"""
-        replace(regexp_extract(f, '^{_QUOTED}', 1), '""', '"') || regexp_replace(f, '^{_QUOTED}', '')"""
-    return f"list_transform(regexp_extract_all(',' || {record}, '{_FIELD}', 1), lambda f: {unquoted})"
+    raw = f"regexp_extract_all(',' || {record}, '{_FIELD}', 1)"
+    inside = f"""replace(regexp_extract(f, '^{_QUOTED}', 1), '""', '"')"""
+    return f"list_transform({raw}, lambda f: {inside} || regexp_replace(f, '^{_QUOTED}', ''))"
 
 
 def _field(name: str) -> str:
@@ -31,7 +31,8 @@ def _landed_table(source: str) -> str:
         return integer(_field(name)) if name in WHOLE_NUMBERS else _field(name)
 
     columns = read_all(FEED_COLUMNS[source], read)
-    return f"SELECT record_id AS row_id, {columns} FROM landed WHERE source = '{source}' AND age = 1"
+    latest = f"source = '{source}' AND age = 1"
+    return f"SELECT record_id AS row_id, {columns} FROM landed WHERE {latest}"
 
 
 _WITH_DOWNLOADS = f"""
@@ -55,7 +56,8 @@ landed AS MATERIALIZED (SELECT * FROM editions JOIN records USING (download_id))
 
 DOWNLOAD_OUTCOMES = f"""{_WITH_DOWNLOADS}
 SELECT download_id, source, if(sound, 'landed', 'failed') AS status,
-       if(sound, (SELECT count(*) FROM records r WHERE r.download_id = d.download_id), NULL) AS n_rows,
+       if(sound, (SELECT count(*) FROM records r WHERE r.download_id = d.download_id), NULL)
+       AS n_rows,
        if(sound, len(names)::INT, NULL) AS n_columns
 FROM checked d"""
 

@@ -80,7 +80,8 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the project totals under the short names that the charts use."""
-    return columns.rename_columns(clean_public_assistance(spark, data_dir), exploration.ABBREVIATIONS)
+    totals = clean_public_assistance(spark, data_dir)
+    return columns.rename_columns(totals, exploration.ABBREVIATIONS)
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +150,9 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_from_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every incident's dates, ending one without an end date on the day it began."""
-    incidents = clean_declarations(spark, data_dir).select(KEY, "incidentBeginDate", "incidentEndDate")
-    return missing.fill_from_column(incidents, "incidentEndDate", "incidentBeginDate")
+    begin, end = "incidentBeginDate", "incidentEndDate"
+    incidents = clean_declarations(spark, data_dir).select(KEY, begin, end)
+    return missing.fill_from_column(incidents, end, begin)
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ SELECT * FROM ({DECLARED_DISASTERS}) LEFT JOIN ({PROJECT_TOTALS}) USING (disaste
 
 ZERO_FILLED_COSTS = f"SELECT disasterNumber, {each(ZERO_FILLED, '{c}')} FROM ({FILLED_FEEDS})"
 
-INCIDENT_PERIODS = f"SELECT disasterNumber, incidentBeginDate, incidentEndDate FROM ({FILLED_FEEDS})"
+INCIDENT_PERIODS = f"""
+SELECT disasterNumber, incidentBeginDate, incidentEndDate FROM ({FILLED_FEEDS})"""
 
 DISASTERS_WITH_UNKNOWN = f"""
 SELECT * REPLACE ({each(feeds.CATEGORIES, "coalesce({c}, 'UNKNOWN') AS {c}")})

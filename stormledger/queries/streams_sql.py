@@ -14,7 +14,8 @@ DAILY_UPDATES = f"""
 SELECT changed_at::DATE AS refresh_day, count(*) AS n_updates,
        count(*) FILTER (received_at > changed_at + INTERVAL 24 HOUR) AS n_late,
        sum({money("totalObligated")}) AS totalObligated
-FROM (SELECT DISTINCT ON (update_id) *, {timestamp("lastRefresh")} AS changed_at FROM project_updates)
+FROM (SELECT DISTINCT ON (update_id) *, {timestamp("lastRefresh")} AS changed_at
+      FROM project_updates)
 WHERE changed_at IS NOT NULL GROUP BY refresh_day"""
 
 YEARLY_OBLIGATIONS = f"""

@@ -49,7 +49,7 @@ def money(text: str) -> str:
 
 
 def integer(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN TRY_CAST({text} AS BIGINT) END"
+    return rf"if(regexp_full_match({text}, ' *[+-]?\d+ *'), TRY_CAST({text} AS BIGINT), NULL)"
 
 
 def label(text: str) -> str:

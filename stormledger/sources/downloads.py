@@ -40,8 +40,8 @@ class Downloads:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Downloads":
         """From the tables `downloads` and `download_records` in `folder`."""
-        tables = for_each(spark, ["downloads", "download_records"], partial(read_named, spark, folder))
-        return cls(*tables.values())
+        names = ("downloads", "download_records")
+        return cls(*for_each(spark, names, partial(read_named, spark, folder)).values())
 
     def check(self) -> DataFrame:
         """One row per download: `status`, the `reason` for a failure, counts and header `columns`.

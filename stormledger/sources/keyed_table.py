@@ -25,7 +25,9 @@ _DELETED = "_deleted"
 class KeyedTable:
     """One row per value of `key`, whose columns are never null. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)

@@ -29,4 +29,5 @@ class Versions:
         return [self.folder(version) for version in filter(self.has, chosen)]
 
     def _begun(self) -> list[int]:
-        return sorted(int(name) for name in files.list_names(self.spark, self.path) if name.isdigit())
+        names = files.list_names(self.spark, self.path)
+        return sorted(int(name) for name in names if name.isdigit())

@@ -66,4 +66,5 @@ def stream_cleaning(
 
     table = KeyedTable(declarations.sparkSession, files.join(folder, cleaning.MERGED), [KEY])
     save = partial(commit_batch, table, delete_if=F.expr(f"{cleaning.PA_DECLARED} IS NOT TRUE"))
-    return StreamJob(start_stream(cleaning.post_merge_clean(merged), folder, save, interval), table.read)
+    query = start_stream(cleaning.post_merge_clean(merged), folder, save, interval)
+    return StreamJob(query, table.read)

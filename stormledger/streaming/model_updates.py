@@ -1,7 +1,6 @@
 """A cost model that follows the financial summaries as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stormledger.feeds import KEY, ROW_ID, TARGET
 from stormledger.functions.numeric import log1p_clipped

@@ -87,12 +87,13 @@ def add_batch(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's sums, one row per key, to the running sums as they stood before that batch."""
     previous = table.version(before=batch_id)
     if previous is not None:
-        sums = [quoted(name) for name in increments.columns if name not in table.key]
+        names = [quoted(name) for name in increments.columns if name not in table.key]
+        sums = [F.expr(f"sum({name}) AS {name}") for name in names]
         increments = (
             increments.withColumn("_changed", F.lit(True))
             .unionByName(table.read(previous), allowMissingColumns=True)
             .groupBy(*table.key)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums), F.expr("any(_changed) AS _any"))
+            .agg(*sums, F.expr("any(_changed) AS _any"))
             .where("_any")
             .drop("_any")
         )

@@ -19,7 +19,9 @@ from stormledger.streaming.runner import StreamJob, add_batch, commit_batch, sta
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def stream_revised_totals(updates: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+def stream_revised_totals(
+    updates: DataFrame, folder: str, interval: str | None = None
+) -> StreamJob:
     """Keep per-disaster totals in which each revision replaces its project's earlier amounts.
 
     A disaster that gains or loses a project is summed afresh from its current projects. Subtracting
@@ -36,7 +38,8 @@ def stream_revised_totals(updates: DataFrame, folder: str, interval: str | None
             return
         moves = projects.differences(batch_id).select(KEY).where(cleaning.HAS_KEY)
         touched = stage(moves.distinct())
-        sums = cleaning.clean_public_assistance(only_keys_of(projects.read(batch_id), touched, [KEY]))
+        affected = only_keys_of(projects.read(batch_id), touched, [KEY])
+        sums = cleaning.clean_public_assistance(affected)
         totals.commit(touched.frame.join(sums, KEY, "left"), batch_id, F.isnull("numProjects"))
 
     versions = project_versions(updates, "update_id", is_update=True).select(
@@ -82,7 +85,7 @@ def stream_yearly_obligations(
     `disasters` is the fixed result of `clean_declarations`. A batch is summed per disaster before
     it meets them, so the join sees no hot key.
     """
-    cell = ["declaration_year", "incidentType"]
+    cell, amounts = ["declaration_year", "incidentType"], ["projectAmount", "totalObligated"]
     totals = KeyedTable(projects.sparkSession, files.join(folder, "totals"), cell)
     cells = stage(
         filter_flag_true(disasters, cleaning.PA_DECLARED)
@@ -93,10 +96,10 @@ def stream_yearly_obligations(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         placed = join_lookup(cleaning.clean_public_assistance(rows), cells, [KEY], "inner")
-        sums = [F.sum(name).alias(name) for name in ("numProjects", "projectAmount", "totalObligated")]
+        sums = [F.sum(name).alias(name) for name in ("numProjects", *amounts)]
         add_batch(totals, placed.groupBy(*cell).agg(*sums), batch_id)
 
-    needed = projects.select(KEY, "pwNumber", "projectAmount", "totalObligated")
+    needed = projects.select(KEY, "pwNumber", *amounts)
     return StreamJob(start_stream(needed, folder, on_batch, interval), totals.read)
 
 

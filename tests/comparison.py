@@ -50,7 +50,8 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual: list, expected: list) -> None:
     """Equal rows in any order, with floating-point numbers equal up to rounding."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual = sorted(map(tuple, actual), key=_order)
+    expected = sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for found, wanted in zip(actual, expected, strict=True):
         same = len(found) == len(wanted) and all(map(_same, found, wanted))

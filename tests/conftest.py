@@ -16,7 +16,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)

@@ -42,7 +42,15 @@ _INCIDENTS = ["Flood", "Fire", "Föhn Wind", "Hail, Wind", "", "🌀 Storm", "
 _BAD_DATES = [None, "", "unknown", "07/14/2019", "2019-02-30", "0000-00-00", "2019", "2019-7-4"]
 _BAD_FLAGS = [None, "", "1", "0", "yes", "True ", " false"]
 _BAD_MONEY = [None, "", "$12", "1,200.00", "(12)", "12d", "NaN", "inf", "1e999", "0x1p3", "0", "-0"]
-_TITLES = ["Road", 'A 36" pipe', '"Quoted", twice', "Back\\slash\\", "Two\nlines", "a\r\nb", " pad "]
+_TITLES = [
+    "Road",
+    'A 36" pipe',
+    '"Quoted", twice',
+    "Back\\slash\\",
+    "Two\nlines",
+    "a\r\nb",
+    " pad ",
+]
 
 
 def write_tables(tables: dict[str, list[dict]], folder: Path) -> str:
@@ -57,7 +65,7 @@ def write_rows(name: str, rows: list[dict], path: Path) -> None:
 
 
 def build_odd_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All seven tables. One disaster holds a third of each feed, and one id a third of the updates."""
+    """All seven tables. One disaster has a third of each feed, and one id a third of updates."""
     make = _Maker(seed)
     tables = {
         feeds.DECLARATIONS: make.feed(make.declaration, 600),
@@ -144,7 +152,12 @@ class _Maker(random.Random):
             received = datetime(2026, 1, 1) + timedelta(hours=self.randint(0, 20) * 6)
             project_id = self.rarely(["id-1"], self.system_columns(900)["id"], 1 / 3)
             rows.append(
-                {"update_id": update_id, "received_at": received, **self.project(), "id": project_id}
+                {
+                    "update_id": update_id,
+                    "received_at": received,
+                    **self.project(),
+                    "id": project_id,
+                }
             )
         rows += self.choices(rows, k=20) + [rows[0]] * 40
         self.shuffle(rows)
@@ -156,9 +169,13 @@ class _Maker(random.Random):
 
         def add(source: str, status: int, header: str | None, lines: list[str]) -> None:
             download_id = len(log) + 1
-            log.append(dict(download_id=download_id, source=source, http_status=status, header=header))
+            log.append(
+                dict(download_id=download_id, source=source, http_status=status, header=header)
+            )
             for line in lines:
-                records.append(dict(record_id=3 * len(records), download_id=download_id, csv_text=line))
+                records.append(
+                    dict(record_id=3 * len(records), download_id=download_id, csv_text=line)
+                )
 
         for edition in range(2):
             for source, rows in tables.items():
@@ -185,7 +202,9 @@ class _Maker(random.Random):
         return _csv_line(self.rarely([fields[:-2]], fields), quote_all=self.random() < 0.1)
 
     def key(self) -> int | None:
-        return self.rarely([HOT_DISASTER], self.rarely([None], self.choice(_DISASTERS), 0.03), 1 / 3)
+        return self.rarely(
+            [HOT_DISASTER], self.rarely([None], self.choice(_DISASTERS), 0.03), 1 / 3
+        )
 
     def begin(self, key: int | None) -> datetime:
         return datetime(2015, 3, 8) + timedelta(((key or 0) * 211) % 3600)

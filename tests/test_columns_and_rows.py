@@ -60,12 +60,18 @@ def test_splits_and_folds_follow_the_key_alone(spark):
 def test_top_rows_break_ties_by_the_stated_order(frame):
     table = frame("g int, n int, name string", [(1, 5, "b"), (1, 5, "a"), (1, 9, "c"), (2, 1, "d")])
     top = rows.top_rows_per_group(table, ["g"], [F.desc("n"), "name"], 2)
-    assert sorted(top.select("g", "position", "name").collect()) == [(1, 1, "c"), (1, 2, "a"), (2, 1, "d")]
+    assert sorted(top.select("g", "position", "name").collect()) == [
+        (1, 1, "c"),
+        (1, 2, "a"),
+        (2, 1, "d"),
+    ]
 
 
 def test_a_median_is_not_rounded_and_an_empty_column_stays_null(frame):
     values = [1, 2, 3, 10, None]
-    table = frame("id int, x int, none double, t string", [(i, x, None, None) for i, x in enumerate(values)])
+    table = frame(
+        "id int, x int, none double, t string", [(i, x, None, None) for i, x in enumerate(values)]
+    )
     filled = missing.fill_unknown(missing.impute_median(table))
     assert filled.dtypes[:2] == [("id", "int"), ("x", "double")]
     assert filled.where("id = 4").first() == (4, 2.5, None, "UNKNOWN")

@@ -43,7 +43,9 @@ def test_training_saves_the_model_and_shows_its_errors(spark, cleaned, capsys):
     assert "baseline_mse" in capsys.readouterr().out
 
 
-def test_a_missing_input_or_failed_download_gives_a_failing_status(spark, odd_dir, workspace, caplog):
+def test_a_missing_input_or_failed_download_gives_a_failing_status(
+    spark, odd_dir, workspace, caplog
+):
     assert cli.main(["transform", "--workspace", workspace.root], spark) == 1
     assert "Run the cleaning stage first" in caplog.text
     assert cli.main(["ingest", "--workspace", workspace.root, "--data", odd_dir], spark) == 1

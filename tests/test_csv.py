@@ -20,7 +20,9 @@ from tests.comparison import assert_same_rows
 
 def scrambled(alphabet: str, n: int, longest: int) -> list[str]:
     choose = random.Random(0)
-    return sorted({"".join(choose.choices(alphabet, k=choose.randint(1, longest))) for _ in range(n)})
+    return sorted(
+        {"".join(choose.choices(alphabet, k=choose.randint(1, longest))) for _ in range(n)}
+    )
 
 
 def test_records_split_as_the_standard_library_splits_them(frame):
@@ -58,7 +60,10 @@ def test_any_text_survives_a_round_trip(spark, frame, tmp_path):
 
 
 def test_a_stated_schema_restores_types(spark, frame, tmp_path):
-    rows = [(2**60, 0.1 + 0.2, True, datetime(2021, 3, 14, 2, 30, 0, 123456)), (1, None, None, None)]
+    rows = [
+        (2**60, 0.1 + 0.2, True, datetime(2021, 3, 14, 2, 30, 0, 123456)),
+        (1, None, None, None),
+    ]
     table = frame("k bigint, x double, f boolean, t timestamp_ntz", rows)
     path = write_csv(table, str(tmp_path / "t.csv"))
     assert sorted(read_csv(spark, path, table.schema, multiline=False).collect()) == sorted(rows)

@@ -10,7 +10,9 @@ from tests.odd_tables import write_tables
 
 
 @pytest.mark.parametrize("empty", [[DECLARATIONS], [PUBLIC_ASSISTANCE, DISASTER_SUMMARIES]])
-def test_cleaning_counts_its_rows_when_feeds_are_empty(spark, odd_tables, tmp_path, workspace, empty):
+def test_cleaning_counts_its_rows_when_feeds_are_empty(
+    spark, odd_tables, tmp_path, workspace, empty
+):
     data_dir = write_tables({s: [] if s in empty else odd_tables[s] for s in SOURCES}, tmp_path)
     cleaned = run_cleaning(spark, workspace, data_dir)
     assert_matches_sql(cleaned.table, cleaning_sql.MERGED, data_dir)

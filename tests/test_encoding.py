@@ -14,7 +14,9 @@ def test_codes_are_dense_and_in_code_point_order(frame, set_conf, many_levels):
     coded = label_encode(frame("row int, label string", enumerate(labels)), ["label"])
     normalised = ["NAN" if label is None else label.strip().upper() for label in labels]
     levels = sorted(set(normalised))
-    assert sorted(coded.collect()) == [(i, levels.index(level)) for i, level in enumerate(normalised)]
+    assert sorted(coded.collect()) == [
+        (i, levels.index(level)) for i, level in enumerate(normalised)
+    ]
 
 
 def test_saved_codes_give_null_to_an_unseen_level(spark, frame, tmp_path):

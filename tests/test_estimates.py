@@ -32,7 +32,9 @@ def assert_near_rank(estimate: float, values: list[float], p: float) -> None:
 def test_project_quantiles(spark, data_dir):
     rows = sql_records(TYPED_PROJECTS, data_dir)
     found = projects.approx_project_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((c, p) for c in PROJECT_AMOUNTS for p in PERCENTS)
+    assert sorted(row[:2] for row in found) == sorted(
+        (c, p) for c in PROJECT_AMOUNTS for p in PERCENTS
+    )
     for name, percent, n, estimate in found:
         assert n == len(rows)
         assert_near_rank(estimate, [row[name] for row in rows], percent / 100)
@@ -40,7 +42,9 @@ def test_project_quantiles(spark, data_dir):
 
 def test_group_medians(spark, data_dir):
     groups = defaultdict(list)
-    for row in sql_records(f"SELECT *, year(declarationDate) declaration_year FROM ({MERGED})", data_dir):
+    for row in sql_records(
+        f"SELECT *, year(declarationDate) declaration_year FROM ({MERGED})", data_dir
+    ):
         for name in (*GROUPINGS, "declaration_year"):
             if row[name] is not None:
                 groups[name, str(row[name])].append(row[TARGET])
@@ -63,7 +67,9 @@ def test_imputed_costs(spark, data_dir):
         else:
             assert amount == rows[row_id]["amount"]
     for kind, (fill,) in fills.items():
-        known = [r["amount"] for r in rows.values() if r["kind"] == kind and r["amount"] is not None]
+        known = [
+            r["amount"] for r in rows.values() if r["kind"] == kind and r["amount"] is not None
+        ]
         assert_near_rank(fill, known, 0.5)
 
 

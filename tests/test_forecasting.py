@@ -16,7 +16,12 @@ from stormledger.plans.forecasting import (
 from stormledger.queries import forecasting, inputs
 from stormledger.queries.features_sql import STATE_FIGURES
 from stormledger.queries.projects_sql import PROJECT_FEATURES
-from tests.least_squares import COST_EXAMPLES, assert_least_squares, exact_predictions, examples_from
+from tests.least_squares import (
+    COST_EXAMPLES,
+    assert_least_squares,
+    exact_predictions,
+    examples_from,
+)
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +52,13 @@ def test_the_metrics_on_the_sample(spark, sample_dir):
     miss = training.label - exact_predictions(training, training, COST_DESIGN)
     mse, variance = (miss**2).mean(), training.label.var(ddof=0)
     test, train = sorted(forecasting.regression_metrics(spark, sample_dir).collect())
-    assert train[1:] == pytest.approx((len(training), mse, miss.abs().mean(), 1 - mse / variance, variance))
+    assert train[1:] == pytest.approx(
+        (len(training), mse, miss.abs().mean(), 1 - mse / variance, variance)
+    )
     assert test.n == len(held_out)
-    assert test.baseline_mse == pytest.approx(((held_out.label - training.label.mean()) ** 2).mean())
+    assert test.baseline_mse == pytest.approx(
+        ((held_out.label - training.label.mean()) ** 2).mean()
+    )
 
 
 def test_the_listed_weights_reproduce_the_fit(run, training):
@@ -125,7 +134,9 @@ def test_the_indicator_model(run, examples, odd_dir):
 
 
 def test_the_project_model(run, examples, odd_dir):
-    rows = examples_from(PROJECT_FEATURES, odd_dir, "row_id").rename(columns={"log_amount": "label"})
+    rows = examples_from(PROJECT_FEATURES, odd_dir, "row_id").rename(
+        columns={"log_amount": "label"}
+    )
     in_training = rows[KEY].map(examples.in_training)
     found = run(forecasting.project_cost_model, "row_id")
     assert ((found.split == "train") == in_training).all()

@@ -29,14 +29,17 @@ def landed_row_ids(workspace, source: str) -> list[int]:
 
 def record_ids(odd_tables, download_id: int) -> list[int]:
     records = odd_tables["download_records"]
-    return sorted(r["record_id"] for r in records if r["download_id"] == download_id and r["csv_text"])
+    return sorted(
+        r["record_id"] for r in records if r["download_id"] == download_id and r["csv_text"]
+    )
 
 
 def test_failures_are_raised_together_after_the_rest_has_landed(downloads, odd_tables, workspace):
     with pytest.raises(IngestionError) as raised:
         ingestion.run_ingestion(downloads, workspace)
     assert raised.value.sources == sorted([*SOURCES, "../Declarations"])
-    assert dict(raised.value.report.where("status = 'failed'")["download_id", "reason"].collect()) == {
+    failures = raised.value.report.where("status = 'failed'")
+    assert dict(failures.select("download_id", "reason").collect()) == {
         7: "too_many_fields",
         8: "unclosed_quote",
         9: "http_error",
@@ -67,13 +70,18 @@ def test_inferred_types_are_delivered_with_the_tables(spark, downloads, workspac
     loaded = ingestion.load_raw(spark, workspace.raw)
     reported = loaded.schemas.orderBy("position").collect()
     for source, table in loaded.tables.items():
-        assert table.dtypes[1:] == [(r.column_name, r.data_type) for r in reported if r.source == source]
+        assert table.dtypes[1:] == [
+            (r.column_name, r.data_type) for r in reported if r.source == source
+        ]
     assert ("pwNumber", "bigint") in loaded.tables[PUBLIC_ASSISTANCE].dtypes
 
 
 def test_a_file_that_cannot_be_read_stops_no_other(spark, workspace, tmp_path):
     (tmp_path / "good.csv").write_text('disasterNumber,title\n1,"two\nlines"\n2,NA\n3\n')
-    paths = {DECLARATIONS: str(tmp_path / "absent.csv"), PUBLIC_ASSISTANCE: str(tmp_path / "good.csv")}
+    paths = {
+        DECLARATIONS: str(tmp_path / "absent.csv"),
+        PUBLIC_ASSISTANCE: str(tmp_path / "good.csv"),
+    }
     with pytest.raises(IngestionError, match="declarations$") as raised:
         ingestion.ingest_files(spark, paths, workspace)
     assert raised.value.report.collect() == [

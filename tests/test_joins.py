@@ -19,7 +19,9 @@ def test_shared_names_gain_their_suffixes(frame):
     ("how", "match_nulls", "group_rows"),
     [("left", False, 10), ("inner", True, 10), ("semi", False, 10), ("anti", True, 1000)],
 )
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(frame, set_conf, how, match_nulls, group_rows):
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(
+    frame, set_conf, how, match_nulls, group_rows
+):
     keys = [7] * 100 + [None] * 40 + [99] * 30 + list(range(40))
     facts = frame("row int, k int", enumerate(keys))
     lookup = measure(frame("k int, name string", [(k, f"n{k}") for k in [None, *range(0, 30)]]))
@@ -49,9 +51,17 @@ def test_a_hot_key_stays_spread_over_the_tasks_that_read_it(spark, set_conf):
 def test_the_latest_earlier_row_is_taken_with_its_nulls(frame):
     history = frame(
         "k string, since int, revision int, figure int",
-        [("a", 2000, 1, 10), ("a", 2002, 1, 20), ("a", 2002, 2, None), ("a", None, 3, 1), (None, 1, 4, 1)],
+        [
+            ("a", 2000, 1, 10),
+            ("a", 2002, 1, 20),
+            ("a", 2002, 2, None),
+            ("a", None, 3, 1),
+            (None, 1, 4, 1),
+        ],
+    )
+    facts = frame(
+        "k string, year int", [*(("a", year) for year in (2000, 2002, 2003, None)), (None, 2005)]
     )
-    facts = frame("k string, year int", [*(("a", year) for year in (2000, 2002, 2003, None)), (None, 2005)])
     joined = joins.join_latest_before(facts, history, ["k"], "year", "since", "revision")
     assert {row.year: (row.since, row.figure) for row in joined.collect()} == {
         2000: (None, None),

@@ -24,13 +24,19 @@ def collinear() -> pd.DataFrame:
     return rows
 
 
-@pytest.mark.parametrize(("max_levels", "within"), [(2000, 1e-8), (3, 1e-3)], ids=["direct", "iterative"])
-def test_collinear_designs_are_fitted_by_either_solver(spark, set_conf, collinear, max_levels, within):
+@pytest.mark.parametrize(
+    ("max_levels", "within"), [(2000, 1e-8), (3, 1e-3)], ids=["direct", "iterative"]
+)
+def test_collinear_designs_are_fitted_by_either_solver(
+    spark, set_conf, collinear, max_levels, within
+):
     set_conf(MAX_DIRECT_LEVELS.key, max_levels)
     examples = spark.createDataFrame(collinear).coalesce(2)
     model = fit(examples.where("id < 90 AND kind != 'K5'"), DESIGN)
     predicted = model.score(examples).toPandas().set_index("id").predicted
-    assert_least_squares(predicted, collinear, collinear.query("id < 90 and kind != 'K5'"), DESIGN, within)
+    assert_least_squares(
+        predicted, collinear, collinear.query("id < 90 and kind != 'K5'"), DESIGN, within
+    )
     assert model.medians["empty"] == 0 and model.slopes["flat"] == 0
 
 
@@ -56,8 +62,16 @@ def test_tied_predictors_are_selected_in_name_order(spark, collinear):
 
 
 def test_metrics_against_hand_worked_values(frame):
-    rows = [("a", 2.0, 13 / 6), ("a", 4.0, 22 / 6), ("a", 5.0, 31 / 6), ("b", 0.1, 1.1), ("b", 0.1, 1.1)]
-    metrics = regression_metrics(frame("g string, label double, predicted double", rows), ["g"], 4.0)
+    rows = [
+        ("a", 2.0, 13 / 6),
+        ("a", 4.0, 22 / 6),
+        ("a", 5.0, 31 / 6),
+        ("b", 0.1, 1.1),
+        ("b", 0.1, 1.1),
+    ]
+    metrics = regression_metrics(
+        frame("g string, label double, predicted double", rows), ["g"], 4.0
+    )
     assert sorted(metrics.collect()) == [
         ("a", 3, *map(pytest.approx, (1 / 18, 2 / 9, 27 / 28, 5 / 3))),
         ("b", 2, 1, 1, None, pytest.approx(3.9**2)),

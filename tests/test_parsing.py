@@ -31,7 +31,9 @@ READINGS = {
         **dict.fromkeys([None, "", "unknown", "07/14/2019", "2019", "2019-07", "2019-7-4"]),
         **dict.fromkeys(["2019-02-30", "0000-00-00", "0000-01-01", "2019-07-14Z", "2019-07-14\n"]),
         **dict.fromkeys(["2019-07-14T24:00:00", "2019-07-14T23:59:60", "2019-07-14T10:00"]),
-        **dict.fromkeys(["2019-07-14T10:00:00.1234567", "2019-07-14T10:00:00+05:60", "\t2019-07-14"]),
+        **dict.fromkeys(
+            ["2019-07-14T10:00:00.1234567", "2019-07-14T10:00:00+05:60", "\t2019-07-14"]
+        ),
     },
     parse_flag: {
         **dict.fromkeys(["True", "true", "tRUE"], True),
@@ -116,7 +118,9 @@ def test_casts_accept_typed_columns_and_skip_absent_ones(frame):
 
 
 def test_a_feed_can_name_its_own_flag_words(frame):
-    flags = casting.parse_booleans(frame("f string", ["1", "0", "YES", "true"]), ["f"], ["1", "yes"], ["0"])
+    flags = casting.parse_booleans(
+        frame("f string", ["1", "0", "YES", "true"]), ["f"], ["1", "yes"], ["0"]
+    )
     assert [row.f for row in flags.collect()] == [True, False, True, None]
 
 
@@ -125,5 +129,6 @@ def test_one_odd_value_anywhere_changes_an_inferred_type(frame):
     rows = [("1", "1", "true", "1", None, "1")] * 50
     rows += [(None, "2.5", "FALSE", "true", None, "99999999999999999999")]
     typed = casting.infer_types(frame(", ".join(f"{n} string" for n in names), rows))
-    assert [kind for _, kind in typed.dtypes] == "bigint double boolean string double double".split()
+    types = [kind for _, kind in typed.dtypes]
+    assert types == ["bigint", "double", "boolean", "string", "double", "double"]
     assert typed.collect()[-1] == (None, 2.5, False, "true", None, 1e20)

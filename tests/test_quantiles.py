@@ -50,7 +50,9 @@ def test_a_weight_counts_like_repeated_rows(frame, set_conf, group_rows):
     set_conf(MAX_GROUP_ROWS.key, group_rows)
     random = np.random.default_rng(1)
     values, weights = random.integers(0, 40, 60).tolist(), random.integers(1, 9, 60).tolist()
-    table = frame("g int, x int, w bigint", [(0, *pair) for pair in zip(values, weights, strict=True)])
+    table = frame(
+        "g int, x int, w bigint", [(0, *pair) for pair in zip(values, weights, strict=True)]
+    )
     found = exact_quantiles(table, ["g"], "x", WANTED, weight="w").first()
     assert found[1:] == pytest.approx(np.quantile(np.repeat(values, weights), [*WANTED.values()]))
 

@@ -4,13 +4,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from stormledger.queries import cleaning_sql, features_sql, steps
+from tests.comparison import assert_matches_sql, sql_records
 from tests.stated_results import STATED_RESULTS
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir):
-    """Starts the selected comparisons side by side; on small data each mostly waits for planning."""
+    """Starts the selected comparisons side by side, as each keeps only one core busy."""
     folders = {"sample": sample_dir, "odd": odd_dir}
 
     def compare(query, data: str) -> None:
@@ -26,3 +27,10 @@ def comparisons(request, spark, sample_dir, odd_dir):
 @pytest.mark.parametrize("query", STATED_RESULTS)
 def test_query_matches_its_sql(request, comparisons, query, data):
     comparisons[request.node.name].result()
+
+
+def test_the_columns_dropped_as_constant_are_those_that_sql_finds(spark, odd_dir):
+    decisions = sql_records(features_sql.PRUNING_DECISIONS, odd_dir)
+    constants = ", ".join(row["column_name"] for row in decisions if row["decision"] == "constant")
+    sql = f"SELECT * EXCLUDE ({constants}) FROM ({cleaning_sql.MERGED})"
+    assert_matches_sql(steps.drop_constant_columns(spark, odd_dir), sql, odd_dir)

@@ -66,9 +66,10 @@ def test_descriptions_agree_with_pandas(gappy):
 
 
 def test_histograms_agree_with_numpy(small):
-    bins = distributions.histograms(small, [("x", 3), ("x", 7), ("same", 5)]).orderBy("bin").collect()
-    for name, values, n_bins in [("x", [1, 2, 3, 10], 3), ("x", [1, 2, 3, 10], 7), ("same", [0.1] * 3, 5)]:
-        counts, edges = np.histogram(values, n_bins)
+    values, wanted = {"x": [1, 2, 3, 10], "same": [0.1] * 3}, [("x", 3), ("x", 7), ("same", 5)]
+    bins = distributions.histograms(small, wanted).orderBy("bin").collect()
+    for name, n_bins in wanted:
+        counts, edges = np.histogram(values[name], n_bins)
         found = [row for row in bins if (row.column_name, row.n_bins) == (name, n_bins)]
         assert [row.n for row in found] == counts.tolist()
         assert [found[0].lower_edge, *(row.upper_edge for row in found)] == pytest.approx(edges)
@@ -117,7 +118,9 @@ def test_robust_trends_reach_the_least_loss(frame, n):
     features = {"x": x, "zeroed": x * (np.arange(n) % 2), "flat": np.full(n, 0.7)}
     rows = np.expm1(np.column_stack([y, *features.values()])).tolist()
     table = frame("y double, x double, zeroed double, flat double", map(tuple, rows))
-    lines = {row.feature: row for row in trends.robust_loglog_trend(table, [*features], "y").collect()}
+    lines = {
+        row.feature: row for row in trends.robust_loglog_trend(table, [*features], "y").collect()
+    }
     assert lines["flat"].slope == 0
     for name, values in features.items():
         line = lines[name]
@@ -127,7 +130,8 @@ def test_robust_trends_reach_the_least_loss(frame, n):
 
 def test_an_empty_table_still_reports_every_column(frame):
     empty = frame("a double, b int, t string, d timestamp_ntz", [])
-    assert {row.column_name: row.n for row in profiling.describe_all(empty).collect()} == dict.fromkeys("abtd", 0)
+    described = profiling.describe_all(empty).collect()
+    assert {row.column_name: row.n for row in described} == dict.fromkeys("abtd", 0)
     assert [row.n_rows for row in profiling.table_shape(empty).collect()] == [0] * 4
     assert profiling.column_profile(empty, "a").collect() == [(0, 0, 0, 0, *[None] * 7)]
     assert distributions.box_stats(empty, "a").collect() == [(0, *[None] * 5, 0, 0)]
@@ -137,5 +141,6 @@ def test_an_empty_table_still_reports_every_column(frame):
 
 
 def test_a_table_without_some_kind_of_column_is_described_all_the_same(frame):
-    assert profiling.describe_all(frame("t string", ["a"])).select("column_name", "n").collect() == [("t", 1)]
-    assert profiling.describe_all(frame("x int", [5])).select("column_name", "q3").collect() == [("x", 5)]
+    (text,) = profiling.describe_all(frame("t string", ["a"])).collect()
+    (number,) = profiling.describe_all(frame("x int", [5])).collect()
+    assert (text.column_name, text.n, number.column_name, number.q3) == ("t", 1, "x", 5)

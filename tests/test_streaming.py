@@ -62,7 +62,9 @@ def test_collapsed_declarations(run_with_a_stop, odd_dir):
 
 
 def test_the_merged_table(run_with_a_stop, odd_dir):
-    assert_matches_sql(run_with_a_stop(cleaning.stream_cleaning, SOURCES), cleaning_sql.MERGED, odd_dir)
+    assert_matches_sql(
+        run_with_a_stop(cleaning.stream_cleaning, SOURCES), cleaning_sql.MERGED, odd_dir
+    )
 
 
 def test_revised_totals(run_with_a_stop, odd_dir):
@@ -110,7 +112,9 @@ def test_model_updates(run_with_a_stop, disasters, odd_dir, odd_tables, tmp_path
     rows = rows[rows.index.isin([row[KEY] for row in odd_tables[DISASTER_SUMMARIES]])]
 
     slopes = terms.coefficient[list(design.numbers)]
-    assert_least_squares(terms.coefficient.intercept + rows[slopes.index] @ slopes, rows, rows, design)
+    assert_least_squares(
+        terms.coefficient.intercept + rows[slopes.index] @ slopes, rows, rows, design
+    )
     assert terms.n_examples.tolist() == [len(rows)] * 7
     assert len(list(Path(tmp_path, "job", "models").iterdir())) == N_BATCHES
 

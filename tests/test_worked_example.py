@@ -116,7 +116,9 @@ def test_the_feature_table(spark, example):
 def test_features_from_a_csv_copy_of_the_merged_table(spark, example):
     workspace, cleaned = example
     write_csv(cleaned.table, f"{workspace.processed}/exported.csv")
-    assert by_column(features.run_transform(spark, workspace, "exported").table) == list(FEATURES.items())
+    assert by_column(features.run_transform(spark, workspace, "exported").table) == list(
+        FEATURES.items()
+    )
 
 
 def test_the_single_steps_in_their_natural_order_give_the_same_features(example):
@@ -157,5 +159,7 @@ def test_validation_removes_repeats_before_it_looks_at_the_flag(frame):
 
 
 def test_a_date_feature_needs_only_its_own_dates(frame):
-    table = frame("incidentBeginDate string, incidentEndDate string", [("2020-01-01", "2020-01-03")])
+    table = frame(
+        "incidentBeginDate string, incidentEndDate string", [("2020-01-01", "2020-01-03")]
+    )
     assert features.extract_date_features(table).first().asDict() == {"incident_duration_days": 2}
