@@ -2,24 +2,27 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item", bound=Hashable)
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 8
 
 
-def for_each(
+def for_each[Item: Hashable, Result](
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:
-    """Run `action` on every item in threads that keep the caller's job group and pool."""
+    """Run `action` on every item, in threads that keep the caller's job group and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapping per item gives each thread its own copy of the job properties.
+        # Wrapping per item gives each thread its own copy of the job properties and context.
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different actions as `for_each` does, and return their results in the same order."""
+    return list(for_each(spark, actions, lambda action: action()).values())

@@ -57,25 +57,19 @@ def count_fields(name: str) -> Column:
            {count(record)})""")
 
 
-def split_raw(name: str) -> Column:
-    """The record's fields as they stand, quotes and all, for when only a few will be read."""
-    return F.expr(_raw_fields_sql(name))
-
-
-def value_at(raw_fields: str, index: str) -> Column:
-    """The value at the 0-based SQL `index` of a `split_raw` column; null if there is none."""
-    return F.expr(_value_sql(_unquoted_sql(f"get({quoted(raw_fields)}, {index})")))
-
-
 def split_fields(name: str) -> Column:
     """The record's fields as an array of text, with their quoting undone."""
-    return F.expr(f"transform({_raw_fields_sql(name)}, raw -> {_unquoted_sql('raw')})")
+    record = quoted(name)
+    return F.expr(f"""
+        if(contains({record}, '"'),
+           transform(regexp_extract_all(',' || {record}, {_FIELD_AFTER_COMMA}),
+                     raw -> if(startswith(raw, '"'), regexp_replace(raw, {_QUOTING}, '$1$2'), raw)),
+           split({record}, ','))""")
 
 
-def split_values(name: str) -> Column:
-    """Like `split_fields`, with null in place of each missing-value token."""
-    value = f"""if(startswith(raw, '"'), {_value_sql(_inside_sql("raw"))}, {_value_sql("raw")})"""
-    return F.expr(f"transform({_raw_fields_sql(name)}, raw -> {value})")
+def value_at(fields: str, index: int | str) -> Column:
+    """The field at this 0-based index, a number or SQL; null if it is absent or marked missing."""
+    return F.expr(_value_sql(f"get({quoted(fields)}, {index})"))
 
 
 def null_if_missing(name: str) -> Column:
@@ -83,21 +77,5 @@ def null_if_missing(name: str) -> Column:
     return F.expr(_value_sql(quoted(name)))
 
 
-def _raw_fields_sql(name: str) -> str:
-    record = quoted(name)
-    return f"""
-        if(contains({record}, '"'),
-           regexp_extract_all(',' || {record}, {_FIELD_AFTER_COMMA}),
-           split({record}, ','))"""
-
-
-def _unquoted_sql(raw: str) -> str:
-    return f"""if(startswith({raw}, '"'), {_inside_sql(raw)}, {raw})"""
-
-
-def _inside_sql(raw: str) -> str:
-    return f"regexp_replace({raw}, {_QUOTING}, '$1$2')"
-
-
 def _value_sql(text: str) -> str:
     return f"if({text} IN ({sql_list(MISSING_TOKENS)}), NULL, {text})"

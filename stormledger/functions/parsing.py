@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions.names import quoted, sql_list, sql_text
+from stormledger.functions.names import column, quoted, sql_list, sql_text
 
 TRUE_WORDS = ("True",)
 FALSE_WORDS = ("False",)
@@ -69,6 +69,19 @@ def parse_integer(name: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS bigint) END")
 
 
+def narrowest_type(name: str) -> Column:
+    """The first of 'bigint', 'double', 'boolean' and 'string' that can hold the text, if any."""
+    numeric = F.when(parse_integer(name).isNotNull(), "bigint").when(
+        parse_number(name).isNotNull(), "double"
+    )
+    # Most text is no number at all, and one pattern match then spares it a failing cast.
+    return (
+        F.when(F.expr(f"{quoted(name)} RLIKE {_NUMBER}"), numeric.otherwise("string"))
+        .when(parse_flag(name).isNotNull(), "boolean")
+        .when(column(name).isNotNull(), "string")
+    )
+
+
 def _number_sql(name: str) -> str:
     text = quoted(name)
     # The cast is already strict for text that starts with 1-9 and ends with a digit. With "0" that

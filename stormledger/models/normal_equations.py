@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -117,18 +118,17 @@ class _Sums:
     products: np.ndarray
 
     @classmethod
-    def of(cls, rows: Sequence[Row], levels: Sequence[Sequence[int]], width: int) -> "_Sums":
-        def stacked(values: Sequence, dtype: type) -> np.ndarray:
-            return np.array(values, dtype).reshape(len(rows), -1 if rows else width)
-
-        patterns = stacked([row.missing or 0 for row in rows], int)
+    def of(cls, rows: pd.DataFrame, positions: np.ndarray, n_levels: int, width: int) -> "_Sums":
+        """The rows that are grouped by `n_levels` levels; see `_level_positions`."""
+        chosen = (positions >= 0).sum(axis=1) == n_levels
+        rows, positions = rows[chosen], positions[chosen]
         return cls(
-            cell=np.array([row.cell for row in rows], int),
-            n=np.array([row.n for row in rows], float),
-            levels=stacked(levels, int),
-            missing=(patterns >> np.arange(width)) & 1,
-            sums=stacked([row.sums or [] for row in rows], float),
-            products=stacked([row.products or [] for row in rows], float),
+            cell=rows["cell"].to_numpy(int),
+            n=rows["n"].to_numpy(float),
+            levels=positions[positions >= 0].reshape(len(rows), n_levels),
+            missing=(rows["missing"].to_numpy(int)[:, None] >> np.arange(width)) & 1,
+            sums=np.array(rows["sums"].tolist(), float),
+            products=np.array(rows["products"].tolist(), float),
         )
 
     def within(self, cells: Collection[int]) -> "_Sums":
@@ -151,22 +151,14 @@ class CellSums:
         cls, rows: DataFrame, design: Design, cell: str, origin: Mapping[str, float]
     ) -> "CellSums | None":
         """Aggregate prepared rows. None means that there are too many levels to solve directly."""
-        found = _aggregate(rows, design, cell, origin).take(MAX_SUM_ROWS + 1)
-
-        def levels_of(row: Row) -> list[tuple[str, str]]:
-            named = zip(design.categories, row.levels, strict=True)
-            return [(name, level) for name, level in named if level is not None]
-
-        levels = sorted({level for row in found for level in levels_of(row)})
+        found = _aggregate(rows, design, cell, origin).limit(MAX_SUM_ROWS + 1).toArrow().to_pandas()
+        levels, positions = _level_positions(found, design)
         if len(found) > MAX_SUM_ROWS or len(levels) > MAX_DIRECT_LEVELS.get(rows.sparkSession):
             return None
-        index = {level: position for position, level in enumerate(levels)}
-        by_arity = [([], []) for _ in range(3)]
-        for row in found:
-            positions = [index[level] for level in levels_of(row)]
-            by_arity[len(positions)][0].append(row)
-            by_arity[len(positions)][1].append(positions)
-        return cls(levels, origin, *(_Sums.of(*part, len(origin) + 1) for part in by_arity))
+        overall, per_level, per_pair = (
+            _Sums.of(found, positions, n_levels, width=len(origin) + 1) for n_levels in range(3)
+        )
+        return cls(levels, origin, overall, per_level, per_pair)
 
     def equations(self, cells: Collection[int], medians: Mapping[str, float]) -> NormalEquations:
         """The equations over these cells, with `medians` in place of the missing numbers."""
@@ -203,7 +195,11 @@ class CellSums:
 def _aggregate(
     rows: DataFrame, design: Design, cell: str, origin: Mapping[str, float]
 ) -> DataFrame:
-    """Rows of sums by `cell`, by the bit mask `missing`, and by zero, one or two `levels`."""
+    """Rows of sums by `cell`, by the bit mask `missing`, and by up to two of the categories.
+
+    These are named `c0`, `c1` and so on, and are null in a row that is not grouped by them. Only
+    the overall rows have `products`, and the rows for two categories have nothing but `n`.
+    """
     offsets = [f"coalesce({quoted(name)} - {start!r}D, 0D)" for name, start in origin.items()]
     values = {f"z{i}": value for i, value in enumerate([*offsets, f"coalesce({LABEL}, 0D)"])}
     bits = [f"if({quoted(name)} IS NULL, {1 << i}L, 0L)" for i, name in enumerate(origin)]
@@ -216,9 +212,7 @@ def _aggregate(
     products = [name for name in moments if name.startswith("product_")]
     counted = [F.expr("count(*) AS n"), _array_of(map(moments.get, sums), "sums")]
     overall = rows.groupBy("cell", "missing").agg(
-        *counted,
-        _array_of(map(moments.get, products), "products"),
-        F.expr(f"array_repeat(string(NULL), {len(categories)}) AS levels"),
+        *counted, _array_of(map(moments.get, products), "products")
     )
     if not categories:
         return overall
@@ -236,15 +230,29 @@ def _aggregate(
         .agg(F.expr("sum(n) AS n"), rolled_up)
         .selectExpr(
             "cell",
-            "missing",
+            *categories,
             "n",
             "if(missing IS NULL, NULL, sums) AS sums",
-            f"array({', '.join(categories)}) AS levels",
+            "coalesce(missing, 0) AS missing",
         )
     )
     return overall.unionByName(by_level, allowMissingColumns=True)
 
 
+def _level_positions(
+    found: pd.DataFrame, design: Design
+) -> tuple[list[tuple[str, str]], np.ndarray]:
+    """All (category, level) pairs, and per row and category the level's place in them, or -1."""
+    levels = []
+    positions = np.empty((len(found), len(design.categories)), int)
+    for index, name in enumerate(design.categories):
+        column = found[f"c{index}"]
+        places = {level: at for at, level in enumerate(sorted(set(column.dropna())), len(levels))}
+        positions[:, index] = [places.get(level, -1) for level in column]
+        levels += [(name, level) for level in places]
+    return levels, positions
+
+
 def _array_of(aggregates: Iterable[str], name: str) -> Column:
     return F.expr(f"array({', '.join(aggregates)}) AS {name}")
 

@@ -23,6 +23,7 @@ from stormledger.functions.numeric import finite_or_null
 from stormledger.functions.parsing import (
     FALSE_WORDS,
     TRUE_WORDS,
+    narrowest_type,
     parse_flag,
     parse_integer,
     parse_money,
@@ -82,12 +83,9 @@ def profile_types(df: DataFrame) -> DataFrame:
     without values is a double, as a column of missing numbers would be.
     """
     names = names_of_type(df, StringType)
-    kind = F.when(F.isnull("value"), None)
-    for data_type, parse in _PARSERS.items():
-        kind = kind.when(parse("value").isNotNull(), data_type)
     kinds = (
         melt(df, names, column)
-        .groupBy("column_name", kind.otherwise("string").alias("kind"))
+        .groupBy("column_name", narrowest_type("value").alias("kind"))
         .agg(F.expr("count(*) AS n"))
     )
     data_type = """

@@ -1,12 +1,14 @@
 """Integer codes and indicators for text categories."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.names import quoted, sql_text
+from stormledger.concurrency import for_each
+from stormledger.functions.names import quoted
 from stormledger.functions.text import normalize_category
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import melt
@@ -19,13 +21,12 @@ _CODES_SCHEMA = "column_name string, value string, code int"
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """The code of every normalised level: its place, from 0, in code-point order.
+    """For each column, a table of its normalised levels and their codes.
 
-    `sizes` has the number of levels of each column.
+    A level's code is its place, from 0, in code-point order.
     """
 
-    table: Measured
-    sizes: dict[str, int]
+    tables: Mapping[str, Measured]
 
     @classmethod
     def fit(cls, df: DataFrame, names: Sequence[str]) -> "CategoryCodes":
@@ -35,34 +36,43 @@ class CategoryCodes:
         levels = melt(df, names, normalize_category).distinct()
         first_levels = levels.take(limit + 1)
         if len(first_levels) > limit:
-            return cls._of(stage(_number_in_ranges(levels)), names)
-        numbered, sizes = [], dict.fromkeys(names, 0)
+            return cls._of(stage(_number_in_ranges(levels)).frame, names)
+
+        numbered = {name: [] for name in names}
         for name, level in sorted(first_levels):
-            numbered.append((name, level, sizes[name]))
-            sizes[name] += 1
-        return cls(local_table(spark, numbered, _CODES_SCHEMA), sizes)
+            numbered[name].append((name, level, len(numbered[name])))
+        return cls({name: local_table(spark, numbered[name], _CODES_SCHEMA) for name in names})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, names: Sequence[str]) -> "CategoryCodes":
-        return cls._of(measure(spark.read.schema(_CODES_SCHEMA).parquet(path)), names)
+        return cls._of(spark.read.schema(_CODES_SCHEMA).parquet(path), names)
 
     @classmethod
-    def _of(cls, table: Measured, names: Sequence[str]) -> "CategoryCodes":
-        counted = dict(table.frame.groupBy("column_name").count().collect())
-        return cls(table, {name: counted.get(name, 0) for name in names})
+    def _of(cls, saved: DataFrame, names: Sequence[str]) -> "CategoryCodes":
+        def codes_of(name: str) -> Measured:
+            return measure(saved.where(F.col("column_name") == name))
+
+        return cls(for_each(saved.sparkSession, names, codes_of))
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of levels of each column."""
+        return {name: codes.n_rows for name, codes in self.tables.items()}
 
     def save(self, path: str) -> None:
-        write_parquet(self.table.frame.hint("rebalance"), path)
+        whole = reduce(DataFrame.union, (codes.frame for codes in self.tables.values()))
+        write_parquet(whole.hint("rebalance"), path)
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace each category by its code, or by null for a level that was not seen."""
-        df = normalize_categories(df, list(self.sizes))
-        for name in self.sizes:
-            codes = self.table.frame.where(f"column_name = {sql_text(name)}").selectExpr(
-                f"value AS {quoted(name)}", "code AS _code"
-            )
-            coded = join_lookup(df, self.table.narrowed(codes), [name])
-            df = coded.withColumn(name, F.expr("_code")).drop("_code")
+        df = normalize_categories(df, list(self.tables))
+        too_large = [name for name, codes in self.tables.items() if not codes.fits_broadcast()]
+        for name, codes in self.tables.items():
+            if name in too_large[1:]:
+                # Each such lookup reads its input three times, which must not compound.
+                df = stage(df).frame
+            lookup = codes.select("value", "code").renamed({"code": "_code", "value": name})
+            df = join_lookup(df, lookup, [name]).withColumn(name, F.col("_code")).drop("_code")
         return df
 
 

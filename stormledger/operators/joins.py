@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stormledger.functions.names import column, quoted
 from stormledger.operators.columns import exclude_by_prefix, select_present
 from stormledger.operators.rows import drop_null_rows, keep_last
-from stormledger.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from stormledger.settings import MAX_GROUP_ROWS
 from stormledger.sources.scratch import Measured, stage
 
-# A key outside this many most frequent ones holds under a ten-thousandth of all rows.
+# A key outside this many most frequent ones holds under a ten-thousandth of all rows, and is left
+# to the shuffle join.
 MAX_HOT_KEYS = 10_000
 
 
@@ -52,22 +53,17 @@ def join_lookup(
 
     `how` is 'left', 'inner', 'semi' or 'anti'. `condition` narrows the matches further.
     """
-    spark = facts.sparkSession
-    limit = MAX_BROADCAST_BYTES.get(spark)
-    if lookup.n_bytes <= limit:
-        return _join(facts, F.broadcast(lookup.frame), on, how, condition, match_nulls)
+    if lookup.fits_broadcast():
+        return _join(facts, lookup.broadcast_if_small(), on, how, condition, match_nulls)
 
-    hot_keys = stage(_hot_keys(facts, on, MAX_GROUP_ROWS.get(spark)))
+    hot_keys = stage(_hot_keys(facts, on, MAX_GROUP_ROWS.get(facts.sparkSession)))
     if hot_keys.n_rows == 0:
         return _join(facts, lookup.frame, on, how, condition, match_nulls)
 
-    def sent(table: Measured) -> DataFrame:
-        return F.broadcast(table.frame) if table.n_bytes <= limit else table.frame
-
     def part(table: DataFrame, side: str) -> DataFrame:
-        return _join(table, sent(hot_keys), on, side, match_nulls=True)
+        return _join(table, hot_keys.broadcast_if_small(), on, side, match_nulls=True)
 
-    hot_lookup = sent(stage(part(lookup.frame, "semi")))
+    hot_lookup = stage(part(lookup.frame, "semi")).broadcast_if_small()
     hot = _join(part(facts, "semi"), hot_lookup, on, how, condition, match_nulls)
     rest = _join(part(facts, "anti"), lookup.frame, on, how, condition, match_nulls)
     return hot.unionByName(rest)
@@ -75,7 +71,7 @@ def join_lookup(
 
 def only_keys_of(table: DataFrame, chosen: Measured, on: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key is in `chosen`. A few keys cost a scan and no shuffle."""
-    return join_lookup(table, chosen.narrowed(select_present(chosen.frame, on)), on, "semi")
+    return join_lookup(table, chosen.select(*on), on, "semi")
 
 
 def join_latest_before(

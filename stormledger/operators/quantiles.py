@@ -8,14 +8,14 @@ those are split again until they are small. That usually takes two scans, and ne
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stormledger.functions.names import quoted
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import as_number, melt
 from stormledger.settings import MAX_GROUP_ROWS
-from stormledger.sources.scratch import Measured, stage
+from stormledger.sources.scratch import stage
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -30,6 +30,9 @@ _LOG_BUCKET = "if(_value = 0, 0, signum(_value) * floor((ln(abs(_value)) + 750)
 # Each later split settles 12 more of the 52 fraction bits of a double.
 _LINEAR_BUCKET = "floor((_value - _low) / (_high - _low) * 4096)"
 
+# One task merges all the sketches of a group, so no more tasks than this each build one.
+_MAX_SKETCHES = 20_000
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -59,17 +62,27 @@ def exact_quantiles(
 
     if max_rows is not None and max_rows <= limit:
         return by_sorting(rows)
-    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *aggregates)
-    oversized = sizes.where(f"_rows > {limit}").drop("_rows")
-    if oversized.isEmpty():
+
+    all_groups = Observation()
+    large = stage(
+        df.groupBy(*keys)
+        .agg(F.expr("count(*) AS _rows"), *aggregates)
+        .observe(all_groups, F.min("_rows").alias("smallest"))
+        .where(f"_rows > {limit}")
+        .drop("_rows")
+    )
+    if large.n_rows == 0:
         return by_sorting(rows)
 
-    large = stage(oversized)
-    large_keys = large.narrowed(large.frame.selectExpr(*keys))
-    ranked = _rank_by_counting(rows, large_keys, by, list(quantiles.values()), limit)
-    of_large = join_lookup(ranked.groupBy(*keys).agg(*picks), large, by, match_nulls=True)
-    of_small = by_sorting(join_lookup(rows, large_keys, by, "anti", match_nulls=True))
-    return of_small.unionByName(of_large)
+    def by_counting(of_large: DataFrame) -> DataFrame:
+        ranked = _rank_by_counting(of_large, by, list(quantiles.values()), limit)
+        return join_lookup(ranked.groupBy(*keys).agg(*picks), large, by, match_nulls=True)
+
+    if all_groups.get["smallest"] > limit:
+        return by_counting(rows)
+    of_large = join_lookup(rows, large.select(*by), by, "semi", match_nulls=True)
+    of_small = join_lookup(rows, large.select(*by), by, "anti", match_nulls=True)
+    return by_sorting(of_small).unionByName(by_counting(of_large))
 
 
 def approx_quantiles(
@@ -83,7 +96,7 @@ def approx_quantiles(
     """Like `exact_quantiles` in a single scan: each result is within `rank_error` * n ranks."""
     estimates = F.percentile_approx(as_number(value), [*quantiles.values()], round(1 / rank_error))
     picks = [estimates[index].alias(name) for index, name in enumerate(quantiles)]
-    return df.groupBy(*map(quoted, by)).agg(*picks, *aggregates)
+    return df.coalesce(_MAX_SKETCHES).groupBy(*map(quoted, by)).agg(*picks, *aggregates)
 
 
 def column_quantiles(
@@ -124,6 +137,7 @@ def _holds(rank: str) -> str:
 
 
 def _rank_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rank every value. Each group goes to one task, so all must be known to be small."""
     return rows.selectExpr(
         "*",
         f"{_weight_before(keys, '_value')} AS _below",
@@ -132,9 +146,13 @@ def _rank_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _rank_by_counting(
-    rows: DataFrame, groups: Measured, by: Sequence[str], ps: Sequence[float], limit: int
+    rows: DataFrame, by: Sequence[str], ps: Sequence[float], limit: int
 ) -> DataFrame:
-    """Rank just those values of the `groups` that the quantiles `ps` rest on."""
+    """Rank just those values that the quantiles `ps` rest on.
+
+    A bucket covers the values from `_low` to `_high`. One that holds a wanted rank is split, into
+    finer buckets while it has more than `limit` rows and then into single values.
+    """
     keys = [quoted(name) for name in by]
     ranks = [f"{edge}({_position(p)})" for p in ps for edge in ("floor", "ceil")]
     wanted = " OR ".join(["_n = 0", *map(_holds, ranks)])
@@ -145,11 +163,11 @@ def _rank_by_counting(
         F.expr("count(*) AS _rows"),
         F.expr("sum(_weight) AS _weight"),
     ]
-    described = [*keys, "_low", "_high", "_rows", "_weight"]
+    extent = ["_low", "_high", "_rows"]
+    described = [*keys, *extent, "_weight"]
 
     buckets = stage(
-        join_lookup(rows, groups, by, "semi", match_nulls=True)
-        .groupBy(*keys, F.expr(f"{_LOG_BUCKET} AS _bucket"))
+        rows.groupBy(*keys, F.expr(f"{_LOG_BUCKET} AS _bucket"))
         .agg(*contents)
         .selectExpr(
             *described,
@@ -159,7 +177,7 @@ def _rank_by_counting(
         .where(wanted)
     )
     while not buckets.frame.where("_low < _high").isEmpty():
-        unsettled = buckets.narrowed(buckets.frame.where("_low < _high").drop("_weight"))
+        unsettled = buckets.where("_low < _high").select(*by, *extent, "_below", "_n")
         inside = F.expr("_value >= _low AND _value <= _high")
         finer = (
             join_lookup(rows, unsettled, by, "inner", inside, match_nulls=True)

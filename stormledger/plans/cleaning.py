@@ -174,8 +174,14 @@ def post_merge_clean(merged: DataFrame) -> DataFrame:
 
 
 def validate(merged: DataFrame) -> DataFrame:
-    """Keep one row per non-null key, and then only the disasters with public assistance."""
-    unique = keep_first(merged.where(HAS_KEY), [KEY], present(merged, [ROW_ID]))
+    """Keep one row per non-null key, and then only the disasters with public assistance.
+
+    The lowest `row_id` decides between rows with one key. A table without that column has no
+    first row, and keeps any one of them.
+    """
+    keyed = merged.where(HAS_KEY)
+    is_ordered = ROW_ID in merged.columns
+    unique = keep_first(keyed, [KEY], [ROW_ID]) if is_ordered else keyed.dropDuplicates([KEY])
     return filter_flag_true(unique, PA_DECLARED)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger import feeds
+from stormledger.concurrency import side_by_side
 from stormledger.feeds import KEY, ROW_ID, TARGET
 from stormledger.functions.dates import calendar_parts, elapsed_days
 from stormledger.functions.text import normalize_label
@@ -61,7 +62,12 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, merged: DataFrame) -> "FeatureEncoder":
         dated = add_date_features(merged)
-        return cls(CategoryCodes.fit(dated, feeds.CATEGORIES), column_medians(dated, DATE_FEATURES))
+        codes, medians = side_by_side(
+            merged.sparkSession,
+            lambda: CategoryCodes.fit(dated, feeds.CATEGORIES),
+            lambda: column_medians(dated, DATE_FEATURES),
+        )
+        return cls(codes, medians)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
@@ -132,8 +138,10 @@ def prepare_features(merged: DataFrame, keep: Sequence[str] = ()) -> FeatureTabl
     pruned, decisions = drop_low_value_columns(derived, keep)
     constants = [name for name, decision in decisions.items() if decision == CONSTANT]
     logger.info("Constant columns pruned: %s", constants)
-    codes = _fit_codes(pruned)
-    return FeatureTable(codes.apply(handle_missing(pruned)), codes.sizes, constants)
+    codes, filled = side_by_side(
+        merged.sparkSession, lambda: _fit_codes(pruned), lambda: handle_missing(pruned)
+    )
+    return FeatureTable(codes.apply(filled), codes.sizes, constants)
 
 
 def load_merged(

@@ -22,8 +22,9 @@ from stormledger.functions.text import normalize_label
 from stormledger.operators import sketches
 from stormledger.operators.casting import coerce_money
 from stormledger.operators.columns import names_with_keyword, present
-from stormledger.operators.joins import join_lookup
+from stormledger.operators.joins import join_lookup, only_keys_of
 from stormledger.operators.reshape import as_text, melt, with_placeholders
+from stormledger.operators.rows import drop_null_rows
 from stormledger.plans.cleaning import (
     ATTRIBUTES,
     HAS_KEY,
@@ -157,25 +158,25 @@ def declaration_conflicts(declarations: DataFrame) -> DataFrame:
 def repeated_projects(projects: DataFrame) -> DataFrame:
     """Per disaster, the extra rows of projects listed more than once and the money they add.
 
-    Rows are compared through a 128-bit fingerprint, which keeps their long text out of the shuffle.
+    Few projects are repeated. A first pass finds them from their numbers alone, so that only their
+    rows are compared in full.
     """
+    project = [KEY, "pwNumber"]
     content = [quoted(name) for name in projects.columns if name != ROW_ID]
-    # The hash skips nulls, so each column also contributes whether it is null.
-    parts = ", ".join(f"{name} IS NULL, {name}" for name in content)
-    fingerprint = {f"_print_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}
-    numbered = projects.where(f"{HAS_KEY} AND pwNumber IS NOT NULL").withColumns(fingerprint)
+    numbered = drop_null_rows(projects, project)
+    repeated = stage(numbered.groupBy(*project).count().where("count > 1").select(*project))
     beyond_original = "sum(n * totalObligated) - min_by(totalObligated, first_row)"
     return (
-        coerce_money(numbered, ["totalObligated"])
-        .groupBy(KEY, "pwNumber", "totalObligated", *fingerprint)
+        only_keys_of(numbered, repeated, project)
+        .groupBy(*content)
         .agg(F.expr("count(*) AS n"), F.expr(f"min({ROW_ID}) AS first_row"))
-        .groupBy(KEY, "pwNumber")
+        .transform(coerce_money, ["totalObligated"])
+        .groupBy(*project)
         .agg(
             F.expr("sum(n) - 1 AS n_extra"),
             F.expr("min_by(n, first_row) - 1 AS n_identical"),
             F.expr(f"{beyond_original} AS extra_obligated"),
         )
-        .where("n_extra > 0")
         .groupBy(KEY)
         .agg(*(F.sum(name).alias(name) for name in ("n_extra", "n_identical", "extra_obligated")))
     )

@@ -14,9 +14,10 @@ logger = logging.getLogger(__name__)
 
 
 def write_reports(
-    spark: SparkSession, reports: Mapping[
-        str, Callable[[], DataFrame]
-    ], workspace: Workspace, index: str
+    spark: SparkSession,
+    reports: Mapping[str, Callable[[], DataFrame]],
+    workspace: Workspace,
+    index: str,
 ) -> DataFrame:
     """Overwrite the reports side by side, then save and return an index of their sizes."""
 

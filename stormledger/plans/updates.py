@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.concurrency import side_by_side
 from stormledger.feeds import KEY, PUBLIC_ASSISTANCE, ROW_ID
 from stormledger.operators.casting import parse_timestamps
 from stormledger.operators.columns import conform, drop_columns
@@ -75,11 +76,12 @@ def upsert_projects(updates: DataFrame, workspace: Workspace) -> KeyedTable:
     stored = table.read()
 
     unnamed = updates.where(f"{PROJECT_ID} IS NULL").dropDuplicates(["update_id"])
-    KeyedTable(spark, workspace.quarantine("updates_without_id"), ["update_id"]).commit(unnamed)
+    set_aside = KeyedTable(spark, workspace.quarantine("updates_without_id"), ["update_id"])
+    candidates = _latest(project_versions(updates, "update_id", is_update=True))
+    offered, _ = side_by_side(spark, lambda: stage(candidates), lambda: set_aside.commit(unnamed))
 
-    offered = stage(_latest(project_versions(updates, "update_id", is_update=True)))
     rank = f"struct({', '.join(PRECEDENCE)})"
-    rivals = only_keys_of(stored, offered, [PROJECT_ID]).selectExpr(
+    rivals = table.rows_for(offered).selectExpr(
         PROJECT_ID, f"{rank} AS _rank", "outcome AS _outcome", f"{KEY} AS replaced_disaster"
     )
     winners = (
@@ -121,7 +123,7 @@ def refresh_merged(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     )
     totals = clean_public_assistance(only_keys_of(projects.read(latest), touched, [KEY]))
     sums = [name for name in totals.columns if name != KEY]
-    refreshed = drop_columns(only_keys_of(stored, touched, [KEY]), sums).join(totals, KEY, "left")
+    refreshed = drop_columns(table.rows_for(touched), sums).join(totals, KEY, "left")
     refreshed = fill_zero(refreshed, sums).withColumn("touched", F.lit(True))
     table.commit(conform(refreshed, dict(stored.dtypes)), latest)
     return table

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from stormledger.concurrency import for_each
 from stormledger.feeds import ROW_ID, SOURCES
-from stormledger.functions.csv_text import (
-    count_fields,
-    split_fields,
-    split_raw,
-    split_values,
-    value_at,
-)
-from stormledger.functions.names import quoted, sql_list, sql_text
+from stormledger.functions.csv_text import count_fields, split_fields, value_at
+from stormledger.functions.names import sql_list, sql_text
 from stormledger.operators.joins import join_lookup, only_keys_of
 from stormledger.sources.scratch import Measured
 from stormledger.sources.tables import read_named
@@ -86,18 +80,19 @@ class Downloads:
         names = unique_names(header, reserved=[ROW_ID])
         return (
             self.records.where(f"download_id = {download_id:d} AND csv_text != ''")
-            .select(F.col("record_id").alias(ROW_ID), split_values("csv_text").alias("fields"))
-            .selectExpr(ROW_ID, *(f"get(fields, {i}) AS {quoted(n)}" for i, n in enumerate(names)))
+            .select("record_id", split_fields("csv_text").alias("fields"))
+            .select("record_id", *(value_at("fields", index) for index in range(len(names))))
+            .toDF(ROW_ID, *names)
         )
 
     def parsed(self, chosen: Measured) -> DataFrame:
-        """The records of the `chosen` rows of `check`, with their raw `fields` and `columns`.
+        """The records of the `chosen` rows of `check`, with their `fields` and `columns`.
 
         Downloads with different headers are read in one scan; see `field`.
         """
         records = self.records.where("csv_text != ''")
         matched = join_lookup(records, chosen, ["download_id"], "inner")
-        return matched.withColumn("fields", split_raw("csv_text")).drop("csv_text")
+        return matched.withColumn("fields", split_fields("csv_text")).drop("csv_text")
 
 
 def with_header_columns(log: DataFrame) -> DataFrame:

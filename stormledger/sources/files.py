@@ -3,9 +3,26 @@
 They go through Hadoop's `FileSystem`, so a path can be local, on HDFS or in an object store.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A new folder with a random name inside `parent`. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"stormledger-{uuid.uuid4().hex}")
+        self._file_system, self._location = _open(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
 def join(folder: str, *names: str) -> str:
     """The path of `names` under `folder`, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -21,8 +38,19 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
+def holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, a complete write, or a folder of files delivered by other means.
+
+    A write that is under way or was killed leaves `_temporary`; one that failed leaves no files.
+    """
+    if is_complete(spark, path):
+        return True
+    names = list_names(spark, path)
+    return bool(names) and "_temporary" not in names
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it does not exist."""
+    """The names directly inside `folder`, or its own if it is a file; none if it does not exist."""
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
@@ -35,12 +63,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this application created removed when the application ends."""
-    file_system, location = _open(spark, folder)
-    file_system.deleteOnExit(location)
-
-
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

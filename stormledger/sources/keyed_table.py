@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.operators.joins import only_keys_of
 from stormledger.operators.rows import keep_last
 from stormledger.sources import files
-from stormledger.sources.scratch import measure
+from stormledger.sources.scratch import Measured, measure
 from stormledger.sources.tables import write_parquet
 from stormledger.sources.versions import Versions
 
@@ -48,22 +47,26 @@ class KeyedTable:
         version = self.version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"Nothing has been committed to the table at {self.path}.")
-        snapshot = self._snapshots.latest(before=version + 1)
-        folders = [] if snapshot is None else [self._snapshots.folder(snapshot)]
-        base, *later = folders + self._changes.folders(snapshot, version)
-
+        base, *later = self._parts(version)
         rows = self._scan(base)
         if later:
             changes = self._scan(*later)
             # Keys are unique in each folder, so this cannot be skewed. Spark broadcasts the changed
             # keys while they are few, and the base is then scanned without a shuffle.
             unchanged = rows.join(changes.select(*self.key), self.key, "anti")
-            rows = keep_last(changes, self.key, [_VERSION]).unionByName(unchanged)
+            if len(later) > 1:
+                changes = keep_last(changes, self.key, [_VERSION])
+            rows = changes.unionByName(unchanged)
         return _live(rows)
 
+    def rows_for(self, chosen: Measured, version: int | None = None) -> DataFrame:
+        """The rows, as of `version`, whose key is in `chosen`. A few keys need no shuffle."""
+        keys = chosen.select(*self.key).broadcast_if_small()
+        return self.read(version).join(keys, self.key, "semi")
+
     def changes(self, after: int, through: int) -> DataFrame:
         """Every row that the versions above `after`, up to `through`, inserted or updated."""
-        return _live(self._scan(*self._changes.folders(after, through)))
+        return _live(self._scan(*self._changes.folders(range(after + 1, through + 1))))
 
     def differences(self, version: int) -> DataFrame:
         """The rows that `version` put in, with `sign` 1, and those it took out, with `sign` -1."""
@@ -72,7 +75,7 @@ class KeyedTable:
         previous = self.version(before=version)
         if previous is None:
             return added
-        replaced = only_keys_of(self.read(previous), measure(written.select(*self.key)), self.key)
+        replaced = self.rows_for(measure(written.select(*self.key)), previous)
         return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
 
     def commit(
@@ -87,10 +90,19 @@ class KeyedTable:
             version = 0 if latest is None else latest + 1
         if not self.has_version(version):
             self._write(rows, version, self._changes, delete_if)
-        if version - (self._snapshots.latest() or 0) >= self._snapshot_every:
+        if len(self._parts(version)) > self._snapshot_every:
             self._write(self.read(version), version, self._snapshots)
         return version
 
+    def _parts(self, version: int) -> list[str]:
+        """The folders that make up `version`: its last snapshot, if any, then later change sets."""
+        parts = []
+        for earlier in range(version, -1, -1):
+            if self._snapshots.has(earlier):
+                return [self._snapshots.folder(earlier), *parts]
+            parts = self._changes.folders([earlier]) + parts
+        return parts
+
     def _write(
         self, rows: DataFrame, version: int, place: Versions, delete_if: Column | None = None
     ) -> None:

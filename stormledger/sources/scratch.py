@@ -4,10 +4,11 @@ A result that is read more than once is written to the cluster's shared checkpoi
 a cache, it outlives the executors that computed it, and later passes read only their columns.
 """
 
-import os
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -17,51 +18,67 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from stormledger.functions.names import quoted
+from stormledger.settings import MAX_BROADCAST_BYTES
 from stormledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# In Spark's row format each column, and the row's null marks, take one slot of this size.
 _SLOT_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+_application_folders: dict[tuple[str, str], files.OwnFolder] = {}
+_scope_folder: ContextVar[files.OwnFolder | None] = ContextVar("scope_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Measured:
-    """A table with upper bounds on its row count and uncompressed size."""
+    """A table with upper bounds on its rows and on the bytes in each variable-width column.
+
+    Its methods only drop or rename, so the bounds hold for whatever they return.
+    """
 
     frame: DataFrame
     n_rows: int
-    n_bytes: int
+    content_bytes: Mapping[str, int]
 
-    def narrowed(self, frame: DataFrame) -> "Measured":
-        """The same bounds for `frame`, which must only drop or rename rows and columns."""
-        return replace(self, frame=frame)
+    @property
+    def n_bytes(self) -> int:
+        """A bound on the table's uncompressed size."""
+        names = self.frame.columns
+        slots = self.n_rows * (len(names) + 1) * _SLOT_BYTES
+        return slots + sum(self.content_bytes.get(name, 0) for name in names)
 
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= MAX_BROADCAST_BYTES.get(self.frame.sparkSession)
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path inside the shared checkpoint folder."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        root = os.path.abspath(tempfile.gettempdir())
-    return files.join(root, f"stormledger-{context.applicationId}", uuid.uuid4().hex)
+    def broadcast_if_small(self) -> DataFrame:
+        """The table as one side of a join: broadcast within the limit, and shuffled beyond it."""
+        return F.broadcast(self.frame) if self.fits_broadcast() else self.frame
+
+    def select(self, *names: str) -> "Measured":
+        return replace(self, frame=self.frame.selectExpr(*map(quoted, names)))
+
+    def where(self, condition: Column | str) -> "Measured":
+        return replace(self, frame=self.frame.where(condition))
+
+    def renamed(self, names: Mapping[str, str]) -> "Measured":
+        contents = {names.get(name, name): size for name, size in self.content_bytes.items()}
+        return Measured(self.frame.withColumnsRenamed(dict(names)), self.n_rows, contents)
 
 
 def stage(df: DataFrame) -> Measured:
-    """Compute and measure `df` once, into a new table that lasts until the application ends."""
+    """Compute and measure `df` once, into a table in a new `scratch_folder`."""
     spark = df.sparkSession
     path = scratch_folder(spark)
-    size = Observation()
-    df.observe(size, *_size_of(df)).write.parquet(path, mode="errorifexists")
-    files.remove_at_exit(spark, path)
-    return Measured(spark.read.schema(df.schema).parquet(path), **size.get)
+    sizes = Observation()
+    df.observe(sizes, *_size_aggregates(df)).write.parquet(path, mode="errorifexists")
+    return _measured(spark.read.schema(df.schema).parquet(path), sizes.get)
 
 
 def measure(df: DataFrame) -> Measured:
     """Measure a table that is cheap to read again, such as a saved one."""
-    return Measured(df, **df.agg(*_size_of(df)).first().asDict())
+    return _measured(df, df.agg(*_size_aggregates(df)).first().asDict())
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Measured:
@@ -69,17 +86,60 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> M
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    n_bytes = table.nbytes + _SLOT_BYTES * (table.num_columns + 1) * table.num_rows
-    return Measured(spark.createDataFrame(table, struct), table.num_rows, n_bytes)
+    contents = {name: table[name].nbytes for name in _variable_width_names(struct)}
+    return Measured(spark.createDataFrame(table, struct), table.num_rows, contents)
 
 
-def _size_of(df: DataFrame) -> list[Column]:
-    widths = [f"{_SLOT_BYTES * (len(df.columns) + 1)}L"] + [
-        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
-        for field in df.schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    ]
-    return [
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS n_bytes"),
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path on shared storage. It lasts as long as the `scratch_scope` or the application."""
+    parent = _scope_folder.get() or _application_folder(spark)
+    return files.join(parent.path, uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside this block when it ends, as a long-running job must."""
+    folder = files.OwnFolder(spark, _application_folder(spark).path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> files.OwnFolder:
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = files.OwnFolder(spark, root)
+        folder.remove_at_exit()
+        _application_folders.setdefault(key, folder)
+    return _application_folders[key]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return tempfile.gettempdir()
+
+
+def _variable_width_names(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+
+
+def _size_aggregates(df: DataFrame) -> list[Column]:
+    contents = [
+        F.expr(f"coalesce(sum(octet_length(string({quoted(name)}))), 0) AS bytes_{index}")
+        for index, name in enumerate(_variable_width_names(df.schema))
     ]
+    return [F.expr("count(*) AS n_rows"), *contents]
+
+
+def _measured(df: DataFrame, sizes: Mapping[str, int]) -> Measured:
+    names = _variable_width_names(df.schema)
+    contents = {name: sizes[f"bytes_{index}"] for index, name in enumerate(names)}
+    return Measured(df, sizes["n_rows"], contents)

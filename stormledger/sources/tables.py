@@ -81,7 +81,7 @@ def find_table(spark: SparkSession, folder: str, name: str, stage: str) -> str:
     """
     for extension in ("parquet", "csv"):
         path = files.join(folder, f"{name}.{extension}")
-        if files.exists(spark, path) and not files.exists(spark, files.join(path, "_temporary")):
+        if files.holds_table(spark, path):
             return path
     raise MissingInputError(name, folder, stage)
 

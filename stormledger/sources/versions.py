@@ -1,5 +1,6 @@
 """Numbered folders, each of which counts once Spark has marked its write as complete."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,12 @@ from stormledger.sources import files
 
 @dataclass(frozen=True)
 class Versions:
+    """The versions under `path`.
+
+    Only `latest` without a bound lists the folder. A stream knows its batch number, so its batches
+    do not slow down as versions pile up.
+    """
+
     spark: SparkSession
     path: str
 
@@ -20,13 +27,12 @@ class Versions:
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, or the highest below `before`; None if there is none."""
-        earlier = (v for v in reversed(self._begun()) if before is None or v < before)
-        return next(filter(self.has, earlier), None)
+        candidates = self._begun() if before is None else range(before)
+        return next(filter(self.has, reversed(candidates)), None)
 
-    def folders(self, after: int | None, through: int) -> list[str]:
-        """The complete versions above `after`, if given, and up to `through`, oldest first."""
-        chosen = (v for v in self._begun() if v <= through and (after is None or v > after))
-        return [self.folder(version) for version in filter(self.has, chosen)]
+    def folders(self, versions: Iterable[int]) -> list[str]:
+        """The folders of those of the versions that are complete."""
+        return [self.folder(version) for version in versions if self.has(version)]
 
     def _begun(self) -> list[int]:
         names = files.list_names(self.spark, self.path)

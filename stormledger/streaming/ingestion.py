@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stormledger.concurrency import for_each
 from stormledger.feeds import FEED_COLUMNS, KEY, SOURCES
-from stormledger.functions.csv_text import count_fields, split_values
-from stormledger.functions.names import quoted, sql_list
+from stormledger.functions.csv_text import MISSING_TOKENS, count_fields, split_fields, value_at
+from stormledger.functions.names import sql_list
 from stormledger.operators.joins import join_lookup
 from stormledger.sources import files
 from stormledger.sources.downloads import download_fault, record_fault, with_header_columns
@@ -68,7 +68,7 @@ def read_ingested(spark: SparkSession, folder: str, name: str) -> DataFrame:
     committed = _batches(spark, folder, _COUNTS).latest()
     if committed is None:
         raise FileNotFoundError(f"No batch has been ingested into {folder} yet.")
-    return spark.read.parquet(*_batches(spark, folder, name).folders(None, committed))
+    return spark.read.parquet(*_batches(spark, folder, name).folders(range(committed + 1)))
 
 
 def _batches(spark: SparkSession, folder: str, name: str) -> Versions:
@@ -102,15 +102,22 @@ def _download_layouts(log: DataFrame) -> DataFrame:
 def _landed(judged: DataFrame, name: str) -> DataFrame:
     # A repeated header name gets its position appended, as map keys must differ.
     label = "if(array_position(columns, columns[i]) = i + 1, columns[i], columns[i] || '#' || i)"
+    extra = f"map_from_entries(transform(others, i -> struct({label}, get(fields, i))))"
+    standard = [
+        value_at("fields", f"positions[{index}]").alias(header)
+        for index, header in enumerate(_LAYOUTS[name])
+    ]
     return (
         judged.where(f"destination = '{name}' AND is_sound IS TRUE")
-        .withColumn("fields", split_values("csv_text"))
-        .selectExpr(
+        .withColumn("fields", split_fields("csv_text"))
+        .select(
             "download_id",
             "record_id",
             "source",
-            *(f"get(fields, positions[{i}]) AS {quoted(c)}" for i, c in enumerate(_LAYOUTS[name])),
-            f"map_from_entries(transform(others, i -> struct({label}, get(fields, i)))) AS extra",
+            *standard,
+            F.transform_values(
+                F.expr(extra), lambda _, text: F.when(~text.isin(*MISSING_TOKENS), text)
+            ).alias("extra"),
         )
     )
 

@@ -17,6 +17,7 @@ from stormledger.feeds import STREAM_SCHEMAS
 from stormledger.functions.names import quoted
 from stormledger.sources import files
 from stormledger.sources.keyed_table import KeyedTable
+from stormledger.sources.scratch import scratch_scope
 
 # State grows with the number of keys, so by default it is kept on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -60,13 +61,18 @@ def start_stream(
     """Hand each batch of new or updated rows to `on_batch`, resuming from `folder`'s checkpoint.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it stops once it
-    has processed all that has arrived.
+    has processed all that has arrived. Whatever a batch stages is removed when that batch ends.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            on_batch(rows, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", files.join(folder, "checkpoint"))
-        .foreachBatch(on_batch)
+        .foreachBatch(run_batch)
         .trigger(**trigger)
     )
     with _defaults_applied(changes.sparkSession):

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from stormledger.functions.csv_text import MISSING_TOKENS, count_fields, split_fields, split_values
+from stormledger.functions.csv_text import MISSING_TOKENS, count_fields, split_fields, value_at
 from stormledger.sources.downloads import unique_names
 from stormledger.sources.tables import (
     MissingInputError,
@@ -39,8 +39,10 @@ def test_records_split_as_the_standard_library_splits_them(frame):
 
 def test_missing_tokens_are_null_only_as_whole_fields(frame):
     record = ",".join([*MISSING_TOKENS, '"NA"', " NA", "na", '"a\nb"'])
-    values = frame("r string", [record]).select(split_values("r")).first()[0]
-    assert values == [None] * (len(MISSING_TOKENS) + 1) + [" NA", "na", "a\nb"]
+    wanted = [None] * (len(MISSING_TOKENS) + 1) + [" NA", "na", "a\nb"]
+    fields = frame("r string", [record]).select(split_fields("r").alias("fields"))
+    values = fields.select(*(value_at("fields", index) for index in range(len(wanted) + 1))).first()
+    assert len(fields.first().fields) == len(wanted) and list(values) == [*wanted, None]
 
 
 def test_a_very_long_quoted_field_is_read_whole(frame):
