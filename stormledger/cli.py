@@ -4,23 +4,27 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, PUBLIC_ASSISTANCE, SOURCES
 from stormledger.plans import (
     cleaning,
+    editions,
     end_to_end,
+    evaluation,
     exploration,
     features,
     forecasting,
     ingestion,
+    projects,
     quality,
     updates,
 )
 from stormledger.session import build_session
 from stormledger.sources.downloads import Downloads
-from stormledger.sources.tables import read_named
+from stormledger.sources.tables import read_named, save_table
 from stormledger.sources.workspace import Workspace
 from stormledger.streaming import totals
 from stormledger.streaming.cleaning import stream_cleaning, stream_collapse_declarations
@@ -58,6 +62,11 @@ def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingestion.ingest_files(spark, paths, args.workspace, not args.single_line)
 
 
+def compare_editions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the records, columns and totals that changed between downloads."""
+    return editions.run_edition_reports(Downloads.read(spark, args.data), args.workspace)
+
+
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and merge the raw tables into one row per disaster."""
     return cleaning.run_cleaning(spark, args.workspace, args.raw).table
@@ -73,20 +82,51 @@ def transform(spark: SparkSession, args: Namespace) -> DataFrame:
     return features.run_transform(spark, args.workspace, args.table).table
 
 
+def transform_new(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Prepare recent disasters with the codes and medians of the earlier ones."""
+    merged = features.load_merged(spark, args.workspace)
+    prepared = features.transform_new_disasters(merged, args.workspace, args.cutoff)
+    return save_table(prepared, args.workspace.new_features)
+
+
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the exploratory reports on the merged table."""
     return exploration.run_exploration(spark, args.workspace)
 
 
+def explore_projects(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the reports on the individual funded projects."""
+    return projects.run_project_reports(_project_feed(spark, args), args.workspace)
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate and save the cost model."""
     return forecasting.train_cost_model(spark, args.workspace).metrics
 
 
+def train_on_indicators(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the cost model with socio-economic figures in place of the state."""
+    merged = features.load_merged(spark, args.workspace)
+    indicators = read_named(spark, args.data, "state_indicators")
+    return forecasting.train_indicator_model(merged, indicators, args.workspace).metrics
+
+
+def train_on_projects(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the model of a single project's cost."""
+    merged = features.load_merged(spark, args.workspace)
+    examples = projects.project_features(_project_feed(spark, args), merged)
+    return forecasting.train_project_model(examples, args.workspace).metrics
+
+
+def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cross-validate the cost model, rank its predictors and measure their drift."""
+    return evaluation.run_evaluation(spark, args.workspace)
+
+
 def backtest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the cost model's errors per year when it is trained on earlier years only."""
     merged = features.load_merged(spark, args.workspace)
-    return forecasting.backtest_by_year(merged, args.workspace).metrics
+    return evaluation.backtest_by_year(merged, args.workspace).metrics
 
 
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,6 +135,16 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     return forecasting.forecast_pending_costs(merged, args.workspace)
 
 
+def budget(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give cost ranges and budgets per state for the disasters that have no cost on record yet."""
+    return forecasting.run_budgeting(spark, args.workspace)
+
+
+def scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the what-if scenarios through the saved cost model."""
+    return forecasting.run_scenarios(spark, args.workspace)
+
+
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, clean and transform, resuming where an earlier run stopped."""
     return end_to_end.run_end_to_end(Downloads.read(spark, args.data), args.workspace).features
@@ -143,10 +193,18 @@ def build_parser() -> argparse.ArgumentParser:
     for source in SOURCES:
         sub.add_argument(f"--{source.replace('_', '-')}", metavar="CSV")
     sub.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    command(compare_editions, data=True)
     command(clean, raw=True)
     command(audit, raw=True)
     command(transform).add_argument("--table", default=cleaning.MERGED, help="the input's name")
-    for run in (explore, train, backtest, forecast):
+    sub = command(transform_new)
+    sub.add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first new day")
+    command(explore)
+    command(explore_projects, raw=True)
+    command(train)
+    command(train_on_indicators, data=True)
+    command(train_on_projects, raw=True)
+    for run in (evaluate, backtest, forecast, budget, scenarios):
         command(run)
     command(run_all, data=True)
     command(update, data=True, raw=True)
@@ -172,3 +230,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _raw_feeds(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return ingestion.load_feeds(spark, args.raw or args.workspace.raw)
+
+
+def _project_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return ingestion.load_feed(spark, args.raw or args.workspace.raw, PUBLIC_ASSISTANCE)

@@ -23,13 +23,13 @@ _FREQUENCY_ERROR = 4
 
 def approx_distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: the exact count `n` of non-null values, and about how many differ."""
-
-    def sketch(value: str) -> str:
-        # Values are hashed first, because the sketch takes few types and skips the empty string.
-        return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_HLL_PRECISION})"
-
+    # Values are hashed first, because the sketch takes few types and skips the empty string.
+    hashes = df.selectExpr(
+        *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, names))
+    )
+    sketches = _sketch_columns(hashes, names, lambda h: f"hll_sketch_agg({h}, {_HLL_PRECISION})")
     return (
-        with_placeholders(_sketch_columns(df, names, sketch), names)
+        with_placeholders(sketches, names)
         .groupBy("column_name")
         .agg(
             F.expr("coalesce(sum(n), 0) AS n"),

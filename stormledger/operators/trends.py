@@ -1,15 +1,16 @@
 """A target against each of several features, both on the log scale: trend lines and grids."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormledger.functions.aggregates import varies
-from stormledger.functions.names import sql_text
+from stormledger.functions.names import quoted, sql_text
 from stormledger.functions.numeric import log1p_clipped
 from stormledger.operators.reshape import melt
 from stormledger.sources.scratch import stage
@@ -19,10 +20,16 @@ logger = logging.getLogger(__name__)
 # A line through fewer points than this says nothing.
 MIN_POINTS = 3
 
+# The side of a grid cell, on the log scale.
+CELL_WIDTH = 0.25
+
 _MAX_HUBER_PASSES = 200
 _HUBER_TOLERANCE = 1e-12
 _HUBER_LOSS = "avg(if(abs(r) <= 1, r * r / 2, abs(r) - 0.5D))"
 
+# For each feature, a line as (pivot, height, slope): it has that height at x = pivot.
+Lines = Mapping[str, tuple[float, float, float]]
+
 
 def loglog_trend(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The least-squares line for each feature; its slope and intercept are null for constant x."""
@@ -39,12 +46,18 @@ def loglog_trend(df: DataFrame, features: Sequence[str], target: str) -> DataFra
 
 
 def scatter_grid(
-    df: DataFrame, features: Sequence[str], target: str, cell_width: float = 0.25
+    df: DataFrame, features: Sequence[str], target: str, cell_width: float = CELL_WIDTH
 ) -> DataFrame:
     """The scatter plots as counts per square cell, which can be drawn for any number of rows."""
-    cells = [F.expr(f"int(floor({axis} / {cell_width!r}D)) AS {axis}_cell") for axis in "xy"]
-    points = _log_points(df, features, target)
-    return points.groupBy("feature", *cells).agg(F.expr("count(*) AS n"))
+    return _count_cells(_log_points(df, features, target), ["feature"], cell_width)
+
+
+def pair_grid(df: DataFrame, cell_width: float = CELL_WIDTH) -> DataFrame:
+    """Like `scatter_grid`, for every two of a few complete columns, taken as they are."""
+    panels = list(combinations(df.columns, 2))
+    axes = ", ".join(f"{sql_text(x)}, {sql_text(y)}, {quoted(x)}, {quoted(y)}" for x, y in panels)
+    points = df.selectExpr(f"stack({len(panels)}, {axes}) AS (x_column, y_column, x, y)")
+    return _count_cells(points, ["x_column", "y_column"], cell_width)
 
 
 def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -54,9 +67,14 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
     a few sums per feature leave the cluster. Newton steps need about five such passes, where
     plain reweighted least squares needs dozens. For constant x the slope is 0.
     """
-    points = stage(_log_points(df, features, target)).frame
+    table = stage(df.selectExpr(*map(quoted, [*features, target]))).frame
+
+    def residuals(lines: Lines) -> DataFrame:
+        return _residuals(_log_points(table, list(lines), target), lines)
+
     starts = (
-        points.groupBy("feature")
+        _log_points(table, features, target)
+        .groupBy("feature")
         .agg(
             F.expr("count(*) AS n"),
             varies("x").alias("sloped"),
@@ -74,14 +92,14 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
         trials = {name: (s.pivot, *s.trial) for name, s in searches.items() if not s.finished}
         if not trials:
             break
-        for sums in _huber_sums(_residuals(points, trials)).collect():
+        for sums in _huber_sums(residuals(trials)).collect():
             searches[sums.feature].advance(sums)
     else:
         logger.warning("Robust trends were still improving after %d passes", _MAX_HUBER_PASSES)
 
     lines = {name: (search.pivot, *search.best) for name, search in searches.items()}
     return (
-        _residuals(points, lines)
+        residuals(lines)
         .groupBy("feature")
         .agg(
             F.expr("count(*) AS n"),
@@ -136,19 +154,21 @@ def _log_points(df: DataFrame, features: Sequence[str], target: str) -> DataFram
     )
 
 
-def _residuals(points: DataFrame, lines: dict[str, tuple[float, float, float]]) -> DataFrame:
-    """Each point's offset `u` and residual `r` from its feature's (pivot, height, slope) line."""
+def _count_cells(points: DataFrame, by: Sequence[str], cell_width: float) -> DataFrame:
+    cells = [F.expr(f"int(floor({axis} / {cell_width!r}D)) AS {axis}_cell") for axis in "xy"]
+    return points.groupBy(*by, *cells).agg(F.expr("count(*) AS n"))
+
+
+def _residuals(points: DataFrame, lines: Lines) -> DataFrame:
+    """Each point's offset `u` and residual `r` from its feature's line."""
     entries = ", ".join(
         f"{sql_text(name)}, array({', '.join(f'{float(number)!r}D' for number in line)})"
         for name, line in lines.items()
     )
     # A map literal is data to the generated code, which is therefore compiled only once.
     by_feature = f"cast(map({entries}) AS map<string, array<double>>)"
-    return (
-        points.selectExpr("*", f"{by_feature}[feature] AS line")
-        .where("line IS NOT NULL")
-        .selectExpr("feature", "line", "x - line[0] AS u", "y - line[1] - line[2] * u AS r")
-    )
+    lined = points.selectExpr("*", f"{by_feature}[feature] AS line")
+    return lined.selectExpr("feature", "line", "x - line[0] AS u", "y - line[1] - line[2] * u AS r")
 
 
 def _huber_sums(residuals: DataFrame) -> DataFrame:

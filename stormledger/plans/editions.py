@@ -7,8 +7,10 @@ from stormledger.feeds import KEY, PROJECT_MONEY_KEYWORDS, PUBLIC_ASSISTANCE
 from stormledger.functions.csv_text import value_at
 from stormledger.functions.parsing import parse_integer, parse_money
 from stormledger.operators.rows import top_rows_per_group
+from stormledger.plans.reports import write_reports
 from stormledger.sources.downloads import LANDED, Downloads, field
 from stormledger.sources.scratch import stage
+from stormledger.sources.workspace import Workspace
 
 
 def project_totals_by_edition(downloads: Downloads) -> DataFrame:
@@ -82,6 +84,16 @@ def header_changes(downloads: Downloads) -> DataFrame:
     )
 
 
+def run_edition_reports(downloads: Downloads, workspace: Workspace) -> DataFrame:
+    """Overwrite the reports on how the downloaded editions differ, and list their sizes."""
+    reports = {
+        "download_changes": lambda: download_changes(downloads),
+        "header_changes": lambda: header_changes(downloads),
+        "project_totals_by_edition": lambda: project_totals_by_edition(downloads),
+    }
+    return write_reports(downloads.log.sparkSession, reports, workspace, "edition_index")
+
+
 def _last_two(downloads: Downloads) -> DataFrame:
     """The two latest sound downloads of each source that has two, the later marked `is_new`."""
     sound = downloads.check().where(f"status = '{LANDED}'")

@@ -157,6 +157,11 @@ def pair_table(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame
     return melt(wide, wide.columns[1:], keep=["_key"]).toDF(KEY, "column_name", "log_value")
 
 
+def pair_grid(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
+    """The scatter plot of every two `pair_columns`, as counts on a grid."""
+    return trends.pair_grid(pair_columns(merged, ranking).drop("_key"))
+
+
 def kde_grid(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """The density curve of each column of `pair_table`."""
     return distributions.kernel_density(pair_table(merged, ranking), ["column_name"], "log_value")

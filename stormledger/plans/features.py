@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +165,16 @@ def run_transform(
     return FeatureTable(keyed, prepared.category_counts, prepared.constant_columns)
 
 
+def transform_new_disasters(merged: DataFrame, workspace: Workspace, cutoff: date) -> DataFrame:
+    """Save an encoder of the disasters declared before `cutoff`, and apply it to all the others."""
+    spark = merged.sparkSession
+    is_history = (F.col("declarationDate").cast("date") < F.lit(cutoff)).eqNullSafe(True)
+    path = workspace.model("feature_encoder")
+    FeatureEncoder.fit(merged.where(is_history)).save(spark, path)
+    prepared = FeatureEncoder.load(spark, path).transform(merged.where(~is_history))
+    return prepared.select(KEY, *feeds.CATEGORIES, *DATE_FEATURES)
+
+
 def attach_state_indicators(merged: DataFrame, indicators: DataFrame) -> DataFrame:
     """Add the state's latest figures from before the declaration year, and the cost per resident.
 

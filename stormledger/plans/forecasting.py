@@ -1,10 +1,9 @@
-"""Forecasting recovery cost: training, evaluating and applying linear models of its logarithm.
+"""Forecasting recovery cost: training and applying linear models of its logarithm.
 
 The predictors are known when a disaster is declared or its incident ends. Obligations and project
 counts are parts or results of the cost itself, so no model may use them.
 """
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,27 +15,24 @@ from stormledger.feeds import KEY, ROW_ID, TARGET
 from stormledger.functions.names import quoted, sql_list, sql_text
 from stormledger.functions.numeric import expm1_clipped, log1p_clipped
 from stormledger.functions.text import normalize_category
-from stormledger.models.linear import LABEL, PREDICTED, Design, LinearModel, read_terms, score_each
+from stormledger.models.linear import LABEL, PREDICTED, Design, LinearModel, read_terms
 from stormledger.models.metrics import regression_metrics
-from stormledger.models.training import TrainingSets, fit, fit_each, forward_selection
+from stormledger.models.training import fit
 from stormledger.operators.casting import flags_to_int
-from stormledger.operators.joins import join_lookup
 from stormledger.operators.missing import fill_numbers
 from stormledger.operators.quantiles import column_quantiles
-from stormledger.operators.reshape import melt
-from stormledger.operators.rows import assign_folds, train_test_split
+from stormledger.operators.rows import train_test_split
 from stormledger.plans.features import (
     DATE_FEATURES,
     add_date_features,
     attach_state_indicators,
     load_merged,
 )
-from stormledger.sources.scratch import local_table, stage
+from stormledger.plans.reports import save_figures, write_reports
+from stormledger.sources.scratch import stage
 from stormledger.sources.tables import save_table
 from stormledger.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 PROGRAM_FLAGS = ("iaProgramDeclared", "hmProgramDeclared", "tribalRequest")
 
 COST_DESIGN = Design(feeds.CATEGORIES, (*PROGRAM_FLAGS, *DATE_FEATURES))
@@ -62,7 +58,9 @@ SCENARIOS = {
     "mitigation_declared": {"hmProgramDeclared": "1"},
 }
 
-_IN_TRAINING = "split = 'train'"
+IN_TRAINING = "split = 'train'"
+_HAS_COST = f"{TARGET} > 0"
+_IS_PENDING = f"{TARGET} = 0"
 _ERROR = f"{LABEL} - {PREDICTED}"
 
 
@@ -83,7 +81,7 @@ def cost_examples(merged: DataFrame, design: Design = COST_DESIGN) -> DataFrame:
 
 def train(examples: DataFrame, design: Design, workspace: Workspace, name: str) -> LinearModel:
     """Fit a model to the training split alone, and save it under `name`."""
-    model = fit(examples.where(_IN_TRAINING), design)
+    model = fit(examples.where(IN_TRAINING), design)
     model.save(examples.sparkSession, workspace.model(name))
     return model
 
@@ -95,7 +93,7 @@ def train_and_evaluate(
     model = train(examples, design, workspace, name)
     predictions = model.score(examples)
     metrics = regression_metrics(predictions, ["split"], model.label_mean)
-    return Evaluation(predictions, _report(metrics, workspace, f"{name}_model_metrics"))
+    return Evaluation(predictions, save_figures(metrics, workspace, f"{name}_model_metrics"))
 
 
 def train_cost_model(spark: SparkSession, workspace: Workspace) -> Evaluation:
@@ -135,44 +133,15 @@ def model_coefficients(
     return terms.where("n_train > 0").select("term", "n_train", "coefficient")
 
 
-def cross_validate(merged: DataFrame, workspace: Workspace, n_folds: int = 5) -> Evaluation:
-    """Predict every disaster with a cost model that was trained on the other folds only."""
-    examples = assign_folds(cost_examples(merged), KEY, n_folds)
-    folds = set(range(n_folds))
-    training_sets = {fold: folds - {fold} for fold in folds}
-    return _evaluate_held_out(examples, "fold", training_sets, workspace, "cross_validation")
-
-
-def backtest_by_year(merged: DataFrame, workspace: Workspace, min_history: int = 5) -> Evaluation:
-    """Predict each year that has `min_history` years before it from those earlier years only."""
-    year = "declaration_year"
-    examples = cost_examples(merged.where("declarationDate IS NOT NULL"))
-    # The calendar bounds this list: a date has a four-digit year.
-    years = sorted(row[year] for row in examples.select(year).distinct().collect())
-    training_sets = {years[i]: years[:i] for i in range(min_history, len(years))}
-    return _evaluate_held_out(examples, year, training_sets, workspace, "backtest")
-
-
-def select_features(merged: DataFrame, workspace: Workspace, steps: int = 6) -> DataFrame:
-    """Rank the cost model's predictors by forward selection on the training split."""
-    path = forward_selection(cost_examples(merged).where(_IN_TRAINING), COST_DESIGN, steps)
-    ranking = local_table(
-        merged.sparkSession,
-        [(step, *choice) for step, choice in enumerate(path, start=1)],
-        "step int, predictor string, train_mse double",
-    )
-    return _report(ranking.frame.coalesce(1), workspace, "feature_selection")
-
-
 def forecast_pending_costs(merged: DataFrame, workspace: Workspace) -> DataFrame:
     """Overwrite the forecast table with an estimate for each disaster that has no cost yet."""
     spark = merged.sparkSession
     examples = cost_examples(merged)
-    model = fit(examples.where(f"{TARGET} > 0"), COST_DESIGN)
+    model = fit(examples.where(_HAS_COST), COST_DESIGN)
     path = model.save(spark, workspace.model(PENDING_MODEL))
-    pending = LinearModel.load(spark, path).score(examples.where(f"{TARGET} = 0"))
+    pending = LinearModel.load(spark, path).score(examples.where(_IS_PENDING))
     forecasts = pending.select(KEY, PREDICTED, expm1_clipped(PREDICTED).alias("predicted_cost"))
-    return save_table(forecasts, workspace.path("final", "forecasts.parquet"))
+    return save_table(forecasts, workspace.forecasts)
 
 
 def forecast_cost_ranges(merged: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -182,31 +151,50 @@ def forecast_cost_ranges(merged: DataFrame, coverage: float = 0.8) -> DataFrame:
     `coverage` of its errors on the known costs in the test split, so it assumes no distribution.
     """
     examples = cost_examples(merged)
-    known = examples.where(f"{TARGET} > 0")
-    model = fit(known.where(_IN_TRAINING), COST_DESIGN)
-    errors = model.score(known.where(f"NOT {_IN_TRAINING}")).selectExpr(f"{_ERROR} AS error")
+    known = examples.where(_HAS_COST)
+    model = fit(known.where(IN_TRAINING), COST_DESIGN)
+    errors = model.score(known.where(f"NOT {IN_TRAINING}")).selectExpr(f"{_ERROR} AS error")
     tails = {"low_cost": (1 - coverage) / 2, "high_cost": (1 + coverage) / 2}
     offsets = {"predicted_cost": 0.0, **column_quantiles(errors, ["error"], tails)["error"]}
-    logs = model.score(examples.where(f"{TARGET} = 0")).select(
+    logs = model.score(examples.where(_IS_PENDING)).select(
         KEY, *((F.col(PREDICTED) + F.lit(offset)).alias(name) for name, offset in offsets.items())
     )
     return logs.withColumns({name: expm1_clipped(name) for name in offsets})
 
 
-def errors_by_segment(predictions: DataFrame) -> DataFrame:
-    """Log-scale errors per level of each category. A positive `bias` means forecasts too low."""
-    errors = predictions.withColumn("error", F.expr(_ERROR))
+def pending_cost_budget(merged: DataFrame) -> DataFrame:
+    """Per state, the dollars to set aside for the disasters that have no cost yet.
+
+    A forecast made on the log scale is a typical cost, and their sum `typical_cost` falls far
+    short of what is spent, because a few disasters cost many times the forecast. `expected_cost`
+    corrects for that with the model's own errors (Duan's smearing estimate, 1983).
+    """
+    examples = cost_examples(merged)
+    known = examples.where(_HAS_COST)
+    model = fit(known, COST_DESIGN)
+    (correction,) = model.score(known).selectExpr(f"ln(avg(exp({_ERROR})))").first()
     return (
-        melt(errors, feeds.CATEGORIES, normalize_category, keep=["error"])
-        .groupBy("column_name", F.expr("value AS category"))
+        model.score(examples.where(_IS_PENDING))
+        .withColumn("corrected", F.col(PREDICTED) + F.lit(correction))
+        .groupBy(normalize_category("state").alias("state"))
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(error) AS bias"),
-            F.expr("avg(abs(error)) AS mae"),
+            F.expr("count(*) AS n_pending"),
+            F.sum(expm1_clipped(PREDICTED)).alias("typical_cost"),
+            F.sum(expm1_clipped("corrected")).alias("expected_cost"),
         )
     )
 
 
+def run_budgeting(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Overwrite the reports on what the disasters without a cost may need, and list their sizes."""
+    merged = load_merged(spark, workspace)
+    reports = {
+        "forecast_cost_ranges": lambda: forecast_cost_ranges(merged),
+        "pending_cost_budget": lambda: pending_cost_budget(merged),
+    }
+    return write_reports(spark, reports, workspace, "budget_index")
+
+
 def cost_scenarios(
     examples: DataFrame, model: LinearModel, scenarios: Mapping[str, Mapping[str, str]] = SCENARIOS
 ) -> DataFrame:
@@ -236,25 +224,8 @@ def cost_scenarios(
     )
 
 
-def _evaluate_held_out(
-    examples: DataFrame, cell: str, training_sets: TrainingSets, workspace: Workspace, name: str
-) -> Evaluation:
-    """Score the rows of each cell in `training_sets` with the model trained on that cell's set."""
-    models = fit_each(examples, COST_DESIGN, cell, training_sets)
-    sizes = local_table(
-        examples.sparkSession,
-        [(key, model.n_train) for key, model in models.items()],
-        f"{cell} int, n_train bigint",
-    )
-    predictions = score_each(join_lookup(examples, sizes, [cell], "inner"), models, cell)
-    metrics = regression_metrics(predictions, [cell]).drop("baseline_mse")
-    return Evaluation(predictions, _report(metrics, workspace, f"{name}_metrics"))
-
-
-def _report(figures: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """Save and log a table that has one row per split, fold, year or step."""
-    saved = save_table(figures, workspace.report(name))
-    if logger.isEnabledFor(logging.INFO):
-        for row in sorted(saved.collect()):
-            logger.info("%s: %s", name, row.asDict())
-    return saved
+def run_scenarios(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Overwrite the report of `cost_scenarios` for the saved merged table and cost model."""
+    model = LinearModel.load(spark, workspace.model(COST_MODEL))
+    scenarios = cost_scenarios(cost_examples(load_merged(spark, workspace)), model)
+    return save_table(scenarios, workspace.report("cost_scenarios"))

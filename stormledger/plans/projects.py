@@ -21,9 +21,12 @@ from stormledger.operators.quantiles import approx_quantiles, exact_quantiles
 from stormledger.operators.reshape import as_text, melt
 from stormledger.operators.rows import top_rows_per_group
 from stormledger.plans.cleaning import HAS_KEY, project_money_names, typed_projects
-from stormledger.plans.features import add_date_features
+from stormledger.plans.development import final_cost_estimates, obligation_pace
+from stormledger.plans.features import add_date_features, load_merged
 from stormledger.plans.quality import NEGLIGIBLE_AMOUNT
+from stormledger.plans.reports import write_reports
 from stormledger.sources.scratch import stage
+from stormledger.sources.workspace import Workspace
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 HIGH_CARDINALITY_COLUMNS = (KEY, "applicantId", "county", "applicationTitle")
@@ -101,29 +104,6 @@ def category_cost_trend(projects: DataFrame, merged: DataFrame) -> DataFrame:
     return totals.join(exact_quantiles(amounts, cell, "totalObligated", {"median_cost": 0.5}), cell)
 
 
-def obligation_pace(projects: DataFrame, merged: DataFrame) -> DataFrame:
-    """How fast money is committed: obligations per incident type and year since declaration.
-
-    `cumulative_share` tells how much of its final cost a recent disaster can be expected to show.
-    A year is 365 days, and only positive obligations with both dates count.
-    """
-    kinds = normalize_categories(merged, ["incidentType"])
-    disasters = stage(kinds.select(KEY, "incidentType", "declarationDate"))
-    own = parse_timestamps(typed_projects(projects), ["lastObligationDate"]).select(
-        KEY, "totalObligated", "lastObligationDate"
-    )
-    of_kind = Window.partitionBy("incidentType")
-    so_far = F.sum("obligated").over(of_kind.orderBy("years_since"))
-    return (
-        join_lookup(own, disasters, [KEY], "inner")
-        .withColumn("days", elapsed_days("declarationDate", "lastObligationDate"))
-        .groupBy("incidentType", F.expr("if(totalObligated > 0, days div 365, NULL) years_since"))
-        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(totalObligated) AS obligated"))
-        .where("years_since IS NOT NULL")
-        .withColumn("cumulative_share", so_far / F.sum("obligated").over(of_kind))
-    )
-
-
 def approx_project_quantiles(projects: DataFrame) -> DataFrame:
     """Estimated `PERCENTS` of every money column, in a single scan."""
     amounts = melt(typed_projects(projects), project_money_names(projects))
@@ -156,6 +136,29 @@ def project_density(projects: DataFrame) -> DataFrame:
     return distributions.kernel_density(logs, ["category"], "log_amount")
 
 
+def run_project_reports(projects: DataFrame, workspace: Workspace) -> DataFrame:
+    """Overwrite one report per analysis of the project feed, and list their sizes.
+
+    The disasters' attributes come from the saved merged table.
+    """
+    spark = projects.sparkSession
+    merged = load_merged(spark, workspace)
+    reports = {
+        "project_features": lambda: project_features(projects, merged),
+        "category_cost_trend": lambda: category_cost_trend(projects, merged),
+        "obligation_pace": lambda: obligation_pace(projects, merged),
+        "final_cost_estimates": lambda: final_cost_estimates(projects, merged),
+        "project_cost_profile": lambda: project_cost_profile(projects),
+        "project_cost_outliers": lambda: project_cost_outliers(projects),
+        "top_projects_per_disaster": lambda: top_projects_per_disaster(projects),
+        "approx_project_quantiles": lambda: approx_project_quantiles(projects),
+        "approx_impute_median": lambda: approx_impute_median(projects),
+        "approx_frequent_values": lambda: approx_frequent_values(projects),
+        "approx_project_density": lambda: project_density(projects),
+    }
+    return write_reports(spark, reports, workspace, "project_index")
+
+
 def _categorized(projects: DataFrame) -> DataFrame:
     """Project rows with numeric amounts and their normalised kind of work as `category`."""
     return typed_projects(projects).withColumn("category", normalize_category("damageCategoryCode"))

@@ -1,4 +1,4 @@
-"""Saving a set of report tables."""
+"""Saving report tables in a workspace."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -29,3 +29,12 @@ def write_reports(
     logger.info("Saved %d reports under %s", len(sizes), workspace.path("reports"))
     listed = local_table(spark, sizes, "report string, n_rows bigint, n_columns int").frame
     return save_table(listed.coalesce(1), workspace.report(index))
+
+
+def save_figures(figures: DataFrame, workspace: Workspace, name: str) -> DataFrame:
+    """Overwrite and log a short report, which has one row per split, fold or year."""
+    saved = save_table(figures, workspace.report(name))
+    if logger.isEnabledFor(logging.INFO):
+        for row in sorted(saved.collect()):
+            logger.info("%s: %s", name, row.asDict())
+    return saved

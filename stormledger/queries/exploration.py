@@ -146,6 +146,11 @@ def pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.pair_table(_staged_numbers(spark, data_dir))
 
 
+def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the scatter plots among log cost and its four best features to counts on a grid."""
+    return exploration.pair_grid(_staged_numbers(spark, data_dir))
+
+
 def kde_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth densities of log cost and its four best-correlated features."""
     return exploration.kde_grid(_staged_numbers(spark, data_dir))

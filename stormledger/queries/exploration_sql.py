@@ -202,6 +202,16 @@ WHERE column_name = '{TARGET}'
    OR column_name IN (SELECT column_name FROM ranking WHERE position <= 4)
 QUALIFY count(x) OVER (PARTITION BY disasterNumber) = 5"""
 
+PAIR_CELLS = f"""
+WITH pairs AS MATERIALIZED (
+    SELECT disasterNumber, p.column_name, floor(log_value * 4)::INT AS cell,
+           coalesce(position, 5) AS position
+    FROM ({PAIR_VALUES}) p LEFT JOIN ({COST_CORRELATIONS}) r
+      ON p.column_name = replace(replace(r.column_name, 'total', ''), 'Amount', 'Amt'))
+SELECT x.column_name AS x_column, y.column_name AS y_column, x.cell AS x_cell, y.cell AS y_cell,
+       count(*) AS n
+FROM pairs x JOIN pairs y USING (disasterNumber) WHERE x.position < y.position GROUP BY ALL"""
+
 PAIR_DENSITIES = f"""
 WITH pairs AS MATERIALIZED ({PAIR_VALUES}),
 curves AS (

@@ -1,5 +1,7 @@
 """Queries that prepare model features."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger import feeds
@@ -7,7 +9,7 @@ from stormledger.feeds import CATEGORIES, FLAGS, KEY
 from stormledger.operators import encoding, profiling, rows
 from stormledger.operators.columns import conform
 from stormledger.plans import features
-from stormledger.plans.features import DATE_FEATURES, INDICATORS, FeatureEncoder
+from stormledger.plans.features import DATE_FEATURES, INDICATORS
 from stormledger.plans.forecasting import PROGRAM_FLAGS
 from stormledger.queries import inputs
 from stormledger.sources.scratch import local_table, stage
@@ -67,15 +69,11 @@ def low_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_new_disasters(
-    spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01"
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 1, 1)
 ) -> DataFrame:
     """Prepare the disasters from `cutoff` on with codes and medians saved from the earlier ones."""
     merged = inputs.staged_merged(spark, data_dir, KEY, *CATEGORIES, *_INCIDENT_DATES)
-    is_history = (merged["declarationDate"] < cutoff).eqNullSafe(True)
-    path = inputs.new_workspace(spark).model("feature_encoder")
-    FeatureEncoder.fit(merged.where(is_history)).save(spark, path)
-    prepared = FeatureEncoder.load(spark, path).transform(merged.where(~is_history))
-    return prepared.select(KEY, *CATEGORIES, *DATE_FEATURES)
+    return features.transform_new_disasters(merged, inputs.new_workspace(spark), cutoff)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.feeds import KEY, ROW_ID
 from stormledger.models.linear import LABEL, PREDICTED, LinearModel
-from stormledger.plans import forecasting
+from stormledger.plans import evaluation, forecasting
 from stormledger.plans.forecasting import COST_DESIGN, COST_MODEL
 from stormledger.queries import inputs
 from stormledger.queries.projects import project_features
@@ -45,19 +45,24 @@ def cross_validate_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for which states and kinds of disaster the cross-validated forecasts are off."""
-    return forecasting.errors_by_segment(_cross_validated(spark, data_dir))
+    return evaluation.errors_by_segment(_cross_validated(spark, data_dir))
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each year's disasters with a model trained only on earlier years."""
     merged = inputs.merged(spark, data_dir)
-    tested = forecasting.backtest_by_year(merged, inputs.new_workspace(spark))
+    tested = evaluation.backtest_by_year(merged, inputs.new_workspace(spark))
     return tested.predictions.select(KEY, "declaration_year", "n_train", LABEL, PREDICTED)
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the predictors that matter, by adding at each step the one that helps most."""
-    return forecasting.select_features(inputs.merged(spark, data_dir), inputs.new_workspace(spark))
+    return evaluation.select_features(inputs.merged(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each predictor, and the cost itself, has shifted in the last three years."""
+    return evaluation.feature_drift(inputs.merged(spark, data_dir))
 
 
 def forecast_pending_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +76,11 @@ def forecast_cost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_cost_ranges(inputs.merged(spark, data_dir))
 
 
+def pending_cost_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the dollars that each state should expect for its disasters without a cost on record."""
+    return forecasting.pending_cost_budget(inputs.merged(spark, data_dir))
+
+
 def indicator_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast recovery cost from a state's socio-economic figures in place of its identity."""
     trained = forecasting.train_indicator_model(
@@ -94,4 +104,4 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = inputs.merged(spark, data_dir)
-    return forecasting.cross_validate(merged, inputs.new_workspace(spark)).predictions
+    return evaluation.cross_validate(merged, inputs.new_workspace(spark)).predictions

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.feeds import PUBLIC_ASSISTANCE
-from stormledger.plans import projects
+from stormledger.plans import development, projects
 from stormledger.plans.cleaning import merged_disasters
 from stormledger.plans.ingestion import load_feed, load_feeds
 
@@ -23,7 +23,13 @@ def category_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def obligation_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each incident type's money is committed by each year after declaration."""
     raw = load_feeds(spark, data_dir)
-    return projects.obligation_pace(raw[PUBLIC_ASSISTANCE], merged_disasters(raw))
+    return development.obligation_pace(raw[PUBLIC_ASSISTANCE], merged_disasters(raw))
+
+
+def final_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what each disaster's obligations will come to, from how older ones kept growing."""
+    raw = load_feeds(spark, data_dir)
+    return development.final_cost_estimates(raw[PUBLIC_ASSISTANCE], merged_disasters(raw))
 
 
 def project_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,23 @@ FROM (SELECT {category("d.incidentType")} AS incidentType,
       FROM ({TYPED_PROJECTS}) p JOIN merged d USING (disasterNumber)
       WHERE p.totalObligated > 0 AND years_since IS NOT NULL GROUP BY 1, 2)"""
 
+DEVELOPED_OBLIGATIONS = f"""{WITH_MERGED},
+paid AS MATERIALIZED (
+    SELECT *, max(declaration_year + age_then) OVER () - declaration_year AS age_now
+    FROM (SELECT disasterNumber, year(declarationDate)::INT AS declaration_year,
+                 greatest(year(lastObligationDate) - declaration_year, 0) AS age_then,
+                 p.totalObligated AS amount
+          FROM ({TYPED_PROJECTS}) p JOIN merged USING (disasterNumber)
+          WHERE amount > 0 AND declarationDate IS NOT NULL AND lastObligationDate IS NOT NULL)),
+steps AS MATERIALIZED (
+    SELECT age, sum(amount) / sum(amount) FILTER (age_then < age) AS growth
+    FROM (SELECT DISTINCT age_then AS age FROM paid) JOIN paid ON age BETWEEN age_then AND age_now
+    GROUP BY age)
+SELECT *, obligated_to_date * development_factor AS expected_total
+FROM (SELECT disasterNumber, declaration_year, sum(amount) AS obligated_to_date,
+             coalesce((SELECT product(growth) FROM steps WHERE age > age_now), 1) development_factor
+      FROM paid GROUP BY disasterNumber, declaration_year, age_now)"""
+
 PROJECT_SIZE_PROFILES = f"""
 SELECT disasterNumber, {NUMERIC_STATISTICS}
 FROM (SELECT disasterNumber, projectAmount AS v FROM ({TYPED_PROJECTS}))

@@ -31,6 +31,16 @@ class Workspace:
         """The feature table as Parquet, with its key."""
         return self.path("final", "keyed_features.parquet")
 
+    @property
+    def new_features(self) -> str:
+        """Recent disasters, prepared with the codes and medians of earlier ones."""
+        return self.path("final", "new_features.parquet")
+
+    @property
+    def forecasts(self) -> str:
+        """The cost estimates for the disasters that have no cost on record."""
+        return self.path("final", "forecasts.parquet")
+
     def raw_table(self, source: str) -> str:
         return files.join(self.raw, f"{source}.csv")
 

@@ -27,6 +27,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in batches of about this size, so that a stop loses only one of them.
+_MAX_BATCH_BYTES = 256 * 1024**3
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,6 +51,8 @@ def read_stream(
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     # The file source refuses a path to a single file, but takes a pattern that matches only it.
     return reader.parquet(files.join(folder, "{" + name + ".parquet}"))
 

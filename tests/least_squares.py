@@ -45,7 +45,11 @@ def exact_predictions(rows: pd.DataFrame, training: pd.DataFrame, design: Design
 
 
 def assert_least_squares(
-    predicted: pd.Series, rows: pd.DataFrame, training: pd.DataFrame, design: Design, within: float = 1e-6
+    predicted: pd.Series,
+    rows: pd.DataFrame,
+    training: pd.DataFrame,
+    design: Design,
+    within: float = 1e-6,
 ) -> None:
     wanted = exact_predictions(rows, training, design).dropna()
     assert sorted(predicted.index) == sorted(rows.index) and np.isfinite(predicted).all()

@@ -7,6 +7,8 @@ from stormledger.queries import (
     exploration_sql,
     features,
     features_sql,
+    forecasting,
+    forecasting_sql,
     ingestion,
     ingestion_sql,
     projects,
@@ -72,6 +74,7 @@ STATED_RESULTS = {
     exploration.top_target_correlations: exploration_sql.COST_CORRELATIONS,
     exploration.pivot_median: exploration_sql.MITIGATION_MEDIANS,
     exploration.pair_table: exploration_sql.PAIR_VALUES,
+    exploration.pair_grid: exploration_sql.PAIR_CELLS,
     exploration.kde_grid: exploration_sql.PAIR_DENSITIES,
     exploration.feature_signals: exploration_sql.FEATURE_SIGNALS,
     quality.validation_rejects: quality_sql.REJECTED_ROWS,
@@ -83,11 +86,13 @@ STATED_RESULTS = {
     projects.project_features: projects_sql.PROJECT_FEATURES,
     projects.category_cost_trend: projects_sql.YEARLY_CATEGORY_COSTS,
     projects.obligation_pace: projects_sql.OBLIGATIONS_BY_AGE,
+    projects.final_cost_estimates: projects_sql.DEVELOPED_OBLIGATIONS,
     projects.project_cost_profile: projects_sql.PROJECT_SIZE_PROFILES,
     projects.project_cost_outliers: projects_sql.UNUSUAL_PROJECTS,
     projects.top_projects_per_disaster: projects_sql.LARGEST_PROJECTS,
     updates.upsert_projects: updates_sql.CURRENT_PROJECTS,
     updates.refresh_merged: updates_sql.REFRESHED_TOTALS,
+    forecasting.feature_drift: forecasting_sql.STABILITY_INDEXES,
     streams.stream_ingest_records: ingestion_sql.INGESTED_RECORD_COUNTS,
     streams.stream_collapse_declarations: cleaning_sql.DECLARED_DISASTERS,
     streams.stream_cleaning: cleaning_sql.MERGED,

@@ -43,6 +43,37 @@ def test_training_saves_the_model_and_shows_its_errors(spark, cleaned, capsys):
     assert "baseline_mse" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "input_option", "index", "n_reports"),
+    [
+        ("compare-editions", "--data", "edition_index", 3),
+        ("explore-projects", "--raw", "project_index", 11),
+        ("evaluate", None, "evaluation_index", 3),
+        ("budget", None, "budget_index", 2),
+    ],
+)
+def test_a_report_job_lists_what_it_saved(
+    spark, odd_dir, cleaned, command, input_option, index, n_reports
+):
+    inputs = [input_option, odd_dir] if input_option else []
+    assert cli.main([command, "--workspace", cleaned.root, *inputs], spark) == 0
+    listed = spark.read.parquet(cleaned.report(index)).collect()
+    assert len(listed) == n_reports
+    for name, n_rows, n_columns in listed:
+        assert pq.read_table(cleaned.report(name)).shape == (n_rows, n_columns) and n_rows > 0
+
+
+def test_scenarios_need_a_trained_model(spark, odd_dir, workspace, caplog):
+    def run(*arguments: str) -> int:
+        return cli.main([*arguments, "--workspace", workspace.root], spark)
+
+    assert run("clean", "--raw", odd_dir) == 0
+    assert run("scenarios") == 1 and "Train one first" in caplog.text
+    assert run("train") == 0 and run("scenarios") == 0
+    n_disasters = pq.read_table(workspace.processed_table("merged")).num_rows
+    assert pq.read_table(workspace.report("cost_scenarios")).num_rows == 4 * n_disasters
+
+
 def test_a_missing_input_or_failed_download_gives_a_failing_status(
     spark, odd_dir, workspace, caplog
 ):

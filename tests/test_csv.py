@@ -89,6 +89,14 @@ def test_a_half_written_table_is_not_found(spark, tmp_path):
         find_table(spark, str(tmp_path), "t", "cleaning")
 
 
+def test_the_folder_that_a_failed_write_leaves_is_no_table(spark, tmp_path):
+    with pytest.raises(Exception, match="planned failure"):
+        failing = spark.range(1).where("raise_error('planned failure') IS NULL")
+        write_parquet(failing, str(tmp_path / "t.parquet"))
+    with pytest.raises(MissingInputError):
+        find_table(spark, str(tmp_path), "t", "cleaning")
+
+
 def test_header_names_are_made_unique():
     names = unique_names(["id", "ID", "", "row_id", "id"], reserved=["row_id"])
     assert names == ["id", "ID.1", "Unnamed: 2", "row_id.1", "id.2"]

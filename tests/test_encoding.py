@@ -10,7 +10,8 @@ def test_codes_are_dense_and_in_code_point_order(frame, set_conf, many_levels):
         set_conf(MAX_GROUP_ROWS.key, 20)
         set_conf(MAX_BROADCAST_BYTES.key, 2000)
         set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    labels = [f"l{i * 37 % 150}" for i in range(200)] + [" hot"] * 100 + [None, "", "É", "Ｚ", "🌀"]
+    labels = [f"l{i * 37 % 150}" for i in range(200)] + [" hot"] * 100
+    labels += [None, "", "É", "Ｚ", "🌀"]
     coded = label_encode(frame("row int, label string", enumerate(labels)), ["label"])
     normalised = ["NAN" if label is None else label.strip().upper() for label in labels]
     levels = sorted(set(normalised))

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormledger.feeds import KEY, TARGET
+from stormledger.plans.evaluation import errors_by_segment
 from stormledger.plans.forecasting import (
     COST_DESIGN,
     INDICATOR_DESIGN,
     PROJECT_DESIGN,
-    errors_by_segment,
     forecast_cost_ranges,
 )
 from stormledger.queries import forecasting, inputs
@@ -109,6 +109,21 @@ def test_pending_costs_are_forecast_from_known_ones(run, examples):
     assert np.allclose(found.predicted_cost, np.expm1(found.predicted).clip(lower=0))
 
 
+def test_the_budget_corrects_each_forecast_by_the_mean_error_factor(run, examples):
+    known, pending = examples[examples[TARGET] > 0], examples[examples[TARGET] == 0]
+    factor = np.exp(known.label - exact_predictions(known, known, COST_DESIGN)).mean()
+    forecasts = run(forecasting.forecast_pending_costs)
+    wanted = pd.DataFrame(
+        {
+            "n_pending": 1,
+            "typical_cost": forecasts.predicted_cost,
+            "expected_cost": (np.exp(forecasts.predicted) * factor - 1).clip(lower=0),
+        }
+    )
+    found = run(forecasting.pending_cost_budget, "state")
+    pd.testing.assert_frame_equal(found, wanted.groupby(pending.state).sum(), rtol=1e-6)
+
+
 def test_scenarios_change_one_imputed_predictor(run, examples, training):
     found = run(forecasting.cost_scenarios, ["scenario", KEY])
     imputed = examples.fillna(training[list(COST_DESIGN.numbers)].median().to_dict())

@@ -1,15 +1,14 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
-from pathlib import Path
 
 import pytest
 
 from stormledger.feeds import TARGET
+from stormledger.operators.encoding import label_encode
 from stormledger.operators.quantiles import MEDIAN, exact_quantiles
 from stormledger.queries import cleaning, exploration, features, inputs, projects, quality
-from stormledger.settings import MAX_GROUP_ROWS
-from stormledger.sources import scratch
+from stormledger.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 
 @pytest.fixture
@@ -91,21 +90,13 @@ def shuffled_rows(spark, job_group: str) -> int:
     return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
 
 
-def test_a_staged_table_is_on_shared_storage_and_no_longer_needs_its_input(spark, frame, tmp_path):
-    path = str(tmp_path / "input")
-    frame("t string", ["abc", None]).write.parquet(path)
-    staged = scratch.stage(spark.read.parquet(path))
-    frame("t string", []).write.parquet(path, mode="overwrite")
-
-    assert (staged.n_rows, staged.n_bytes, staged.frame.count()) == (2, 35, 2)
-    shared = str(Path(scratch.scratch_folder(spark)).parent).removeprefix("file:")
-    assert all(shared in name for name in staged.frame.inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.stormledger.neverSet")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    assert scratch.scratch_folder(spark)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(ValueError, match="all executors share"):
-        scratch.scratch_folder(spark)
+def test_large_code_tables_do_not_multiply_the_scans_of_one_another(spark, set_conf, plan):
+    set_conf(MAX_GROUP_ROWS.key, 50)
+    set_conf(MAX_BROADCAST_BYTES.key, 1000)
+    names = ["a", "b", "c"]
+    table = spark.range(0, 300, 1, 2).selectExpr(
+        "id", *(f"lpad(if(id % 3 = {i}, 0, id), 3, '0') AS {name}" for i, name in enumerate(names))
+    )
+    coded = label_encode(table, names)
+    assert sum("id" in columns for columns in scanned_columns(plan(coded))) == 2
+    assert coded.where("id = 299").first() == (299, 200, 199, 0)

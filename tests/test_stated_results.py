@@ -17,7 +17,7 @@ def comparisons(request, spark, sample_dir, odd_dir):
     def compare(query, data: str) -> None:
         assert_matches_sql(query(spark, folders[data]), STATED_RESULTS[query], folders[data])
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stormledger.operators import correlation, distributions, profiling, trends
+from stormledger.operators import correlation, distributions, drift, profiling, trends
 
 
 @pytest.fixture
@@ -128,6 +128,20 @@ def test_robust_trends_reach_the_least_loss(frame, n):
         assert line.mean_loss <= least_huber_loss(values, y) + 1e-9
 
 
+def test_drift_against_a_hand_worked_index(frame):
+    earlier = [(False, "a", 1.0, None)] * 3 + [(False, " B", 2.0, None)]
+    recent = [(True, "b", 1.0, None)] * 3 + [(True, "A", 9.0, 4.0)]
+    table = frame("late boolean, c string, x double, new double", [*earlier, *recent, (None,) * 4])
+    found = drift.population_stability(table, table.late, ["c"], ["x", "new"])
+    assert sorted(found.collect()) == [
+        ("c", 2, pytest.approx(2 * (0.7 - 0.3) * np.log(0.7 / 0.3))),
+        ("new", 2, pytest.approx(0.2 * np.log(0.9 / 0.7) + 0.2 * np.log(0.3 / 0.1))),
+        ("x", 2, 0),
+    ]
+    only_recent = table.where("late")
+    assert drift.population_stability(only_recent, table.late, [], ["x"]).first() == ("x", 1, None)
+
+
 def test_an_empty_table_still_reports_every_column(frame):
     empty = frame("a double, b int, t string, d timestamp_ntz", [])
     described = profiling.describe_all(empty).collect()

@@ -3,6 +3,7 @@
 import random
 import threading
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, KEY, PUBLIC_ASSISTANCE, SOURCES
 from stormledger.plans.cleaning import clean_declarations
 from stormledger.queries import cleaning_sql, ingestion_sql, streams_sql
+from stormledger.sources.scratch import stage
 from stormledger.sources.tables import read_named
 from stormledger.streaming import cleaning, ingestion, model_updates, runner, totals
 from tests.comparison import assert_matches_sql
@@ -119,6 +121,27 @@ def test_model_updates(run_with_a_stop, disasters, odd_dir, odd_tables, tmp_path
     assert len(list(Path(tmp_path, "job", "models").iterdir())) == N_BATCHES
 
 
+def test_a_batch_leaves_no_staged_table_behind(spark, odd_dir, tmp_path):
+    staged_files = []
+
+    def on_batch(rows, batch_id):
+        staged_files.extend(urlparse(name).path for name in stage(rows).frame.inputFiles())
+
+    summaries = runner.read_stream(spark, odd_dir, DISASTER_SUMMARIES)
+    runner.start_stream(summaries, str(tmp_path), on_batch).awaitTermination()
+    assert staged_files and not any(Path(name).exists() for name in staged_files)
+
+
+def test_a_backlog_beyond_the_batch_size_is_still_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_MAX_BATCH_BYTES", 1)
+    for key in range(2):
+        row = {"row_id": key, KEY: key}
+        write_rows(DECLARATIONS, [row], tmp_path / f"{DECLARATIONS}.parquet" / f"{key}.parquet")
+    declarations = runner.read_stream(spark, str(tmp_path), DECLARATIONS)
+    job = cleaning.stream_collapse_declarations(declarations, str(tmp_path / "job"))
+    assert job.result().count() == 2 and job.query.lastProgress.batchId == 1
+
+
 def test_late_rows_add_correct_and_remove_a_disaster(spark, tmp_path):
     def arrive(source: str, row_id: int, **values) -> None:
         row = {"row_id": row_id, KEY: 1, **values}
