@@ -171,6 +171,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job function above, named after it and described by its docstring."""
     parser = argparse.ArgumentParser(prog="stormledger", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given by spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")

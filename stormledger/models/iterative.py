@@ -25,6 +25,7 @@ class IterativeSolver:
     medians: Mapping[str, float]
 
     def solve(self, design: Design) -> LinearModel:
+        """The least-squares model on some or all of the predictors, from a fit of its own."""
         n, mean, variance = self.rows.agg(F.count(LABEL), F.avg(LABEL), F.var_pop(LABEL)).first()
         if n == 0:
             return LinearModel.untrained(design)

@@ -1,13 +1,13 @@
 """A fitted linear model: its weights, how it scores a table, and how it is saved."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.names import quoted
+from stormledger.functions.names import column, quoted
 from stormledger.functions.numeric import finite_or_null
 from stormledger.functions.text import normalize_category
 from stormledger.operators.joins import join_lookup
@@ -39,6 +39,7 @@ class Design:
         return (*self.categories, *self.numbers)
 
     def only(self, *names: str) -> "Design":
+        """The design with just the named predictors."""
         return Design(
             tuple(name for name in self.categories if name in names),
             tuple(name for name in self.numbers if name in names),
@@ -46,6 +47,8 @@ class Design:
 
 
 class Level(NamedTuple):
+    """One level of a category: its training rows and its weight."""
+
     n_train: int
     coefficient: float
 
@@ -68,10 +71,12 @@ class LinearModel:
 
     @classmethod
     def untrained(cls, design: Design) -> "LinearModel":
+        """The model that no training rows give."""
         return cls(0, None, dict.fromkeys(design.numbers), dict.fromkeys(design.numbers))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The model that `save` wrote to `path`."""
         slopes, medians, levels = {}, {}, {}
         for row in read_terms(spark, path).collect():
             if row.predictor is None:
@@ -116,32 +121,43 @@ def score_each(
     if not trained:
         return df.withColumn(output, F.lit(None).cast("double"))
     example = next(iter(trained.values()))
-
-    def parameter(read: Callable[[LinearModel], float]) -> str:
-        entries = ", ".join(f"{key:d}, {float(read(model))!r}D" for key, model in trained.items())
-        return f"map({entries})[{quoted(which)}]"
-
-    terms, helpers = [parameter(lambda model: model.intercept)], {}
-    for index, name in enumerate(sorted(example.slopes)):
-        helpers[f"_number_{index}"] = finite_or_null(name)
-        median = parameter(lambda model, name=name: model.medians[name])
-        slope = parameter(lambda model, name=name: model.slopes[name])
-        terms.append(f"{slope} * coalesce(_number_{index}, {median})")
-
-    categories = {f"_level_{index}": name for index, name in enumerate(sorted(example.levels))}
-    helpers.update({slot: normalize_category(name) for slot, name in categories.items()})
-    scored = df.withColumns(helpers)
-    for slot, name in categories.items():
-        weights = local_table(
-            df.sparkSession,
-            [
-                (key, level, weight.coefficient)
-                for key, model in trained.items()
-                for level, weight in model.levels[name].items()
-            ],
-            f"{quoted(which)} int, {slot} string, {slot}_weight double",
-        )
-        scored = join_lookup(scored, weights, [which, slot])
-        terms.append(f"coalesce({slot}_weight, 0D)")
-    scored = scored.withColumn(output, F.expr(" + ".join(terms)))
-    return scored.drop(*helpers, *(f"{slot}_weight" for slot in categories))
+    numbers = {name: f"_number_{index}" for index, name in enumerate(sorted(example.slopes))}
+
+    def of_own_model(parameters: Iterable[float]) -> str:
+        entries = zip(trained, parameters, strict=True)
+        return f"map({', '.join(f'{key:d}, {float(x)!r}D' for key, x in entries)})[{quoted(which)}]"
+
+    terms = [of_own_model(model.intercept for model in trained.values())]
+    for name, number in numbers.items():
+        slope = of_own_model(model.slopes[name] for model in trained.values())
+        median = of_own_model(model.medians[name] for model in trained.values())
+        terms.append(f"{slope} * coalesce({number}, {median})")
+    scored = (
+        df.withColumns({number: finite_or_null(name) for name, number in numbers.items()})
+        .withColumn(output, F.expr(" + ".join(terms)))
+        .drop(*numbers.values())
+    )
+    for name in sorted(example.levels):
+        scored = _add_level_weights(scored, trained, name, which, output)
+    return scored
+
+
+def _add_level_weights(
+    scored: DataFrame, models: Mapping[int, LinearModel], category: str, which: str, output: str
+) -> DataFrame:
+    """Add to `output` the weight of each row's level in its own model; an unseen level adds 0."""
+    weights = local_table(
+        scored.sparkSession,
+        [
+            (key, level, weight.coefficient)
+            for key, model in models.items()
+            for level, weight in model.levels[category].items()
+        ],
+        f"{quoted(which)} int, _level string, _level_weight double",
+    )
+    with_level = scored.withColumn("_level", normalize_category(category))
+    return (
+        join_lookup(with_level, weights, [which, "_level"])
+        .withColumn(output, column(output) + F.zeroifnull("_level_weight"))
+        .drop("_level", "_level_weight")
+    )

@@ -21,7 +21,7 @@ def regression_metrics(
     miss = label - F.lit(baseline).cast("double")
     mse = F.avg(error * error)
     return predictions.groupBy(*by).agg(
-        F.expr("count(*) AS n"),
+        F.count("*").alias("n"),
         mse.alias("mse"),
         F.avg(F.abs(error)).alias("mae"),
         F.when(varies(LABEL), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),

@@ -1,7 +1,8 @@
 """Fitting unpenalised least squares with an intercept to a table that has a `label` column.
 
-Every function here reads its examples twice, for the medians and for the sums, however many models
-it fits. Rows without a label are left out.
+Every function here reads its examples three times, once for the medians and twice for the sums,
+however many models it fits. Only a design with too many levels to solve directly is fitted model
+by model. Rows without a label are left out.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.names import column, quoted
 from stormledger.functions.numeric import finite_or_null
+from stormledger.models.cell_sums import CellSums
 from stormledger.models.iterative import IterativeSolver
 from stormledger.models.linear import LABEL, Design, LinearModel
-from stormledger.models.normal_equations import CellSums, NormalEquations
+from stormledger.models.normal_equations import NormalEquations
 from stormledger.operators.encoding import normalize_categories
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.quantiles import MEDIAN, exact_quantiles
@@ -91,7 +93,7 @@ def _training_medians(
         melt(rows, design.numbers, keep=[cell])
         .where("value IS NOT NULL")
         .groupBy(quoted(cell), "column_name", "value")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.count("*").alias("n"))
     )
     membership = local_table(
         rows.sparkSession,

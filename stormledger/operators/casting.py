@@ -86,7 +86,7 @@ def profile_types(df: DataFrame) -> DataFrame:
     kinds = (
         melt(df, names, column)
         .groupBy("column_name", narrowest_type("value").alias("kind"))
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.count("*").alias("n"))
     )
     data_type = """
         CASE WHEN min(kind) = max(kind) THEN min(kind)

@@ -25,6 +25,7 @@ def names_with_keyword(df: DataFrame, keywords: Iterable[str]) -> list[str]:
 
 
 def names_of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
+    """The columns that have one of the types, in the order of the table."""
     return [field.name for field in df.schema if isinstance(field.dataType, types)]
 
 
@@ -34,19 +35,23 @@ def numeric_names(df: DataFrame) -> list[str]:
 
 
 def select_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Keep those of the named columns that the table has, in the order given."""
     names = present(df, names)
     return df if names == df.columns else df.selectExpr(*map(quoted, names))
 
 
 def select_by_keyword(df: DataFrame, keywords: Iterable[str]) -> DataFrame:
+    """Keep the columns whose lower-cased name contains one of the keywords."""
     return select_present(df, names_with_keyword(df, keywords))
 
 
 def select_by_type(df: DataFrame, *types: type[DataType]) -> DataFrame:
+    """Keep the columns that have one of the types."""
     return select_present(df, names_of_type(df, *types))
 
 
 def drop_columns(df: DataFrame, names: Iterable[str], ignore_case: bool = False) -> DataFrame:
+    """Drop those of the named columns that the table has."""
     fold = str.lower if ignore_case else str
     unwanted = set(map(fold, names))
     kept = [name for name in df.columns if fold(name) not in unwanted]
@@ -68,6 +73,7 @@ def exclude_by_prefix(df: DataFrame, key: str, prefixes: Iterable[str]) -> DataF
 
 
 def replace_in_name(name: str, replacements: Mapping[str, str]) -> str:
+    """The name with the text replacements applied in order."""
     for old, new in replacements.items():
         name = name.replace(old, new)
     return name

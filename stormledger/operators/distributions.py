@@ -1,13 +1,10 @@
-"""The numbers behind histograms, box plots and density curves."""
+"""The numbers behind histograms and box plots."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.aggregates import sample_std
-from stormledger.functions.names import column, quoted
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.quantiles import (
     QUARTILES,
@@ -23,16 +20,6 @@ FENCE_REACH = 1.5
 _LOWER_FENCE = f"(_q1 - {FENCE_REACH}D * (_q3 - _q1))"
 _UPPER_FENCE = f"(_q3 + {FENCE_REACH}D * (_q3 - _q1))"
 
-# A density curve has this many points and extends this many bandwidths beyond the data.
-DENSITY_POINTS = 200
-DENSITY_MARGIN = 3
-
-# Cells of 1/16 bandwidth, a 12-term series and a reach of 12 bandwidths leave a relative error
-# near 1e-14 within that reach; beyond it the kernel is below 1e-31.
-_CELLS_PER_BANDWIDTH = 16
-_SERIES_TERMS = 12
-_KERNEL_REACH = 12
-
 
 def histograms(
     df: DataFrame, bins: Sequence[tuple[str, int]], read: Callable[[str], Column] = as_number
@@ -110,72 +97,5 @@ def outliers(
     )
 
 
-def kernel_density(
-    df: DataFrame, by: Sequence[str], name: str, points: int = DENSITY_POINTS
-) -> DataFrame:
-    """Gaussian kernel densities with Scott's bandwidth: `point`, `x` and `density` per group.
-
-    Pairing every value with every grid point would multiply the rows by 200. This is the fast
-    Gauss transform instead (Greengard and Strain, 1991): the values in a narrow cell are summed
-    into a few series coefficients, and only the cells meet the grid. The result equals the direct
-    sum to floating-point accuracy. A group without two different values has no curve.
-    """
-    keys = [quoted(key) for key in by]
-    values = df.select(*map(column, by), as_number(name).alias("value"))
-    grids = stage(
-        values.groupBy(*keys)
-        .agg(
-            F.count("value").alias("n"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            (sample_std("value") * F.pow(F.count("value"), -0.2)).alias("h"),
-        )
-        .where("h > 0")
-        .selectExpr(
-            *keys,
-            "n",
-            "h",
-            f"low - {DENSITY_MARGIN} * h AS origin",
-            f"(high - low + {2 * DENSITY_MARGIN} * h) / {points - 1} AS step",
-        )
-    )
-
-    # In bandwidths, for a value at d from its cell's centre and a grid point at u from it:
-    # exp(-(u - d)^2 / 2) = exp(-u^2 / 2) * sum over k of u^k / k! * d^k exp(-d^2 / 2).
-    terms = range(_SERIES_TERMS)
-    cells = (
-        join_lookup(values, grids, by, "inner", match_nulls=True)
-        .selectExpr(*keys, "(value - origin) / h AS z")
-        .selectExpr("*", f"rint(z * {_CELLS_PER_BANDWIDTH}) / {_CELLS_PER_BANDWIDTH} AS centre")
-        .selectExpr("*", "z - centre AS d", "exp(-(z - centre) * (z - centre) / 2) AS damping")
-        .groupBy(*keys, "centre")
-        .agg(*(F.expr(f"sum(damping{' * d' * k}) / {math.factorial(k)} AS c{k}") for k in terms))
-    )
-    series = "0D"
-    for k in reversed(terms):
-        series = f"c{k} + u * ({series})"
-    first = f"greatest(floor((centre - {_KERNEL_REACH}) * h / step), 0)"
-    last = f"least(ceil((centre + {_KERNEL_REACH}) * h / step), {points - 1})"
-    contributions = (
-        join_lookup(cells, grids, by, "inner", match_nulls=True)
-        .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point")
-        .selectExpr("*", "point * step / h - centre AS u")
-        .selectExpr(
-            *keys,
-            "point",
-            "origin + point * step AS x",
-            f"exp(-u * u / 2) * ({series}) / (n * h * sqrt(2 * pi())) AS density",
-        )
-    )
-    every_point = grids.frame.selectExpr(
-        "*", f"explode(sequence(0, {points - 1})) AS point"
-    ).selectExpr(*keys, "point", "origin + point * step AS x", "0D AS density")
-    return (
-        contributions.unionByName(every_point)
-        .groupBy(*keys, "point", "x")
-        .agg(F.sum("density").alias("density"))
-    )
-
-
 def _with_quartiles(df: DataFrame, quartiles: dict[str, float | None]) -> DataFrame:
     return df.withColumns({f"_{q}": F.lit(quartiles[q]).cast("double") for q in ("q1", "q3")})

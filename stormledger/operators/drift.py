@@ -48,5 +48,5 @@ def population_stability(
         .groupBy("column_name", "value")
         .agg(F.expr("count_if(NOT _recent) AS n_earlier"), F.expr("count_if(_recent) AS n_recent"))
         .groupBy("column_name")
-        .agg(F.expr("count(*) AS n_bins"), F.when(has_both_sides, psi).alias("psi"))
+        .agg(F.count("*").alias("n_bins"), F.when(has_both_sides, psi).alias("psi"))
     )

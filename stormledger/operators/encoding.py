@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from stormledger.concurrency import for_each
 from stormledger.functions.names import quoted
 from stormledger.functions.text import normalize_category
 from stormledger.operators.joins import join_lookup
-from stormledger.operators.reshape import melt
+from stormledger.operators.reshape import melt, union_all
 from stormledger.settings import MAX_GROUP_ROWS
-from stormledger.sources.scratch import Measured, local_table, measure, stage
+from stormledger.sources.scratch import Measured, local_table, materialize, measure, stage
 from stormledger.sources.tables import write_parquet
 
 _CODES_SCHEMA = "column_name string, value string, code int"
@@ -36,7 +35,7 @@ class CategoryCodes:
         levels = melt(df, names, normalize_category).distinct()
         first_levels = levels.take(limit + 1)
         if len(first_levels) > limit:
-            return cls._of(stage(_number_in_ranges(levels)).frame, names)
+            return cls._of(materialize(_number_in_ranges(levels)), names)
 
         numbered = {name: [] for name in names}
         for name, level in sorted(first_levels):
@@ -45,6 +44,7 @@ class CategoryCodes:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, names: Sequence[str]) -> "CategoryCodes":
+        """The codes that `save` wrote to `path` for the named columns."""
         return cls._of(spark.read.schema(_CODES_SCHEMA).parquet(path), names)
 
     @classmethod
@@ -60,7 +60,8 @@ class CategoryCodes:
         return {name: codes.n_rows for name, codes in self.tables.items()}
 
     def save(self, path: str) -> None:
-        whole = reduce(DataFrame.union, (codes.frame for codes in self.tables.values()))
+        """Overwrite `path` with the codes of all columns as one Parquet table."""
+        whole = union_all(codes.frame for codes in self.tables.values())
         write_parquet(whole.hint("rebalance"), path)
 
     def apply(self, df: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ class CategoryCodes:
         for name, codes in self.tables.items():
             if name in too_large[1:]:
                 # Each such lookup reads its input three times, which must not compound.
-                df = stage(df).frame
+                df = materialize(df)
             lookup = codes.select("value", "code").renamed({"code": "_code", "value": name})
             df = join_lookup(df, lookup, [name]).withColumn(name, F.col("_code")).drop("_code")
         return df
@@ -100,9 +101,9 @@ def one_hot_encode(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def _number_in_ranges(levels: DataFrame) -> DataFrame:
     """Number more levels than one task should sort: rank within ranges, then add their offsets."""
     # Range boundaries come from a sample, so they are written down before anything depends on them.
-    ranged = stage(
+    ranged = materialize(
         levels.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id())
-    ).frame
+    )
     part = ["column_name", "part"]
     before = F.sum("count").over(Window.partitionBy("column_name").orderBy("part")) - F.col("count")
     offsets = stage(ranged.groupBy(*part).count().select(*part, before.alias("before")))

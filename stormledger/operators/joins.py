@@ -92,7 +92,7 @@ def join_latest_before(
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str], min_rows: int) -> DataFrame:
-    sizes = facts.groupBy(*map(quoted, on)).agg(F.expr("count(*) AS _rows"))
+    sizes = facts.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows"))
     hottest = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     return select_present(hottest, on)
 

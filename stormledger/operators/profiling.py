@@ -11,7 +11,7 @@ from stormledger.functions.dates import epoch_seconds
 from stormledger.functions.names import column, quoted, sql_text
 from stormledger.operators.columns import names_of_type, numeric_names
 from stormledger.operators.quantiles import MEDIAN, QUARTILES, QuantileMethod, exact_quantiles
-from stormledger.operators.reshape import as_text, melt, with_placeholders
+from stormledger.operators.reshape import as_text, melt, union_all, with_placeholders
 from stormledger.operators.rows import drop_null_rows, top_rows, top_rows_per_group
 
 # A column with more skew than this needs a log transform; one with less spread hardly varies.
@@ -27,7 +27,7 @@ def table_shape(df: DataFrame) -> DataFrame:
         f"{sql_text(name)}, {position}, {sql_text(data_type)}"
         for position, (name, data_type) in enumerate(df.dtypes, start=1)
     )
-    return df.agg(F.expr("count(*) AS n_rows")).selectExpr(
+    return df.agg(F.count("*").alias("n_rows")).selectExpr(
         f"stack({len(df.columns)}, {described}) AS (column_name, position, data_type)", "n_rows"
     )
 
@@ -121,17 +121,14 @@ def describe_dates(df: DataFrame, method: QuantileMethod = exact_quantiles) -> D
 
 def describe_all(df: DataFrame, method: QuantileMethod = exact_quantiles) -> DataFrame:
     """The three descriptions in one table. What does not apply to a column's type is null."""
-    return (
-        describe_numeric(df, method)
-        .unionByName(describe_categories(df), allowMissingColumns=True)
-        .unionByName(describe_dates(df, method), allowMissingColumns=True)
-    )
+    parts = [describe_numeric(df, method), describe_categories(df), describe_dates(df, method)]
+    return union_all(parts)
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """How often, `n`, each non-null value occurs in each column, with the value as text."""
     cells = melt_categories(df, names)
-    return cells.groupBy("column_name", "category").agg(F.expr("count(*) AS n"))
+    return cells.groupBy("column_name", "category").agg(F.count("*").alias("n"))
 
 
 def top_values(df: DataFrame, names: Sequence[str], k: int) -> DataFrame:
@@ -146,7 +143,7 @@ def group_medians(
     """The row count `n` and the `median` of `target` for every value of each column."""
     by = ["column_name", "category"]
     groups = melt_categories(df, names, keep=[target])
-    return method(groups, by, target, MEDIAN, [F.expr("count(*) AS n")]).select(*by, "n", "median")
+    return method(groups, by, target, MEDIAN, [F.count("*").alias("n")]).select(*by, "n", "median")
 
 
 def top_group_medians(

@@ -23,6 +23,7 @@ def constant_names(df: DataFrame) -> list[str]:
 
 
 def drop_constant_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns that `constant_names` finds."""
     return drop_columns(df, constant_names(df))
 
 

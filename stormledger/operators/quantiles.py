@@ -4,18 +4,27 @@ Spark's `percentile` holds all distinct values of a group in one task's memory.
 sorted by one task only after a count has shown it to be small. A large group is never shuffled
 at all. Its values are counted in buckets, only the buckets that hold a wanted rank are kept, and
 those are split again until they are small. That usually takes two scans, and never more than six.
+
+Both methods end in ranked values, which have these working columns:
+
+    _value   the number itself
+    _weight  how many ranks it occupies; 0 for null
+    _below   how many ranks of its group come before those
+    _n       how many ranks its group has in all
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.names import quoted
+from stormledger.functions.names import column
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import as_number, melt
 from stormledger.settings import MAX_GROUP_ROWS
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import Measured, stage
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -50,15 +59,16 @@ def exact_quantiles(
     that say how often each row counts. `df` is read more than once, so it should be cheap to read.
     A caller that knows a bound on the rows of any group can give it as `max_rows` to save a scan.
     """
+    _check_request(by, quantiles)
     limit = MAX_GROUP_ROWS.get(df.sparkSession)
-    keys = [quoted(name) for name in by]
+    keys = [column(name) for name in by]
     rows = df.withColumn("_value", as_number(value)).withColumn(
-        "_weight", F.expr(f"if(_value IS NULL, 0L, {quoted(weight) if weight else '1L'})")
+        "_weight", F.when(F.isnull("_value"), 0).otherwise(column(weight) if weight else 1)
     )
-    picks = [_interpolate(p, name) for name, p in quantiles.items()]
+    picks = [_interpolate(p).alias(name) for name, p in quantiles.items()]
 
-    def by_sorting(small: DataFrame) -> DataFrame:
-        return _rank_by_sorting(small, keys).groupBy(*keys).agg(*picks, *aggregates)
+    def by_sorting(of_small: DataFrame) -> DataFrame:
+        return _with_ranks(of_small, by, "_value").groupBy(*keys).agg(*picks, *aggregates)
 
     if max_rows is not None and max_rows <= limit:
         return by_sorting(rows)
@@ -66,16 +76,16 @@ def exact_quantiles(
     all_groups = Observation()
     large = stage(
         df.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"), *aggregates)
+        .agg(F.count("*").alias("_rows"), *aggregates)
         .observe(all_groups, F.min("_rows").alias("smallest"))
-        .where(f"_rows > {limit}")
+        .where(F.col("_rows") > limit)
         .drop("_rows")
     )
     if large.n_rows == 0:
         return by_sorting(rows)
 
     def by_counting(of_large: DataFrame) -> DataFrame:
-        ranked = _rank_by_counting(of_large, by, list(quantiles.values()), limit)
+        ranked = _values_at_ranks(of_large, by, quantiles.values(), limit)
         return join_lookup(ranked.groupBy(*keys).agg(*picks), large, by, match_nulls=True)
 
     if all_groups.get["smallest"] > limit:
@@ -94,9 +104,10 @@ def approx_quantiles(
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """Like `exact_quantiles` in a single scan: each result is within `rank_error` * n ranks."""
+    _check_request(by, quantiles)
     estimates = F.percentile_approx(as_number(value), [*quantiles.values()], round(1 / rank_error))
     picks = [estimates[index].alias(name) for index, name in enumerate(quantiles)]
-    return df.coalesce(_MAX_SKETCHES).groupBy(*map(quoted, by)).agg(*picks, *aggregates)
+    return df.coalesce(_MAX_SKETCHES).groupBy(*map(column, by)).agg(*picks, *aggregates)
 
 
 def column_quantiles(
@@ -113,93 +124,84 @@ def column_quantiles(
     return found
 
 
-def _interpolate(p: float, name: str) -> Column:
-    """Aggregate ranked values to one quantile.
+def _check_request(by: Sequence[str], quantiles: Mapping[str, float]) -> None:
+    if not by:
+        raise ValueError("Name a column to group by, or use column_quantiles for whole columns.")
+    for name, p in quantiles.items():
+        if not 0 <= p <= 1:
+            raise ValueError(f"Quantile '{name}' must lie between 0 and 1, not at {p}.")
 
-    A ranked value occupies `_weight` ranks from `_below`, out of `_n` in its group.
-    """
-    if not 0 <= p <= 1:
-        raise ValueError(f"Quantile '{name}' must lie between 0 and 1, not at {p}.")
-    position = _position(p)
-    lower = f"max(if({_holds(f'floor({position})')}, _value, NULL))"
-    upper = f"max(if({_holds(f'ceil({position})')}, _value, NULL))"
-    share = f"max({position} - floor({position}))"
-    between = f"{lower} * (1 - {share}) + {upper} * {share}"
-    return F.expr(f"if({lower} = {upper}, {lower}, {between}) AS {quoted(name)}")
 
+def _position(p: float) -> Column:
+    return (F.col("_n") - 1) * float(p)
 
-def _position(p: float) -> str:
-    return f"{float(p)!r}D * (_n - 1)"
 
+def _holds(rank: Column) -> Column:
+    return rank.between(F.col("_below"), F.expr("_below + _weight - 1"))
 
-def _holds(rank: str) -> str:
-    return f"(_below <= {rank} AND {rank} < _below + _weight)"
 
+def _interpolate(p: float) -> Column:
+    """Aggregate a group's ranked values to one quantile."""
+    position, value = _position(p), F.col("_value")
+    lower = F.max(F.when(_holds(F.floor(position)), value))
+    upper = F.max(F.when(_holds(F.ceil(position)), value))
+    share = F.max(position - F.floor(position))
+    return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
 
-def _rank_by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank every value. Each group goes to one task, so all must be known to be small."""
-    return rows.selectExpr(
-        "*",
-        f"{_weight_before(keys, '_value')} AS _below",
-        f"{_weight_of_all(keys, '_value')} AS _n",
-    )
 
+def _with_ranks(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add `_below` and `_n`. Each group is sorted by one task, so all must be known to be small."""
+    total = _weight_through(by, order, Window.unboundedFollowing)
+    return rows.withColumns({"_below": _weight_before(by, order), "_n": total})
 
-def _rank_by_counting(
-    rows: DataFrame, by: Sequence[str], ps: Sequence[float], limit: int
-) -> DataFrame:
-    """Rank just those values that the quantiles `ps` rest on.
 
-    A bucket covers the values from `_low` to `_high`. One that holds a wanted rank is split, into
-    finer buckets while it has more than `limit` rows and then into single values.
-    """
-    keys = [quoted(name) for name in by]
-    ranks = [f"{edge}({_position(p)})" for p in ps for edge in ("floor", "ceil")]
-    wanted = " OR ".join(["_n = 0", *map(_holds, ranks)])
-    too_large = f"_rows > {limit} AND _low < _high"
-    contents = [
-        F.expr("min(_value) AS _low"),
-        F.expr("max(_value) AS _high"),
-        F.expr("count(*) AS _rows"),
-        F.expr("sum(_weight) AS _weight"),
-    ]
-    extent = ["_low", "_high", "_rows"]
-    described = [*keys, *extent, "_weight"]
-
-    buckets = stage(
-        rows.groupBy(*keys, F.expr(f"{_LOG_BUCKET} AS _bucket"))
-        .agg(*contents)
-        .selectExpr(
-            *described,
-            f"{_weight_before(keys, '_low')} AS _below",
-            f"{_weight_of_all(keys, '_low')} AS _n",
-        )
-        .where(wanted)
-    )
-    while not buckets.frame.where("_low < _high").isEmpty():
-        unsettled = buckets.where("_low < _high").select(*by, *extent, "_below", "_n")
-        inside = F.expr("_value >= _low AND _value <= _high")
-        finer = (
-            join_lookup(rows, unsettled, by, "inner", inside, match_nulls=True)
-            .groupBy(*keys, "_below", "_n", F.expr(f"if({too_large}, {_LINEAR_BUCKET}, _value)"))
-            .agg(*contents)
-            .selectExpr(
-                *described, f"_below + {_weight_before([*keys, '_below'], '_low')} AS _below", "_n"
-            )
-            .where(wanted)
-        )
-        buckets = stage(finer.unionByName(buckets.frame.where("_low <=> _high")))
-    return buckets.frame.withColumnRenamed("_low", "_value")
+def _weight_before(by: Sequence[str], order: str) -> Column:
+    return _weight_through(by, order, Window.currentRow) - F.col("_weight")
+
+
+def _weight_through(by: Sequence[str], order: str, last_row: int) -> Column:
+    group = Window.partitionBy(*map(column, by)).orderBy(order)
+    return F.sum("_weight").over(group.rowsBetween(Window.unboundedPreceding, last_row))
+
 
+def _values_at_ranks(
+    rows: DataFrame, by: Sequence[str], ps: Iterable[float], limit: int
+) -> DataFrame:
+    """Find and rank just those values that the quantiles `ps` rest on, by narrowing buckets."""
+    ranks = [rounded(_position(p)) for p in ps for rounded in (F.floor, F.ceil)]
+    # A group of nothing but nulls has no ranks, and must still keep a row.
+    is_wanted = reduce(operator.or_, map(_holds, ranks), F.col("_n") == 0)
+    is_settled = F.col("_low").eqNullSafe(F.col("_high"))
+
+    coarse = _count_buckets(rows, by, F.expr(_LOG_BUCKET))
+    buckets = stage(_with_ranks(coarse, by, "_low").where(is_wanted))
+    while not buckets.frame.where(~is_settled).isEmpty():
+        finer = _split_buckets(rows, buckets.where(~is_settled), by, limit)
+        buckets = stage(finer.where(is_wanted).unionByName(buckets.frame.where(is_settled)))
+    return buckets.frame.withColumnRenamed("_low", "_value")
 
-def _weight_before(keys: Sequence[str], order: str) -> str:
-    return f"{_weight_through(keys, order, 'CURRENT ROW')} - _weight"
 
+def _count_buckets(rows: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
+    """Per group and bucket: its values' range from `_low` to `_high`, `_rows` and `_weight`."""
+    return (
+        rows.groupBy(*map(column, by), bucket.alias("_bucket"))
+        .agg(
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+            F.count("*").alias("_rows"),
+            F.sum("_weight").alias("_weight"),
+        )
+        .drop("_bucket")
+    )
 
-def _weight_of_all(keys: Sequence[str], order: str) -> str:
-    return _weight_through(keys, order, "UNBOUNDED FOLLOWING")
 
+def _split_buckets(rows: DataFrame, buckets: Measured, by: Sequence[str], limit: int) -> DataFrame:
+    """Split each ranked bucket: into finer ones above `limit` rows, and else into single values."""
+    ranges = buckets.select(*by, "_low", "_high", "_rows", "_below", "_n")
+    is_inside = F.col("_value").between(F.col("_low"), F.col("_high"))
+    members = join_lookup(rows, ranges, by, "inner", is_inside, match_nulls=True)
 
-def _weight_through(keys: Sequence[str], order: str, last: str) -> str:
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
-    return f"sum(_weight) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+    part = F.when(F.col("_rows") > limit, F.expr(_LINEAR_BUCKET)).otherwise(F.col("_value"))
+    parent = [*by, "_below", "_n"]
+    parts = _count_buckets(members, parent, part)
+    return parts.withColumn("_below", F.col("_below") + _weight_before(parent, "_low"))

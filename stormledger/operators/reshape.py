@@ -1,6 +1,7 @@
 """Turning columns into rows, so that one aggregation serves any number of columns."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ def as_number(name: str) -> Column:
 
 
 def as_text(name: str) -> Column:
+    """The column as text: numbers in decimal digits, flags as 'true' or 'false'."""
     return F.expr(f"string({quoted(name)})")
 
 
@@ -37,6 +39,11 @@ def melt(
     )
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, matched by column name. A column that one lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def with_placeholders(long: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add an all-null row per `column_name`, so that even an empty table reports every column."""
     placeholders = long.sparkSession.range(0, 1, 1, 1).selectExpr(

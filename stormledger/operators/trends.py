@@ -13,7 +13,7 @@ from stormledger.functions.aggregates import varies
 from stormledger.functions.names import quoted, sql_text
 from stormledger.functions.numeric import log1p_clipped
 from stormledger.operators.reshape import melt
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def loglog_trend(df: DataFrame, features: Sequence[str], target: str) -> DataFra
         _log_points(df, features, target)
         .groupBy("feature")
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             F.when(varies("x"), F.regr_slope("y", "x")).alias("slope"),
             F.when(varies("x"), F.regr_intercept("y", "x")).alias("intercept"),
         )
@@ -67,7 +67,7 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
     a few sums per feature leave the cluster. Newton steps need about five such passes, where
     plain reweighted least squares needs dozens. For constant x the slope is 0.
     """
-    table = stage(df.selectExpr(*map(quoted, [*features, target]))).frame
+    table = materialize(df.selectExpr(*map(quoted, [*features, target])))
 
     def residuals(lines: Lines) -> DataFrame:
         return _residuals(_log_points(table, list(lines), target), lines)
@@ -76,7 +76,7 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
         _log_points(table, features, target)
         .groupBy("feature")
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             varies("x").alias("sloped"),
             F.avg("x").alias("pivot"),
             F.avg("y").alias("height"),
@@ -102,7 +102,7 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
         residuals(lines)
         .groupBy("feature")
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             F.expr("max(line[2]) AS slope"),
             F.expr("max(line[1] - line[2] * line[0]) AS intercept"),
             F.expr(f"{_HUBER_LOSS} AS mean_loss"),
@@ -156,7 +156,7 @@ def _log_points(df: DataFrame, features: Sequence[str], target: str) -> DataFram
 
 def _count_cells(points: DataFrame, by: Sequence[str], cell_width: float) -> DataFrame:
     cells = [F.expr(f"int(floor({axis} / {cell_width!r}D)) AS {axis}_cell") for axis in "xy"]
-    return points.groupBy(*by, *cells).agg(F.expr("count(*) AS n"))
+    return points.groupBy(*by, *cells).agg(F.count("*").alias("n"))
 
 
 def _residuals(points: DataFrame, lines: Lines) -> DataFrame:

@@ -8,7 +8,6 @@ shuffle, and the joins reuse that partitioning: the whole stage shuffles each fe
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +21,7 @@ from stormledger.operators.casting import coerce_money, parse_booleans, parse_ti
 from stormledger.operators.columns import drop_columns, names_with_keyword, present
 from stormledger.operators.joins import left_join_pruned, left_join_suffixed
 from stormledger.operators.missing import fill_from_column, fill_zero
+from stormledger.operators.reshape import union_all
 from stormledger.operators.rows import filter_flag_true, keep_first
 from stormledger.plans.ingestion import load_feeds
 from stormledger.sources.tables import save_table
@@ -84,7 +84,7 @@ def typed_declarations(declarations: DataFrame) -> DataFrame:
     The earliest declaration comes first and undated rows last. Ties go by `row_id`, or without
     one by the attributes themselves, so the order never depends on how the rows are stored.
     """
-    rows = parse_booleans(parse_timestamps(declarations.where(HAS_KEY), feeds.DATES), feeds.FLAGS)
+    rows = parse_booleans(parse_timestamps(declarations, feeds.DATES), feeds.FLAGS)
     ties = ", ".join(present(rows, [ROW_ID]) or ATTRIBUTES)
     precedence = F.expr(f"struct(declarationDate IS NULL AS undated, declarationDate, {ties})")
     return rows.withColumn("precedence", precedence)
@@ -112,10 +112,11 @@ def declaration_aggregates() -> dict[str, Column]:
 
 def clean_declarations(declarations: DataFrame) -> DataFrame:
     """Collapse the declarations, which have a row per designated area, to a row per disaster."""
-    return per_disaster(typed_declarations(declarations), declaration_aggregates())
+    return per_disaster(typed_declarations(declarations.where(HAS_KEY)), declaration_aggregates())
 
 
 def project_money_names(projects: DataFrame) -> list[str]:
+    """The columns of a project table that their names mark as money."""
     return names_with_keyword(projects, feeds.PROJECT_MONEY_KEYWORDS)
 
 
@@ -148,14 +149,17 @@ def clean_disaster_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def per_disaster(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row per disaster, with each aggregate under its name."""
     return rows.groupBy(KEY).agg(*aggregates.values()).toDF(KEY, *aggregates)
 
 
 def attach_summaries(disasters: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add each disaster's summary, without the columns that repeat its declaration."""
     return left_join_pruned(disasters, summaries, KEY, REPEATED_PREFIXES)
 
 
 def attach_projects(disasters: DataFrame, project_totals: DataFrame) -> DataFrame:
+    """Add each disaster's project totals. One whose name is taken gains the suffix `_pa`."""
     return left_join_suffixed(disasters, project_totals, KEY, suffixes=("", "_pa"))
 
 
@@ -200,7 +204,7 @@ def run_cleaning(
     observations = {step: Observation() for step in STEPS}
 
     def watch(step: str, df: DataFrame) -> DataFrame:
-        return df.observe(observations[step], F.expr("count(*) AS n_rows"))
+        return df.observe(observations[step], F.count("*").alias("n_rows"))
 
     path = workspace.processed_table(name)
     table = save_table(watch("validate", validate(_clean_and_merge(raw, watch))), path)
@@ -214,19 +218,17 @@ def run_cleaning(
 
 def stage_row_counts(raw: Feeds) -> DataFrame:
     """The exact rows after each of the `STEPS`, from one narrow scan of each feed."""
-    declarations = parse_booleans(raw[DECLARATIONS], [PA_DECLARED])
-    keyless = declarations.where(f"{KEY} IS NULL").select(KEY)
-    flagged = typed_declarations(declarations).unionByName(keyless, allowMissingColumns=True)
+    declarations = typed_declarations(raw[DECLARATIONS])
     size = {"n": F.count("*")}
     loaded, disasters = "coalesce(sum(n), 0)", f"count({KEY})"
     counted = [
         _count_steps(
-            per_disaster(flagged, {**size, "declared": declaration_aggregates()[PA_DECLARED]}),
+            per_disaster(declarations, {**size, "declared": declaration_aggregates()[PA_DECLARED]}),
             load_declarations=loaded,
             clean_declarations=disasters,
             merge_summaries=disasters,
             merge_public_assistance=disasters,
-            validate="count_if(declared)",
+            validate=f"count_if(declared AND {HAS_KEY})",
         ),
         _count_steps(
             per_disaster(raw[PUBLIC_ASSISTANCE], size),
@@ -239,7 +241,7 @@ def stage_row_counts(raw: Feeds) -> DataFrame:
             clean_disaster_summaries="count(*)",
         ),
     ]
-    return reduce(DataFrame.unionByName, counted)
+    return union_all(counted)
 
 
 def _clean_and_merge(raw: Feeds, watch: Watcher) -> DataFrame:
@@ -265,6 +267,7 @@ def _observed_rows(observation: Observation) -> int | None:
 
 
 def _count_steps(keys: DataFrame, **counts: str) -> DataFrame:
+    """One row per named step, from a SQL aggregate over a feed's keys and their `n` rows."""
     rows = ", ".join(f"'{step}', {STEPS.index(step) + 1}, {step}" for step in counts)
     return keys.agg(*(F.expr(f"{count} AS {step}") for step, count in counts.items())).selectExpr(
         f"stack({len(counts)}, {rows}) AS (stage, position, n_rows)"

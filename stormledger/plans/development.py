@@ -12,7 +12,7 @@ from stormledger.operators.casting import parse_timestamps
 from stormledger.operators.encoding import normalize_categories
 from stormledger.operators.joins import join_lookup
 from stormledger.plans.cleaning import typed_projects
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import materialize, stage
 
 
 def obligation_pace(projects: DataFrame, merged: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def obligation_pace(projects: DataFrame, merged: DataFrame) -> DataFrame:
         join_lookup(_obligations(projects), disasters, [KEY], "inner")
         .withColumn("days", elapsed_days("declarationDate", "lastObligationDate"))
         .groupBy("incidentType", F.expr("if(totalObligated > 0, days div 365, NULL) years_since"))
-        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(totalObligated) AS obligated"))
+        .agg(F.count("*").alias("n_rows"), F.expr("sum(totalObligated) AS obligated"))
         .where("years_since IS NOT NULL")
         .withColumn("cumulative_share", so_far / F.sum("obligated").over(of_kind))
     )
@@ -42,7 +42,7 @@ def final_cost_estimates(
     This is the chain-ladder method of loss reserving: a disaster of a given age is expected to
     grow as the older ones did from that age on. `as_of` defaults to the last year in the data.
     """
-    yearly = stage(_yearly_obligations(projects, merged)).frame
+    yearly = materialize(_yearly_obligations(projects, merged))
     if as_of is None:
         as_of = yearly.agg(F.max("year")).first()[0] or 0
     known = yearly.where(F.col("year") <= as_of).withColumn(

@@ -17,8 +17,9 @@ def project_totals_by_edition(downloads: Downloads) -> DataFrame:
     """Per sound project download, disaster and money column of that download: the `amount`."""
     is_money = " OR ".join(f"contains(lower(columns[i]), '{k}')" for k in PROJECT_MONEY_KEYWORDS)
     editions = stage(
-        downloads.check()
-        .where(f"status = '{LANDED}' AND source = '{PUBLIC_ASSISTANCE}'")
+        downloads.of_source(PUBLIC_ASSISTANCE)
+        .check()
+        .where(f"status = '{LANDED}'")
         .selectExpr(
             "download_id",
             "columns",

@@ -54,7 +54,7 @@ def errors_by_segment(predictions: DataFrame) -> DataFrame:
         melt(errors, CATEGORIES, normalize_category, keep=["error"])
         .groupBy("column_name", F.expr("value AS category"))
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             F.expr("avg(error) AS bias"),
             F.expr("avg(abs(error)) AS mae"),
         )

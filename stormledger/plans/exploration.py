@@ -5,7 +5,7 @@ once, so give them the saved table and not a view over the raw feeds.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from stormledger import feeds
 from stormledger.feeds import KEY, TARGET
 from stormledger.functions.numeric import log1p_clipped
-from stormledger.operators import correlation, distributions, profiling, trends
+from stormledger.operators import correlation, density, distributions, profiling, trends
 from stormledger.operators.columns import present, rename_columns, select_present
 from stormledger.operators.quantiles import QuantileMethod, approx_quantiles, exact_quantiles
-from stormledger.operators.reshape import melt
+from stormledger.operators.reshape import melt, union_all
 from stormledger.operators.rows import drop_null_rows, top_rows
 from stormledger.plans.features import load_merged
 from stormledger.plans.reports import write_reports
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import materialize
 from stormledger.sources.workspace import Workspace
 
 GROUPINGS = ("incidentType", "declarationType", "state", "region")
@@ -63,7 +63,7 @@ def target_profile(merged: DataFrame, method: QuantileMethod = exact_quantiles)
 
 def yearly_counts(merged: DataFrame) -> DataFrame:
     """The number of disasters declared in each calendar year."""
-    return _dated(merged).groupBy("declaration_year").agg(F.expr("count(*) AS n_disasters"))
+    return _dated(merged).groupBy("declaration_year").agg(F.count("*").alias("n_disasters"))
 
 
 def target_histogram(merged: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def pair_grid(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
 
 def kde_grid(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """The density curve of each column of `pair_table`."""
-    return distributions.kernel_density(pair_table(merged, ranking), ["column_name"], "log_value")
+    return density.kernel_density(pair_table(merged, ranking), ["column_name"], "log_value")
 
 
 def feature_signals(merged: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
@@ -182,13 +182,13 @@ def feature_signals(merged: DataFrame, ranking: DataFrame | None = None) -> Data
             "'target_correlation' AS signal", "column_name", "abs_r AS score"
         ),
     ]
-    return reduce(DataFrame.unionByName, signals)
+    return union_all(signals)
 
 
 def run_exploration(spark: SparkSession, workspace: Workspace) -> DataFrame:
     """Overwrite one report table per analysis of the saved merged table, and list their sizes."""
     merged = load_merged(spark, workspace)
-    ranking = stage(top_target_correlations(merged)).frame
+    ranking = materialize(top_target_correlations(merged))
     analyses: dict[str, Callable[[DataFrame], DataFrame]] = {
         "kde_grid": partial(kde_grid, ranking=ranking),
         "pair_table": partial(pair_table, ranking=ranking),

@@ -62,6 +62,7 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, merged: DataFrame) -> "FeatureEncoder":
+        """Learn the category codes and the medians of the date features."""
         dated = add_date_features(merged)
         codes, medians = side_by_side(
             merged.sparkSession,
@@ -72,11 +73,13 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
+        """The encoder that `save` wrote to `path`."""
         codes = CategoryCodes.load(spark, files.join(path, "codes"), feeds.CATEGORIES)
         medians = spark.read.schema(_MEDIANS_SCHEMA).parquet(files.join(path, "medians"))
         return cls(codes, dict(medians.collect()))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Overwrite the tables `codes` and `medians` under `path`."""
         self.codes.save(files.join(path, "codes"))
         medians = local_table(spark, self.medians.items(), _MEDIANS_SCHEMA).frame
         write_parquet(medians.coalesce(1), files.join(path, "medians"))
@@ -97,6 +100,7 @@ def add_date_features(df: DataFrame) -> DataFrame:
 
 
 def drop_date_columns(df: DataFrame) -> DataFrame:
+    """Drop every column that is named as a date, whatever its type."""
     return drop_by_fragment(df, ("Date", "date"))
 
 
@@ -116,6 +120,7 @@ def handle_missing(df: DataFrame) -> DataFrame:
 
 
 def drop_id_columns(df: DataFrame) -> DataFrame:
+    """Drop the `IDENTIFIERS`, in any case."""
     return drop_columns(df, IDENTIFIERS, ignore_case=True)
 
 

@@ -29,7 +29,7 @@ from stormledger.plans.features import (
     load_merged,
 )
 from stormledger.plans.reports import save_figures, write_reports
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import materialize
 from stormledger.sources.tables import save_table
 from stormledger.sources.workspace import Workspace
 
@@ -76,7 +76,7 @@ def cost_examples(merged: DataFrame, design: Design = COST_DESIGN) -> DataFrame:
     """One row per disaster with its predictors, cost, `label` and `split`, computed once."""
     rows = flags_to_int(add_date_features(merged), PROGRAM_FLAGS)
     rows = rows.select(KEY, *design.predictors, TARGET, log1p_clipped(TARGET).alias(LABEL))
-    return stage(train_test_split(rows, KEY)).frame
+    return materialize(train_test_split(rows, KEY))
 
 
 def train(examples: DataFrame, design: Design, workspace: Workspace, name: str) -> LinearModel:
@@ -121,7 +121,7 @@ def train_project_model(project_features: DataFrame, workspace: Workspace) -> Ev
     rows = project_features.selectExpr(
         ROW_ID, KEY, *PROJECT_DESIGN.predictors, f"log_amount AS {LABEL}"
     )
-    examples = stage(train_test_split(rows, KEY)).frame
+    examples = materialize(train_test_split(rows, KEY))
     return train_and_evaluate(examples, PROJECT_DESIGN, workspace, PROJECT_MODEL)
 
 
@@ -178,7 +178,7 @@ def pending_cost_budget(merged: DataFrame) -> DataFrame:
         .withColumn("corrected", F.col(PREDICTED) + F.lit(correction))
         .groupBy(normalize_category("state").alias("state"))
         .agg(
-            F.expr("count(*) AS n_pending"),
+            F.count("*").alias("n_pending"),
             F.sum(expm1_clipped(PREDICTED)).alias("typical_cost"),
             F.sum(expm1_clipped("corrected")).alias("expected_cost"),
         )

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,9 +14,10 @@ from stormledger.feeds import ROW_ID, SOURCES, WHOLE_NUMBERS
 from stormledger.functions.names import sql_list
 from stormledger.operators.casting import apply_types, parse_integers, profile_types
 from stormledger.operators.columns import drop_columns
+from stormledger.operators.reshape import union_all
 from stormledger.operators.rows import keep_last
 from stormledger.sources.downloads import FAILED, LANDED, Downloads
-from stormledger.sources.scratch import local_table, measure, stage
+from stormledger.sources.scratch import local_table, materialize, stage
 from stormledger.sources.tables import find_table, read_csv, read_table, write_csv
 from stormledger.sources.workspace import Workspace
 
@@ -53,7 +53,7 @@ def run_ingestion(downloads: Downloads, workspace: Workspace, strict: bool = Tru
     place and holds up no other. With `strict`, failed downloads end in one `IngestionError`;
     without it they are logged. A source that could not be written always raises.
     """
-    checked = stage(downloads.check()).frame
+    checked = materialize(downloads.check())
     report = checked.drop("columns")
     outcomes = (
         keep_last(checked, ["source", "status"], ["download_id"])
@@ -81,8 +81,7 @@ def ingest_source(
 ) -> DataFrame:
     """`run_ingestion` for one source, leaving the rest of the raw zone alone."""
     _require_known([source])
-    chosen = measure(downloads.log.where(F.col("source") == source))
-    return run_ingestion(downloads.of(chosen), workspace, strict)
+    return run_ingestion(downloads.of_source(source), workspace, strict)
 
 
 def ingest_files(
@@ -136,7 +135,7 @@ def load_raw(spark: SparkSession, folder: str) -> TypedFeeds:
         profile_types(drop_columns(table, [ROW_ID])).select(F.lit(source).alias("source"), "*")
         for source, table in texts.items()
     ]
-    schemas = stage(reduce(DataFrame.unionByName, profiles)).frame
+    schemas = materialize(union_all(profiles))
     types = {source: {} for source in SOURCES}
     for row in schemas.collect():
         types[row.source][row.column_name] = row.data_type

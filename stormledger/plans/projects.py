@@ -12,7 +12,7 @@ from stormledger.functions.dates import elapsed_days
 from stormledger.functions.numeric import log1p_clipped
 from stormledger.functions.parsing import parse_number
 from stormledger.functions.text import normalize_category
-from stormledger.operators import distributions, profiling, sketches
+from stormledger.operators import density, distributions, profiling, sketches
 from stormledger.operators.casting import parse_timestamps
 from stormledger.operators.encoding import normalize_categories
 from stormledger.operators.joins import join_lookup
@@ -25,7 +25,7 @@ from stormledger.plans.development import final_cost_estimates, obligation_pace
 from stormledger.plans.features import add_date_features, load_merged
 from stormledger.plans.quality import NEGLIGIBLE_AMOUNT
 from stormledger.plans.reports import write_reports
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import materialize, stage
 from stormledger.sources.workspace import Workspace
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
@@ -68,7 +68,7 @@ def project_cost_outliers(projects: DataFrame) -> DataFrame:
     """The projects whose cost is unusual for their incident type and kind of work."""
     peers = ["incidentType", "category"]
     labelled = normalize_categories(_categorized(projects), ["incidentType"])
-    amounts = stage(labelled.select(ROW_ID, *peers, "projectAmount")).frame
+    amounts = materialize(labelled.select(ROW_ID, *peers, "projectAmount"))
     return distributions.outliers(amounts, "projectAmount", peers, _FENCE_SLACK)
 
 
@@ -95,7 +95,7 @@ def category_cost_trend(projects: DataFrame, merged: DataFrame) -> DataFrame:
     dated = merged.where("declarationDate IS NOT NULL")
     years = stage(dated.selectExpr(KEY, "year(declarationDate) AS declaration_year"))
     own = _categorized(projects).select(KEY, "category", "totalObligated")
-    amounts = stage(join_lookup(own, years, [KEY], "inner")).frame
+    amounts = materialize(join_lookup(own, years, [KEY], "inner"))
     totals = amounts.groupBy(*cell).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(KEY).alias("n_disasters"),
@@ -110,7 +110,7 @@ def approx_project_quantiles(projects: DataFrame) -> DataFrame:
     wanted = {f"p{percent}": percent / 100 for percent in PERCENTS}
     rows = ", ".join(f"{percent}, n, p{percent}" for percent in PERCENTS)
     return approx_quantiles(
-        amounts, ["column_name"], "value", wanted, [F.expr("count(*) AS n")]
+        amounts, ["column_name"], "value", wanted, [F.count("*").alias("n")]
     ).selectExpr("column_name", f"stack({len(PERCENTS)}, {rows}) AS (percent, n, estimate)")
 
 
@@ -133,7 +133,7 @@ def approx_frequent_values(projects: DataFrame) -> DataFrame:
 def project_density(projects: DataFrame) -> DataFrame:
     """The density curve of log project cost for each kind of work."""
     logs = _categorized(projects).withColumn("log_amount", log1p_clipped("projectAmount"))
-    return distributions.kernel_density(logs, ["category"], "log_amount")
+    return density.kernel_density(logs, ["category"], "log_amount")
 
 
 def run_project_reports(projects: DataFrame, workspace: Workspace) -> DataFrame:

@@ -1,7 +1,5 @@
 """Data quality: what cleaning drops, overrides or silently zeroes, and how the feeds disagree."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from stormledger.operators import sketches
 from stormledger.operators.casting import coerce_money
 from stormledger.operators.columns import names_with_keyword, present
 from stormledger.operators.joins import join_lookup, only_keys_of
-from stormledger.operators.reshape import as_text, melt, with_placeholders
+from stormledger.operators.reshape import as_text, melt, union_all, with_placeholders
 from stormledger.operators.rows import drop_null_rows
 from stormledger.plans.cleaning import (
     ATTRIBUTES,
@@ -83,13 +81,13 @@ def quarantine_rejects(raw: Feeds, workspace: Workspace) -> DataFrame:
         return _from_source(saved.select(ROW_ID, KEY, "reason"), source)
 
     listed = for_each(raw[DECLARATIONS].sparkSession, rejected, quarantine)
-    return reduce(DataFrame.unionByName, listed.values())
+    return union_all(listed.values())
 
 
 def raw_quality_report(raw: Feeds) -> DataFrame:
     """Per column that cleaning converts: its nulls, its unreadable values and the commonest one."""
-    reports = [_from_source(_unreadable_values(raw[source], source), source) for source in raw]
-    return reduce(DataFrame.unionByName, reports)
+    reports = {source: _unreadable_values(table, source) for source, table in raw.items()}
+    return union_all(_from_source(report, source) for source, report in reports.items())
 
 
 def approx_distinct_counts(raw: Feeds) -> DataFrame:
@@ -98,28 +96,26 @@ def approx_distinct_counts(raw: Feeds) -> DataFrame:
     def estimates(table: DataFrame) -> DataFrame:
         return sketches.approx_distinct_counts(table, [c for c in table.columns if c != ROW_ID])
 
-    return reduce(DataFrame.unionByName, [_from_source(estimates(raw[s]), s) for s in raw])
+    return union_all(_from_source(estimates(table), source) for source, table in raw.items())
 
 
 def key_coverage(raw: Feeds) -> DataFrame:
     """How many disasters, project rows and dollars fall under each combination of the feeds."""
-    marks = ("in_declarations", "in_summaries", "in_projects")
+    projects = typed_projects(raw[PUBLIC_ASSISTANCE])
     mentions = [
-        raw[DECLARATIONS].selectExpr(KEY, "true", "false", "false", "0L", "0D"),
-        raw[DISASTER_SUMMARIES].selectExpr(KEY, "false", "true", "false", "0L", "0D"),
-        typed_projects(raw[PUBLIC_ASSISTANCE]).selectExpr(
-            KEY, "false", "false", "true", "1L", "totalObligated"
-        ),
+        raw[DECLARATIONS].selectExpr(KEY, "1 AS in_declarations"),
+        raw[DISASTER_SUMMARIES].selectExpr(KEY, "1 AS in_summaries"),
+        projects.selectExpr(KEY, "1 AS in_projects", "1 AS n_project_rows", "totalObligated"),
     ]
-    sums = [F.sum(name).alias(name) for name in ("n_project_rows", "totalObligated")]
+    marks = ("in_declarations", "in_summaries", "in_projects")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_project_rows", "totalObligated")]
     return (
-        reduce(DataFrame.union, mentions)
-        .toDF(KEY, *marks, "n_project_rows", "totalObligated")
+        union_all(mentions)
         .where(HAS_KEY)
         .groupBy(KEY)
-        .agg(*(F.max(mark).alias(mark) for mark in marks), *sums)
+        .agg(*((F.count(mark) > 0).alias(mark) for mark in marks), *sums)
         .groupBy(*marks)
-        .agg(F.expr("count(*) AS n_disasters"), *sums)
+        .agg(F.count("*").alias("n_disasters"), *sums)
     )
 
 
@@ -132,7 +128,7 @@ def declaration_conflicts(declarations: DataFrame) -> DataFrame:
     def comparable(name: str) -> Column:
         return normalize_label(name) if name in feeds.CATEGORIES else as_text(name)
 
-    rows = typed_declarations(declarations)
+    rows = typed_declarations(declarations.where(HAS_KEY))
     if_varying = [F.when(varies(name), name) for name in ATTRIBUTES]
     suspects = stage(
         rows.groupBy(KEY)
@@ -144,10 +140,10 @@ def declaration_conflicts(declarations: DataFrame) -> DataFrame:
         melt(disputed, ATTRIBUTES, comparable, keep=[KEY, "precedence", "varying"])
         .where("value IS NOT NULL AND array_contains(varying, column_name)")
         .groupBy(KEY, "column_name", "value")
-        .agg(F.expr("count(*) AS n"), F.expr("min(precedence) AS precedence"))
+        .agg(F.count("*").alias("n"), F.expr("min(precedence) AS precedence"))
         .groupBy(KEY, "column_name")
         .agg(
-            F.expr("count(*) AS n_values"),
+            F.count("*").alias("n_values"),
             F.expr("min_by(value, precedence) AS kept_value"),
             F.expr("sum(n) - min_by(n, precedence) AS n_overruled"),
         )
@@ -169,7 +165,7 @@ def repeated_projects(projects: DataFrame) -> DataFrame:
     return (
         only_keys_of(numbered, repeated, project)
         .groupBy(*content)
-        .agg(F.expr("count(*) AS n"), F.expr(f"min({ROW_ID}) AS first_row"))
+        .agg(F.count("*").alias("n"), F.expr(f"min({ROW_ID}) AS first_row"))
         .transform(coerce_money, ["totalObligated"])
         .groupBy(*project)
         .agg(
@@ -232,7 +228,7 @@ def _unreadable_values(table: DataFrame, source: str) -> DataFrame:
     counts = (
         melt(table, names, as_text)
         .groupBy("column_name", F.when(~readable, F.col("value")).alias("unreadable"))
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(value IS NULL) AS n_null"))
+        .agg(F.count("*").alias("n"), F.expr("count_if(value IS NULL) AS n_null"))
     )
     by_frequency = "if(unreadable IS NULL, NULL, struct(-n, unreadable))"
     return (

@@ -9,7 +9,7 @@ from stormledger.operators.columns import select_by_type
 from stormledger.plans import exploration
 from stormledger.plans.features import load_merged
 from stormledger.queries import inputs
-from stormledger.sources.scratch import stage
+from stormledger.sources.scratch import materialize
 
 
 def run_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,4 +162,4 @@ def feature_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(select_by_type(inputs.merged(spark, data_dir), NumericType)).frame
+    return materialize(select_by_type(inputs.merged(spark, data_dir), NumericType))

@@ -12,7 +12,7 @@ from stormledger.plans import features
 from stormledger.plans.features import DATE_FEATURES, INDICATORS
 from stormledger.plans.forecasting import PROGRAM_FLAGS
 from stormledger.queries import inputs
-from stormledger.sources.scratch import local_table, stage
+from stormledger.sources.scratch import local_table, materialize
 from stormledger.sources.tables import read_named
 
 # The feature table's full schema. A column that was pruned as constant comes back as all null.
@@ -47,7 +47,7 @@ def handle_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         **dict.fromkeys(("fyDeclared", "region", *DATE_FEATURES), "double"),
     }
     incomplete = conform(features.add_date_features(inputs.merged(spark, data_dir)), types)
-    return features.handle_missing(stage(incomplete).frame)
+    return features.handle_missing(materialize(incomplete))
 
 
 def drop_low_value_columns(spark: SparkSession, data_dir: str) -> DataFrame:

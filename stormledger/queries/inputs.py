@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.operators.columns import select_present
 from stormledger.plans import cleaning
 from stormledger.plans.ingestion import load_feeds
-from stormledger.sources.scratch import scratch_folder, stage
+from stormledger.sources.scratch import materialize, scratch_folder
 from stormledger.sources.workspace import Workspace
 
 
@@ -17,10 +17,11 @@ def merged(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_merged(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """These columns of the merged table, or all, computed once for a query with several passes."""
     view = merged(spark, data_dir)
-    return stage(select_present(view, names or view.columns)).frame
+    return materialize(select_present(view, names or view.columns))
 
 
 def new_workspace(spark: SparkSession) -> Workspace:
+    """An empty workspace in the scratch folder, which is removed when the application ends."""
     return Workspace(scratch_folder(spark))
 
 

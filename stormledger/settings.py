@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A Spark setting that holds a whole number, and its value in a session that lacks it."""
+
     key: str
     default: int
 

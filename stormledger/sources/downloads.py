@@ -12,7 +12,7 @@ from stormledger.feeds import ROW_ID, SOURCES
 from stormledger.functions.csv_text import count_fields, split_fields, value_at
 from stormledger.functions.names import sql_list, sql_text
 from stormledger.operators.joins import join_lookup, only_keys_of
-from stormledger.sources.scratch import Measured
+from stormledger.sources.scratch import Measured, measure
 from stormledger.sources.tables import read_named
 
 LANDED = "landed"
@@ -47,7 +47,7 @@ class Downloads:
             .select("download_id", count_fields("csv_text").alias("n_fields"))
             .groupBy("download_id")
             .agg(
-                F.expr("count(*) AS n_records"),
+                F.count("*").alias("n_records"),
                 F.expr("if(count(n_fields) < count(*), NULL, max(n_fields)) AS n_fields"),
             )
         )
@@ -71,8 +71,9 @@ class Downloads:
             )
         )
 
-    def of(self, chosen: Measured) -> "Downloads":
-        """Only the downloads in `chosen`, a measured part of the log."""
+    def of_source(self, source: str) -> "Downloads":
+        """Only the downloads of one source, so that no other's records are parsed."""
+        chosen = measure(self.log.where(F.col("source") == source))
         return Downloads(chosen.frame, only_keys_of(self.records, chosen, ["download_id"]))
 
     def table(self, download_id: int, header: Sequence[str]) -> DataFrame:

@@ -40,6 +40,7 @@ class KeyedTable:
         return self._changes.latest(before)
 
     def has_version(self, version: int) -> bool:
+        """Whether this version has been committed."""
         return self._changes.has(version)
 
     def read(self, version: int | None = None) -> DataFrame:

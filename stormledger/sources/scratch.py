@@ -50,6 +50,7 @@ class Measured:
         return slots + sum(self.content_bytes.get(name, 0) for name in names)
 
     def fits_broadcast(self) -> bool:
+        """Whether the table is known to be small enough to send to every executor."""
         return self.n_bytes <= MAX_BROADCAST_BYTES.get(self.frame.sparkSession)
 
     def broadcast_if_small(self) -> DataFrame:
@@ -67,13 +68,19 @@ class Measured:
         return Measured(self.frame.withColumnsRenamed(dict(names)), self.n_rows, contents)
 
 
-def stage(df: DataFrame) -> Measured:
-    """Compute and measure `df` once, into a table in a new `scratch_folder`."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once, into a table in a new `scratch_folder`, and return that table."""
     spark = df.sparkSession
     path = scratch_folder(spark)
+    df.write.parquet(path, mode="errorifexists")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stage(df: DataFrame) -> Measured:
+    """`materialize` a table and measure it on the way, so that a join can choose its method."""
     sizes = Observation()
-    df.observe(sizes, *_size_aggregates(df)).write.parquet(path, mode="errorifexists")
-    return _measured(spark.read.schema(df.schema).parquet(path), sizes.get)
+    table = materialize(df.observe(sizes, *_size_aggregates(df)))
+    return _measured(table, sizes.get)
 
 
 def measure(df: DataFrame) -> Measured:

@@ -60,7 +60,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_counted(df: DataFrame, path: str) -> int:
     """Overwrite `path` with Parquet and return the number of rows written."""
     written = Observation()
-    write_parquet(df.observe(written, F.expr("count(*) AS n_rows")), path)
+    write_parquet(df.observe(written, F.count("*").alias("n_rows")), path)
     return written.get["n_rows"]
 
 

@@ -23,6 +23,7 @@ class Versions:
         return files.join(self.path, f"{version:010d}")
 
     def has(self, version: int) -> bool:
+        """Whether this version was written to its end."""
         return files.is_complete(self.spark, self.folder(version))
 
     def latest(self, before: int | None = None) -> int | None:

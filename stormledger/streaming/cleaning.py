@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stormledger.feeds import KEY, ROW_ID
 from stormledger.functions.names import quoted
 from stormledger.operators.columns import exclude_by_prefix
+from stormledger.operators.reshape import union_all
 from stormledger.plans import cleaning
 from stormledger.sources import files
 from stormledger.sources.keyed_table import KeyedTable
@@ -50,11 +51,8 @@ def stream_cleaning(
     project_rows = cleaning.typed_projects(projects.where(cleaning.HAS_KEY)).select(
         KEY, "pwNumber", *cleaning.project_money_names(projects)
     )
-    rows = (
-        cleaning.typed_declarations(declarations)
-        .unionByName(summary_rows, allowMissingColumns=True)
-        .unionByName(project_rows, allowMissingColumns=True)
-    )
+    declaration_rows = cleaning.typed_declarations(declarations.where(cleaning.HAS_KEY))
+    rows = union_all([declaration_rows, summary_rows, project_rows])
     aggregates = {
         **cleaning.declaration_aggregates(),
         "summary": F.min_by("summary", "summary_row"),

@@ -1,6 +1,6 @@
 """Landing CSV records as they arrive. A malformed record is quarantined; its download goes on."""
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from stormledger.feeds import FEED_COLUMNS, KEY, SOURCES
 from stormledger.functions.csv_text import MISSING_TOKENS, count_fields, split_fields, value_at
 from stormledger.functions.names import sql_list
 from stormledger.operators.joins import join_lookup
+from stormledger.operators.reshape import union_all
 from stormledger.sources import files
 from stormledger.sources.downloads import download_fault, record_fault, with_header_columns
 from stormledger.sources.scratch import measure
@@ -50,17 +51,16 @@ def stream_ingest_records(
 
         def append(name: str) -> DataFrame:
             rows = _quarantined(judged) if name == QUARANTINE else _landed(judged, name)
-            saved = save_table(rows, _batches(spark, folder, name).folder(batch_id))
-            marks = "0, 1, 0, 0" if name == QUARANTINE else f"1, 0, 0, int({KEY} IS NULL)"
-            return saved.selectExpr("download_id", *marks.split(", "))
+            return save_table(rows, _batches(spark, folder, name).folder(batch_id))
 
-        written = for_each(spark, [*_LAYOUTS, QUARANTINE], append).values()
-        skipped = batch.where("csv_text = ''").selectExpr("download_id", "0", "0", "1", "0")
+        written = for_each(spark, [*_LAYOUTS, QUARANTINE], append)
         # The counts come from the written files and go last: they commit the batch in all tables.
-        write_parquet(_tally(reduce(DataFrame.union, written, skipped)), counts.folder(batch_id))
+        write_parquet(_count_records(batch, written), counts.folder(batch_id))
 
-    query = start_stream(records, folder, on_batch, interval)
-    return StreamJob(query, lambda: _tally(read_ingested(spark, folder, _COUNTS)))
+    def total_counts() -> DataFrame:
+        return _add_counts(read_ingested(spark, folder, _COUNTS))
+
+    return StreamJob(start_stream(records, folder, on_batch, interval), total_counts)
 
 
 def read_ingested(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,9 +100,11 @@ def _download_layouts(log: DataFrame) -> DataFrame:
 
 
 def _landed(judged: DataFrame, name: str) -> DataFrame:
+    """The sound records that belong in the table `name`, in its layout."""
     # A repeated header name gets its position appended, as map keys must differ.
     label = "if(array_position(columns, columns[i]) = i + 1, columns[i], columns[i] || '#' || i)"
-    extra = f"map_from_entries(transform(others, i -> struct({label}, get(fields, i))))"
+    others = F.expr(f"map_from_entries(transform(others, i -> struct({label}, get(fields, i))))")
+    extra = F.transform_values(others, lambda _, text: F.when(~text.isin(*MISSING_TOKENS), text))
     standard = [
         value_at("fields", f"positions[{index}]").alias(header)
         for index, header in enumerate(_LAYOUTS[name])
@@ -110,25 +112,29 @@ def _landed(judged: DataFrame, name: str) -> DataFrame:
     return (
         judged.where(f"destination = '{name}' AND is_sound IS TRUE")
         .withColumn("fields", split_fields("csv_text"))
-        .select(
-            "download_id",
-            "record_id",
-            "source",
-            *standard,
-            F.transform_values(
-                F.expr(extra), lambda _, text: F.when(~text.isin(*MISSING_TOKENS), text)
-            ).alias("extra"),
-        )
+        .select("download_id", "record_id", "source", *standard, extra.alias("extra"))
     )
 
 
 def _quarantined(judged: DataFrame) -> DataFrame:
+    """The other records, unparsed and with the `reason` why they cannot be read."""
     of_download = F.expr("if(destination IS NULL, 'unknown_download', fault)")
     faulty = judged.where("is_sound IS NOT TRUE")
     faulty = faulty.withColumn("reason", F.coalesce(of_download, record_fault()))
     return faulty.select("download_id", "record_id", "source", "reason", "csv_text")
 
 
-def _tally(marks: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _COUNTERS]
-    return marks.toDF("download_id", *_COUNTERS).groupBy("download_id").agg(*sums)
+def _count_records(batch: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
+    """The `_COUNTERS` of one batch, given what it has written to each table."""
+    is_landed = ("1 AS n_landed", f"int({KEY} IS NULL) AS n_without_key")
+    marks = [
+        *(written[name].selectExpr("download_id", *is_landed) for name in _LAYOUTS),
+        written[QUARANTINE].selectExpr("download_id", "1 AS n_quarantined"),
+        batch.where("csv_text = ''").selectExpr("download_id", "1 AS n_skipped"),
+    ]
+    return _add_counts(union_all(marks))
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS]
+    return counts.groupBy("download_id").agg(*sums)

@@ -45,12 +45,12 @@ def stream_model_updates(
     numbers = STREAM_DESIGN.numbers
     predictors = stage(drop_null_rows(described.select(KEY, *numbers), numbers))
     values = [*(f"({name} - {start!r}D)" for name, start in _ORIGIN.items()), LABEL]
-    moments = [f"{total} AS {name}" for name, total in moment_sums(values, "sign").items()]
+    moments = moment_sums(values, weight="sign")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         commit_batch(labels, changed, batch_id)
         examples = join_lookup(labels.differences(batch_id), predictors, [KEY], "inner")
-        increments = examples.selectExpr("0 AS model", *moments)
+        increments = examples.agg(*moments).selectExpr("0 AS model", "*")
         add_batch(sums, increments, batch_id)
         if not models.has(batch_id):
             equations = NormalEquations.of_moments(sums.read(batch_id).first(), _ORIGIN)

@@ -61,7 +61,7 @@ def stream_daily_updates(updates: DataFrame, folder: str, interval: str | None =
             messages.where("refresh_day IS NOT NULL")
             .groupBy("refresh_day")
             .agg(
-                F.expr("count(*) AS n_updates"),
+                F.count("*").alias("n_updates"),
                 F.expr("count_if(is_late) AS n_late"),
                 F.expr("sum(totalObligated) AS totalObligated"),
             )

@@ -68,3 +68,8 @@ def test_whole_columns_are_interpolated(frame):
 def test_a_quantile_outside_the_unit_interval_is_refused(frame):
     with pytest.raises(ValueError, match="between 0 and 1"):
         exact_quantiles(frame("g int, x int", []), ["g"], "x", {"p": 50})
+
+
+def test_quantiles_without_a_group_are_refused(frame):
+    with pytest.raises(ValueError, match="column_quantiles"):
+        exact_quantiles(frame("x int", []), [], "x", QUARTILES)

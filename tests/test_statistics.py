@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from stormledger.operators import correlation, distributions, drift, profiling, trends
+from stormledger.operators.density import kernel_density
 
 
 @pytest.fixture
@@ -91,7 +92,7 @@ def test_densities_equal_the_direct_sum(frame):
     }
     rows = [(g, x) for g, values in groups.items() for x in values.tolist()]
     rows += [("flat", 0.1)] * 9 + [("single", 1.0), ("two", None)]
-    curves = distributions.kernel_density(frame("g string, v double", rows), ["g"], "v").toPandas()
+    curves = kernel_density(frame("g string, v double", rows), ["g"], "v").toPandas()
     assert set(curves.g) == set(groups)
     for name, values in groups.items():
         curve = curves[curves.g == name].sort_values("point")
