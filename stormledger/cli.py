@@ -59,7 +59,7 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land CSV files in the raw zone."""
     paths = {source: vars(args)[source] for source in SOURCES if vars(args)[source]}
-    return ingestion.ingest_files(spark, paths, args.workspace, not args.single_line)
+    return ingestion.ingest_files(spark, paths, args.workspace)
 
 
 def compare_editions(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -193,7 +193,6 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(ingest_files)
     for source in SOURCES:
         sub.add_argument(f"--{source.replace('_', '-')}", metavar="CSV")
-    sub.add_argument("--single-line", action="store_true", help="no field holds a line break")
     command(compare_editions, data=True)
     command(clean, raw=True)
     command(audit, raw=True)

@@ -37,11 +37,19 @@ MISSING_TOKENS = (
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED_AT_FIELD_START = sql_text(f'"(?<![^,]"){_INSIDE_QUOTES}"')
 _FIELD_AFTER_COMMA = sql_text(f',((?:"{_INSIDE_QUOTES}")?+[^,]*+)')
+_CLOSED_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = sql_text(rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 # In a quoted field: the opening quote, a doubled quote, or the closing one and any text after it.
 _QUOTING = sql_text(r'(?s)\A"|"(")|"(.*+)')
 
 
+def ends_in_quotes(name: str) -> Column:
+    """Whether the text, read from the start of a record, ends inside a quoted field."""
+    text = quoted(name)
+    return F.expr(f"""contains({text}, '"') AND {text} RLIKE {_ENDS_IN_QUOTES}""")
+
+
 def count_fields(name: str) -> Column:
     """The number of fields in the record, or null if a quoted field is never closed."""
     record = quoted(name)

@@ -13,6 +13,10 @@ from stormledger.models.linear import LABEL, Design, Level, LinearModel
 from stormledger.operators.missing import fill_numbers
 from stormledger.operators.profiling import value_counts
 
+# A model holds a weight per level in memory. More levels than this point to an identifier that was
+# taken for a category, and training stops with an error.
+MAX_LEVELS = 1_000_000
+
 _MAX_ITERATIONS = 1_000
 _TOLERANCE = 1e-12
 
@@ -30,10 +34,7 @@ class IterativeSolver:
         if n == 0:
             return LinearModel.untrained(design)
 
-        # The encoder drops each category's last level, which this order makes the most frequent.
-        counts = {name: {} for name in design.categories}
-        for row in value_counts(self.rows, design.categories).orderBy("n", "category").collect():
-            counts[row.column_name][row.category] = row.n
+        counts = _level_counts(self.rows, design)
         varying = {name: list(levels) for name, levels in counts.items() if len(levels) > 1}
 
         intercept, weights, mse = mean, iter(()), variance
@@ -53,6 +54,17 @@ class IterativeSolver:
         return LinearModel(n, intercept, slopes, medians, levels, mean, mse)
 
 
+def _level_counts(rows: DataFrame, design: Design) -> dict[str, dict[str, int]]:
+    """The rows per level of each category, ending with the most frequent: the encoder's base."""
+    found = value_counts(rows, design.categories).take(MAX_LEVELS + 1)
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"{design.categories} have over {MAX_LEVELS:,} levels between them.")
+    counts = {name: {} for name in design.categories}
+    for row in sorted(found, key=lambda row: (row.n, row.category)):
+        counts[row.column_name][row.category] = row.n
+    return counts
+
+
 def _pipeline(levels: Mapping[str, list[str]], design: Design) -> Pipeline:
     stages = []
     for name, labels in levels.items():

@@ -16,9 +16,10 @@ from stormledger.operators.casting import apply_types, parse_integers, profile_t
 from stormledger.operators.columns import drop_columns
 from stormledger.operators.reshape import union_all
 from stormledger.operators.rows import keep_last
+from stormledger.sources.csv_records import MalformedCsvError
 from stormledger.sources.downloads import FAILED, LANDED, Downloads
-from stormledger.sources.scratch import local_table, materialize, stage
-from stormledger.sources.tables import find_table, read_csv, read_table, write_csv
+from stormledger.sources.scratch import local_table, materialize, scratch_scope
+from stormledger.sources.tables import find_table, read_table, write_csv
 from stormledger.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -84,23 +85,18 @@ def ingest_source(
     return run_ingestion(downloads.of_source(source), workspace, strict)
 
 
-def ingest_files(
-    spark: SparkSession, paths: Mapping[str, str], workspace: Workspace, multiline: bool = True
-) -> DataFrame:
+def ingest_files(spark: SparkSession, paths: Mapping[str, str], workspace: Workspace) -> DataFrame:
     """Land sources that were fetched as CSV files, given as a path or URI for each source name.
 
-    Returns `source`, `status`, `n_rows` and `n_columns`. If a source cannot be read, the others
-    are still landed, and one `IngestionError` then carries that report.
+    Each is checked like a download. Returns `source`, `status`, `n_rows` and `n_columns`. If a
+    source fails, the others are still landed, and one `IngestionError` then carries that report.
     """
     _require_known(paths)
 
     def land(source: str) -> tuple[int, int]:
-        table = with_row_order(read_csv(spark, paths[source], multiline=multiline))
-        # Reading to the end before overwriting keeps the earlier copy if the file is damaged. It
-        # also spreads one unsplittable file over many, so that later stages run in parallel.
-        whole = stage(table)
-        write_csv(whole.frame, workspace.raw_table(source))
-        return whole.n_rows, len(table.columns) - 1
+        with scratch_scope(spark):
+            report = run_ingestion(Downloads.of_files(spark, source, paths[source]), workspace)
+            return report.select("n_rows", "n_columns").first()
 
     sizes = _land_each(spark, paths, land)
     report = local_table(
@@ -165,12 +161,12 @@ def _require_known(sources: Iterable[str]) -> None:
 
 
 def _land_each(spark: SparkSession, sources: Iterable[str], land: Callable) -> dict:
-    """What `land` returned for each source that Spark could read and write."""
+    """What `land` returned for each source that could be read and written."""
 
     def attempt(source: str):
         try:
             result = land(source)
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError, MalformedCsvError, IngestionError):
             logger.exception("Could not land %s", source)
             return None
         logger.info("Landed %s", source)

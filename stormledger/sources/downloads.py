@@ -12,12 +12,15 @@ from stormledger.feeds import ROW_ID, SOURCES
 from stormledger.functions.csv_text import count_fields, split_fields, value_at
 from stormledger.functions.names import sql_list, sql_text
 from stormledger.operators.joins import join_lookup, only_keys_of
-from stormledger.sources.scratch import Measured, measure
+from stormledger.sources.csv_records import MalformedCsvError, read_records
+from stormledger.sources.scratch import Measured, local_table, materialize, measure
 from stormledger.sources.tables import read_named
 
 LANDED = "landed"
 FAILED = "failed"
 
+_LOG_SCHEMA = "download_id bigint, source string, http_status int, header string"
+
 
 @dataclass(frozen=True)
 class Downloads:
@@ -37,6 +40,17 @@ class Downloads:
         names = ("downloads", "download_records")
         return cls(*for_each(spark, names, partial(read_named, spark, folder)).values())
 
+    @classmethod
+    def of_files(cls, spark: SparkSession, source: str, path: str) -> "Downloads":
+        """One download, from a CSV file or a folder of CSV files with the same header."""
+        records = materialize(read_records(spark, path))
+        headers = records.where("is_header").select("csv_text").distinct().take(2)
+        if len(headers) != 1:
+            raise MalformedCsvError(f"{path} has no header, or its files differ in theirs.")
+        log = local_table(spark, [(1, source, None, headers[0].csv_text)], _LOG_SCHEMA)
+        body = records.where("NOT is_header")
+        return cls(log.frame, body.selectExpr("1L AS download_id", "record_id", "csv_text"))
+
     def check(self) -> DataFrame:
         """One row per download: `status`, the `reason` for a failure, counts and header `columns`.
 

@@ -18,6 +18,9 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# `read_csv` gives each file to one task, so the files that are written for it are kept short.
+_MAX_CSV_FILE_ROWS = 500_000
+
 
 class MissingInputError(FileNotFoundError):
     """A table is not where the stage before this one should have left it."""
@@ -42,9 +45,10 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Overwrite `path` with headed CSV, one file per task, and return it."""
+    """Overwrite `path` with a folder of headed CSV files, and return it."""
     if df.columns:
-        df.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+        writer = df.write.options(**_CSV_DIALECT, maxRecordsPerFile=_MAX_CSV_FILE_ROWS)
+        writer.csv(path, mode="overwrite")
     else:
         # The CSV writer refuses a table without columns, yet older output must still be replaced.
         df.limit(0).select(F.lit("")).write.mode("overwrite").text(path)
@@ -71,7 +75,10 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` in `folder`."""
-    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
+    path = files.join(folder, f"{name}.parquet")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No table '{name}' in {folder}.")
+    return spark.read.parquet(path)
 
 
 def find_table(spark: SparkSession, folder: str, name: str, stage: str) -> str:

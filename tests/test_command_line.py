@@ -80,3 +80,5 @@ def test_a_missing_input_or_failed_download_gives_a_failing_status(
     assert cli.main(["transform", "--workspace", workspace.root], spark) == 1
     assert "Run the cleaning stage first" in caplog.text
     assert cli.main(["ingest", "--workspace", workspace.root, "--data", odd_dir], spark) == 1
+    assert cli.main(["ingest", "--workspace", workspace.root, "--data", workspace.root], spark) == 1
+    assert "No table 'downloads'" in caplog.text

@@ -6,7 +6,13 @@ from datetime import datetime
 
 import pytest
 
-from stormledger.functions.csv_text import MISSING_TOKENS, count_fields, split_fields, value_at
+from stormledger.functions.csv_text import (
+    MISSING_TOKENS,
+    count_fields,
+    ends_in_quotes,
+    split_fields,
+    value_at,
+)
 from stormledger.sources.downloads import unique_names
 from stormledger.sources.tables import (
     MissingInputError,
@@ -52,6 +58,12 @@ def test_a_very_long_quoted_field_is_read_whole(frame):
     assert tuple(row) == (3, ["1", text, "2"])
 
 
+def test_an_open_quote_is_found_in_a_very_long_record(frame):
+    cut_short = '"a",b,' * 100_000 + '"' + 'say ""hi"",' * 100_000
+    records = frame("r string", [cut_short, cut_short + '"'])
+    assert records.select(ends_in_quotes("r")).collect() == [(True,), (False,)]
+
+
 def test_any_text_survives_a_round_trip(spark, frame, tmp_path):
     texts = scrambled('"",\n\r\\ \t#é\x00\ufeff', 3000, 5)
     rows = [(str(i), text, texts[-i]) for i, text in enumerate(texts)] + [("x", None, None)]

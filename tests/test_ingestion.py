@@ -92,6 +92,19 @@ def test_a_file_that_cannot_be_read_stops_no_other(spark, workspace, tmp_path):
     assert landed.collect() == [("1", "two\nlines"), ("2", None), ("3", None)]
 
 
+@pytest.mark.parametrize("damaged", ["a,b\n1,2\n1,2,3\n", 'a,b\n1,"2\n', ""])
+def test_a_damaged_file_keeps_the_earlier_copy(spark, workspace, tmp_path, damaged):
+    # The damage is made up for the test: a field too many, an unclosed quote, no header.
+    def ingest(name: str, text: str) -> None:
+        (tmp_path / name).write_text(text)
+        ingestion.ingest_files(spark, {DECLARATIONS: str(tmp_path / name)}, workspace)
+
+    ingest("sound.csv", "\ufeffa,b\r\n7,8\r\n")
+    with pytest.raises(IngestionError, match="declarations$"):
+        ingest("damaged.csv", damaged)
+    assert read_csv(spark, workspace.raw_table(DECLARATIONS))["a", "b"].collect() == [("7", "8")]
+
+
 def test_a_stopped_run_resumes_at_the_unfinished_stage(downloads, workspace, monkeypatch):
     def stop_midway(spark, workspace):
         Path(workspace.features, "_temporary").mkdir(parents=True)

@@ -40,6 +40,13 @@ def test_collinear_designs_are_fitted_by_either_solver(
     assert model.medians["empty"] == 0 and model.slopes["flat"] == 0
 
 
+def test_more_levels_than_a_model_can_hold_are_refused(spark, set_conf, collinear, monkeypatch):
+    set_conf(MAX_DIRECT_LEVELS.key, 3)
+    monkeypatch.setattr("stormledger.models.iterative.MAX_LEVELS", 5)
+    with pytest.raises(ValueError, match="over 5 levels"):
+        fit(spark.createDataFrame(collinear), DESIGN)
+
+
 def test_fewer_rows_than_terms_are_fitted_exactly_and_reload_unchanged(spark, collinear, tmp_path):
     examples = spark.createDataFrame(collinear[:4])
     model = fit(examples, DESIGN)
