@@ -13,10 +13,15 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_VISIBLE_ENDS = sql_text(r"(?s)\A[!-~].*+(?<=[!-~])")
+
 
 def normalize_label(name: str) -> Column:
     """The text upper-cased and without surrounding white space. Null stays null."""
-    return F.expr(f"upper(btrim(string({quoted(name)}), {sql_text(WHITE_SPACE)}))")
+    text = f"string({quoted(name)})"
+    # Trimming by a set of characters is slow, and text with visible ASCII at both ends needs none.
+    is_bare = f"{text} RLIKE {_VISIBLE_ENDS}"
+    return F.expr(f"upper(if({is_bare}, {text}, btrim({text}, {sql_text(WHITE_SPACE)})))")
 
 
 def normalize_category(name: str) -> Column:

@@ -1,6 +1,6 @@
 """A fitted linear model: its weights, how it scores a table, and how it is saved."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -121,27 +121,30 @@ def score_each(
     if not trained:
         return df.withColumn(output, F.lit(None).cast("double"))
     example = next(iter(trained.values()))
-    numbers = {name: f"_number_{index}" for index, name in enumerate(sorted(example.slopes))}
-
-    def of_own_model(parameters: Iterable[float]) -> str:
-        entries = zip(trained, parameters, strict=True)
-        return f"map({', '.join(f'{key:d}, {float(x)!r}D' for key, x in entries)})[{quoted(which)}]"
-
-    terms = [of_own_model(model.intercept for model in trained.values())]
-    for name, number in numbers.items():
-        slope = of_own_model(model.slopes[name] for model in trained.values())
-        median = of_own_model(model.medians[name] for model in trained.values())
-        terms.append(f"{slope} * coalesce({number}, {median})")
-    scored = (
-        df.withColumns({number: finite_or_null(name) for name, number in numbers.items()})
-        .withColumn(output, F.expr(" + ".join(terms)))
-        .drop(*numbers.values())
-    )
+    scored = _score_numbers(df, trained, sorted(example.slopes), which, output)
     for name in sorted(example.levels):
         scored = _add_level_weights(scored, trained, name, which, output)
     return scored
 
 
+def _score_numbers(
+    df: DataFrame, models: Mapping[int, LinearModel], names: Sequence[str], which: str, output: str
+) -> DataFrame:
+    """Set `output` to the intercept plus the weighted numbers, each row under its own model."""
+    entries = []
+    for key, model in models.items():
+        slopes, medians = [model.slopes[n] for n in names], [model.medians[n] for n in names]
+        listed = ", ".join(f"{float(x)!r}D" for x in (*slopes, *medians, model.intercept))
+        entries.append(f"{key:d}, array({listed})")
+    inputs = {f"_number_{i}": finite_or_null(name) for i, name in enumerate(names)}
+    inputs["_own"] = F.expr(f"map({', '.join(entries)})[{quoted(which)}]")
+
+    n = len(names)
+    terms = [f"_own[{i}] * coalesce(_number_{i}, _own[{n + i}])" for i in range(n)]
+    total = F.expr(" + ".join([f"_own[{2 * n}]", *terms]))
+    return df.withColumns(inputs).withColumn(output, total).drop(*inputs)
+
+
 def _add_level_weights(
     scored: DataFrame, models: Mapping[int, LinearModel], category: str, which: str, output: str
 ) -> DataFrame:

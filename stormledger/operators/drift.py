@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.text import normalize_category
+from stormledger.operators.joins import join_lookup
 from stormledger.operators.quantiles import column_quantiles
-from stormledger.operators.reshape import as_number, melt
+from stormledger.operators.reshape import melt, union_all
+from stormledger.sources.scratch import local_table
 
 OCTILES = {f"octile_{k}": k / 8 for k in range(1, 8)}
 
@@ -25,15 +27,8 @@ def population_stability(
     `psi` is null if either side has no rows. Rows for which `is_recent` is null take no part.
     """
     rows = df.withColumn("_recent", is_recent).where("_recent IS NOT NULL")
-    octiles = column_quantiles(rows.where("NOT _recent"), numbers, OCTILES)
-
-    def bin_of(name: str) -> Column:
-        if name in categories:
-            return normalize_category(name)
-        value = as_number(name)
-        edges = sorted(set(octiles[name].values()) - {None})
-        edges_passed = sum((value > edge).cast("int") for edge in edges)
-        return F.when(value.isNotNull(), edges_passed).cast("string")
+    levels = melt(rows, categories, normalize_category, keep=["_recent"])
+    counts = [_count_sides(levels, "value"), _count_sides(_octile_bins(rows, numbers), "bin")]
 
     earlier, recent = F.col("n_earlier") + _SMOOTHING, F.col("n_recent") + _SMOOTHING
 
@@ -44,9 +39,25 @@ def population_stability(
     psi = mean_log_ratio(recent) - mean_log_ratio(earlier)
     has_both_sides = (F.sum("n_earlier") > 0) & (F.sum("n_recent") > 0)
     return (
-        melt(rows, [*categories, *numbers], bin_of, keep=["_recent"])
-        .groupBy("column_name", "value")
-        .agg(F.expr("count_if(NOT _recent) AS n_earlier"), F.expr("count_if(_recent) AS n_recent"))
+        union_all(counts)
         .groupBy("column_name")
         .agg(F.count("*").alias("n_bins"), F.when(has_both_sides, psi).alias("psi"))
     )
+
+
+def _octile_bins(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per cell, whose `bin` is the number of the earlier rows' octiles below its value."""
+    octiles = column_quantiles(rows.where("NOT _recent"), names, OCTILES)
+    edges = local_table(
+        rows.sparkSession,
+        [(name, *found.values()) for name, found in octiles.items()],
+        ", ".join(["column_name string", *(f"{edge} double" for edge in OCTILES)]),
+    )
+    passed = sum(F.expr(f"if(value > {edge}, 1, 0)") for edge in OCTILES)
+    cells = join_lookup(melt(rows, names, keep=["_recent"]), edges, ["column_name"])
+    return cells.withColumn("bin", F.when(F.isnotnull("value"), passed))
+
+
+def _count_sides(cells: DataFrame, bin_name: str) -> DataFrame:
+    sides = [F.expr("count_if(NOT _recent) AS n_earlier"), F.expr("count_if(_recent) AS n_recent")]
+    return cells.groupBy("column_name", bin_name).agg(*sides).drop(bin_name)

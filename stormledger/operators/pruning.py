@@ -1,11 +1,14 @@
 """Finding the columns that cannot help a model."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stormledger.functions.aggregates import varies
-from stormledger.operators.columns import drop_columns
+from stormledger.functions.names import column
+from stormledger.operators.columns import drop_columns, names_of_type
 
 CONSTANT = "constant"
 IDENTIFIER = "identifier"
@@ -16,10 +19,14 @@ def constant_names(df: DataFrame) -> list[str]:
     """The columns with at most one distinct non-null value: all of them in an empty table.
 
     Comparing each column's extremes answers this in one scan, where counting distinct values
-    would shuffle every column.
+    would shuffle every column. Text is compared by its hash, which is several times faster and
+    proves a difference. Only text whose hashes all agree is read again, to be sure.
     """
-    varying = df.agg(*map(varies, df.columns)).first()
-    return [name for name, differs in zip(df.columns, varying, strict=True) if not differs]
+    texts = names_of_type(df, StringType)
+    hashes = {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in texts}
+    candidates = _with_equal_extremes(df.withColumns(hashes), df.columns)
+    confirmed = _with_equal_extremes(df, [name for name in candidates if name in texts])
+    return [name for name in candidates if name not in texts or name in confirmed]
 
 
 def drop_constant_columns(df: DataFrame) -> DataFrame:
@@ -35,3 +42,10 @@ def pruning_decisions(df: DataFrame, identifiers: Iterable[str]) -> dict[str, st
         name: CONSTANT if name in constants else IDENTIFIER if name.lower() in identifying else KEPT
         for name in df.columns
     }
+
+
+def _with_equal_extremes(df: DataFrame, names: Sequence[str]) -> list[str]:
+    if not names:
+        return []
+    varying = df.agg(*map(varies, names)).first()
+    return [name for name, differs in zip(names, varying, strict=True) if not differs]

@@ -64,7 +64,7 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
     """The line with the least mean Huber loss (threshold 1) for each feature, with that loss.
 
     Each step of the search is one aggregation over the points of all unfinished features, and only
-    a few sums per feature leave the cluster. Newton steps need about five such passes, where
+    a few sums per feature leave the cluster. Newton steps usually need five to twelve passes, where
     plain reweighted least squares needs dozens. For constant x the slope is 0.
     """
     table = materialize(df.selectExpr(*map(quoted, [*features, target])))

@@ -1,4 +1,4 @@
-"""Judging the cost model on disasters it has not seen, and watching for the need to retrain it."""
+"""Testing the cost model on disasters it has not seen, and watching for the need to retrain it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ DRIFT_NUMBERS = (*(name for name in DATE_FEATURES if name != _YEAR), LABEL)
 
 def cross_validate(merged: DataFrame, workspace: Workspace, n_folds: int = 5) -> Evaluation:
     """Predict every disaster with a cost model that was trained on the other folds only."""
-    examples = assign_folds(cost_examples(merged), KEY, n_folds)
+    examples = cost_examples(assign_folds(merged, KEY, n_folds), keep=["fold"])
     folds = set(range(n_folds))
     training_sets = {fold: folds - {fold} for fold in folds}
     return _evaluate_held_out(examples, "fold", training_sets, workspace, "cross_validation")

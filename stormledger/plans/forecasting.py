@@ -4,7 +4,7 @@ The predictors are known when a disaster is declared or its incident ends. Oblig
 counts are parts or results of the cost itself, so no model may use them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +72,12 @@ class Evaluation:
     metrics: DataFrame
 
 
-def cost_examples(merged: DataFrame, design: Design = COST_DESIGN) -> DataFrame:
-    """One row per disaster with its predictors, cost, `label` and `split`, computed once."""
+def cost_examples(
+    merged: DataFrame, design: Design = COST_DESIGN, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each disaster's predictors, cost, `label`, `split` and `keep` columns, computed once."""
     rows = flags_to_int(add_date_features(merged), PROGRAM_FLAGS)
-    rows = rows.select(KEY, *design.predictors, TARGET, log1p_clipped(TARGET).alias(LABEL))
+    rows = rows.select(KEY, *keep, *design.predictors, TARGET, log1p_clipped(TARGET).alias(LABEL))
     return materialize(train_test_split(rows, KEY))
 
 

@@ -1,4 +1,4 @@
-"""Queries that train, judge and apply the cost models."""
+"""Queries that train, evaluate and apply the cost models."""
 
 from pyspark.sql import DataFrame, SparkSession
 

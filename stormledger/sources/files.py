@@ -39,18 +39,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def holds_table(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a file, a complete write, or a folder of files delivered by other means.
+    """Whether `path` is a file, or a folder of files that no writer has left unfinished.
 
     A write that is under way or was killed leaves `_temporary`; one that failed leaves no files.
     """
-    if is_complete(spark, path):
-        return True
-    names = list_names(spark, path)
-    return bool(names) and "_temporary" not in names
+    if not exists(spark, path) or exists(spark, join(path, "_temporary")):
+        return False
+    file_system, location = _open(spark, path)
+    return file_system.listStatusIterator(location).hasNext()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`, or its own if it is a file; none if it does not exist."""
+    """The names directly inside `folder`; none if it does not exist."""
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []

@@ -16,6 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # Generated code that does not compile should fail a test, and not just run slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

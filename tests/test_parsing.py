@@ -59,6 +59,8 @@ READINGS = {
         " flood\t": "FLOOD",
         "\xa0föhn  wind\u3000": "FÖHN  WIND",
         "straße": "STRASSE",
+        "two\nlines\n": "TWO\nLINES",
+        "x\u2028": "X",
         " ": "",
         None: "NAN",
     },
