@@ -16,6 +16,14 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """`name`, lengthened until it differs from every name in `taken`, whatever their case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def sql_text(text: str) -> str:
     """`text` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

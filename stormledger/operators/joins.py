@@ -7,15 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.names import column, quoted
-from stormledger.operators.columns import exclude_by_prefix, select_present
+from stormledger.functions.names import column, quoted, unused_name
+from stormledger.operators.columns import exclude_by_prefix
 from stormledger.operators.rows import drop_null_rows, keep_last
 from stormledger.settings import MAX_GROUP_ROWS
 from stormledger.sources.scratch import Measured, stage
 
-# A key outside this many most frequent ones holds under a ten-thousandth of all rows, and is left
-# to the shuffle join.
-MAX_HOT_KEYS = 10_000
+N_ROWS = "n_rows"
 
 
 def left_join_suffixed(
@@ -43,30 +41,53 @@ def join_lookup(
     how: str = "left",
     condition: Column | None = None,
     match_nulls: bool = False,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join a measured table onto `facts`, in which one key may hold a large share of the rows.
 
     A lookup within the broadcast limit is sent to every task, and the facts stay where they are.
-    Beyond it the join is split: only the rows for the hottest keys are broadcast, and the other
-    facts, which are then evenly spread, take an ordinary shuffle join. That reads `facts` three
-    times, the first time only for its keys.
+    Beyond it this is a `join_salted`. Unless `key_sizes` is at hand, that costs one more scan of
+    the facts' keys.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. `condition` narrows the matches further.
     """
     if lookup.fits_broadcast():
         return _join(facts, lookup.broadcast_if_small(), on, how, condition, match_nulls)
+    if key_sizes is None:
+        key_sizes = facts.groupBy(*map(quoted, on)).agg(F.count("*").alias(N_ROWS))
+    return join_salted(facts, lookup.frame, on, key_sizes, how, condition, match_nulls)
 
-    hot_keys = stage(_hot_keys(facts, on, MAX_GROUP_ROWS.get(facts.sparkSession)))
-    if hot_keys.n_rows == 0:
-        return _join(facts, lookup.frame, on, how, condition, match_nulls)
 
-    def part(table: DataFrame, side: str) -> DataFrame:
-        return _join(table, hot_keys.broadcast_if_small(), on, side, match_nulls=True)
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    key_sizes: DataFrame,
+    how: str = "left",
+    condition: Column | None = None,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """One shuffle join in which the facts of a hot key are spread over as many tasks as they need.
 
-    hot_lookup = stage(part(lookup.frame, "semi")).broadcast_if_small()
-    hot = _join(part(facts, "semi"), hot_lookup, on, how, condition, match_nulls)
-    rest = _join(part(facts, "anti"), lookup.frame, on, how, condition, match_nulls)
-    return hot.unionByName(rest)
+    `key_sizes` has one row per key, made of some or all of the `on` columns, with its number of
+    facts as `n_rows`. Only the lookup rows of hot keys are repeated. A fact's salt follows from
+    the partition that holds it, so equal facts spread too, and a retried task salts them alike.
+    """
+    limit = MAX_GROUP_ROWS.get(facts.sparkSession)
+    counted = [name for name in on if name in key_sizes.columns]
+    salt = unused_name("_salt", [*facts.columns, *lookup.columns])
+    hot = key_sizes.where(f"{N_ROWS} > {limit}")
+    n_salts = stage(hot.selectExpr(*map(quoted, counted), f"ceil({N_ROWS} / {limit}) AS {salt}"))
+    if n_salts.n_rows == 0:
+        return _join(facts, lookup, on, how, condition, match_nulls)
+
+    def salted(table: DataFrame, rule: str) -> DataFrame:
+        marked = _join(table, n_salts.broadcast_if_small(), counted, "left", match_nulls=True)
+        return marked.withColumn(salt, F.expr(rule))
+
+    spread = salted(facts, f"spark_partition_id() % coalesce({salt}, 1)")
+    repeated = salted(lookup, f"explode(sequence(0L, coalesce({salt}, 1) - 1))")
+    return _join(spread, repeated, [*on, salt], how, condition, match_nulls).drop(salt)
 
 
 def only_keys_of(table: DataFrame, chosen: Measured, on: Sequence[str]) -> DataFrame:
@@ -91,12 +112,6 @@ def join_latest_before(
     return join_lookup(facts, periods, on, condition=within).drop("_until")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str], min_rows: int) -> DataFrame:
-    sizes = facts.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows"))
-    hottest = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    return select_present(hottest, on)
-
-
 def _join(
     left: DataFrame,
     right: DataFrame,
@@ -106,7 +121,8 @@ def _join(
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join on equal `on` columns, keeping the left side's columns and their order."""
-    aliases = {name: f"_lookup_key_{index}" for index, name in enumerate(on)}
+    taken = [*left.columns, *right.columns]
+    aliases = {name: unused_name(f"_lookup_key_{index}", taken) for index, name in enumerate(on)}
     equals = "<=>" if match_nulls else "="
     terms = [F.expr(f"{quoted(name)} {equals} {alias}") for name, alias in aliases.items()]
     if condition is not None:

@@ -4,6 +4,7 @@ They go through Hadoop's `FileSystem`, so a path can be local, on HDFS or in an
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +64,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, so that it names the same place on every machine."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

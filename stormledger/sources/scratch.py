@@ -103,6 +103,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.join(parent.path, uuid.uuid4().hex)
 
 
+def application_path(spark: SparkSession) -> str:
+    """A new path on shared storage that lasts as long as the application, in any scope."""
+    return files.join(_application_folder(spark).path, uuid.uuid4().hex)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside this block when it ends, as a long-running job must."""
