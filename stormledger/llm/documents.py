@@ -1,5 +1,7 @@
 """What identifies a document, and how a decision about documents is applied to their table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(text_bytes(), 256))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, and not again for each element that reads it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each document that `verdicts` keeps.
 

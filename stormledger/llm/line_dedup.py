@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.documents import doc_id, whole_text
+from stormledger.llm.documents import doc_id, let, whole_text
 from stormledger.operators.joins import N_ROWS, join_lookup, join_salted
 from stormledger.sources.scratch import materialize, stage
 
@@ -59,7 +59,7 @@ class Chunking:
             return F.transform(ends, lambda end, i: _span(F.nvl(F.get(ends, i - 1), F.lit(0)), end))
 
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _let(F.array_compact(F.transform(_let(hashes, self._roll), end_after)), between)
+        return let(F.array_compact(F.transform(let(hashes, self._roll), end_after)), between)
 
     def _roll(self, hashes: Column) -> Column:
         """Each line's cyclic polynomial hash: the XOR of the window's hashes, rotated by age."""
@@ -91,7 +91,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     removed = _later_occurrences(_with_spans(texts, suspects, "inner"))
 
     spans = F.nvl(F.col("spans"), F.array().cast(_SPANS))
-    cut = _let(_lines(), lambda lines: F.array_join(_without(lines, F.col("spans")), "\n"))
+    cut = let(_lines(), lambda lines: F.array_join(_without(lines, F.col("spans")), "\n"))
     edited = _with_spans(texts, removed, "left").select(
         "doc_id",
         F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias("text"),
@@ -105,7 +105,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 def _sharing_a_fingerprint(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The document and `span` of each chunk whose fingerprint occurs more than once."""
-    spans = texts.select(*_DOCUMENT, F.explode(_let(_lines(), chunking.chunks)).alias("span"))
+    spans = texts.select(*_DOCUMENT, F.explode(let(_lines(), chunking.chunks)).alias("span"))
     chunks = materialize(spans).withColumn("fingerprint", F.col("span.fingerprint"))
     counts = chunks.groupBy("fingerprint").agg(F.count("*").alias(N_ROWS))
     shared = materialize(counts.where(f"{N_ROWS} > 1"))
@@ -118,7 +118,7 @@ def _later_occurrences(suspects: DataFrame) -> DataFrame:
     def with_bytes(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("passage", _passage(lines, span)))
 
-    chunks = materialize(suspects.select(*_DOCUMENT, F.inline(_let(_lines(), with_bytes))))
+    chunks = materialize(suspects.select(*_DOCUMENT, F.inline(let(_lines(), with_bytes))))
     place = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *_DOCUMENT, "start")
     content = ["fingerprint", "passage"]
     firsts = materialize(
@@ -156,8 +156,3 @@ def _lines_of(lines: Column, span: Column) -> Column:
 
 def _passage(lines: Column, span: Column) -> Column:
     return F.array_join(_lines_of(lines, span), "\n").cast("binary")
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, and not again for each element that reads it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

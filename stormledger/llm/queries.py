@@ -1,15 +1,21 @@
 """Each corpus operator, with production parameters, over a folder of `<table>.parquet` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stormledger.llm.exact_dedup import find_exact_duplicates
 from stormledger.llm.line_dedup import remove_repeated_chunks
 from stormledger.llm.mixing import Recipe, plan_mix
+from stormledger.llm.packing import cut_into_pieces, place_pieces
 from stormledger.llm.token_counts import TokenCountCache, count_tokens
 from stormledger.llm.tokenization import Tokenizer
+from stormledger.llm.warc_files import read_archives
+from stormledger.llm.web_archive import archive_pages, describe_records
 from stormledger.sources.scratch import scratch_folder
 from stormledger.sources.tables import read_named
 
 CONTEXT_TOKENS = 1024
+END_OF_DOCUMENT = 2
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
@@ -27,7 +33,37 @@ def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = No
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the largest id that has the same text, which is the one that stays."""
+    verdicts = find_exact_duplicates(read_named(spark, data_dir, "documents"))
+    return verdicts.selectExpr(
+        "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, repeated payloads as revisits, and describe each record as read back."""
+    folder = scratch_folder(spark)
+    archive_pages(read_named(spark, data_dir, "pages"), folder)
+    return describe_records(read_archives(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     plan = plan_mix(read_named(spark, data_dir, "documents"), TRAINING_MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing_layout(read_named(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Pack these documents, and give each piece's place with a checksum instead of its ids."""
+    tokenizer = Tokenizer.load(docs.sparkSession)
+    pieces = cut_into_pieces(docs, tokenizer, CONTEXT_TOKENS, END_OF_DOCUMENT)
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

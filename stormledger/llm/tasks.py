@@ -28,7 +28,7 @@ def map_batches(
     df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain lists of columns, in the order of `schema`."""
-    _ship_library(df.sparkSession)
+    ship_library(df.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -110,7 +110,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Put this library on the executors' path, once, so that it need not be installed there."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]
