@@ -1,12 +1,17 @@
 """Each corpus operator, with production parameters, over a folder of `<table>.parquet` tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.llm.embedding_dedup import find_similar_vectors
 from stormledger.llm.exact_dedup import find_exact_duplicates
+from stormledger.llm.language_id import identify_languages, learn_languages
 from stormledger.llm.line_dedup import remove_repeated_chunks
+from stormledger.llm.minhash import MinHash
 from stormledger.llm.mixing import Recipe, plan_mix
+from stormledger.llm.near_dedup import find_near_duplicates
 from stormledger.llm.packing import cut_into_pieces, place_pieces
+from stormledger.llm.quality import score_quality
 from stormledger.llm.token_counts import TokenCountCache, count_tokens
 from stormledger.llm.tokenization import Tokenizer
 from stormledger.llm.warc_files import read_archives
@@ -24,6 +29,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_named(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links of 85% shingle similarity or more."""
+    verdicts = find_near_duplicates(read_named(spark, data_dir, "documents"), MinHash(percent=85))
+    return verdicts.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. Without a `cache_path`, the cache starts empty."""
     cache = TokenCountCache(spark, cache_path or scratch_folder(spark))
@@ -33,6 +44,22 @@ def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = No
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that never saw the held-out third."""
+    docs, trusted = read_named(spark, data_dir, "documents"), trusted_ids(spark, data_dir)
+    return score_quality(docs, trusted, learn_from=~is_quality_test()).select(
+        "doc_id",
+        is_quality_test().alias("held_out"),
+        "score",
+        F.col("kept").cast("int").alias("predicted"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links, and its component, at a cosine of 0.9 or more."""
+    return find_similar_vectors(read_named(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the largest id that has the same text, which is the one that stays."""
     verdicts = find_exact_duplicates(read_named(spark, data_dir, "documents"))
@@ -50,6 +77,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw the held-out quarter."""
+    docs, held_out = read_named(spark, data_dir, "documents"), _in_fold(2, n_folds=4)
+    predictions = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     plan = plan_mix(read_named(spark, data_dir, "documents"), TRAINING_MIX)
@@ -67,3 +101,18 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     pieces = cut_into_pieces(docs, tokenizer, CONTEXT_TOKENS, END_OF_DOCUMENT)
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that `labels` marks as good, and nowhere as bad."""
+    marks = read_named(spark, data_dir, "labels").groupBy("doc_id")
+    return marks.agg(F.min("quality").alias("worst")).where("worst = 1").select("doc_id")
+
+
+def is_quality_test() -> Column:
+    """Whether a document is kept from the quality classifier, so that it can measure it."""
+    return _in_fold(1, n_folds=3)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

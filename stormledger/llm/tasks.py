@@ -58,17 +58,21 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
-def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Batches, keys: Sequence[str], min_rows: int = 1
+) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by integer `keys` anew, so that no group spans two of them."""
-    unfinished = None
+    pending = []
     for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        last_start = runs(*(rows[key].to_numpy() for key in keys))[-1][0]
-        if last_start:
-            yield rows.slice(0, last_start)
-        unfinished = rows.slice(last_start)
-    if unfinished is not None:
-        yield unfinished
+        pending.append(batch)
+        if sum(map(len, pending)) >= min_rows:
+            rows = pa.concat_batches(pending)
+            last_start, _ = runs(*(rows[key].to_numpy() for key in keys))[-1]
+            if last_start:
+                yield rows.slice(0, last_start)
+            pending = [rows.slice(last_start)]
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def runs(*keys: np.ndarray) -> list[tuple[int, int]]:
