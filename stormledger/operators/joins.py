@@ -4,17 +4,20 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.names import column, quoted, unused_name
 from stormledger.operators.columns import exclude_by_prefix
 from stormledger.operators.rows import drop_null_rows, keep_last
-from stormledger.settings import MAX_GROUP_ROWS
-from stormledger.sources.scratch import Measured, stage
+from stormledger.settings import shuffle_partitions
+from stormledger.sources.scratch import Measured, materialize, measure, stage
 
 N_ROWS = "n_rows"
 
+# A key with this few rows is never worth splitting.
+_MIN_HOT_ROWS = 32
+
 
 def left_join_suffixed(
     left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y")
@@ -70,17 +73,24 @@ def join_salted(
     """One shuffle join in which the facts of a hot key are spread over as many tasks as they need.
 
     `key_sizes` has one row per key, made of some or all of the `on` columns, with its number of
-    facts as `n_rows`. Only the lookup rows of hot keys are repeated. A fact's salt follows from
-    the partition that holds it, so equal facts spread too, and a retried task salts them alike.
+    facts as `n_rows`; rare keys can be left out. A key is hot if it exceeds one task's even share,
+    so there are fewer hot keys than tasks. Only their lookup rows are repeated. A fact's salt
+    follows from the partition that holds it: equal facts spread too, and a retry salts them alike.
     """
-    limit = MAX_GROUP_ROWS.get(facts.sparkSession)
     counted = [name for name in on if name in key_sizes.columns]
-    salt = unused_name("_salt", [*facts.columns, *lookup.columns])
-    hot = key_sizes.where(f"{N_ROWS} > {limit}")
-    n_salts = stage(hot.selectExpr(*map(quoted, counted), f"ceil({N_ROWS} / {limit}) AS {salt}"))
-    if n_salts.n_rows == 0:
+    seen = Observation()
+    observed = key_sizes.observe(seen, F.sum(N_ROWS).alias("total"), F.max(N_ROWS).alias("most"))
+    frequent = materialize(
+        observed.where(f"{N_ROWS} > {_MIN_HOT_ROWS}").selectExpr(*map(quoted, counted), N_ROWS)
+    )
+    share = max((seen.get["total"] or 0) // shuffle_partitions(facts.sparkSession), _MIN_HOT_ROWS)
+    if (seen.get["most"] or 0) <= share:
         return _join(facts, lookup, on, how, condition, match_nulls)
 
+    salt = unused_name("_salt", [*facts.columns, *lookup.columns])
+    hot = frequent.where(f"{N_ROWS} > {share}")
+    n_salts = measure(hot.withColumn(salt, F.expr(f"ceil({N_ROWS} / {share})")).drop(N_ROWS))
+
     def salted(table: DataFrame, rule: str) -> DataFrame:
         marked = _join(table, n_salts.broadcast_if_small(), counted, "left", match_nulls=True)
         return marked.withColumn(salt, F.expr(rule))

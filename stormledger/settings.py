@@ -27,3 +27,8 @@ MAX_BROADCAST_BYTES = Limit("spark.stormledger.maxBroadcastBytes", 64 * 1024 * 1
 
 # The most category levels for which a model is solved directly from its normal equations.
 MAX_DIRECT_LEVELS = Limit("spark.stormledger.maxDirectLevels", 2_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
