@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.names import quoted
 from stormledger.models.linear import LABEL, Design
-from stormledger.models.normal_equations import NormalEquations, products_of, symmetric
-from stormledger.settings import MAX_DIRECT_LEVELS
-
-# The most rows of sums that are collected. Their number depends on the levels, not on the rows.
-MAX_SUM_ROWS = 1_000_000
+from stormledger.models.normal_equations import (
+    NormalEquations,
+    SparseMatrix,
+    products_of,
+    symmetric,
+)
+from stormledger.settings import MAX_MODEL_BYTES
+from stormledger.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -67,12 +70,16 @@ class CellSums:
     @classmethod
     def compute(
         cls, rows: DataFrame, design: Design, cell: str, origin: Mapping[str, float]
-    ) -> "CellSums | None":
-        """Aggregate prepared rows. None means that there are too many levels to solve directly."""
-        found = _aggregate(rows, design, cell, origin).limit(MAX_SUM_ROWS + 1).toArrow().to_pandas()
+    ) -> "CellSums":
+        """Aggregate prepared rows. The sums are measured before any of them is collected."""
+        sums = stage(_aggregate(rows, design, cell, origin))
+        if sums.n_bytes > MAX_MODEL_BYTES.get(rows.sparkSession):
+            raise ValueError(
+                f"The levels of {design.categories} need {sums.n_bytes:,} bytes of sums. Unless one"
+                f" of them is an identifier, raise {MAX_MODEL_BYTES.key}."
+            )
+        found = sums.frame.toArrow().to_pandas()
         levels, positions = _level_positions(found, design)
-        if len(found) > MAX_SUM_ROWS or len(levels) > MAX_DIRECT_LEVELS.get(rows.sparkSession):
-            return None
         overall, per_level, per_pair = (
             _Sums.of(found, positions, n_levels, width=len(origin) + 1) for n_levels in range(3)
         )
@@ -83,7 +90,12 @@ class CellSums:
         # A missing number was summed as 0, that is, as its origin. This moves it to the median.
         moved = np.array([*(medians[name] - start for name, start in self.origin.items()), 0.0])
         k = len(self.levels)
-        sums, products = np.zeros(k + len(moved)), np.zeros((k + len(moved),) * 2)
+        sums, numbers = np.zeros(k + len(moved)), k + np.arange(len(moved))
+
+        # Indicators of two categories: the rows that have both levels.
+        pairs = self.per_pair.within(cells)
+        first, second = pairs.levels.T
+        blocks = [(first, second, pairs.n), (second, first, pairs.n)]
 
         # Numbers with numbers: the products of (summed + fill) with (summed + fill).
         rows = self.overall.within(cells)
@@ -91,23 +103,18 @@ class CellSums:
             fills = rows.missing * moved
             filled = rows.sums + rows.n[:, None] * fills
             sums[k:] = filled.sum(axis=0)
-            products[k:, k:] = symmetric(rows.products.sum(axis=0), len(moved))
-            products[k:, k:] += rows.sums.T @ fills + fills.T @ filled
+            summed = symmetric(rows.products.sum(axis=0), len(moved))
+            blocks += [(numbers[:, None], numbers, summed + rows.sums.T @ fills + fills.T @ filled)]
 
         # Indicators with numbers are the sums per level, and with themselves the counts.
         singles = self.per_level.within(cells)
         if len(singles.n):
-            filled = singles.sums + singles.n[:, None] * singles.missing * moved
-            np.add.at(sums, singles.levels[:, 0], singles.n)
-            np.add.at(products[:k, k:], singles.levels[:, 0], filled)
-            products[k:, :k] = products[:k, k:].T
-            products[range(k), range(k)] = sums[:k]
+            own, counts = singles.levels, singles.n[:, None]
+            filled = singles.sums + counts * singles.missing * moved
+            np.add.at(sums, own, counts)
+            blocks += [(own, numbers, filled), (numbers, own, filled), (own, own, counts)]
 
-        # Indicators of two categories: the rows that have both levels.
-        pairs = self.per_pair.within(cells)
-        first, second = pairs.levels.T
-        np.add.at(products, (first, second), pairs.n)
-        np.add.at(products, (second, first), pairs.n)
+        products = SparseMatrix.of(*blocks)
         return NormalEquations(self.levels, self.origin, medians, int(rows.n.sum()), sums, products)
 
 

@@ -1,12 +1,14 @@
 """Exact least squares from the sums and cross products of a training set.
 
 Their size depends on the predictors alone, so solving them is small work however many rows Spark
-has added up.
+has added up. Only the levels that occur together have a cross product, so the matrix is kept sparse
+and solved by conjugate gradients, in the same way for ten levels as for a million.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, Row
@@ -17,6 +19,37 @@ from stormledger.models.linear import Design, Level, LinearModel
 # Variation below this share of a column's size is rounding noise.
 _NOISE = 1e-12
 
+# The gradient, relative to the label's spread, at which a fit stops and above which it is refused.
+_TARGET_GRADIENT = 1e-13
+_MAX_GRADIENT = 1e-6
+
+# Without rounding, conjugate gradients would need one step per weight.
+_STEPS_PER_WEIGHT = 100
+
+
+class ConvergenceError(ArithmeticError):
+    """Rounding kept a fit from reaching the least squared error."""
+
+
+class SparseMatrix(NamedTuple):
+    """The entries of a matrix. Those that share a place add up."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, *blocks: tuple[np.ndarray, np.ndarray, np.ndarray]) -> "SparseMatrix":
+        """From blocks of rows, columns and values, which are broadcast against one another."""
+        parts = zip(*(np.broadcast_arrays(*block) for block in blocks), strict=True)
+        return cls(*(np.concatenate([array.ravel() for array in part]) for part in parts))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], len(vector))
+
+    def diagonal(self, size: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * (self.rows == self.columns), size)
+
 
 def products_of(values: Iterable[str]) -> list[str]:
     """The product of every two of these SQL expressions, in the order that `symmetric` takes."""
@@ -53,7 +86,7 @@ class NormalEquations:
     medians: Mapping[str, float]
     n: int
     sums: np.ndarray
-    products: np.ndarray
+    products: SparseMatrix
 
     @classmethod
     def of_moments(cls, moments: Row, origin: Mapping[str, float]) -> "NormalEquations":
@@ -61,7 +94,8 @@ class NormalEquations:
         found = moments.asDict()
         sums = np.array([found[name] or 0.0 for name in found if name.startswith("sum_")])
         upper = np.array([found[name] or 0.0 for name in found if name.startswith("product_")])
-        return cls([], origin, origin, found["n"] or 0, sums, symmetric(upper, len(sums)))
+        products = SparseMatrix.of((*np.indices((len(sums),) * 2), symmetric(upper, len(sums))))
+        return cls([], origin, origin, found["n"] or 0, sums, products)
 
     def solve(self, design: Design) -> LinearModel:
         """The least-squares model on some or all of the predictors. They may be collinear."""
@@ -98,14 +132,38 @@ class NormalEquations:
 
     def _least_squares(self, candidates: Sequence[int]) -> tuple[np.ndarray, float]:
         """The smallest standardised weights that minimise the error, and the mean squared error."""
-        scatter = self.products - np.outer(self.sums, self.sums / self.n)
-        noise = _NOISE * np.diag(self.products)
-        free = [index for index in candidates if scatter[index, index] > noise[index]]
-        weights = np.zeros(len(self.sums))
-        if free:
-            scale = np.sqrt(np.diag(scatter)[free])
-            correlations = scatter[np.ix_(free, free)] / np.outer(scale, scale)
-            solution = np.linalg.lstsq(correlations, scatter[free, -1] / scale, rcond=_NOISE)[0]
-            weights[free] = solution / scale
-        error = scatter[-1, -1] - weights @ scatter[-1]
+        size, means = len(self.sums), self.sums / self.n
+
+        def scatter_times(vector: np.ndarray) -> np.ndarray:
+            return self.products.times(vector) - self.sums * (means @ vector)
+
+        squares = self.products.diagonal(size)
+        spread, noise = squares - self.sums * means, _NOISE * squares
+        if spread[-1] <= noise[-1]:
+            return np.zeros(size), 0.0
+        free = [index for index in candidates if spread[index] > noise[index]]
+        scale = np.zeros(size)
+        scale[free] = spread[free] ** -0.5
+
+        with_label, unit = scatter_times(np.arange(size) == size - 1), spread[-1] ** 0.5
+        standardised = _solve(lambda v: scale * scatter_times(scale * v), scale * with_label / unit)
+        weights = scale * standardised * unit
+        error = spread[-1] - weights @ with_label
         return weights, float(error / self.n) if error > noise[-1] else 0.0
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The shortest vector that a correlation matrix takes to `target`, by conjugate gradients."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    for _ in range(_STEPS_PER_WEIGHT * len(target)):
+        moved, gradient = times(direction), residual @ residual
+        curvature = direction @ moved
+        if gradient <= _TARGET_GRADIENT**2 or curvature <= _NOISE * (direction @ direction):
+            break
+        solution = solution + gradient / curvature * direction
+        residual = residual - gradient / curvature * moved
+        direction = residual + (residual @ residual) / gradient * direction
+    left = np.linalg.norm(target - times(solution))
+    if not left <= _MAX_GRADIENT:
+        raise ConvergenceError(f"Least squares stopped at a relative gradient of {left:.2g}.")
+    return solution

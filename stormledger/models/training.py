@@ -1,8 +1,7 @@
 """Fitting unpenalised least squares with an intercept to a table that has a `label` column.
 
 Every function here reads its examples three times, once for the medians and twice for the sums,
-however many models it fits. Only a design with too many levels to solve directly is fitted model
-by model. Rows without a label are left out.
+however many models it fits. Rows without a label are left out.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -10,10 +9,9 @@ from collections.abc import Collection, Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.names import column, quoted
+from stormledger.functions.names import quoted
 from stormledger.functions.numeric import finite_or_null
 from stormledger.models.cell_sums import CellSums
-from stormledger.models.iterative import IterativeSolver
 from stormledger.models.linear import LABEL, Design, LinearModel
 from stormledger.models.normal_equations import NormalEquations
 from stormledger.operators.encoding import normalize_categories
@@ -26,7 +24,6 @@ from stormledger.sources.scratch import local_table, stage
 TIE_TOLERANCE = 1e-6
 
 TrainingSets = Mapping[int, Collection[int]]
-Solver = NormalEquations | IterativeSolver
 
 
 def fit(examples: DataFrame, design: Design) -> LinearModel:
@@ -61,13 +58,13 @@ def forward_selection(examples: DataFrame, design: Design, steps: int) -> list[t
     return list(chosen.items())
 
 
-def _solver(examples: DataFrame, design: Design) -> Solver:
+def _solver(examples: DataFrame, design: Design) -> NormalEquations:
     return next(_solvers(examples.withColumn("_cell", F.lit(0)), design, "_cell", {0: [0]}))[1]
 
 
 def _solvers(
     examples: DataFrame, design: Design, cell: str, training_sets: TrainingSets
-) -> Iterator[tuple[int, Solver]]:
+) -> Iterator[tuple[int, NormalEquations]]:
     if not training_sets:
         return
     rows = (
@@ -79,10 +76,7 @@ def _solvers(
     largest = max(training_sets, key=lambda key: len(training_sets[key]))
     sums = CellSums.compute(rows, design, cell, origin=medians[largest])
     for key, cells in training_sets.items():
-        if sums is None:
-            yield key, IterativeSolver(rows.where(column(cell).isin(list(cells))), medians[key])
-        else:
-            yield key, sums.equations(cells, medians[key])
+        yield key, sums.equations(cells, medians[key])
 
 
 def _training_medians(

@@ -25,8 +25,8 @@ MAX_GROUP_ROWS = Limit("spark.stormledger.maxGroupRows", 100_000)
 # The largest table, by measured uncompressed size, that may be sent to every executor.
 MAX_BROADCAST_BYTES = Limit("spark.stormledger.maxBroadcastBytes", 64 * 1024 * 1024)
 
-# The most category levels for which a model is solved directly from its normal equations.
-MAX_DIRECT_LEVELS = Limit("spark.stormledger.maxDirectLevels", 2_000)
+# The most memory that the sums behind a model may take. Training refuses a design that needs more.
+MAX_MODEL_BYTES = Limit("spark.stormledger.maxModelBytes", 1024**3)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,8 +4,9 @@ import pytest
 
 from stormledger.models.linear import Design, LinearModel
 from stormledger.models.metrics import regression_metrics
+from stormledger.models.normal_equations import ConvergenceError
 from stormledger.models.training import fit, forward_selection
-from stormledger.settings import MAX_DIRECT_LEVELS
+from stormledger.settings import MAX_MODEL_BYTES
 from tests.least_squares import assert_least_squares
 
 DESIGN = Design(("kind", "twin", "single"), ("x", "double_x", "year", "gappy", "flat", "empty"))
@@ -24,29 +25,44 @@ def collinear() -> pd.DataFrame:
     return rows
 
 
-@pytest.mark.parametrize(
-    ("max_levels", "within"), [(2000, 1e-8), (3, 1e-3)], ids=["direct", "iterative"]
-)
-def test_collinear_designs_are_fitted_by_either_solver(
-    spark, set_conf, collinear, max_levels, within
-):
-    set_conf(MAX_DIRECT_LEVELS.key, max_levels)
+def test_collinear_designs_are_fitted(spark, collinear):
     examples = spark.createDataFrame(collinear).coalesce(2)
     model = fit(examples.where("id < 90 AND kind != 'K5'"), DESIGN)
     predicted = model.score(examples).toPandas().set_index("id").predicted
     assert_least_squares(
-        predicted, collinear, collinear.query("id < 90 and kind != 'K5'"), DESIGN, within
+        predicted, collinear, collinear.query("id < 90 and kind != 'K5'"), DESIGN, 1e-8
     )
     assert model.medians["empty"] == 0 and model.slopes["flat"] == 0
 
 
-def test_more_levels_than_a_model_can_hold_are_refused(spark, set_conf, collinear, monkeypatch):
-    set_conf(MAX_DIRECT_LEVELS.key, 3)
-    monkeypatch.setattr("stormledger.models.iterative.MAX_LEVELS", 5)
-    with pytest.raises(ValueError, match="over 5 levels"):
+def test_twenty_thousand_levels_are_fitted_exactly(spark):
+    examples = spark.range(100_000).selectExpr(
+        "string(id % 20000) AS applicant",
+        "string(pmod(hash(id), 50)) AS state",
+        "sin(id) AS x",
+        "sqrt(id % 20000) - pmod(hash(id), 50) / 7 + 3 * sin(id) AS label",
+    )
+    model = fit(examples, Design(("applicant", "state"), ("x",)))
+    (worst,) = model.score(examples).selectExpr("max(abs(predicted - label))").first()
+    assert worst < 1e-6 and model.slopes["x"] == pytest.approx(3)
+
+
+def test_a_fit_that_has_not_converged_is_never_returned(spark, collinear, monkeypatch):
+    monkeypatch.setattr("stormledger.models.normal_equations._TARGET_GRADIENT", 0.1)
+    with pytest.raises(ConvergenceError):
         fit(spark.createDataFrame(collinear), DESIGN)
 
 
+def test_sums_beyond_the_memory_setting_are_refused_before_they_are_collected(
+    spark, set_conf, collinear, monkeypatch
+):
+    set_conf(MAX_MODEL_BYTES.key, 1000)
+    examples = spark.createDataFrame(collinear)
+    monkeypatch.delattr(type(examples), "toArrow")
+    with pytest.raises(ValueError, match=MAX_MODEL_BYTES.key):
+        fit(examples, DESIGN)
+
+
 def test_fewer_rows_than_terms_are_fitted_exactly_and_reload_unchanged(spark, collinear, tmp_path):
     examples = spark.createDataFrame(collinear[:4])
     model = fit(examples, DESIGN)
