@@ -24,7 +24,7 @@ from stormledger.functions.names import column
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import as_number, melt
 from stormledger.settings import MAX_GROUP_ROWS
-from stormledger.sources.scratch import Measured, stage
+from stormledger.sources.scratch import Measured, materialize, stage
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -39,9 +39,6 @@ _LOG_BUCKET = "if(_value = 0, 0, signum(_value) * floor((ln(abs(_value)) + 750)
 # Each later split settles 12 more of the 52 fraction bits of a double.
 _LINEAR_BUCKET = "floor((_value - _low) / (_high - _low) * 4096)"
 
-# One task merges all the sketches of a group, so no more tasks than this each build one.
-_MAX_SKETCHES = 20_000
-
 
 def exact_quantiles(
     df: DataFrame,
@@ -59,6 +56,48 @@ def exact_quantiles(
     that say how often each row counts. `df` is read more than once, so it should be cheap to read.
     A caller that knows a bound on the rows of any group can give it as `max_rows` to save a scan.
     """
+    return _quantiles(df, by, value, quantiles, aggregates, weight, max_rows)
+
+
+def approx_quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    aggregates: Sequence[Column] = (),
+    rank_error: float = 0.0005,
+) -> DataFrame:
+    """Like `exact_quantiles` in fewer scans: each result is within `rank_error` * n ranks.
+
+    A bucket that holds no more ranks than that is not split again.
+    """
+    return _quantiles(df, by, value, quantiles, aggregates, rank_error=rank_error)
+
+
+def column_quantiles(
+    df: DataFrame,
+    names: Sequence[str],
+    quantiles: Mapping[str, float],
+    method: QuantileMethod = exact_quantiles,
+) -> dict[str, dict[str, float | None]]:
+    """The named quantiles of whole columns, as plain numbers by column."""
+    found = {name: dict.fromkeys(quantiles) for name in names}
+    if names:
+        for row in method(melt(df, names), ["column_name"], "value", quantiles).collect():
+            found[row.column_name] = {label: row[label] for label in quantiles}
+    return found
+
+
+def _quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    aggregates: Sequence[Column],
+    weight: str | None = None,
+    max_rows: int | None = None,
+    rank_error: float = 0.0,
+) -> DataFrame:
     _check_request(by, quantiles)
     limit = MAX_GROUP_ROWS.get(df.sparkSession)
     keys = [column(name) for name in by]
@@ -85,43 +124,15 @@ def exact_quantiles(
         return by_sorting(rows)
 
     def by_counting(of_large: DataFrame) -> DataFrame:
-        ranked = _values_at_ranks(of_large, by, quantiles.values(), limit)
+        ranked = _values_at_ranks(of_large, by, quantiles.values(), limit, rank_error)
         return join_lookup(ranked.groupBy(*keys).agg(*picks), large, by, match_nulls=True)
 
     if all_groups.get["smallest"] > limit:
         return by_counting(rows)
     of_large = join_lookup(rows, large.select(*by), by, "semi", match_nulls=True)
     of_small = join_lookup(rows, large.select(*by), by, "anti", match_nulls=True)
-    return by_sorting(of_small).unionByName(by_counting(of_large))
-
-
-def approx_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    aggregates: Sequence[Column] = (),
-    rank_error: float = 0.0005,
-) -> DataFrame:
-    """Like `exact_quantiles` in a single scan: each result is within `rank_error` * n ranks."""
-    _check_request(by, quantiles)
-    estimates = F.percentile_approx(as_number(value), [*quantiles.values()], round(1 / rank_error))
-    picks = [estimates[index].alias(name) for index, name in enumerate(quantiles)]
-    return df.coalesce(_MAX_SKETCHES).groupBy(*map(column, by)).agg(*picks, *aggregates)
-
-
-def column_quantiles(
-    df: DataFrame,
-    names: Sequence[str],
-    quantiles: Mapping[str, float],
-    method: QuantileMethod = exact_quantiles,
-) -> dict[str, dict[str, float | None]]:
-    """The named quantiles of whole columns, as plain numbers by column."""
-    found = {name: dict.fromkeys(quantiles) for name in names}
-    if names:
-        for row in method(melt(df, names), ["column_name"], "value", quantiles).collect():
-            found[row.column_name] = {label: row[label] for label in quantiles}
-    return found
+    values = materialize(of_large.select(*keys, "_value", "_weight"))
+    return by_sorting(of_small).unionByName(by_counting(values))
 
 
 def _check_request(by: Sequence[str], quantiles: Mapping[str, float]) -> None:
@@ -165,13 +176,13 @@ def _weight_through(by: Sequence[str], order: str, last_row: int) -> Column:
 
 
 def _values_at_ranks(
-    rows: DataFrame, by: Sequence[str], ps: Iterable[float], limit: int
+    rows: DataFrame, by: Sequence[str], ps: Iterable[float], limit: int, rank_error: float
 ) -> DataFrame:
     """Find and rank just those values that the quantiles `ps` rest on, by narrowing buckets."""
     ranks = [rounded(_position(p)) for p in ps for rounded in (F.floor, F.ceil)]
     # A group of nothing but nulls has no ranks, and must still keep a row.
     is_wanted = reduce(operator.or_, map(_holds, ranks), F.col("_n") == 0)
-    is_settled = F.col("_low").eqNullSafe(F.col("_high"))
+    is_settled = F.expr("_low <=> _high") | (F.col("_weight") <= F.col("_n") * rank_error)
 
     coarse = _count_buckets(rows, by, F.expr(_LOG_BUCKET))
     buckets = stage(_with_ranks(coarse, by, "_low").where(is_wanted))

@@ -1,6 +1,5 @@
 """A target against each of several features, both on the log scale: trend lines and grids."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -15,15 +14,12 @@ from stormledger.functions.numeric import log1p_clipped
 from stormledger.operators.reshape import melt
 from stormledger.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # A line through fewer points than this says nothing.
 MIN_POINTS = 3
 
 # The side of a grid cell, on the log scale.
 CELL_WIDTH = 0.25
 
-_MAX_HUBER_PASSES = 200
 _HUBER_TOLERANCE = 1e-12
 _HUBER_LOSS = "avg(if(abs(r) <= 1, r * r / 2, abs(r) - 0.5D))"
 
@@ -65,7 +61,8 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
 
     Each step of the search is one aggregation over the points of all unfinished features, and only
     a few sums per feature leave the cluster. Newton steps usually need five to twelve passes, where
-    plain reweighted least squares needs dozens. For constant x the slope is 0.
+    plain reweighted least squares needs dozens. A search ends only when no step can lower its
+    loss any further. For constant x the slope is 0.
     """
     table = materialize(df.selectExpr(*map(quoted, [*features, target])))
 
@@ -88,14 +85,9 @@ def robust_loglog_trend(df: DataFrame, features: Sequence[str], target: str) ->
         row.feature: _HuberSearch(row.pivot, row.sloped, np.array([row.height, row.slope or 0.0]))
         for row in starts.collect()
     }
-    for _ in range(_MAX_HUBER_PASSES):
-        trials = {name: (s.pivot, *s.trial) for name, s in searches.items() if not s.finished}
-        if not trials:
-            break
+    while trials := {name: (s.pivot, *s.trial) for name, s in searches.items() if not s.finished}:
         for sums in _huber_sums(residuals(trials)).collect():
             searches[sums.feature].advance(sums)
-    else:
-        logger.warning("Robust trends were still improving after %d passes", _MAX_HUBER_PASSES)
 
     lines = {name: (search.pivot, *search.best) for name, search in searches.items()}
     return (

@@ -96,7 +96,7 @@ def top_group_medians(
 
 
 def approx_group_medians(merged: DataFrame) -> DataFrame:
-    """An estimated median cost for every category value and declaration year, in a single scan."""
+    """An estimated median cost for every category value and declaration year."""
     dated = merged.withColumn("declaration_year", F.year("declarationDate"))
     names = present(dated, (*GROUPINGS, "declaration_year"))
     medians = profiling.group_medians(dated, names, TARGET, approx_quantiles)

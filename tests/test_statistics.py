@@ -1,5 +1,7 @@
 """The statistical operators against NumPy, pandas and hand-worked values."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -159,3 +161,21 @@ def test_a_table_without_some_kind_of_column_is_described_all_the_same(frame):
     (text,) = profiling.describe_all(frame("t string", ["a"])).collect()
     (number,) = profiling.describe_all(frame("x int", [5])).collect()
     assert (text.column_name, text.n, number.column_name, number.q3) == ("t", 1, "x", 5)
+
+
+def test_a_robust_trend_is_searched_for_as_long_as_it_takes(frame, monkeypatch):
+    stalls, advance = iter(range(201)), trends._HuberSearch.advance
+    collect_sums, first_sums = trends._huber_sums, []
+
+    def sums_or_stall(residuals):
+        first_sums[:] = first_sums or collect_sums(residuals).collect()
+        if next(stalls, None) is None:
+            monkeypatch.setattr(trends._HuberSearch, "advance", advance)
+            return collect_sums(residuals)
+        return SimpleNamespace(collect=lambda: first_sums)
+
+    monkeypatch.setattr(trends._HuberSearch, "advance", lambda search, sums: None)
+    monkeypatch.setattr(trends, "_huber_sums", sums_or_stall)
+    points = [(1.0, 2.0), (3.0, 5.0), (9.0, 1e9), (20.0, 30.0), (50.0, 90.0)]
+    (line,) = trends.robust_loglog_trend(frame("x double, y double", points), ["x"], "y").collect()
+    assert line.mean_loss == pytest.approx(least_huber_loss(*np.log1p(points).T), rel=1e-9)
