@@ -18,6 +18,9 @@ N_ROWS = "n_rows"
 # A key with this few rows is never worth splitting.
 _MIN_HOT_ROWS = 32
 
+# Up to this many keys are listed in a filter instead of being joined.
+_MAX_LISTED_KEYS = 200
+
 
 def left_join_suffixed(
     left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y")
@@ -100,9 +103,20 @@ def join_salted(
     return _join(spread, repeated, [*on, salt], how, condition, match_nulls).drop(salt)
 
 
-def only_keys_of(table: DataFrame, chosen: Measured, on: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key is in `chosen`. A few keys cost a scan and no shuffle."""
-    return join_lookup(table, chosen.select(*on), on, "semi")
+def only_keys_of(
+    table: DataFrame, chosen: Measured, on: Sequence[str], is_unique: bool = False
+) -> DataFrame:
+    """The rows of a large table whose key is in `chosen`.
+
+    A few keys become a filter on the scan, which can then skip buckets and pages. A table in which
+    the key `is_unique` has no hot keys to look for.
+    """
+    keys = chosen.select(*on)
+    if len(on) == 1 and keys.n_rows <= _MAX_LISTED_KEYS:
+        return table.where(column(on[0]).isin([key for (key,) in keys.frame.collect()]))
+    if is_unique:
+        return _join(table, keys.broadcast_if_small(), on, "semi")
+    return join_lookup(table, keys, on, "semi")
 
 
 def join_latest_before(

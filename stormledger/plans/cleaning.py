@@ -6,7 +6,7 @@ shuffle, and the joins reuse that partitioning: the whole stage shuffles each fe
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,11 +17,12 @@ from stormledger import feeds
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, KEY, PUBLIC_ASSISTANCE, ROW_ID
 from stormledger.functions.aggregates import first_non_null
 from stormledger.functions.names import quoted
+from stormledger.functions.parsing import FALSE_WORDS, TRUE_WORDS, parse_flag
 from stormledger.operators.casting import coerce_money, parse_booleans, parse_timestamps
 from stormledger.operators.columns import drop_columns, names_with_keyword, present
 from stormledger.operators.joins import left_join_pruned, left_join_suffixed
 from stormledger.operators.missing import fill_from_column, fill_zero
-from stormledger.operators.reshape import union_all
+from stormledger.operators.reshape import as_text, union_all
 from stormledger.operators.rows import filter_flag_true, keep_first
 from stormledger.plans.ingestion import load_feeds
 from stormledger.sources.tables import save_table
@@ -73,6 +74,28 @@ class CleaningResult:
     row_counts: dict[str, int]
 
 
+@dataclass(frozen=True)
+class FlagWords:
+    """Further words, beside true and false, in which a feed writes its flags: `1` and `0`, say."""
+
+    true: Sequence[str] = ()
+    false: Sequence[str] = ()
+
+    def translate(self, declarations: DataFrame) -> DataFrame:
+        """The raw declarations with these words spelled as true and false."""
+        if not (self.true or self.false):
+            return declarations
+        names = present(declarations, feeds.FLAGS)
+        words = (*TRUE_WORDS, *self.true), (*FALSE_WORDS, *self.false)
+        return declarations.withColumns({name: as_text(name) for name in names}).withColumns(
+            {name: F.coalesce(parse_flag(name, *words).cast("string"), name) for name in names}
+        )
+
+    def translate_feeds(self, raw: Feeds) -> dict[str, DataFrame]:
+        """The raw feeds with their declarations translated."""
+        return {**raw, DECLARATIONS: self.translate(raw[DECLARATIONS])}
+
+
 def drop_meta_columns(df: DataFrame) -> DataFrame:
     """Drop the publisher's system columns."""
     return drop_columns(df, feeds.SYSTEM_COLUMNS)
@@ -163,6 +186,11 @@ def attach_projects(disasters: DataFrame, project_totals: DataFrame) -> DataFram
     return left_join_suffixed(disasters, project_totals, KEY, suffixes=("", "_pa"))
 
 
+def merged_project_column(name: str, merged_names: Collection[str]) -> str:
+    """What `attach_projects` calls the total of a project column, in a table of these columns."""
+    return f"{name}_pa" if name in feeds.SUMMARY_TOTALS or f"{name}_pa" in merged_names else name
+
+
 def merge_datasets(
     declarations: DataFrame, project_totals: DataFrame, summaries: DataFrame
 ) -> DataFrame:
@@ -183,31 +211,35 @@ def validate(merged: DataFrame) -> DataFrame:
     return filter_flag_true(unique, PA_DECLARED)
 
 
-def merged_disasters(raw: Feeds) -> DataFrame:
+def merged_disasters(raw: Feeds, watch: Watcher = lambda step, df: df) -> DataFrame:
     """The rows of the merged table, as a view for further queries.
 
     The keys are unique by construction, so of `validate` only the flag filter is needed. That
     lets Spark skip any feed, and any column, that the query on top does not use.
     """
-    return filter_flag_true(_clean_and_merge(raw, lambda step, df: df), PA_DECLARED)
+    return watch("validate", filter_flag_true(_clean_and_merge(raw, watch), PA_DECLARED))
 
 
 def run_cleaning(
-    spark: SparkSession, workspace: Workspace, raw_folder: str | None = None, name: str = MERGED
+    spark: SparkSession,
+    workspace: Workspace,
+    raw_folder: str | None = None,
+    name: str = MERGED,
+    flag_words: FlagWords = FlagWords(),
 ) -> CleaningResult:
     """Clean, merge, validate and save the tables in `raw_folder`, by default the raw zone.
 
     The row counts are observed during the write and cost no scan. They are for monitoring: a
     stage that Spark has to run again can inflate them. `stage_row_counts` is always exact.
     """
-    raw = load_feeds(spark, raw_folder or workspace.raw)
+    raw = flag_words.translate_feeds(load_feeds(spark, raw_folder or workspace.raw))
     observations = {step: Observation() for step in STEPS}
 
     def watch(step: str, df: DataFrame) -> DataFrame:
         return df.observe(observations[step], F.count("*").alias("n_rows"))
 
     path = workspace.processed_table(name)
-    table = save_table(watch("validate", validate(_clean_and_merge(raw, watch))), path)
+    table = save_table(merged_disasters(raw, watch), path)
 
     row_counts = {step: _observed_rows(observed) for step, observed in observations.items()}
     if not all(row_counts.values()):

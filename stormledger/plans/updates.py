@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from stormledger.concurrency import side_by_side
 from stormledger.feeds import KEY, PUBLIC_ASSISTANCE, ROW_ID
 from stormledger.operators.casting import parse_timestamps
-from stormledger.operators.columns import conform, drop_columns
+from stormledger.operators.columns import drop_columns
 from stormledger.operators.joins import only_keys_of
 from stormledger.operators.missing import fill_zero
 from stormledger.operators.rows import top_rows_per_group
 from stormledger.plans.cleaning import (
     Feeds,
-    clean_public_assistance,
     merged_disasters,
+    merged_project_column,
+    per_disaster,
+    project_aggregates,
     typed_projects,
 )
 from stormledger.sources.keyed_table import KeyedTable
@@ -34,18 +36,24 @@ PROJECT_ID = "id"
 # Of two versions of a project, the one that is greater in these columns counts; null is least.
 PRECEDENCE = ("lastRefresh", "is_update", "sequence")
 
+_MARKS = ("original_replaced", "touched")
+
 
 def project_table(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """The current version of every project.
 
-    Besides the record and its `PRECEDENCE`, a row has an `outcome` ('kept', 'updated' or
-    'inserted') and `replaced_disaster`, the disaster of the version that it replaced.
+    Besides the record and its `PRECEDENCE`, a row has an `outcome`: 'kept', 'updated' or
+    'inserted'.
     """
-    return KeyedTable(spark, workspace.path("current", "projects"), [PROJECT_ID])
+    return KeyedTable(spark, workspace.path("current", "projects"), [PROJECT_ID], sort_by=[KEY])
 
 
 def disaster_table(spark: SparkSession, workspace: Workspace) -> KeyedTable:
-    """The merged table over current projects. Its version is that of the projects it reflects."""
+    """The merged table over current projects. Its version is that of the projects it reflects.
+
+    `original_replaced` says that an update has replaced a project which the disaster had at first.
+    `touched` says that, or that one of its current projects is an update.
+    """
     return KeyedTable(spark, workspace.path("current", "merged"), [KEY])
 
 
@@ -63,33 +71,30 @@ def store_projects(projects: DataFrame, workspace: Workspace) -> KeyedTable:
         unnamed = projects.where(f"{PROJECT_ID} IS NULL")
         write_parquet(unnamed, workspace.quarantine("projects_without_id"))
         current = _latest(project_versions(projects, ROW_ID, is_update=False))
-        table.commit(
-            current.selectExpr("*", "'kept' AS outcome", "bigint(NULL) AS replaced_disaster")
-        )
+        table.commit(current.withColumn("outcome", F.lit("kept")))
     return table
 
 
 def upsert_projects(updates: DataFrame, workspace: Workspace) -> KeyedTable:
-    """Commit those updates that beat the stored version; set aside the ones without an id."""
+    """Commit those updates that beat the stored version; set aside the ones without an id.
+
+    A column that the stored projects lack is added to them.
+    """
     spark = updates.sparkSession
     table = project_table(spark, workspace)
-    stored = table.read()
-
     unnamed = updates.where(f"{PROJECT_ID} IS NULL").dropDuplicates(["update_id"])
     set_aside = KeyedTable(spark, workspace.quarantine("updates_without_id"), ["update_id"])
-    candidates = _latest(project_versions(updates, "update_id", is_update=True))
+    candidates = _latest(project_versions(updates.drop("received_at"), "update_id", is_update=True))
     offered, _ = side_by_side(spark, lambda: stage(candidates), lambda: set_aside.commit(unnamed))
 
     rank = f"struct({', '.join(PRECEDENCE)})"
-    rivals = table.rows_for(offered).selectExpr(
-        PROJECT_ID, f"{rank} AS _rank", "outcome AS _outcome", f"{KEY} AS replaced_disaster"
-    )
+    rivals = table.rows_for(offered).selectExpr(PROJECT_ID, f"{rank} _rank", "outcome _outcome")
     winners = (
         offered.frame.join(rivals, PROJECT_ID, "left")
         .where(f"_rank IS NULL OR {rank} > _rank")
         .withColumn("outcome", F.expr("if(_outcome IN ('kept', 'updated'), 'updated', 'inserted')"))
     )
-    version = table.commit(conform(winners, dict(stored.dtypes)))
+    version = table.commit(winners.drop("_rank", "_outcome"))
     logger.info("Committed version %d of the project table", version)
     return table
 
@@ -101,31 +106,40 @@ def store_merged(raw: Feeds, workspace: Workspace) -> KeyedTable:
     if table.version() is None:
         version = projects.version()
         merged = merged_disasters({**raw, PUBLIC_ASSISTANCE: projects.read(version)})
-        table.commit(merged.withColumn("touched", F.lit(False)), version)
+        table.commit(merged.withColumns(dict.fromkeys(_MARKS, F.lit(False))), version)
     return table
 
 
 def refresh_merged(spark: SparkSession, workspace: Workspace) -> KeyedTable:
-    """Total again, and mark as `touched`, the disasters whose projects have changed.
+    """Total again, and mark, the disasters whose projects have changed.
 
     The work to do is read from the project table's change sets, so a run that stopped between the
     two tables' commits is completed by the next one.
     """
     projects, table = project_table(spark, workspace), disaster_table(spark, workspace)
-    stored = table.read()
     reflected, latest = table.version(), projects.version()
     if reflected == latest:
         return table
 
-    changed = projects.changes(after=reflected, through=latest)
-    touched = stage(
-        changed.selectExpr(f"explode(array({KEY}, replaced_disaster)) AS {KEY}").distinct()
+    affected = stage(
+        projects.differences(latest, since=reflected)
+        .groupBy(KEY)
+        .agg(F.expr("any(NOT is_update) AS _replaced"))
+    )
+    current = typed_projects(only_keys_of(projects.read(latest), affected, [KEY]))
+    stored = table.rows_for(affected)
+    sums = {
+        merged_project_column(name, stored.columns): total
+        for name, total in project_aggregates(current).items()
+    }
+    totals = per_disaster(current, {**sums, "_updated": F.bool_or("is_update")})
+    refreshed = (
+        fill_zero(drop_columns(stored, sums).join(totals, KEY, "left"), sums)
+        .join(affected.broadcast_if_small(), KEY)
+        .withColumn("original_replaced", F.expr("original_replaced OR _replaced"))
+        .withColumn("touched", F.expr("original_replaced OR _updated IS TRUE"))
     )
-    totals = clean_public_assistance(only_keys_of(projects.read(latest), touched, [KEY]))
-    sums = [name for name in totals.columns if name != KEY]
-    refreshed = drop_columns(table.rows_for(touched), sums).join(totals, KEY, "left")
-    refreshed = fill_zero(refreshed, sums).withColumn("touched", F.lit(True))
-    table.commit(conform(refreshed, dict(stored.dtypes)), latest)
+    table.commit(refreshed.drop("_replaced", "_updated"), latest)
     return table
 
 

@@ -65,10 +65,27 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
-    file_system, location = _open(spark, path)
+    """Write a small new file, which appears whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _open(spark, unfinished)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+    move(spark, unfinished, path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (file_system, location), (_, target) = _open(spark, path), _open(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Cannot move {path} to {new_path}.")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,121 +1,185 @@
 """A saved table that takes inserts, updates and deletes, made of ordinary Parquet folders.
 
-Each commit writes only its changed rows, to `changes/<version>`, and counts from the moment that
-Spark marks the folder as complete. A stop at any point therefore leaves the previous version
-readable. Now and then the whole table is also written to `snapshots/<version>`, so that a read
-combines one snapshot with a few change sets. Committed folders are never altered or removed.
+A version is a base, bucketed by key, and a few sets of changed rows. Reads and lookups bring the
+changes to the base's buckets, so the base is never shuffled. A commit writes only its own rows, and
+the base is rewritten only once the changes have grown to a share of it.
+
+A version counts from the moment that a small file naming its folders appears. A stop at any point
+therefore leaves the previous version readable. Committed folders are never altered or removed.
 """
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stormledger.operators.columns import conform
+from stormledger.operators.joins import only_keys_of
 from stormledger.operators.rows import keep_last
+from stormledger.settings import shuffle_partitions
 from stormledger.sources import files
+from stormledger.sources.bucketed import read_bucketed, write_bucketed
 from stormledger.sources.scratch import Measured, measure
-from stormledger.sources.tables import write_parquet
+from stormledger.sources.tables import write_counted
 from stormledger.sources.versions import Versions
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+_CONTENTS = "_contents.json"
+
+# Changes are folded into the base once they have this share of its rows.
+_REWRITE_SHARE = 0.25
+
+
+class _Contents(NamedTuple):
+    """What makes up a version. `parts` are (folder, rows) pairs: the base, then the changes."""
+
+    schema: dict
+    n_buckets: int
+    parts: list[tuple[str, int]]
 
 
 class KeyedTable:
-    """One row per value of `key`, whose columns are never null. It takes one writer at a time."""
+    """One row per value of `key`, whose columns are never null. It takes one writer at a time.
+
+    The base's files are sorted by `sort_by`, so that a filter on it skips most of their pages.
+    Beyond `max_change_sets`, the smaller change sets are merged with one another.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+        max_change_sets: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._snapshot_every = snapshot_every
-        self._changes = Versions(spark, files.join(path, "changes"))
-        self._snapshots = Versions(spark, files.join(path, "snapshots"))
-        self._schema = None
+        self._sort_by = list(sort_by or key)
+        self._max_change_sets = max_change_sets
+        self._versions = Versions(spark, files.join(path, "changes"), marker=_CONTENTS)
 
     def version(self, before: int | None = None) -> int | None:
         """The latest committed version, or the latest below `before`; None if there is none."""
-        return self._changes.latest(before)
+        return self._versions.latest(before)
 
     def has_version(self, version: int) -> bool:
         """Whether this version has been committed."""
-        return self._changes.has(version)
+        return self._versions.has(version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, by default the latest."""
-        version = self.version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been committed to the table at {self.path}.")
-        base, *later = self._parts(version)
-        rows = self._scan(base)
-        if later:
-            changes = self._scan(*later)
-            # Keys are unique in each folder, so this cannot be skewed. Spark broadcasts the changed
-            # keys while they are few, and the base is then scanned without a shuffle.
-            unchanged = rows.join(changes.select(*self.key), self.key, "anti")
-            if len(later) > 1:
-                changes = keep_last(changes, self.key, [_VERSION])
-            rows = changes.unionByName(unchanged)
-        return _live(rows)
+        return _live(self._current(self._contents(version)))
 
     def rows_for(self, chosen: Measured, version: int | None = None) -> DataFrame:
-        """The rows, as of `version`, whose key is in `chosen`. A few keys need no shuffle."""
-        keys = chosen.select(*self.key).broadcast_if_small()
-        return self.read(version).join(keys, self.key, "semi")
+        """The rows, as of `version`, whose key is in `chosen`. A few keys read few buckets."""
+        return _live(self._current(self._contents(version), chosen))
 
     def changes(self, after: int, through: int) -> DataFrame:
         """Every row that the versions above `after`, up to `through`, inserted or updated."""
-        return _live(self._scan(*self._changes.folders(range(after + 1, through + 1))))
+        folders = self._versions.folders(range(after + 1, through + 1))
+        return _live(self._scan(self._contents(through), folders))
 
-    def differences(self, version: int) -> DataFrame:
-        """The rows that `version` put in, with `sign` 1, and those it took out, with `sign` -1."""
-        written = self._scan(self._changes.folder(version))
-        added = _live(written).withColumn("sign", F.lit(1))
-        previous = self.version(before=version)
-        if previous is None:
-            return added
-        replaced = self.rows_for(measure(written.select(*self.key)), previous)
-        return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
+    def differences(self, version: int, since: int | None = None) -> DataFrame:
+        """The rows put in, with `sign` 1, and taken out, with `sign` -1, to arrive at `version`.
+
+        The starting point is the version `since`, by default the one just before.
+        """
+        since = self.version(before=version) if since is None else since
+        if since is None:
+            return self.read(version).withColumn("sign", F.lit(1))
+        folders = self._versions.folders(range(since + 1, version + 1))
+        written = self._latest(self._contents(version), folders)
+        replaced = self.rows_for(measure(written.select(*self.key)), since)
+        return (
+            _live(written)
+            .withColumn("sign", F.lit(1))
+            .unionByName(replaced.withColumn("sign", F.lit(-1)), allowMissingColumns=True)
+        )
 
     def commit(
         self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None
     ) -> int:
         """Put `rows`, one per key, in place of the stored ones; `delete_if` marks keys to remove.
 
-        A version that is already committed is left as it is, so a repeated call is harmless.
+        A new column joins the table, and is null in all other rows. A version that is already
+        committed is left as it is, so a repeated call is harmless.
         """
+        previous = self.version(before=version)
         if version is None:
-            latest = self.version()
-            version = 0 if latest is None else latest + 1
-        if not self.has_version(version):
-            self._write(rows, version, self._changes, delete_if)
-        if len(self._parts(version)) > self._snapshot_every:
-            self._write(self.read(version), version, self._snapshots)
-        return version
+            version = 0 if previous is None else previous + 1
+        if self.has_version(version):
+            return version
 
-    def _parts(self, version: int) -> list[str]:
-        """The folders that make up `version`: its last snapshot, if any, then later change sets."""
-        parts = []
-        for earlier in range(version, -1, -1):
-            if self._snapshots.has(earlier):
-                return [self._snapshots.folder(earlier), *parts]
-            parts = self._changes.folders([earlier]) + parts
-        return parts
-
-    def _write(
-        self, rows: DataFrame, version: int, place: Versions, delete_if: Column | None = None
-    ) -> None:
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
         marked = rows.withColumns({_VERSION: F.expr(f"{version:d}L"), _DELETED: deleted})
-        write_parquet(marked, place.folder(version))
-        self._schema = marked.schema
+        folder, merged = (f"{kind}/{Versions.name(version)}" for kind in ("changes", "merged"))
+        if previous is None:
+            contents = self._write_base(marked, folder)
+        else:
+            contents = self._compact(self._append(self._contents(previous), marked, folder), merged)
+        listing = json.dumps(contents._asdict()).encode()
+        files.write_bytes(self.spark, files.join(self.path, folder, _CONTENTS), listing)
+        return version
+
+    def _write_base(self, rows: DataFrame, folder: str) -> _Contents:
+        path, n_buckets = files.join(self.path, folder), shuffle_partitions(self.spark)
+        write_bucketed(rows.where(f"NOT {_DELETED}"), path, self.key, n_buckets, self._sort_by)
+        n_rows = self.spark.read.schema(rows.schema).parquet(path).count()
+        return _Contents(rows.schema.jsonValue(), n_buckets, [(folder, n_rows)])
+
+    def _append(self, contents: _Contents, rows: DataFrame, folder: str) -> _Contents:
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(contents.schema)}
+        rows = conform(rows, {**stored, **dict(rows.dtypes), **stored})
+        n_rows = write_counted(rows, files.join(self.path, folder))
+        parts = [*contents.parts, (folder, n_rows)] if n_rows else contents.parts
+        return contents._replace(schema=rows.schema.jsonValue(), parts=parts)
+
+    def _compact(self, contents: _Contents, folder: str) -> _Contents:
+        sizes = [n_rows for _, n_rows in contents.parts]
+        if sum(sizes[1:]) > _REWRITE_SHARE * sizes[0] and len(sizes) > 2:
+            return self._write_base(self._current(contents), folder)
+        if len(sizes) - 1 <= self._max_change_sets:
+            return contents
+        # A set that outweighs all later ones together is left alone, so rows are seldom rewritten.
+        first = next((i for i in range(1, len(sizes)) if sizes[i] <= sum(sizes[i + 1 :])), -2)
+        merged = self._latest(contents, self._folders(contents)[first:])
+        part = (folder, write_counted(merged, files.join(self.path, folder)))
+        return contents._replace(parts=[*contents.parts[:first], part])
+
+    def _current(self, contents: _Contents, chosen: Measured | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return only_keys_of(rows, chosen, self.key, is_unique=True) if chosen else rows
+
+        base, *later = self._folders(contents)
+        schema = StructType.fromJson(contents.schema)
+        rows = narrowed(read_bucketed(self.spark, base, schema, self.key, contents.n_buckets))
+        if not later:
+            return rows
+        changes = narrowed(self._latest(contents, later))
+        return changes.unionByName(rows.join(changes.select(*self.key), self.key, "anti"))
+
+    def _contents(self, version: int | None) -> _Contents:
+        version = self.version() if version is None else version
+        if version is None or not self.has_version(version):
+            raise FileNotFoundError(f"No such version has been committed at {self.path}.")
+        path = files.join(self._versions.folder(version), _CONTENTS)
+        return _Contents(**json.loads(files.read_bytes(self.spark, path)))
+
+    def _folders(self, contents: _Contents) -> list[str]:
+        return [files.join(self.path, folder) for folder, _ in contents.parts]
+
+    def _latest(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(contents, folders)
+        return keep_last(rows, self.key, [_VERSION]) if len(folders) > 1 else rows
 
-    def _scan(self, *folders: str) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(folders[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*folders)
+    def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(contents.schema)).parquet(*folders)
 
 
 def _live(rows: DataFrame) -> DataFrame:

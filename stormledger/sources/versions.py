@@ -1,4 +1,4 @@
-"""Numbered folders, each of which counts once Spark has marked its write as complete."""
+"""Numbered folders, each of which counts once a marker file says that it is complete."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -18,13 +18,18 @@ class Versions:
 
     spark: SparkSession
     path: str
+    marker: str = "_SUCCESS"
+
+    @staticmethod
+    def name(version: int) -> str:
+        return f"{version:010d}"
 
     def folder(self, version: int) -> str:
-        return files.join(self.path, f"{version:010d}")
+        return files.join(self.path, self.name(version))
 
     def has(self, version: int) -> bool:
         """Whether this version was written to its end."""
-        return files.is_complete(self.spark, self.folder(version))
+        return files.exists(self.spark, files.join(self.folder(version), self.marker))
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, or the highest below `before`; None if there is none."""

@@ -1,12 +1,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stormledger.settings import MAX_BROADCAST_BYTES
 from stormledger.sources.keyed_table import KeyedTable
+from stormledger.sources.scratch import measure
+from tests.work import measured_work
 
 
-def test_every_version_reads_as_its_commits_left_it(spark, frame, tmp_path):
+@pytest.mark.parametrize("n_more", [0, 100], ids=["base rewritten", "changes merged"])
+def test_every_version_reads_as_its_commits_left_it(spark, frame, tmp_path, n_more):
     commits = [{1: "a", 2: "b"}, {2: None, 3: "c"}, {}, {1: "A", 2: "again", 9: None}, {3: None}]
-    table = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=3)
+    commits[0] |= dict.fromkeys(range(100, 100 + n_more), "still")
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_change_sets=1)
     history, state = [], {}
     for changes in commits:
         table.commit(frame("k int, v string", changes.items()), delete_if=F.isnull("v"))
@@ -16,7 +21,8 @@ def test_every_version_reads_as_its_commits_left_it(spark, frame, tmp_path):
     reopened = KeyedTable(spark, str(tmp_path), ["k"])
     for version, wanted in enumerate(history):
         assert sorted(reopened.read(version).collect()) == sorted(wanted.items())
-    assert {path.split("/")[-3] for path in reopened.read(3).inputFiles()} == {"snapshots"}
+    folders = {"/".join(path.split("/")[-3:-1]) for path in reopened.read(3).inputFiles()}
+    assert folders == {"merged/0000000003", *["changes/0000000000"] * bool(n_more)}
     assert set(reopened.differences(1).collect()) == {(3, "c", 1), (2, "b", -1)}
 
 
@@ -36,3 +42,38 @@ def test_a_failed_commit_leaves_the_table_readable_and_can_be_repeated(spark, fr
 def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path), ["k"]).read()
+
+
+@pytest.fixture
+def large(spark, tmp_path, set_conf) -> KeyedTable:
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_BROADCAST_BYTES.key, 0)
+    table = KeyedTable(spark, str(tmp_path / "a table"), ["k"])
+    table.commit(spark.range(100_000).selectExpr("id AS k", "0L AS v"))
+    return table
+
+
+def test_reads_and_lookups_never_shuffle_the_base(spark, large):
+    changed = spark.range(0, 100_000, 100).selectExpr("id AS k", "1L AS v")
+    large.commit(changed)
+    with measured_work(spark) as work:
+        assert large.read().agg(F.count("*"), F.sum("v")).first() == (100_000, 1000)
+        assert large.differences(1).agg(F.count("*"), F.sum("v")).first() == (2000, 1000)
+    assert work.rows_shuffled < 5000
+    assert spark.catalog.listTables() == []
+
+
+def test_a_few_keys_read_a_small_part_of_the_base(spark, frame, large):
+    with measured_work(spark) as work:
+        assert large.rows_for(measure(frame("k bigint", [77]))).collect() == [(77, 0)]
+    assert work.rows_read < 15_000
+
+
+def test_tiny_and_empty_commits_never_rewrite_the_table(spark, frame, large):
+    with measured_work(spark) as work:
+        for key in range(20):
+            large.commit(frame("k bigint, v bigint", [(key, 1)]))
+        before = large.read().inputFiles()
+        large.commit(frame("k bigint, v bigint", []))
+    assert work.rows_written < 50 and sorted(large.read().inputFiles()) == sorted(before)
+    assert large.read().agg(F.count("*"), F.sum("v")).first() == (100_000, 20)

@@ -1,11 +1,16 @@
-from stormledger.feeds import KEY, PROJECT_AMOUNTS
+import pytest
+
+from stormledger.feeds import KEY, PROJECT_AMOUNTS, PUBLIC_ASSISTANCE
 from stormledger.plans import updates
+from stormledger.plans.cleaning import merged_disasters
 from stormledger.plans.ingestion import load_feeds
 from stormledger.queries.updates_sql import CURRENT_PROJECTS, REFRESHED_TOTALS
 from stormledger.sources.keyed_table import KeyedTable
 from stormledger.sources.tables import read_named
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
+RECORD = f"id string, {KEY} bigint, projectAmount string, lastRefresh string"
+
 
 def test_updates_can_come_in_pieces_twice_and_out_of_order(spark, odd_dir, odd_tables, workspace):
     sums = [*PROJECT_AMOUNTS, "numProjects", "touched"]
@@ -21,8 +26,8 @@ def test_updates_can_come_in_pieces_twice_and_out_of_order(spark, odd_dir, odd_t
 
     stated, _ = run_sql(CURRENT_PROJECTS, odd_dir)
     assert_matches_sql(projects.read().select(*dict(stated)), CURRENT_PROJECTS, odd_dir)
-    totals = f"SELECT * EXCLUDE (touched) FROM ({REFRESHED_TOTALS})"
-    assert_matches_sql(after.select(KEY, *sums[:-1]), totals, odd_dir)
+    assert_matches_sql(after.select(KEY, *sums), REFRESHED_TOTALS, odd_dir)
+    sums.append("original_replaced")
     assert_same_rows(after.drop(*sums).collect(), before.drop(*sums).collect())
 
     version = updates.upsert_projects(messages, workspace).version()
@@ -32,3 +37,34 @@ def test_updates_can_come_in_pieces_twice_and_out_of_order(spark, odd_dir, odd_t
     set_aside = KeyedTable(spark, workspace.quarantine("updates_without_id"), ["update_id"]).read()
     unnamed = {row["update_id"] for row in odd_tables["project_updates"] if row["id"] is None}
     assert sorted(row.update_id for row in set_aside.collect()) == sorted(unnamed) != []
+
+
+@pytest.fixture
+def three_disasters(spark, frame, odd_dir, workspace) -> list[int]:
+    """Stores tables in which the first of these has the only project, worth $10."""
+    raw = load_feeds(spark, odd_dir)
+    keys = sorted(row[KEY] for row in merged_disasters(raw).select(KEY).collect())[:3]
+    project = frame(f"row_id bigint, {RECORD}", [(1, "p", keys[0], "10", "2020-01-01")])
+    updates.store_merged({**raw, PUBLIC_ASSISTANCE: project}, workspace)
+    return keys
+
+
+def test_a_project_that_moves_twice_leaves_no_mark_in_between(
+    spark, frame, workspace, three_disasters
+):
+    first, second, third = three_disasters
+    for number, key in enumerate([second, third]):
+        move = frame(f"update_id bigint, {RECORD}", [(number, "p", key, "20", "2021-01-01")])
+        updates.upsert_projects(move, workspace)
+        table = updates.refresh_merged(spark, workspace).read()
+        marked = table.where("touched OR projectAmount > 0").select(KEY, "projectAmount", "touched")
+        assert sorted(marked.collect()) == [(first, 0, True), (key, 20, True)]
+
+
+def test_a_new_money_column_is_stored_and_totalled(spark, frame, workspace, three_disasters):
+    record = (1, "q", three_disasters[0], "5", "2021-01-01", "2.5")
+    update = frame(f"update_id bigint, {RECORD}, adminCost string", [record])
+    projects = updates.upsert_projects(update, workspace).read()
+    assert sorted(projects.select("id", "adminCost").collect()) == [("p", None), ("q", 2.5)]
+    touched = updates.refresh_merged(spark, workspace).read().where("touched")
+    assert touched.select("projectAmount", "adminCost").collect() == [(15, 2.5)]
