@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormledger.functions.names import column, quoted, sql_list, sql_text
 
@@ -69,6 +70,26 @@ def parse_integer(name: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS bigint) END")
 
 
+def parse_as(name: str, data_type: T.DataType) -> Column:
+    """The text as a value of `data_type`, under the rule above for that kind of value."""
+    match data_type:
+        case T.BooleanType():
+            value = parse_flag(name)
+        case T.IntegralType():
+            value = parse_integer(name)
+        case T.DecimalType():
+            value = F.when(parse_number(name).isNotNull(), column(name))
+        case T.FractionalType():
+            value = parse_number(name)
+        case T.TimestampNTZType() | T.DateType():
+            value = parse_timestamp(name)
+        case T.TimestampType():
+            value = F.concat(parse_timestamp(name).cast("string"), F.lit("Z"))
+        case _:
+            value = column(name)
+    return value.try_cast(data_type)
+
+
 def narrowest_type(name: str) -> Column:
     """The first of 'bigint', 'double', 'boolean' and 'string' that can hold the text, if any."""
     numeric = F.when(parse_integer(name).isNotNull(), "bigint").when(

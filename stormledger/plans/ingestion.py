@@ -11,30 +11,30 @@ from pyspark.sql import functions as F
 
 from stormledger.concurrency import for_each
 from stormledger.feeds import ROW_ID, SOURCES, WHOLE_NUMBERS
-from stormledger.functions.names import sql_list
 from stormledger.operators.casting import apply_types, parse_integers, profile_types
 from stormledger.operators.columns import drop_columns
+from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import union_all
 from stormledger.operators.rows import keep_last
 from stormledger.sources.csv_records import MalformedCsvError
 from stormledger.sources.downloads import FAILED, LANDED, Downloads
 from stormledger.sources.scratch import local_table, materialize, scratch_scope
-from stormledger.sources.tables import find_table, read_table, write_csv
+from stormledger.sources.tables import find_table, publish_csv, read_table
 from stormledger.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 STAGE = "ingestion"
 
-# An error message names at most this many sources, the known ones first. The report has them all.
-_MAX_NAMED_SOURCES = 100
+# Spark numbers the rows of a task in this many low bits of `monotonically_increasing_id`.
+_POSITION_BITS = 33
 
 
 class IngestionError(RuntimeError):
     """Raised once, after everything that could be landed has been."""
 
     def __init__(self, sources: Iterable[str], report: DataFrame):
-        self.sources = sorted(sources)
+        self.sources = sorted(map(str, sources))
         self.report = report
         super().__init__(f"Could not ingest: {', '.join(self.sources)}")
 
@@ -56,11 +56,7 @@ def run_ingestion(downloads: Downloads, workspace: Workspace, strict: bool = Tru
     """
     checked = materialize(downloads.check())
     report = checked.drop("columns")
-    outcomes = (
-        keep_last(checked, ["source", "status"], ["download_id"])
-        .orderBy(F.expr(f"source NOT IN ({sql_list(SOURCES)})"), "source")
-        .take(len(SOURCES) + _MAX_NAMED_SOURCES)
-    )
+    outcomes = keep_last(checked, ["source", "status"], ["download_id"]).collect()
     latest = {row.source: row for row in outcomes if row.status == LANDED}
     failed = {row.source: row.reason for row in outcomes if row.status == FAILED}
     for source, reason in failed.items():
@@ -68,7 +64,8 @@ def run_ingestion(downloads: Downloads, workspace: Workspace, strict: bool = Tru
 
     def land(source: str) -> int:
         chosen = latest[source]
-        write_csv(downloads.table(chosen.download_id, chosen.columns), workspace.raw_table(source))
+        table = downloads.table(chosen.download_id, chosen.columns)
+        publish_csv(table, workspace.raw_table(source), workspace.superseded(source))
         return chosen.n_rows
 
     unwritten = latest.keys() - _land_each(checked.sparkSession, latest, land).keys()
@@ -143,10 +140,22 @@ def load_raw(spark: SparkSession, folder: str) -> TypedFeeds:
 
 
 def with_row_order(table: DataFrame) -> DataFrame:
-    """Give a freshly read table a `row_id` that rises through each file, unless it has one."""
+    """Give a freshly read table a `row_id`, unless it has one: by file path, then by position.
+
+    A CSV file must have been read whole by one task, as `read_table` does.
+    """
     if ROW_ID in table.columns:
         return table
-    return table.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+    paths = sorted(table.inputFiles())
+    position = f"monotonically_increasing_id() % {1 << _POSITION_BITS}"
+    if paths and "row_index" in table.select("_metadata.*").columns:
+        position = "_metadata.row_index"
+    placed = table.selectExpr(f"{position} AS {ROW_ID}", "*", "input_file_name() AS _file")
+    if len(paths) < 2:
+        return placed.drop("_file")
+    ranks = local_table(table.sparkSession, enumerate(paths), "_rank bigint, _file string")
+    row_id = F.expr(f"shiftleft(_rank, {_POSITION_BITS}) + {ROW_ID}")
+    return join_lookup(placed, ranks, ["_file"]).withColumn(ROW_ID, row_id).drop("_file", "_rank")
 
 
 def with_typed_keys(table: DataFrame) -> DataFrame:
@@ -166,7 +175,7 @@ def _land_each(spark: SparkSession, sources: Iterable[str], land: Callable) -> d
     def attempt(source: str):
         try:
             result = land(source)
-        except (PySparkException, Py4JJavaError, MalformedCsvError, IngestionError):
+        except (PySparkException, Py4JJavaError, OSError, MalformedCsvError, IngestionError):
             logger.exception("Could not land %s", source)
             return None
         logger.info("Landed %s", source)

@@ -1,6 +1,7 @@
 """Queries that start from the downloaded CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stormledger.feeds import DECLARATIONS, FEED_COLUMNS, PUBLIC_ASSISTANCE, STREAM_SCHEMAS
 from stormledger.operators.columns import conform
@@ -28,8 +29,9 @@ def ingest_one_source(
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the declarations and read them under their stated schema, with no inference pass."""
-    types = {field.name: field.dataType.simpleString() for field in STREAM_SCHEMAS[DECLARATIONS]}
-    return conform(ingestion.with_typed_keys(_land(spark, data_dir, DECLARATIONS)), types)
+    schema = STREAM_SCHEMAS[DECLARATIONS]
+    landed = ingestion.with_row_order(_land(spark, data_dir, DECLARATIONS, schema))
+    return conform(landed, {field.name: field.dataType.simpleString() for field in schema})
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,11 @@ def header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.header_changes(Downloads.read(spark, data_dir))
 
 
-def _land(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def _land(
+    spark: SparkSession, data_dir: str, source: str, schema: StructType | None = None
+) -> DataFrame:
     """The source as read back from the raw zone; no rows if none of its downloads is sound."""
     workspace = inputs.new_workspace(spark)
     ingestion.ingest_source(Downloads.read(spark, data_dir), source, workspace, strict=False)
     path = workspace.raw_table(source)
-    return read_csv(spark, path) if files.exists(spark, path) else spark.range(0).drop("id")
+    return read_csv(spark, path, schema) if files.exists(spark, path) else spark.range(0).drop("id")

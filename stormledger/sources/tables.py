@@ -1,11 +1,14 @@
 """CSV and Parquet tables."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormledger.functions.csv_text import null_if_missing
-from stormledger.functions.names import column
+from stormledger.functions.parsing import parse_as
 from stormledger.sources import files
 
 # By default Spark escapes quotes with a backslash, trims text and drops quoted NUL characters.
@@ -34,14 +37,18 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV as text, with missing-value tokens as null.
 
-    Columns that `schema` names are cast to its types; `infer_types` finds types without one. A
-    file whose fields hold no line breaks can be split among tasks with `multiline=False`.
+    Columns that `schema` names are parsed as its types, by the rules of `functions.parsing`;
+    `infer_types` finds types without one. The files of a folder must agree in their headers, or
+    reading them fails. A file whose fields hold no line breaks can be split among tasks with
+    `multiline=False`.
     """
-    text = spark.read.options(**_CSV_DIALECT, multiLine=multiline).csv(path)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline)
+    text = reader.csv(path)
+    if len(text.inputFiles()) > 1:
+        text = reader.csv(path, text.schema, enforceSchema=False)
     table = text.withColumns({name: null_if_missing(name) for name in text.columns})
-    if schema is None:
-        return table
-    return table.withColumns({f.name: column(f.name).try_cast(f.dataType) for f in schema})
+    stated = [field for field in schema or () if field.name in table.columns]
+    return table.withColumns({field.name: parse_as(field.name, field.dataType) for field in stated})
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -55,6 +62,21 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def publish_csv(df: DataFrame, path: str, archive: str) -> str:
+    """Like `write_csv`, but `path` is replaced only by a complete table.
+
+    The new copy is written in a dated folder under `archive` and then trades places with the old
+    one, which stays there.
+    """
+    spark = df.sparkSession
+    folder = files.join(archive, f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}")
+    written = write_csv(df, files.join(folder, "incoming.csv"))
+    if files.exists(spark, path):
+        files.move(spark, path, files.join(folder, "replaced.csv"))
+    files.move(spark, written, path)
+    return path
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite `path` with Snappy Parquet and return it."""
     df.write.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")

@@ -44,6 +44,10 @@ class Workspace:
     def raw_table(self, source: str) -> str:
         return files.join(self.raw, f"{source}.csv")
 
+    def superseded(self, source: str) -> str:
+        """Where the earlier landed copies of a source are kept."""
+        return self.path("superseded", source)
+
     def processed_table(self, name: str) -> str:
         return files.join(self.processed, f"{name}.parquet")
 

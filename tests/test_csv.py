@@ -5,6 +5,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from stormledger.functions.csv_text import (
     MISSING_TOKENS,
@@ -17,6 +18,7 @@ from stormledger.sources.downloads import unique_names
 from stormledger.sources.tables import (
     MissingInputError,
     find_table,
+    publish_csv,
     read_csv,
     write_csv,
     write_parquet,
@@ -112,3 +114,32 @@ def test_the_folder_that_a_failed_write_leaves_is_no_table(spark, tmp_path):
 def test_header_names_are_made_unique():
     names = unique_names(["id", "ID", "", "row_id", "id"], reserved=["row_id"])
     assert names == ["id", "ID.1", "Unnamed: 2", "row_id.1", "id.2"]
+
+
+def test_a_stated_schema_follows_the_parsing_rules(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("t,f,x,k\n2015-03-31T22:00:00-05:00,TRUE,1.5e1,7\n2019,yes,12d,1.5\n")
+    schema = StructType.fromDDL("t timestamp_ntz, f boolean, x double, k int, absent int")
+    assert read_csv(spark, str(path), schema).collect() == [
+        (datetime(2015, 4, 1, 3), True, 15.0, 7),
+        (None, None, None, None),
+    ]
+
+
+def test_files_whose_headers_differ_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("disasterNumber,projectAmount\n2,222\n")
+    (tmp_path / "b.csv").write_text("projectAmount,disasterNumber\n111,1\n")
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).select("disasterNumber").collect()
+
+
+def test_a_failed_write_leaves_the_published_copy(spark, frame, tmp_path):
+    path, archive = str(tmp_path / "raw" / "t.csv"), tmp_path / "archive"
+    for value in ("older", "old"):
+        publish_csv(frame("x string", [value]), path, str(archive))
+    with pytest.raises(Exception, match="planned failure"):
+        failing = spark.range(1).where("raise_error('planned failure') IS NULL")
+        publish_csv(failing, path, str(archive))
+    assert read_csv(spark, path).collect() == [("old",)]
+    (replaced,) = archive.glob("*/replaced.csv")
+    assert read_csv(spark, str(replaced)).collect() == [("older",)]

@@ -2,6 +2,7 @@ import csv
 import io
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, PUBLIC_ASSISTANCE, SOURCES
@@ -128,3 +129,23 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(downloads, workspace, mon
 def test_a_source_without_any_landed_copy_stops_the_run(downloads, workspace):
     with pytest.raises(IngestionError, match="ingest: public_assistance$"):
         end_to_end.run_end_to_end(only(downloads, "download_id NOT IN (2, 5)"), workspace)
+
+
+def test_every_failed_source_is_named(frame, downloads, workspace):
+    names = [f"unknown {number:03}" for number in range(150)]
+    schema = "download_id bigint, source string, http_status int, header string"
+    log = frame(schema, [(1000 + number, name, 200, "a") for number, name in enumerate(names)])
+    with pytest.raises(IngestionError) as raised:
+        ingestion.run_ingestion(Downloads(log, downloads.records), workspace)
+    assert raised.value.sources == names
+
+
+@pytest.mark.parametrize("extension", ["csv", "parquet"])
+def test_row_order_follows_file_names_whatever_their_sizes(spark, tmp_path, extension):
+    folder = tmp_path / "my feeds" / f"{DISASTER_SUMMARIES}.{extension}"
+    folder.mkdir(parents=True)
+    for number, keys in enumerate([range(3), range(3, 900), range(900, 950)]):
+        write = getattr(pd.DataFrame({"disasterNumber": keys}), f"to_{extension}")
+        write(folder / f"part {number} é%.{extension}", index=False)
+    table = ingestion.load_feed(spark, str(folder.parent), DISASTER_SUMMARIES)
+    assert [key for _, key in sorted(table.collect())] == list(range(950))
