@@ -20,11 +20,14 @@ from stormledger.streaming.runner import StreamJob, commit_batch, start_stream
 
 
 def stream_collapse_declarations(
-    declarations: DataFrame, folder: str, interval: str | None = None
+    declarations: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    flag_words: cleaning.FlagWords = cleaning.FlagWords(),
 ) -> StreamJob:
     """Keep one current row per disaster while its area rows and amendments arrive in any order."""
     table = KeyedTable(declarations.sparkSession, files.join(folder, "disasters"), [KEY])
-    disasters = cleaning.clean_declarations(declarations)
+    disasters = cleaning.clean_declarations(flag_words.translate(declarations))
     query = start_stream(disasters, folder, partial(commit_batch, table), interval)
     return StreamJob(query, table.read)
 
@@ -35,6 +38,7 @@ def stream_cleaning(
     summaries: DataFrame,
     folder: str,
     interval: str | None = None,
+    flag_words: cleaning.FlagWords = cleaning.FlagWords(),
 ) -> StreamJob:
     """Keep the merged table current while all three feeds arrive as streams.
 
@@ -51,7 +55,8 @@ def stream_cleaning(
     project_rows = cleaning.typed_projects(projects.where(cleaning.HAS_KEY)).select(
         KEY, "pwNumber", *cleaning.project_money_names(projects)
     )
-    declaration_rows = cleaning.typed_declarations(declarations.where(cleaning.HAS_KEY))
+    declared = flag_words.translate(declarations).where(cleaning.HAS_KEY)
+    declaration_rows = cleaning.typed_declarations(declared)
     rows = union_all([declaration_rows, summary_rows, project_rows])
     aggregates = {
         **cleaning.declaration_aggregates(),

@@ -1,32 +1,36 @@
 """Landing CSV records as they arrive. A malformed record is quarantined; its download goes on."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.concurrency import for_each
 from stormledger.feeds import FEED_COLUMNS, KEY, SOURCES
 from stormledger.functions.csv_text import MISSING_TOKENS, count_fields, split_fields, value_at
 from stormledger.functions.names import sql_list
 from stormledger.operators.joins import join_lookup
-from stormledger.operators.reshape import union_all
 from stormledger.sources import files
 from stormledger.sources.downloads import download_fault, record_fault, with_header_columns
 from stormledger.sources.scratch import measure
-from stormledger.sources.tables import save_table, write_parquet
+from stormledger.sources.tables import write_parquet
 from stormledger.sources.versions import Versions
 from stormledger.streaming.runner import StreamJob, start_stream
 
 QUARANTINE = "quarantine"
 OTHER_SOURCES = "other_sources"
 
+_SKIPPED = "skipped"
+_RECORDS = "records"
 _COUNTS = "counts"
 _COUNTERS = ("n_landed", "n_quarantined", "n_skipped", "n_without_key")
 
 # The columns of each landed table. Fields under any other header name go into its map `extra`, so
 # a table keeps one schema however the headers drift, and still loses nothing.
 _LAYOUTS = {**FEED_COLUMNS, OTHER_SOURCES: (KEY,)}
+_FIELDS = list(dict.fromkeys(name for layout in _LAYOUTS.values() for name in layout))
+_ORIGIN = ("download_id", "record_id", "source")
+_STORED = f"""
+    download_id bigint, record_id bigint, source string,
+    {", ".join(f"{name} string" for name in _FIELDS)},
+    extra map<string, string>, reason string, csv_text string, destination string"""
 
 
 def stream_ingest_records(
@@ -34,7 +38,8 @@ def stream_ingest_records(
 ) -> StreamJob:
     """Append each record to its source's table or to the quarantine; see `read_ingested`.
 
-    The job's result counts the landed, quarantined and empty records of each download.
+    A batch is read once, and written partitioned by those tables. The job's result counts the
+    landed, quarantined and empty records of each download.
     """
     spark = records.sparkSession
     downloads = measure(_download_layouts(download_log))
@@ -43,32 +48,32 @@ def stream_ingest_records(
         counts = _batches(spark, folder, _COUNTS)
         if counts.has(batch_id):
             return
-        judged = (
-            join_lookup(batch.where("csv_text != ''"), downloads, ["download_id"])
-            .withColumn("n_fields", count_fields("csv_text"))
-            .selectExpr("*", "fault IS NULL AND n_fields <= array_size(columns) AS is_sound")
-        )
-
-        def append(name: str) -> DataFrame:
-            rows = _quarantined(judged) if name == QUARANTINE else _landed(judged, name)
-            return save_table(rows, _batches(spark, folder, name).folder(batch_id))
-
-        written = for_each(spark, [*_LAYOUTS, QUARANTINE], append)
-        # The counts come from the written files and go last: they commit the batch in all tables.
-        write_parquet(_count_records(batch, written), counts.folder(batch_id))
+        routed = _route(join_lookup(batch, downloads, ["download_id"]))
+        path = _batches(spark, folder, _RECORDS).folder(batch_id)
+        written = spark.read.schema(_STORED).parquet(write_parquet(routed, path, ["destination"]))
+        # The counts come from the written files and go last: they commit the batch.
+        write_parquet(_count_records(written), counts.folder(batch_id))
 
     def total_counts() -> DataFrame:
-        return _add_counts(read_ingested(spark, folder, _COUNTS))
+        counts = spark.read.parquet(*_committed(spark, folder, _COUNTS))
+        return counts.groupBy("download_id").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
 
     return StreamJob(start_stream(records, folder, on_batch, interval), total_counts)
 
 
 def read_ingested(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The committed batches of a source's table, of `OTHER_SOURCES` or of the `QUARANTINE`."""
-    committed = _batches(spark, folder, _COUNTS).latest()
-    if committed is None:
+    columns = ("reason", "csv_text") if name == QUARANTINE else (*_LAYOUTS[name], "extra")
+    parts = (f"{batch}/destination={name}" for batch in _committed(spark, folder, _RECORDS))
+    found = [part for part in parts if files.exists(spark, part)]
+    return spark.read.schema(_STORED).parquet(*found).select(*_ORIGIN, *columns)
+
+
+def _committed(spark: SparkSession, folder: str, name: str) -> list[str]:
+    latest = _batches(spark, folder, _COUNTS).latest()
+    if latest is None:
         raise FileNotFoundError(f"No batch has been ingested into {folder} yet.")
-    return spark.read.parquet(*_batches(spark, folder, name).folders(range(committed + 1)))
+    return _batches(spark, folder, name).folders(range(latest + 1))
 
 
 def _batches(spark: SparkSession, folder: str, name: str) -> Versions:
@@ -92,49 +97,49 @@ def _download_layouts(log: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"""transform(CASE destination {standard} END,
-                          name -> int(array_position(columns, name)) - 1) AS positions""",
+            f"""transform(array({sql_list(_FIELDS)}),
+                          name -> if(array_contains(CASE destination {standard} END, name),
+                                     int(array_position(columns, name)) - 1, -1)) AS positions""",
         )
         .selectExpr("*", "array_except(sequence(0, array_size(columns) - 1), positions) AS others")
     )
 
 
-def _landed(judged: DataFrame, name: str) -> DataFrame:
-    """The sound records that belong in the table `name`, in its layout."""
+def _route(records: DataFrame) -> DataFrame:
+    """Each record with its `destination`: parsed if it is sound, and else with its `reason`."""
+    of_download = F.expr("if(destination IS NULL, 'unknown_download', fault)")
+    destination = f"""
+        CASE WHEN nvl(csv_text, '') = '' THEN '{_SKIPPED}'
+             WHEN is_sound THEN destination
+             ELSE '{QUARANTINE}'
+        END"""
     # A repeated header name gets its position appended, as map keys must differ.
     label = "if(array_position(columns, columns[i]) = i + 1, columns[i], columns[i] || '#' || i)"
     others = F.expr(f"map_from_entries(transform(others, i -> struct({label}, get(fields, i))))")
     extra = F.transform_values(others, lambda _, text: F.when(~text.isin(*MISSING_TOKENS), text))
-    standard = [
-        value_at("fields", f"positions[{index}]").alias(header)
-        for index, header in enumerate(_LAYOUTS[name])
-    ]
+    is_sound = F.col("is_sound")
     return (
-        judged.where(f"destination = '{name}' AND is_sound IS TRUE")
-        .withColumn("fields", split_fields("csv_text"))
-        .select("download_id", "record_id", "source", *standard, extra.alias("extra"))
+        records.withColumn("n_fields", count_fields("csv_text"))
+        .selectExpr("*", "(fault IS NULL AND n_fields <= array_size(columns)) IS TRUE AS is_sound")
+        .withColumn("fields", F.when(is_sound, split_fields("csv_text")))
+        .select(
+            *_ORIGIN,
+            *(value_at("fields", f"positions[{i}]").alias(name) for i, name in enumerate(_FIELDS)),
+            F.when(is_sound, extra).alias("extra"),
+            F.when(~is_sound, F.coalesce(of_download, record_fault())).alias("reason"),
+            F.when(~is_sound, F.col("csv_text")).alias("csv_text"),
+            F.expr(f"{destination} AS destination"),
+        )
     )
 
 
-def _quarantined(judged: DataFrame) -> DataFrame:
-    """The other records, unparsed and with the `reason` why they cannot be read."""
-    of_download = F.expr("if(destination IS NULL, 'unknown_download', fault)")
-    faulty = judged.where("is_sound IS NOT TRUE")
-    faulty = faulty.withColumn("reason", F.coalesce(of_download, record_fault()))
-    return faulty.select("download_id", "record_id", "source", "reason", "csv_text")
-
-
-def _count_records(batch: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
-    """The `_COUNTERS` of one batch, given what it has written to each table."""
-    is_landed = ("1 AS n_landed", f"int({KEY} IS NULL) AS n_without_key")
-    marks = [
-        *(written[name].selectExpr("download_id", *is_landed) for name in _LAYOUTS),
-        written[QUARANTINE].selectExpr("download_id", "1 AS n_quarantined"),
-        batch.where("csv_text = ''").selectExpr("download_id", "1 AS n_skipped"),
-    ]
-    return _add_counts(union_all(marks))
-
-
-def _add_counts(counts: DataFrame) -> DataFrame:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS]
-    return counts.groupBy("download_id").agg(*sums)
+def _count_records(written: DataFrame) -> DataFrame:
+    is_landed = f"destination NOT IN ('{QUARANTINE}', '{_SKIPPED}')"
+    conditions = (
+        is_landed,
+        f"destination = '{QUARANTINE}'",
+        f"destination = '{_SKIPPED}'",
+        f"{is_landed} AND {KEY} IS NULL",
+    )
+    counts = [F.expr(f"count_if({condition})") for condition in conditions]
+    return written.groupBy("download_id").agg(*counts).toDF("download_id", *_COUNTERS)

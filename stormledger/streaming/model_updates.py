@@ -7,16 +7,20 @@ from stormledger.functions.numeric import log1p_clipped
 from stormledger.models.linear import LABEL, Design, read_terms
 from stormledger.models.normal_equations import NormalEquations, moment_sums
 from stormledger.operators.casting import flags_to_int
-from stormledger.operators.joins import join_lookup
 from stormledger.operators.rows import drop_null_rows, filter_flag_true, keep_first
 from stormledger.plans import cleaning
 from stormledger.plans.features import add_date_features
 from stormledger.plans.forecasting import PROGRAM_FLAGS
 from stormledger.sources import files
 from stormledger.sources.keyed_table import KeyedTable
-from stormledger.sources.scratch import stage
 from stormledger.sources.versions import Versions
-from stormledger.streaming.runner import StreamJob, add_batch, commit_batch, start_stream
+from stormledger.streaming.runner import (
+    StreamJob,
+    add_batch,
+    commit_batch,
+    fixed_lookup,
+    start_stream,
+)
 
 STREAM_DESIGN = Design(
     numbers=(*PROGRAM_FLAGS, "declaration_year", "incident_duration_days", "days_to_declaration")
@@ -43,13 +47,13 @@ def stream_model_updates(
     assisted = cleaning.post_merge_clean(filter_flag_true(disasters, cleaning.PA_DECLARED))
     described = flags_to_int(add_date_features(assisted), PROGRAM_FLAGS)
     numbers = STREAM_DESIGN.numbers
-    predictors = stage(drop_null_rows(described.select(KEY, *numbers), numbers))
+    attach_predictors = fixed_lookup(drop_null_rows(described.select(KEY, *numbers), numbers))
     values = [*(f"({name} - {start!r}D)" for name, start in _ORIGIN.items()), LABEL]
     moments = moment_sums(values, weight="sign")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         commit_batch(labels, changed, batch_id)
-        examples = join_lookup(labels.differences(batch_id), predictors, [KEY], "inner")
+        examples = attach_predictors(labels.differences(batch_id))
         increments = examples.agg(*moments).selectExpr("0 AS model", "*")
         add_batch(sums, increments, batch_id)
         if not models.has(batch_id):

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.feeds import STREAM_SCHEMAS
+from stormledger.feeds import KEY, STREAM_SCHEMAS
 from stormledger.functions.names import quoted
 from stormledger.sources import files
 from stormledger.sources.keyed_table import KeyedTable
-from stormledger.sources.scratch import scratch_scope
+from stormledger.sources.scratch import scratch_folder, scratch_scope, stage
 
 # State grows with the number of keys, so by default it is kept on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -111,6 +111,22 @@ def add_batch(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     commit_batch(table, increments, batch_id)
 
 
+def fixed_lookup(disasters: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that inner-joins a batch, with few rows per disaster, to this fixed table.
+
+    The table is stored once, bucketed by disaster. No batch shuffles or broadcasts all of it, and
+    a small batch reads only the buckets that it needs.
+    """
+    table = KeyedTable(disasters.sparkSession, scratch_folder(disasters.sparkSession), [KEY])
+    table.commit(disasters)
+
+    def attach(batch: DataFrame) -> DataFrame:
+        rows = stage(batch)
+        return rows.frame.join(table.rows_for(rows), KEY)
+
+    return attach
+
+
 @contextmanager
 def _defaults_applied(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks. A stream copies them when it starts."""

@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from stormledger.feeds import KEY
 from stormledger.functions.text import normalize_category
 from stormledger.operators.casting import parse_timestamps
-from stormledger.operators.joins import join_lookup, only_keys_of
+from stormledger.operators.joins import only_keys_of
 from stormledger.operators.rows import filter_flag_true, keep_last
 from stormledger.plans import cleaning
 from stormledger.plans.updates import PRECEDENCE, PROJECT_ID, project_versions
 from stormledger.sources import files
 from stormledger.sources.keyed_table import KeyedTable
 from stormledger.sources.scratch import stage
-from stormledger.streaming.runner import StreamJob, add_batch, commit_batch, start_stream
+from stormledger.streaming.runner import (
+    StreamJob,
+    add_batch,
+    commit_batch,
+    fixed_lookup,
+    start_stream,
+)
 
 # A change that reaches us later than this after it was made counts as late.
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -28,7 +34,7 @@ def stream_revised_totals(
     the old amounts instead would leave rounding residue behind.
     """
     spark = updates.sparkSession
-    projects = KeyedTable(spark, files.join(folder, "projects"), [PROJECT_ID])
+    projects = KeyedTable(spark, files.join(folder, "projects"), [PROJECT_ID], sort_by=[KEY])
     totals = KeyedTable(spark, files.join(folder, "totals"), [KEY])
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
@@ -87,7 +93,7 @@ def stream_yearly_obligations(
     """
     cell, amounts = ["declaration_year", "incidentType"], ["projectAmount", "totalObligated"]
     totals = KeyedTable(projects.sparkSession, files.join(folder, "totals"), cell)
-    cells = stage(
+    attach_cells = fixed_lookup(
         filter_flag_true(disasters, cleaning.PA_DECLARED)
         .where("declarationDate IS NOT NULL")
         .select(KEY, F.year("declarationDate"), normalize_category("incidentType"))
@@ -95,7 +101,7 @@ def stream_yearly_obligations(
     )
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        placed = join_lookup(cleaning.clean_public_assistance(rows), cells, [KEY], "inner")
+        placed = attach_cells(cleaning.clean_public_assistance(rows))
         sums = [F.sum(name).alias(name) for name in ("numProjects", *amounts)]
         add_batch(totals, placed.groupBy(*cell).agg(*sums), batch_id)
 

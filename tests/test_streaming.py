@@ -8,15 +8,25 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, KEY, PUBLIC_ASSISTANCE, SOURCES
+from stormledger.feeds import (
+    DECLARATIONS,
+    DISASTER_SUMMARIES,
+    KEY,
+    PUBLIC_ASSISTANCE,
+    SOURCES,
+    STREAM_SCHEMAS,
+)
+from stormledger.operators.columns import conform
 from stormledger.plans.cleaning import clean_declarations
 from stormledger.queries import cleaning_sql, ingestion_sql, streams_sql
+from stormledger.settings import MAX_BROADCAST_BYTES
 from stormledger.sources.scratch import stage
 from stormledger.sources.tables import read_named
 from stormledger.streaming import cleaning, ingestion, model_updates, runner, totals
 from tests.comparison import assert_matches_sql
 from tests.least_squares import COST_EXAMPLES, assert_least_squares, examples_from
 from tests.odd_tables import write_rows
+from tests.work import measured_work
 
 N_BATCHES = 3
 
@@ -161,3 +171,48 @@ def test_late_rows_add_correct_and_remove_a_disaster(spark, tmp_path):
     assert table() == [(300, 5)]
     arrive(DECLARATIONS, 2, declarationDate="2020-01-01", paProgramDeclared="False")
     assert table() == []
+
+
+def test_ingestion_reads_each_record_once(spark, odd_dir, odd_tables, tmp_path):
+    records = runner.read_stream(spark, odd_dir, "download_records")
+    log = read_named(spark, odd_dir, "downloads")
+    job = ingestion.stream_ingest_records(records, log, str(tmp_path))
+    job.result()
+    assert job.query.lastProgress.numInputRows == len(odd_tables["download_records"])
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "n_fixed"),
+    [
+        (totals.stream_revised_totals, "project_updates", 0),
+        (totals.stream_yearly_obligations, PUBLIC_ASSISTANCE, 1),
+        (model_updates.stream_model_updates, DISASTER_SUMMARIES, 1),
+    ],
+)
+def test_a_small_batch_shuffles_no_stored_table(spark, tmp_path, set_conf, start, name, n_fixed):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_BROADCAST_BYTES.key, 20_000)
+
+    def numbered(feed: str, n_rows: int):
+        rows = spark.range(0, n_rows, 1, 1).selectExpr(
+            *(f"id AS {number}" for number in ("id", "row_id", "update_id", "pwNumber", KEY)),
+            *(f"'2020-01-01' AS {day}" for day in ("declarationDate", "incidentBeginDate")),
+            "'True' AS paProgramDeclared",
+        )
+        return conform(rows, {f.name: f.dataType.simpleString() for f in STREAM_SCHEMAS[feed]})
+
+    def deliver(n_rows: int) -> None:
+        numbered(name, n_rows).write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
+
+    deliver(30_000)
+    fixed = [clean_declarations(numbered(DECLARATIONS, 30_000))] * n_fixed
+    arriving = runner.read_stream(spark, str(tmp_path), name)
+    query = start(arriving, *fixed, str(tmp_path / "job"), "100 milliseconds").query
+    try:
+        query.processAllAvailable()
+        with measured_work(spark) as work:
+            deliver(300)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 300 <= work.rows_shuffled < 4000
