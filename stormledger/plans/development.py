@@ -3,6 +3,10 @@
 Only positive obligations count here, and only if both they and their disaster are dated.
 """
 
+import calendar
+import statistics
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from stormledger.operators.joins import join_lookup
 from stormledger.plans.cleaning import typed_projects
 from stormledger.sources.scratch import materialize, stage
 
+_MAX_SILENT_MONTHS = 12
+
 
 def obligation_pace(projects: DataFrame, merged: DataFrame) -> DataFrame:
     """How fast money is committed: obligations per incident type and year since declaration.
@@ -35,26 +41,42 @@ def obligation_pace(projects: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def final_cost_estimates(
-    projects: DataFrame, merged: DataFrame, as_of: int | None = None
+    projects: DataFrame, merged: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """Each funded disaster's obligations to the end of the year `as_of`, and their expected total.
+    """Each funded disaster's obligations to the `valuation_date`, and their expected total.
 
     This is the chain-ladder method of loss reserving: a disaster of a given age is expected to
-    grow as the older ones did from that age on. `as_of` defaults to the last year in the data.
+    grow as the older ones did from that age on. Ages count whole years back from the valuation
+    date, so a part of a calendar year is never compared with a full one.
+
+    That date is the last end of a month on or before `as_of`. By default it ends the last month
+    with a normal number of obligations, which a stray date cannot move. Money dated after it
+    changes no estimate, and is reported as `obligated_later`.
     """
-    yearly = materialize(_yearly_obligations(projects, merged))
+    monthly = materialize(_monthly_obligations(projects, merged))
     if as_of is None:
-        as_of = yearly.agg(F.max("year")).first()[0] or 0
-    known = yearly.where(F.col("year") <= as_of).withColumn(
-        "age", as_of - F.col("declaration_year")
+        valued = _last_busy_month(monthly)
+    else:
+        is_month_end = as_of.day == calendar.monthrange(as_of.year, as_of.month)[1]
+        valued = as_of.year * 12 + as_of.month - (1 if is_month_end else 2)
+    aged = monthly.selectExpr(
+        "*",
+        f"int(floor(({valued} - declaration_month) / 12)) AS age",
+        f"int(floor(({valued} - month) / 12)) AS years_ago",
     )
-    to_date = known.groupBy(KEY, "declaration_year", "age").agg(
-        F.sum("obligated").alias("obligated_to_date")
+    totals = aged.groupBy(KEY, "declaration_year", "age").agg(
+        F.expr("sum(if(years_ago >= 0, obligated, 0)) AS obligated_to_date"),
+        F.expr("sum(if(years_ago < 0, obligated, 0)) AS obligated_later"),
     )
-    return (
-        join_lookup(to_date, stage(_development_factors(known)), ["age"])
-        .withColumn("expected_total", F.col("obligated_to_date") * F.col("development_factor"))
-        .drop("age")
+    factors = stage(_development_factors(aged.where("years_ago >= 0")))
+    return join_lookup(totals, factors, ["age"]).selectExpr(
+        KEY,
+        "declaration_year",
+        "obligated_to_date",
+        "development_factor",
+        "obligated_to_date * development_factor AS expected_total",
+        "obligated_later",
+        f"last_day(make_date({valued // 12}, {valued % 12 + 1}, 1)) AS valuation_date",
     )
 
 
@@ -63,31 +85,56 @@ def _obligations(projects: DataFrame) -> DataFrame:
     return typed.select(KEY, "totalObligated", "lastObligationDate")
 
 
-def _yearly_obligations(projects: DataFrame, merged: DataFrame) -> DataFrame:
-    """`obligated` per disaster and calendar `year`; money from before its declaration counts then.
+def _monthly_obligations(projects: DataFrame, merged: DataFrame) -> DataFrame:
+    """Totals per disaster and `month`. Money from before its declaration counts in that month.
 
-    Summing first leaves a disaster at most one row per year, so the join sees no hot key.
+    Summing first leaves a disaster at most one row per month, so the join sees no hot key.
     """
-    declared = merged.where("declarationDate IS NOT NULL").select(
-        KEY, F.year("declarationDate").alias("declaration_year")
+
+    def month_number(name: str) -> str:
+        return f"year({name}) * 12 + month({name}) - 1"
+
+    declared = merged.where("declarationDate IS NOT NULL").selectExpr(
+        KEY,
+        "year(declarationDate) AS declaration_year",
+        f"{month_number('declarationDate')} AS declaration_month",
     )
+    month = F.expr(f"if(totalObligated > 0, {month_number('lastObligationDate')}, NULL) AS month")
     return (
         _obligations(projects)
-        .groupBy(KEY, F.expr("if(totalObligated > 0, year(lastObligationDate), NULL) AS year"))
-        .agg(F.sum("totalObligated").alias("obligated"))
-        .where("year IS NOT NULL")
+        .groupBy(KEY, month)
+        .agg(F.sum("totalObligated").alias("obligated"), F.count("*").alias("n_rows"))
+        .where("month IS NOT NULL")
         .join(declared, KEY)
-        .withColumn("year", F.greatest("year", "declaration_year"))
+        .withColumn("month", F.greatest("month", "declaration_month"))
     )
 
 
+def _last_busy_month(monthly: DataFrame) -> int:
+    """The last month with over a third of the usual activity that no long silence cuts off.
+
+    The calendar bounds the counts that are collected.
+    """
+    counts = dict(sorted(monthly.groupBy("month").agg(F.sum("n_rows")).collect()))
+    if not counts:
+        return 12
+    usual = statistics.median(counts.values())
+    busy = [month for month, count in counts.items() if 3 * count > usual]
+    last, *later = busy[(len(busy) - 1) // 2 :]
+    for month in later:
+        if month - last > _MAX_SILENT_MONTHS:
+            break
+        last = month
+    return last
+
+
 def _development_factors(known: DataFrame) -> DataFrame:
     """For each `age` in years, how many times over the obligations have grown from then on.
 
     After the first aggregation the calendar bounds the rows, whatever the number of disasters.
     """
     triangle = known.groupBy(
-        F.col("age").alias("age_now"), F.expr("year - declaration_year AS age_then")
+        F.col("age").alias("age_now"), F.expr("age - years_ago AS age_then")
     ).agg(F.sum("obligated").alias("obligated"))
     # Growth into an age is measured on the disasters that have reached it, and on no others.
     growth = F.expr("sum(obligated) / sum(obligated) FILTER (WHERE age_then < age) AS growth")

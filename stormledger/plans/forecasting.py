@@ -14,13 +14,11 @@ from stormledger import feeds
 from stormledger.feeds import KEY, ROW_ID, TARGET
 from stormledger.functions.names import quoted, sql_list, sql_text
 from stormledger.functions.numeric import expm1_clipped, log1p_clipped
-from stormledger.functions.text import normalize_category
 from stormledger.models.linear import LABEL, PREDICTED, Design, LinearModel, read_terms
 from stormledger.models.metrics import regression_metrics
 from stormledger.models.training import fit
 from stormledger.operators.casting import flags_to_int
 from stormledger.operators.missing import fill_numbers
-from stormledger.operators.quantiles import column_quantiles
 from stormledger.operators.rows import train_test_split
 from stormledger.plans.features import (
     DATE_FEATURES,
@@ -28,7 +26,7 @@ from stormledger.plans.features import (
     attach_state_indicators,
     load_merged,
 )
-from stormledger.plans.reports import save_figures, write_reports
+from stormledger.plans.reports import save_figures
 from stormledger.sources.scratch import materialize
 from stormledger.sources.tables import save_table
 from stormledger.sources.workspace import Workspace
@@ -59,9 +57,8 @@ SCENARIOS = {
 }
 
 IN_TRAINING = "split = 'train'"
-_HAS_COST = f"{TARGET} > 0"
-_IS_PENDING = f"{TARGET} = 0"
-_ERROR = f"{LABEL} - {PREDICTED}"
+HAS_COST = f"{TARGET} > 0"
+IS_PENDING = f"{TARGET} = 0"
 
 
 @dataclass(frozen=True)
@@ -76,9 +73,7 @@ def cost_examples(
     merged: DataFrame, design: Design = COST_DESIGN, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Each disaster's predictors, cost, `label`, `split` and `keep` columns, computed once."""
-    rows = flags_to_int(add_date_features(merged), PROGRAM_FLAGS)
-    rows = rows.select(KEY, *keep, *design.predictors, TARGET, log1p_clipped(TARGET).alias(LABEL))
-    return materialize(train_test_split(rows, KEY))
+    return materialize(_example_rows(merged, design, keep))
 
 
 def train(examples: DataFrame, design: Design, workspace: Workspace, name: str) -> LinearModel:
@@ -100,7 +95,7 @@ def train_and_evaluate(
 
 def train_cost_model(spark: SparkSession, workspace: Workspace) -> Evaluation:
     """Train, evaluate and save the cost model, starting from the saved merged table."""
-    examples = cost_examples(load_merged(spark, workspace))
+    examples = _example_rows(load_merged(spark, workspace), COST_DESIGN)
     return train_and_evaluate(examples, COST_DESIGN, workspace, COST_MODEL)
 
 
@@ -139,64 +134,13 @@ def forecast_pending_costs(merged: DataFrame, workspace: Workspace) -> DataFrame
     """Overwrite the forecast table with an estimate for each disaster that has no cost yet."""
     spark = merged.sparkSession
     examples = cost_examples(merged)
-    model = fit(examples.where(_HAS_COST), COST_DESIGN)
+    model = fit(examples.where(HAS_COST), COST_DESIGN)
     path = model.save(spark, workspace.model(PENDING_MODEL))
-    pending = LinearModel.load(spark, path).score(examples.where(_IS_PENDING))
+    pending = LinearModel.load(spark, path).score(examples.where(IS_PENDING))
     forecasts = pending.select(KEY, PREDICTED, expm1_clipped(PREDICTED).alias("predicted_cost"))
     return save_table(forecasts, workspace.forecasts)
 
 
-def forecast_cost_ranges(merged: DataFrame, coverage: float = 0.8) -> DataFrame:
-    """A dollar range around the estimate for each disaster that has no cost yet.
-
-    The model learns from the known costs in the training split. The range is the central
-    `coverage` of its errors on the known costs in the test split, so it assumes no distribution.
-    """
-    examples = cost_examples(merged)
-    known = examples.where(_HAS_COST)
-    model = fit(known.where(IN_TRAINING), COST_DESIGN)
-    errors = model.score(known.where(f"NOT {IN_TRAINING}")).selectExpr(f"{_ERROR} AS error")
-    tails = {"low_cost": (1 - coverage) / 2, "high_cost": (1 + coverage) / 2}
-    offsets = {"predicted_cost": 0.0, **column_quantiles(errors, ["error"], tails)["error"]}
-    logs = model.score(examples.where(_IS_PENDING)).select(
-        KEY, *((F.col(PREDICTED) + F.lit(offset)).alias(name) for name, offset in offsets.items())
-    )
-    return logs.withColumns({name: expm1_clipped(name) for name in offsets})
-
-
-def pending_cost_budget(merged: DataFrame) -> DataFrame:
-    """Per state, the dollars to set aside for the disasters that have no cost yet.
-
-    A forecast made on the log scale is a typical cost, and their sum `typical_cost` falls far
-    short of what is spent, because a few disasters cost many times the forecast. `expected_cost`
-    corrects for that with the model's own errors (Duan's smearing estimate, 1983).
-    """
-    examples = cost_examples(merged)
-    known = examples.where(_HAS_COST)
-    model = fit(known, COST_DESIGN)
-    (correction,) = model.score(known).selectExpr(f"ln(avg(exp({_ERROR})))").first()
-    return (
-        model.score(examples.where(_IS_PENDING))
-        .withColumn("corrected", F.col(PREDICTED) + F.lit(correction))
-        .groupBy(normalize_category("state").alias("state"))
-        .agg(
-            F.count("*").alias("n_pending"),
-            F.sum(expm1_clipped(PREDICTED)).alias("typical_cost"),
-            F.sum(expm1_clipped("corrected")).alias("expected_cost"),
-        )
-    )
-
-
-def run_budgeting(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Overwrite the reports on what the disasters without a cost may need, and list their sizes."""
-    merged = load_merged(spark, workspace)
-    reports = {
-        "forecast_cost_ranges": lambda: forecast_cost_ranges(merged),
-        "pending_cost_budget": lambda: pending_cost_budget(merged),
-    }
-    return write_reports(spark, reports, workspace, "budget_index")
-
-
 def cost_scenarios(
     examples: DataFrame, model: LinearModel, scenarios: Mapping[str, Mapping[str, str]] = SCENARIOS
 ) -> DataFrame:
@@ -231,3 +175,9 @@ def run_scenarios(spark: SparkSession, workspace: Workspace) -> DataFrame:
     model = LinearModel.load(spark, workspace.model(COST_MODEL))
     scenarios = cost_scenarios(cost_examples(load_merged(spark, workspace)), model)
     return save_table(scenarios, workspace.report("cost_scenarios"))
+
+
+def _example_rows(merged: DataFrame, design: Design, keep: Sequence[str] = ()) -> DataFrame:
+    rows = flags_to_int(add_date_features(merged), PROGRAM_FLAGS)
+    rows = rows.select(KEY, *keep, *design.predictors, TARGET, log1p_clipped(TARGET).alias(LABEL))
+    return train_test_split(rows, KEY)

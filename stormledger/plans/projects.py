@@ -4,6 +4,8 @@ One disaster, incident type or kind of work can hold a large share of all projec
 brings such a group together in one task; see `join_lookup` and `exact_quantiles`.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from stormledger.functions.text import normalize_category
 from stormledger.operators import density, distributions, profiling, sketches
 from stormledger.operators.casting import parse_timestamps
 from stormledger.operators.encoding import normalize_categories
-from stormledger.operators.joins import join_lookup
+from stormledger.operators.joins import N_ROWS, join_lookup
 from stormledger.operators.missing import impute_group_median
 from stormledger.operators.quantiles import approx_quantiles, exact_quantiles
 from stormledger.operators.reshape import as_text, melt
@@ -40,14 +42,15 @@ def project_features(projects: DataFrame, merged: DataFrame) -> DataFrame:
     inherited = ("state", "incidentType", "declaration_year", "incident_duration_days")
     disasters = stage(
         normalize_categories(add_date_features(merged), ["state", "incidentType"]).selectExpr(
-            KEY, *inherited, "declarationDate", "projectAmount AS disaster_amount"
+            KEY, *inherited, "declarationDate", "projectAmount AS disaster_amount", "numProjects"
         )
     )
     own = parse_timestamps(_categorized(projects), ["lastObligationDate"]).select(
         ROW_ID, KEY, "category", "projectAmount", "lastObligationDate"
     )
     share = f"if(disaster_amount < {NEGLIGIBLE_AMOUNT}D, NULL, projectAmount / disaster_amount)"
-    return join_lookup(own, disasters, [KEY], "inner").select(
+    sizes = disasters.frame.select(KEY, F.col("numProjects").alias(N_ROWS))
+    return join_lookup(own, disasters, [KEY], "inner", key_sizes=sizes).select(
         ROW_ID,
         KEY,
         "category",
@@ -60,7 +63,7 @@ def project_features(projects: DataFrame, merged: DataFrame) -> DataFrame:
 
 def project_cost_profile(projects: DataFrame) -> DataFrame:
     """The spread of project sizes within each disaster, with exact quartiles."""
-    amounts = typed_projects(projects.where(HAS_KEY))
+    amounts = materialize(typed_projects(projects.where(HAS_KEY)).select(KEY, "projectAmount"))
     return profiling.describe_groups(amounts, [KEY], "projectAmount")
 
 
@@ -105,7 +108,7 @@ def category_cost_trend(projects: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def approx_project_quantiles(projects: DataFrame) -> DataFrame:
-    """Estimated `PERCENTS` of every money column, in a single scan."""
+    """Estimated `PERCENTS` of every money column."""
     amounts = melt(typed_projects(projects), project_money_names(projects))
     wanted = {f"p{percent}": percent / 100 for percent in PERCENTS}
     rows = ", ".join(f"{percent}, n, p{percent}" for percent in PERCENTS)
@@ -136,10 +139,12 @@ def project_density(projects: DataFrame) -> DataFrame:
     return density.kernel_density(logs, ["category"], "log_amount")
 
 
-def run_project_reports(projects: DataFrame, workspace: Workspace) -> DataFrame:
+def run_project_reports(
+    projects: DataFrame, workspace: Workspace, as_of: date | None = None
+) -> DataFrame:
     """Overwrite one report per analysis of the project feed, and list their sizes.
 
-    The disasters' attributes come from the saved merged table.
+    The disasters' attributes come from the saved merged table. `as_of` dates the cost estimates.
     """
     spark = projects.sparkSession
     merged = load_merged(spark, workspace)
@@ -147,7 +152,7 @@ def run_project_reports(projects: DataFrame, workspace: Workspace) -> DataFrame:
         "project_features": lambda: project_features(projects, merged),
         "category_cost_trend": lambda: category_cost_trend(projects, merged),
         "obligation_pace": lambda: obligation_pace(projects, merged),
-        "final_cost_estimates": lambda: final_cost_estimates(projects, merged),
+        "final_cost_estimates": lambda: final_cost_estimates(projects, merged, as_of),
         "project_cost_profile": lambda: project_cost_profile(projects),
         "project_cost_outliers": lambda: project_cost_outliers(projects),
         "top_projects_per_disaster": lambda: top_projects_per_disaster(projects),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.feeds import KEY, ROW_ID
 from stormledger.models.linear import LABEL, PREDICTED, LinearModel
-from stormledger.plans import evaluation, forecasting
+from stormledger.plans import budgeting, evaluation, forecasting
 from stormledger.plans.forecasting import COST_DESIGN, COST_MODEL
 from stormledger.queries import inputs
 from stormledger.queries.projects import project_features
@@ -73,12 +73,12 @@ def forecast_pending_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_cost_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give an 80% dollar range for every disaster that has no recovery cost on record yet."""
-    return forecasting.forecast_cost_ranges(inputs.merged(spark, data_dir))
+    return budgeting.forecast_cost_ranges(inputs.merged(spark, data_dir))
 
 
 def pending_cost_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dollars that each state should expect for its disasters without a cost on record."""
-    return forecasting.pending_cost_budget(inputs.merged(spark, data_dir))
+    return budgeting.pending_cost_budget(inputs.merged(spark, data_dir))
 
 
 def indicator_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from stormledger.feeds import KEY
+from stormledger.feeds import KEY, PUBLIC_ASSISTANCE
 from stormledger.plans.development import final_cost_estimates
+from stormledger.queries import inputs
+from stormledger.sources.tables import read_named
 from tests.comparison import assert_same_rows
 
 
@@ -21,14 +23,42 @@ def estimates(frame):
     ignored = [(1, "-5", "2030-01-01"), (2, "9", "never"), (4, "9", "2031-01-01")]
     ignored += [(9, "9", "2032-01-01"), (None, "9", "2022-01-01")]
     schema = f"{KEY} bigint, totalObligated string, lastObligationDate string"
-    projects = frame(schema, counted + ignored)
-    return lambda as_of=None: final_cost_estimates(projects, merged, as_of).collect()
+
+    def run(as_of: date | None = None, *more: tuple) -> list:
+        projects = frame(schema, [*counted, *ignored, *more])
+        return final_cost_estimates(projects, merged, as_of).collect()
+
+    return run
 
 
 def test_young_disasters_are_expected_to_grow_as_the_older_ones_did(estimates):
     wanted = [(1, 2020, 180.0, 1.0, 180.0), (2, 2021, 270.0, 1.2, 324.0)]
-    assert_same_rows(estimates(), [*wanted, (3, 2022, 10.0, 1.4 * 1.2, 16.8)])
+    wanted += [(3, 2022, 10.0, 1.4 * 1.2, 16.8)]
+    assert_same_rows(estimates(), [(*row, 0.0, date(2022, 7, 31)) for row in wanted])
 
 
 def test_an_earlier_valuation_knows_nothing_of_later_years(estimates):
-    assert_same_rows(estimates(2021), [(1, 2020, 150.0, 1.0, 150.0), (2, 2021, 200.0, 1.5, 300.0)])
+    valued = date(2021, 12, 31)
+    wanted = [(1, 2020, 150.0, 1.0, 150.0, 30.0), (2, 2021, 200.0, 1.5, 300.0, 70.0)]
+    wanted += [(3, 2022, 0.0, None, None, 10.0)]
+    assert_same_rows(estimates(valued), [(*row, valued) for row in wanted])
+
+
+def test_years_are_counted_back_from_a_valuation_in_mid_year(estimates):
+    # Years end with January: the first disaster has 150 in its first and 30 more in its second.
+    found = {row[KEY]: row for row in estimates(date(2022, 2, 10))}
+    assert found[2].valuation_date == date(2022, 1, 31)
+    assert found[2].development_factor == pytest.approx(180 / 150)
+
+
+@pytest.mark.parametrize("day", ["2026-03-01", "2052-01-01", "9999-12-31"])
+def test_a_future_dated_row_is_reported_and_moves_no_factor(spark, sample_dir, day):
+    merged = inputs.staged_merged(spark, sample_dir, KEY, "declarationDate")
+    projects = read_named(spark, sample_dir, PUBLIC_ASSISTANCE)
+    before = final_cost_estimates(projects, merged).collect()
+    stray = spark.range(1).selectExpr(
+        f"{before[0][KEY]}L AS {KEY}", "'1' AS totalObligated", f"'{day}' AS lastObligationDate"
+    )
+    after = final_cost_estimates(projects.unionByName(stray, allowMissingColumns=True), merged)
+    moved = (*before[0][:-2], before[0].obligated_later + 1, before[0].valuation_date)
+    assert_same_rows(after.collect(), [moved, *before[1:]])

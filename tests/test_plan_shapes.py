@@ -4,11 +4,15 @@ import re
 
 import pytest
 
-from stormledger.feeds import TARGET
+from stormledger.feeds import PUBLIC_ASSISTANCE, TARGET
 from stormledger.operators.encoding import label_encode
 from stormledger.operators.quantiles import MEDIAN, exact_quantiles
+from stormledger.plans.cleaning import merged_disasters
+from stormledger.plans.ingestion import load_feeds
+from stormledger.plans.projects import project_cost_profile, project_features
 from stormledger.queries import cleaning, exploration, features, inputs, projects, quality
 from stormledger.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tests.work import counting_reads, measured_work
 
 
 @pytest.fixture
@@ -74,20 +78,27 @@ def test_a_large_group_is_never_sorted_for_its_quantiles(spark, set_conf):
     set_conf(MAX_GROUP_ROWS.key, 1000)
     set_conf("spark.sql.adaptive.enabled", False)
     values = spark.range(0, 300_001, 1, 4).selectExpr("id div 300000 AS g", "id AS x")
-    spark.sparkContext.setJobGroup("quantiles", "exact medians of one huge and one tiny group")
-    medians = exact_quantiles(values, ["g"], "x", MEDIAN).collect()
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with measured_work(spark) as work:
+        medians = exact_quantiles(values, ["g"], "x", MEDIAN).collect()
     assert dict(medians) == {0: 149_999.5, 1: 300_000}
-    assert shuffled_rows(spark, "quantiles") < 30_000
+    assert work.rows_shuffled < 30_000
 
 
-def shuffled_rows(spark, job_group: str) -> int:
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(job_group)]
-    stages = {stage for job in jobs for stage in job.stageIds}
-    assert stages
-    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+@pytest.mark.parametrize(("job", "n_scans"), [("features", 2), ("profile", 1)])
+def test_the_project_feed_is_scanned_at_most_twice_beyond_the_limits(
+    spark, sample_dir, set_conf, job, n_scans
+):
+    set_conf(MAX_GROUP_ROWS.key, 100)
+    set_conf(MAX_BROADCAST_BYTES.key, 2000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.shuffle.partitions", 32)
+    raw = load_feeds(spark, sample_dir)
+    feed, rows_read = counting_reads(raw[PUBLIC_ASSISTANCE])
+    if job == "features":
+        project_features(feed, merged_disasters({**raw, PUBLIC_ASSISTANCE: feed})).collect()
+    else:
+        project_cost_profile(feed).collect()
+    assert rows_read.value == n_scans * raw[PUBLIC_ASSISTANCE].count()
 
 
 def test_large_code_tables_do_not_multiply_the_scans_of_one_another(spark, set_conf, plan):
