@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, PUBLIC_ASSISTANCE, SOURCES
 from stormledger.plans import (
+    budgeting,
     cleaning,
     editions,
     end_to_end,
@@ -34,8 +35,6 @@ from stormledger.streaming.runner import read_stream
 
 logger = logging.getLogger(__name__)
 
-_CLEAN_DECLARATIONS = "clean_declarations"
-
 # Each streaming job, with the tables that it streams and those that it holds fixed.
 _STREAMS = {
     "records": (stream_ingest_records, ["download_records"], ["downloads"]),
@@ -43,8 +42,8 @@ _STREAMS = {
     "merged": (stream_cleaning, SOURCES, []),
     "revised-totals": (totals.stream_revised_totals, ["project_updates"], []),
     "daily-updates": (totals.stream_daily_updates, ["project_updates"], []),
-    "yearly-totals": (totals.stream_yearly_obligations, [PUBLIC_ASSISTANCE], [_CLEAN_DECLARATIONS]),
-    "model": (stream_model_updates, [DISASTER_SUMMARIES], [_CLEAN_DECLARATIONS]),
+    "yearly-totals": (totals.stream_yearly_obligations, [PUBLIC_ASSISTANCE], [DECLARATIONS]),
+    "model": (stream_model_updates, [DISASTER_SUMMARIES], [DECLARATIONS]),
 }
 
 
@@ -69,7 +68,7 @@ def compare_editions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and merge the raw tables into one row per disaster."""
-    return cleaning.run_cleaning(spark, args.workspace, args.raw).table
+    return cleaning.run_cleaning(spark, args.workspace, args.raw, flag_words=_words(args)).table
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,7 +95,7 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def explore_projects(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the reports on the individual funded projects."""
-    return projects.run_project_reports(_project_feed(spark, args), args.workspace)
+    return projects.run_project_reports(_project_feed(spark, args), args.workspace, args.as_of)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,7 +136,7 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def budget(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give cost ranges and budgets per state for the disasters that have no cost on record yet."""
-    return forecasting.run_budgeting(spark, args.workspace)
+    return budgeting.run_budgeting(spark, args.workspace)
 
 
 def scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -147,7 +146,8 @@ def scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, clean and transform, resuming where an earlier run stopped."""
-    return end_to_end.run_end_to_end(Downloads.read(spark, args.data), args.workspace).features
+    downloads = Downloads.read(spark, args.data)
+    return end_to_end.run_end_to_end(downloads, args.workspace, _words(args)).features
 
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,13 +161,13 @@ def update(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from arriving files, resuming where an earlier run stopped."""
     start, streamed, fixed = _STREAMS[args.job]
-    inputs = [read_stream(spark, args.data, name, args.files_per_batch) for name in streamed]
-    for name in fixed:
-        if name == _CLEAN_DECLARATIONS:
-            inputs.append(cleaning.clean_declarations(read_named(spark, args.data, DECLARATIONS)))
-        else:
-            inputs.append(read_named(spark, args.data, name))
-    return start(*inputs, args.workspace.path("streams", args.job), args.interval).result()
+    inputs = {name: read_stream(spark, args.data, name, args.files_per_batch) for name in streamed}
+    inputs |= {name: read_named(spark, args.data, name) for name in fixed}
+    if DECLARATIONS in inputs:
+        inputs[DECLARATIONS] = _words(args).translate(inputs[DECLARATIONS])
+    if DECLARATIONS in fixed:
+        inputs[DECLARATIONS] = cleaning.clean_declarations(inputs[DECLARATIONS])
+    return start(*inputs.values(), args.workspace.path("streams", args.job), args.interval).result()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -185,6 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
         if raw:
             sub.add_argument("--raw", help="folder of the three raw tables (default: the raw zone)")
+        if run in (clean, audit, run_all, update, stream):
+            for value in ("true", "false"):
+                meaning = f"a further word that the declarations use for {value}"
+                sub.add_argument(f"--{value}-word", action="append", default=[], help=meaning)
         return sub
 
     sub = command(ingest, data=True)
@@ -200,7 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(transform_new)
     sub.add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first new day")
     command(explore)
-    command(explore_projects, raw=True)
+    sub = command(explore_projects, raw=True)
+    sub.add_argument("--as-of", type=date.fromisoformat, help="the day to value obligations at")
     command(train)
     command(train_on_indicators, data=True)
     command(train_on_projects, raw=True)
@@ -229,7 +234,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _raw_feeds(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    return ingestion.load_feeds(spark, args.raw or args.workspace.raw)
+    return _words(args).translate_feeds(ingestion.load_feeds(spark, args.raw or args.workspace.raw))
+
+
+def _words(args: Namespace) -> cleaning.FlagWords:
+    return cleaning.FlagWords(args.true_word, args.false_word)
 
 
 def _project_feed(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.feeds import SOURCES
-from stormledger.plans.cleaning import MERGED, run_cleaning
+from stormledger.plans.cleaning import MERGED, FlagWords, run_cleaning
 from stormledger.plans.features import run_transform
 from stormledger.plans.ingestion import IngestionError, run_ingestion
 from stormledger.sources import files
@@ -35,14 +35,16 @@ class EndToEndResult:
     stages_run: list[str]
 
 
-def run_end_to_end(downloads: Downloads, workspace: Workspace) -> EndToEndResult:
+def run_end_to_end(
+    downloads: Downloads, workspace: Workspace, flag_words: FlagWords = FlagWords()
+) -> EndToEndResult:
     """Ingest, clean and transform, skipping the stages already finished for these downloads.
 
     Failed downloads are logged and listed in the report `downloads`. They stop the run only if
     a source is left without any landed copy.
     """
     spark = downloads.log.sparkSession
-    marker = f"_FINISHED_{_fingerprint(downloads)}"
+    marker = f"_FINISHED_{_fingerprint(downloads, flag_words)}"
     raw_tables = [workspace.raw_table(source) for source in SOURCES]
     stages_run = []
 
@@ -53,6 +55,9 @@ def run_end_to_end(downloads: Downloads, workspace: Workspace) -> EndToEndResult
         if absent:
             raise IngestionError(absent, report)
 
+    def clean() -> None:
+        run_cleaning(spark, workspace, flag_words=flag_words)
+
     def ensure(stage: str, outputs: Sequence[str], run: Callable[[], object]) -> None:
         markers = [files.join(folder, marker) for folder in outputs]
         if all(files.exists(spark, path) for path in markers):
@@ -64,7 +69,7 @@ def run_end_to_end(downloads: Downloads, workspace: Workspace) -> EndToEndResult
         stages_run.append(stage)
 
     ensure("ingestion", [*raw_tables, workspace.report(DOWNLOAD_REPORT)], ingest)
-    ensure("cleaning", [workspace.processed_table(MERGED)], lambda: run_cleaning(spark, workspace))
+    ensure("cleaning", [workspace.processed_table(MERGED)], clean)
     ensure(
         "transform",
         [workspace.keyed_features, workspace.features],
@@ -73,7 +78,7 @@ def run_end_to_end(downloads: Downloads, workspace: Workspace) -> EndToEndResult
     return EndToEndResult(spark.read.parquet(workspace.keyed_features), stages_run)
 
 
-def _fingerprint(downloads: Downloads) -> str:
+def _fingerprint(downloads: Downloads, flag_words: FlagWords) -> str:
     """Changes when a download or a record is added. Records are not edited, so no text is read."""
 
     def digest(table: DataFrame, *names: str) -> DataFrame:
@@ -82,4 +87,5 @@ def _fingerprint(downloads: Downloads) -> str:
     log = digest(downloads.log, "download_id", "source", "http_status", "header")
     records = digest(downloads.records, "download_id", "record_id")
     digests = sorted(str(tuple(row)) for row in log.union(records).collect())
-    return hashlib.sha256("".join(digests).encode()).hexdigest()[:16]
+    words = sorted(flag_words.true), sorted(flag_words.false)
+    return hashlib.sha256(f"{digests}{words}".encode()).hexdigest()[:16]

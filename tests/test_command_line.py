@@ -8,6 +8,7 @@ from stormledger.feeds import FEED_COLUMNS, SOURCES
 from stormledger.queries import exploration
 from stormledger.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import write_rows
 from tests.stated_results import STATED_RESULTS
 
 
@@ -82,3 +83,21 @@ def test_a_missing_input_or_failed_download_gives_a_failing_status(
     assert cli.main(["ingest", "--workspace", workspace.root, "--data", odd_dir], spark) == 1
     assert cli.main(["ingest", "--workspace", workspace.root, "--data", workspace.root], spark) == 1
     assert "No table 'downloads'" in caplog.text
+
+
+@pytest.mark.parametrize("command", [["clean", "--raw"], ["stream", "merged", "--data"]])
+def test_a_feed_with_numeric_flags_is_cleaned_only_when_asked(spark, tmp_path, command):
+    for source in SOURCES:
+        rows = [
+            {"row_id": key, "disasterNumber": key, "paProgramDeclared": flag}
+            for key, flag in enumerate(["1", "0", "True", "yes"])
+        ]
+        write_rows(source, rows, tmp_path / "feeds" / f"{source}.parquet" / "0.parquet")
+
+    def assisted(workspace: str, *options: str) -> list[int]:
+        paths = [str(tmp_path / "feeds"), "--workspace", str(tmp_path / workspace)]
+        args = cli.build_parser().parse_args([*command, *paths, *options])
+        return sorted(row.disasterNumber for row in args.run(spark, args).collect())
+
+    assert assisted("plain") == [2]
+    assert assisted("numeric", "--true-word", "1", "--false-word", "0") == [0, 2]
