@@ -6,16 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "declarations",
-    "public_assistance",
-    "disaster_summaries",
-    "project_updates",
-    "downloads",
-    "download_records",
-    "state_indicators",
-)
-
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -27,11 +17,10 @@ _SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The result's (name, Spark type) pairs and its rows."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
