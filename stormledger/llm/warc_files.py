@@ -5,6 +5,7 @@ payload as `data`. No task ever holds more of a record than a few chunks, howeve
 Tasks open the archives through Arrow's file systems: local or mounted folders, HDFS, S3 and GCS.
 """
 
+import functools
 import hashlib
 import io
 import itertools
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches
+from stormledger.operators.columns import present
 from stormledger.sources import files
 
 CHUNK_BYTES = 64 << 10
@@ -32,9 +34,10 @@ _MANIFEST = "_manifest"
 _SPANS = "path string, start long, n_bytes long"
 _CHUNKS = (
     "record_id string, chunk_no int, is_last boolean, headers map<string, string>, "
-    "http_head binary, data binary, bytes_so_far long, digest_so_far string"
+    "http_head binary, data binary, bytes_so_far long, digest_so_far string, origin string"
 )
 _MAX_HEAD_BYTES = 16 << 20
+_BUFFER_BYTES = 1 << 20
 _END_OF_RECORD = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 
@@ -43,6 +46,20 @@ class DamagedArchiveError(ValueError):
     """A record is malformed or cut short."""
 
 
+class Chunk(NamedTuple):
+    """A row of the table that `read_archives` returns."""
+
+    record_id: str | None
+    chunk_no: int
+    is_last: bool
+    headers: dict[str, str]
+    http_head: bytes
+    data: bytes
+    bytes_so_far: int
+    digest_so_far: str
+    origin: str
+
+
 class _Outgoing(NamedTuple):
     """A chunk to write. The first of a record brings all that precedes the payload as `head`."""
 
@@ -66,7 +83,8 @@ def write_archives(
     files that count. A retried task therefore neither loses nor repeats a record.
     """
     if not in_order:
-        chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+        record = present(chunks, ["record_id", "origin"])
+        chunks = chunks.repartition(*record).sortWithinPartitions(*record, "chunk_no")
     lines = r"""transform(map_entries(headers),
         field -> concat(field.key, ': ', regexp_replace(field.value, '[\r\n]', ' '), '\r\n'))"""
     head = rf"binary(concat('WARC/1.1\r\n', array_join({lines}, ''), '\r\n'))"
@@ -96,8 +114,9 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     """The chunk table of the `.warc` and `.warc.gz` files under `folder`.
 
     Each row also has `is_last`, and the `bytes_so_far` and `digest_so_far` (hex SHA-1) of the
-    payload up to its end, so a record's last row describes all of it. A record without a payload
-    is one empty chunk. Archives without a manifest take one task each.
+    payload up to its end, so a record's last row describes all of it. Its `origin` tells apart
+    records that share an id. A record without a payload is one empty chunk. Field names get their
+    standard case. Archives without a manifest take one task each.
     """
     spans = _list_spans(spark, folder)
 
@@ -113,17 +132,15 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     return map_batches(spans.repartitionByRange(spans.count() or 1, "path", "start"), read, _CHUNKS)
 
 
-def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
+def read_records(stream: BinaryIO, chunk_bytes: int, name: str = "") -> Iterator[Chunk]:
     """The rows of the chunk table for an uncompressed stream of records."""
-    while version := stream.readline(_MAX_HEAD_BYTES):
-        if version.isspace():
-            continue
+    lines = iter(lambda: stream.readline(_MAX_HEAD_BYTES), b"")
+    for place, version in enumerate(line for line in lines if not line.isspace()):
         headers = _parse_fields(_read_head(stream, _MAX_HEAD_BYTES))
-        named = {name.lower(): value for name, value in headers.items()}
-        if not (version.startswith(b"WARC/") and named.get("content-length", "").isdecimal()):
+        if not (version.startswith(b"WARC/") and headers.get("Content-Length", "").isdecimal()):
             raise DamagedArchiveError(f"No WARC record starts at {version[:40]!r}.")
-        record_id, block_bytes = named.get("warc-record-id"), int(named["content-length"])
-        is_http = named.get("content-type", "").startswith("application/http")
+        record_id, block_bytes = headers.get("WARC-Record-ID"), int(headers["Content-Length"])
+        is_http = headers.get("Content-Type", "").startswith("application/http")
         http_head = _read_head(stream, min(block_bytes, _MAX_HEAD_BYTES)) if is_http else b""
 
         payload_bytes, digest = block_bytes - len(http_head), hashlib.sha1()
@@ -133,8 +150,17 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
             if len(data) < end - start:
                 raise DamagedArchiveError(f"Record {record_id} is cut short.")
             digest.update(data)
-            is_last = end == payload_bytes
-            yield record_id, number, is_last, headers, http_head, data, end, digest.hexdigest()
+            yield Chunk(
+                record_id=record_id,
+                chunk_no=number,
+                is_last=end == payload_bytes,
+                headers=headers,
+                http_head=http_head,
+                data=data,
+                bytes_so_far=end,
+                digest_so_far=digest.hexdigest(),
+                origin=f"{name}#{place}",
+            )
 
 
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
@@ -153,30 +179,35 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     for line in re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n"):
         name, colon, value = line.partition(":")
         if colon:
-            value = value.strip(" \t\r")
+            name, value = _standard_case(name), value.strip(" \t\r")
             fields[name] = f"{fields[name]}, {value}" if name in fields else value
     return fields
 
 
-def _read_span(path: str, start: int, n_bytes: int, chunk_bytes: int) -> Iterator[tuple]:
+@functools.lru_cache(1024)
+def _standard_case(name: str) -> str:
+    return re.sub(r"\b(Warc|Id|Uri|Ip)\b", lambda acronym: acronym[0].upper(), name.title())
+
+
+def _read_span(path: str, start: int, n_bytes: int, chunk_bytes: int) -> Iterator[Chunk]:
     file_system, location = _open(path)
     with file_system.open_input_file(location) as file:
         stream = file.get_stream(start, n_bytes)
         if path.endswith(".gz"):
             stream = pa.CompressedInputStream(stream, "gzip")
+        buffered = io.BufferedReader(stream, _BUFFER_BYTES)
         try:
-            yield from read_records(io.BufferedReader(stream, 1 << 20), chunk_bytes)
+            yield from read_records(buffered, chunk_bytes, f"{path}@{start}")
         except (DamagedArchiveError, OSError) as error:
             raise DamagedArchiveError(f"Cannot read {path}: {error}") from error
 
 
-def _as_columns(rows: Iterable[tuple]) -> Iterator[Columns]:
+def _as_columns(rows: Iterable[Chunk]) -> Iterator[Columns]:
     """Gather chunk rows into batches of about `SLICE_BYTES`."""
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        _, _, _, headers, http_head, data, _, _ = row
-        size += sum(map(len, headers.values())) + len(http_head) + len(data)
+        size += sum(map(len, row.headers.values())) + len(row.http_head) + len(row.data)
         if size >= SLICE_BYTES:
             yield list(map(list, zip(*pending, strict=True)))
             pending, size = [], 0
@@ -210,7 +241,7 @@ def _write_file(members: Iterable[tuple[bytes, bool]], folder: str, span_bytes:
     file_system.create_dir(location)
     starts, written = [0], 0
     unfinished = f"{location}/.{name}.open"
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
+    with file_system.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
         for data, ends_record in members:
             written += file.write(data)
             if ends_record and written - starts[-1] >= span_bytes:

@@ -35,8 +35,9 @@ def expected(rows):
     for page_id, _, html in rows:
         payload = (html or "").encode()
         largest = max(row[0] or 0 for row in rows if row[2] == html)
-        kind = ("revisit", largest) if len(payload) >= 1000 and page_id != largest else None
-        yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind or ("response", None)
+        is_revisit = len(payload) >= 1000 and page_id != largest
+        kind = ("revisit", largest) if is_revisit else ("response", None)
+        yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
 
 def described(spark, folder):
