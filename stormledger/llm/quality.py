@@ -35,7 +35,11 @@ _N_THRESHOLDS = 200
 
 @dataclass(frozen=True)
 class Training:
-    """`max_trusted` bounds the sample of trusted texts, which is sent to every task."""
+    """`max_trusted` bounds the sample of trusted texts, which is sent to every task.
+
+    Weights decay by `weight_decay` plus `shrinkage` over the number of trusted texts, so that the
+    quirks of a few of them do not turn the model against other good texts.
+    """
 
     max_trusted: int = 10_000
     shard_rows: int = 8192
@@ -43,6 +47,7 @@ class Training:
     n_steps: int = 200
     step_size: float = 0.1
     weight_decay: float = 1e-4
+    shrinkage: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -198,11 +203,12 @@ def _adam(
     training: Training,
 ) -> np.ndarray:
     """Full-batch Adam with a step size that falls to zero. The first weight is not decayed."""
+    decay = training.weight_decay + training.shrinkage / len(trusted)
     mean = square = np.zeros_like(weights)
     for step in range(1, training.n_steps + 1):
         on_trusted, on_unlabelled = slopes(trusted @ weights, unlabelled @ weights)
         gradient = on_trusted @ trusted + on_unlabelled @ unlabelled
-        gradient[1:] += training.weight_decay * weights[1:]
+        gradient[1:] += decay * weights[1:]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         weights = weights - training.step_size * (1 - step / training.n_steps) * direction
