@@ -138,8 +138,8 @@ def _crowds(hashed: DataFrame, vectors: DataFrame, planes: Hyperplanes, limit: i
     )
     crowded = materialize(join_salted(members, sizes, ["bucket"], sizes, "semi"))
     drawn = crowded.groupBy("bucket").agg(F.min(draw).alias("drawn"))
-    flips = "aggregate(zip_with(sketch, drawn.sketch, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
-    is_close = F.expr(flips) <= planes.max_flips(0.5)
+    flips = "zip_with(sketch, drawn.sketch, (own, other) -> bit_count(own ^ other))"
+    is_close = F.expr(f"aggregate({flips}, 0, (a, b) -> a + b)") <= planes.max_flips(0.5)
     offers = materialize(
         join_salted(crowded, drawn, ["bucket"], sizes, "inner", is_close)
         .groupBy("node")

@@ -20,6 +20,7 @@ from stormledger.llm.documents import doc_id, keep_documents, text_bytes, text_d
 from stormledger.llm.fuse_filter import FuseFilter
 from stormledger.llm.tasks import ship_library
 from stormledger.operators.joins import N_ROWS, join_lookup, join_salted
+from stormledger.settings import shuffle_partitions
 from stormledger.sources import files
 from stormledger.sources.scratch import Measured, materialize, scratch_folder, stage
 
@@ -46,9 +47,8 @@ class Snapshot:
     ) -> "Snapshot":
         """Store documents with distinct texts at a new `path`. `n_docs` saves counting them."""
         spark = docs.sparkSession
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_docs = docs.count() if n_docs is None else n_docs
-        n_buckets = max(n_tasks, math.ceil(n_docs / KEYS_PER_TASK))
+        n_buckets = max(shuffle_partitions(spark), math.ceil(n_docs / KEYS_PER_TASK))
         bucketed = _keyed(docs, key).drop("digest").withColumn("bucket", F.pmod("key", n_buckets))
         bucketed.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/buckets")
 

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.llm.documents import doc_id, whole_text
@@ -104,13 +104,12 @@ class LanguageModel:
         scores = np.full((len(self.languages), len(words)), np.nan)
         for length, frequencies in self.levels.items():
             unknown = np.flatnonzero(np.isnan(scores[0]))
-            scores[:, unknown] = frequencies.means(*_keys(words.take(unknown), length), len(unknown))
+            keys, owners = _keys(words.take(unknown), length)
+            scores[:, unknown] = frequencies.means(keys, owners, len(unknown))
         return np.nan_to_num(scores)
 
 
-def learn_languages(
-    docs: DataFrame, max_gram: int = 4, max_entries: int = 1_000_000
-) -> DataFrame:
+def learn_languages(docs: DataFrame, max_gram: int = 4, max_entries: int = 1_000_000) -> DataFrame:
     """Count the words and n-grams of the texts that have a `lang`, and keep the most frequent.
 
     Returns `lang`, `length` (0 for words), `key` (a hash), `count` and that list's `total`. The
@@ -153,11 +152,11 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
     Ids, null or repeated, are merely carried.
     """
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel.load(entries))
-    texts = docs.select(doc_id(), _valid_text())
-    return map_texts(texts, lambda some: model.value.predict(some), "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return map_texts(docs.select(doc_id(), _valid_text()), lambda t: model.value.predict(t), schema)
 
 
-def _valid_text():
+def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 

@@ -16,6 +16,7 @@ from stormledger.functions.names import unused_name
 from stormledger.llm.documents import WORD_PATTERN, doc_id, whole_text
 from stormledger.llm.prefix_sums import with_total_before
 from stormledger.operators.joins import N_ROWS, join_lookup
+from stormledger.settings import shuffle_partitions
 from stormledger.sources.scratch import materialize, stage
 
 _MIN_QUALITY = 1e-12
@@ -116,7 +117,7 @@ def _repeat_many(rows: DataFrame, copies: str, at_once: int = 1024) -> DataFrame
     """`_repeat` for rows that each stand for any number of equal ones: tasks share the copying."""
     starts = f"sequence(0L, {copies} - 1, {at_once})"
     shares = F.expr(f"explode(transform({starts}, done -> least({at_once}, {copies} - done)))")
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
     return _repeat(rows.withColumn(copies, shares).repartition(n_tasks), copies)
 
 

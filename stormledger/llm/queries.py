@@ -73,7 +73,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     archive_pages(read_named(spark, data_dir, "pages"), folder)
     return describe_records(read_archives(spark, folder)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

@@ -57,7 +57,8 @@ def tiles_across_groups(members: DataFrame, block_load: int) -> DataFrame:
     )
     # The largest group's blocks come last, and meet only the blocks of the others.
     apart_load = f"if(total > {block_load}, largest.load, 0)"
-    n_apart, n_others = (f"ceil(({x}) / {block_load})" for x in (apart_load, f"total - {apart_load}"))
+    n_apart = f"ceil({apart_load} / {block_load})"
+    n_others = f"ceil((total - {apart_load}) / {block_load})"
     is_apart = f"total > {block_load} AND group = largest.group"
     lot = "xxhash64(bucket, node)"
     placed = join_salted(members, mixed, ["bucket"], mixed, "inner").selectExpr(

@@ -29,7 +29,8 @@ def test_members_of_different_groups_meet_exactly_once_in_small_tiles(frame, set
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     groups = [0] * 150 + [1] * 20 + list(range(2, 22))
     rows = [(5, node, group, 1) for node, group in enumerate(groups)]
-    dealt = tiles.tiles_across_groups(frame("bucket long, node long, group long, load int", rows), 10)
+    members = frame("bucket long, node long, group long, load int", rows)
+    dealt = tiles.tiles_across_groups(members, block_load=10)
 
     def list_meetings(batch):
         nodes = batch["node"].to_numpy()

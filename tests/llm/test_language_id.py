@@ -34,7 +34,8 @@ def brute_force(texts):
             known = [key for key in features(word, n) if any(key in c for c in by_lang.values())]
             shares = [by_lang[lang][key] / totals[n][lang] for key in known]
             if shares:
-                return sum(math.log(s or 0.5 / max(totals[n].values())) for s in shares) / len(known)
+                unseen = 0.5 / max(totals[n].values())
+                return sum(math.log(share or unseen) for share in shares) / len(known)
         return 0
 
     for words in (features(text, 0) for text in texts):

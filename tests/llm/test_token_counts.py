@@ -1,7 +1,6 @@
 import os
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 import tokenizers
 from hypothesis import given, settings
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.llm import tokenization
 from stormledger.llm.token_counts import TokenCountCache, count_tokens
-from stormledger.llm.tokenization import DEFAULT_TOKENIZER, Tokenizer
+from stormledger.llm.tokenization import Tokenizer
 from tests.llm.corpus import DOCS, bag, odd_documents, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x1c\x85    　àé漢😀1.'", " ", " ", "'s", "the", "<|endoftext|>"]
@@ -68,8 +67,8 @@ def test_entries_belong_to_one_tokenizer_and_one_normalised_text(spark, frame, t
     cache.append(tokenizer, planted)
     docs = frame(DOCS, [(1, "WORD")])
     other = Tokenizer.load(spark, path_of("piece_bpe_32k.model"))
-    assert [row.n_tokens for row in count_tokens(docs, tokenizer, cache, F.lower).collect()] == [777]
-    assert [row.n_tokens for row in count_tokens(docs, other, cache, F.lower).collect()] == [1]
+    for used, n_tokens in ((tokenizer, 777), (other, 1)):
+        assert bag(count_tokens(docs, used, cache, F.lower).select("n_tokens")) == {(n_tokens,): 1}
 
 
 def test_an_empty_table(spark, frame, tokenizer, tmp_path):
