@@ -64,7 +64,8 @@ def raw(frame, funded):
         "declarations": frame(DECLARATION, [(*row, *[None] * 7) for row in declared]),
         "public_assistance": funded,
         "disaster_summaries": frame(
-            "disasterNumber bigint, totalObligatedAmountPa string", [(2, "5"), (2, None), (9, "N/A")]
+            "disasterNumber bigint, totalObligatedAmountPa string",
+            [(2, "5"), (2, None), (9, "N/A")],
         ),
     }
 
@@ -108,7 +109,8 @@ def test_pairs_and_grids_take_complete_rows_on_the_log_scale(frame, logged):
 
 def test_feature_signals(frame):
     table = frame("spike double, flat double", [(0.0, 1.0)] * 8 + [(9.0, None)])
-    ranking = frame("position int, column_name string, abs_r double", [(1, "a", 0.9), (11, "b", 0.1)])
+    ranks = [(1, "a", 0.9), (11, "b", 0.1)]
+    ranking = frame("position int, column_name string, abs_r double", ranks)
     assert_rows(
         exploration.feature_signals(table, ranking),
         ("high_skew", "spike", 3.0),
