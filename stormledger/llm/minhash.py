@@ -90,8 +90,8 @@ class MinHash:
             ones, others, matches = ones[stays], others[stays], matches[stays]
         return ones, others
 
-    def is_link(self, n_shared: np.ndarray, n_either: np.ndarray) -> np.ndarray:
-        """The exact test, in whole numbers."""
+    def is_link[Counts](self, n_shared: Counts, n_either: Counts) -> Counts:
+        """The exact test, on arrays or columns of whole numbers."""
         return 100 * n_shared >= self.percent * n_either
 
 
@@ -126,9 +126,9 @@ class Shingles:
             minima[filled, place] = np.minimum.reduceat(permuted, self._starts[filled])
         return minima
 
-    def set_sizes(self) -> list[int]:
-        """The number of distinct shingles in each text, told apart by 64-bit hashes."""
-        return [len(_distinct(hashes)) for hashes in np.split(self._hashes, self._starts[1:])]
+    def hashed_sets(self) -> list[np.ndarray]:
+        """Each text's set, as 64-bit hashes that are the same in every task."""
+        return list(map(_distinct, np.split(self._hashes.view(np.int64), self._starts[1:])))
 
     def exact_sets(self) -> list[np.ndarray]:
         """Each text's set, as numbers from 0 that are equal only for the very same words."""

@@ -5,8 +5,9 @@ meet in a tile, first with their signatures only. Those that survive the sequent
 with their texts, and are linked only if their full shingle sets say so.
 
 A crowded bucket is split into blocks, whose links already merge a crowd of copies into one
-component. A second pass then compares all that the bucket's components still keep apart. No bucket
-is capped, and tasks emit spanning links, never pairs.
+component. Texts that merely share boilerplate are ruled out by a count of their shingles, and a
+second pass compares whatever the bucket's components then still keep apart. No bucket is capped,
+and tasks emit spanning links, never pairs.
 """
 
 from collections.abc import Iterator
@@ -83,7 +84,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _with_bands(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def describe(some: pa.StringArray) -> Columns:
         shingles = Shingles(some, minhash.width)
-        return [pc.binary_length(some), shingles.set_sizes(), as_lists(minhash.band_keys(shingles))]
+        sizes = list(map(len, shingles.hashed_sets()))
+        return [pc.binary_length(some), sizes, as_lists(minhash.band_keys(shingles))]
 
     described = map_texts(texts, describe, "n_bytes long, n_shingles long, bands array<long>")
     return described.withColumn("node", F.monotonically_increasing_id())
@@ -116,10 +118,54 @@ def _connect(
     grouped = split.join(roots, "node", "left").selectExpr(
         *split.columns, "nvl(root, node) AS group", "false AS is_split"
     )
-    across = _links(tiles.tiles_across_groups(grouped, block_load), candidates, minhash)
+    undecided = _without_loners(materialize(grouped), candidates, minhash, block_load)
+    if not _has_mixed_bucket(undecided):
+        return roots
+    across = _links(tiles.tiles_across_groups(undecided, block_load), candidates, minhash)
     return roots if across.isEmpty() else connected_components(roots.union(across))
 
 
+def _has_mixed_bucket(members: DataFrame) -> bool:
+    mixed = members.groupBy("bucket").agg(F.expr("min(group) < max(group) AS is_mixed"))
+    return mixed.where("is_mixed").count() > 0
+
+
+def _without_loners(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, block_load: int
+) -> DataFrame:
+    """Thin out the buckets that have over a block of members besides their largest group.
+
+    A text can gain a link there only if `percent` of its shingles occur in other groups.
+    """
+    loads = members.groupBy("bucket", "group").agg(F.sum("load").alias("load"))
+    diverse = materialize(
+        loads.groupBy("bucket")
+        .agg(F.sum("load").alias(N_ROWS), F.max("load").alias("largest"))
+        .where(f"{N_ROWS} - largest > {block_load}")
+    )
+    if diverse.isEmpty():
+        return members
+    inside = join_salted(members, diverse, ["bucket"], diverse, "semi")
+    outside = join_salted(members, diverse, ["bucket"], diverse, "anti")
+    texts = inside.select("node", "group").distinct().join(candidates, "node")
+    hashed = map_texts(
+        texts.selectExpr("node", "group", "content AS text"),
+        lambda some: [Shingles(some, minhash.width).hashed_sets()],
+        "shingles array<long>",
+    )
+    held = materialize(hashed).selectExpr(
+        "node", "group", "bigint(size(shingles)) AS n_own", "explode(shingles) AS shingle"
+    )
+    shared = materialize(
+        held.groupBy("shingle")
+        .agg(F.expr("min(group) < max(group) AS is_shared"), F.count("*").alias(N_ROWS))
+        .where("is_shared")
+    )
+    counts = join_salted(held, shared, ["shingle"], shared, "semi").groupBy("node", "n_own").count()
+    hopeful = counts.where(minhash.is_link(F.col("count"), F.col("n_own")))
+    return materialize(outside.unionByName(inside.join(hopeful, "node", "semi")))
+
+
 def _links(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Spanning links between the groups that have near duplicates in these tiles."""
     signed = members.join(candidates.drop("content"), "node")

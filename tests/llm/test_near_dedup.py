@@ -58,6 +58,15 @@ def test_components_equal_brute_force_however_buckets_are_split(frame, block_loa
     assert bag(found) == bag(brute_force(corpus(), 85))
 
 
+def test_crowds_of_copies_and_of_boilerplate_need_no_second_pass(frame, monkeypatch):
+    monkeypatch.delattr("stormledger.llm.tiles.tiles_across_groups")
+    original, boilerplate = prose("original", 300), prose("boilerplate", 80)
+    copies = [(number, edited(original, number, 1)) for number in range(1500)]
+    others = [(number, f"{boilerplate} {prose(number, 25)}") for number in range(1500, 5000)]
+    found = find_near_duplicates(frame(DOCS, copies + others), MinHash(percent=85), block_load=64)
+    assert bag(found.select("component_id")) == {(0,): 1500} | {(n,): 1 for n, _ in others}
+
+
 def test_an_empty_table(frame):
     assert find_near_duplicates(frame(DOCS, [])).collect() == []
 
