@@ -16,8 +16,10 @@ from stormledger.operators.columns import drop_columns
 from stormledger.operators.joins import join_lookup
 from stormledger.operators.reshape import union_all
 from stormledger.operators.rows import keep_last
+from stormledger.settings import MAX_CSV_TASK_BYTES
+from stormledger.sources import files
 from stormledger.sources.csv_records import MalformedCsvError
-from stormledger.sources.downloads import FAILED, LANDED, Downloads
+from stormledger.sources.downloads import FAILED, LANDED, Downloads, read_csv_in_blocks
 from stormledger.sources.scratch import local_table, materialize, scratch_scope
 from stormledger.sources.tables import find_table, publish_csv, read_table
 from stormledger.sources.workspace import Workspace
@@ -108,7 +110,7 @@ def ingest_files(spark: SparkSession, paths: Mapping[str, str], workspace: Works
 
 def load_feed(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """One raw table, Parquet or CSV, with `row_id` and its keys as integers and the rest as is."""
-    return with_typed_keys(read_table(spark, find_table(spark, folder, source, STAGE)))
+    return with_typed_keys(_read_feed(spark, folder, source))
 
 
 def load_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -121,9 +123,7 @@ def load_raw(spark: SparkSession, folder: str) -> TypedFeeds:
 
     Inference costs a scan of each table, which `load_feeds` avoids.
     """
-    texts = for_each(
-        spark, SOURCES, lambda source: read_table(spark, find_table(spark, folder, source, STAGE))
-    )
+    texts = for_each(spark, SOURCES, lambda source: _read_feed(spark, folder, source))
     profiles = [
         profile_types(drop_columns(table, [ROW_ID])).select(F.lit(source).alias("source"), "*")
         for source, table in texts.items()
@@ -163,6 +163,16 @@ def with_typed_keys(table: DataFrame) -> DataFrame:
     return parse_integers(with_row_order(table), (ROW_ID, *WHOLE_NUMBERS))
 
 
+def _read_feed(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """A raw table as stored. CSV files too large for one task are cut into records in parallel."""
+    path, limit = find_table(spark, folder, source, STAGE), MAX_CSV_TASK_BYTES.get(spark)
+    if path.endswith(".csv") and files.total_bytes(spark, path) > limit:
+        large_files = spark.read.load(path, "binaryFile").where(F.col("length") > limit)
+        if not large_files.isEmpty():
+            return read_csv_in_blocks(spark, path)
+    return read_table(spark, path)
+
+
 def _require_known(sources: Iterable[str]) -> None:
     for source in sources:
         if source not in SOURCES:

@@ -25,6 +25,9 @@ MAX_GROUP_ROWS = Limit("spark.stormledger.maxGroupRows", 100_000)
 # The largest table, by measured uncompressed size, that may be sent to every executor.
 MAX_BROADCAST_BYTES = Limit("spark.stormledger.maxBroadcastBytes", 64 * 1024 * 1024)
 
+# The most bytes of a CSV file, or of one record in it, that a single task may have to read.
+MAX_CSV_TASK_BYTES = Limit("spark.stormledger.maxCsvTaskBytes", 512 * 1024 * 1024)
+
 # The most memory that the sums behind a model may take. Training refuses a design that needs more.
 MAX_MODEL_BYTES = Limit("spark.stormledger.maxModelBytes", 1024**3)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.csv_text import ends_in_quotes
 from stormledger.operators.joins import join_lookup
+from stormledger.settings import MAX_CSV_TASK_BYTES
 from stormledger.sources.scratch import stage
 
 _BLOCK = ("file", "block")
@@ -29,7 +30,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file, or of a folder of them, each as `csv_text` without its line end.
 
     `record_id` follows the order of the file names and of the records in them. `is_header` marks
-    each file's first record.
+    each file's first record. A record that no task could hold is refused before it is gathered.
     """
     lines = _chain(_read_lines(spark, path), _lines_so_far())
     blocks = stage(_settle_blocks(lines))
@@ -37,6 +38,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     unclosed = ends.where("is_open").first()
     if unclosed:
         raise MalformedCsvError(f"A quoted field in {unclosed.file} is never closed.")
+    unbroken = blocks.frame.where("n_ends = 0").groupBy("file", "first_record")
+    too_long = F.sum("n_bytes") > MAX_CSV_TASK_BYTES.get(spark)
+    if stray := unbroken.agg(too_long.alias("too_long")).where("too_long").first():
+        raise MalformedCsvError(f"A record in {stray.file} is too long; look for a stray quote.")
 
     starts = blocks.select(*_BLOCK, "starts_inside", "first_record")
     records = _join_lines(_number_records(join_lookup(lines, starts, _BLOCK)))
@@ -89,14 +94,15 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         F.max_by("stays", "line").alias("stays"),
         F.expr("count_if(NOT opens) AS ends_from_outside"),
         F.expr("count_if(NOT stays) AS ends_from_inside"),
+        F.expr("sum(octet_length(csv_text)) AS n_bytes"),
     )
     in_order = Window.orderBy(*_BLOCK)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    record_ends = F.expr("if(starts_inside, ends_from_inside, ends_from_outside)")
     return (
         _chain(summaries, so_far)
         .withColumn("starts_inside", F.lag("opens", default=False).over(in_order))
-        .withColumn("first_record", F.sum(record_ends).over(so_far) - record_ends)
+        .withColumn("n_ends", F.expr("if(starts_inside, ends_from_inside, ends_from_outside)"))
+        .withColumn("first_record", F.sum("n_ends").over(so_far) - F.col("n_ends"))
     )
 
 

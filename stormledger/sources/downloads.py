@@ -110,6 +110,14 @@ class Downloads:
         return matched.withColumn("fields", split_fields("csv_text")).drop("csv_text")
 
 
+def read_csv_in_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files of any size as text columns, with a `row_id` unless they have their own."""
+    download = Downloads.of_files(spark, path, path)
+    download_id, header = with_header_columns(download.log)["download_id", "columns"].first()
+    table = download.table(download_id, header)
+    return table.drop(ROW_ID).toDF(*unique_names(header)) if ROW_ID in header else table
+
+
 def with_header_columns(log: DataFrame) -> DataFrame:
     """Add `columns`, the header's names. A byte order mark is no part of the first one."""
     header = F.regexp_replace("header", r"\A\uFEFF", "")

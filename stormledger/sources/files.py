@@ -50,6 +50,12 @@ def holds_table(spark: SparkSession, path: str) -> bool:
     return file_system.listStatusIterator(location).hasNext()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
     file_system, location = _open(spark, folder)

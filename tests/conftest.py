@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # As on a cluster, a task that fails gets another attempt.
     session = build_session("local[*,2]", settings)

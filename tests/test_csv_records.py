@@ -7,6 +7,8 @@ import random
 import pytest
 
 from stormledger.functions.csv_text import split_fields
+from stormledger.plans.ingestion import load_feed
+from stormledger.settings import MAX_CSV_TASK_BYTES
 from stormledger.sources.csv_records import MalformedCsvError, read_records
 
 
@@ -38,3 +40,27 @@ def test_a_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
     (tmp_path / "cut_short.csv").write_text('id,text\n1,"never\nclosed\n')
     with pytest.raises(MalformedCsvError, match="cut_short.csv is never closed"):
         read_records(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("first_column", ["row_id", "number"])
+def test_a_feed_too_large_for_one_task_loads_to_the_same_rows(
+    spark, tmp_path, set_conf, first_column
+):
+    body = "".join(f'{n},{n % 7},"line\n""{n}""",NA\n' for n in range(300))
+    (tmp_path / "declarations.csv").write_text(f"{first_column},disasterNumber,title,x\n{body}")
+    whole = load_feed(spark, str(tmp_path), "declarations")
+    wanted = [row[1:] for row in sorted(whole.collect())]
+
+    set_conf(MAX_CSV_TASK_BYTES.key, 2000)
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    in_blocks = load_feed(spark, str(tmp_path), "declarations")
+    assert in_blocks.dtypes == whole.dtypes and in_blocks.rdd.getNumPartitions() > 1
+    assert [row[1:] for row in sorted(in_blocks.collect())] == wanted
+
+
+def test_a_stray_quote_cannot_gather_a_whole_file_in_one_task(spark, tmp_path, set_conf):
+    set_conf(MAX_CSV_TASK_BYTES.key, 2000)
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "t.csv").write_text('a,b\n1,"stray\n' + "22,plain\n" * 1000 + '3,late"\n')
+    with pytest.raises(MalformedCsvError, match="stray quote"):
+        read_records(spark, str(tmp_path / "t.csv"))
