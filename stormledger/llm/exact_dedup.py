@@ -171,12 +171,13 @@ def _judge_in_batches(docs: DataFrame, n_batches: int, key: KeyFunction) -> Data
 
 def _by_falling_id(docs: DataFrame, n_batches: int) -> list[DataFrame]:
     """About equal batches, the largest ids first and null ids last."""
-    if n_batches < 2:
-        return [docs]
     shares = [index / n_batches for index in range(1, n_batches)]
-    cuts = docs.agg(F.percentile_approx(doc_id(), shares, 1000)).first()[0] or []
-    position = sum((F.when(doc_id() > cut, 0).otherwise(1) for cut in set(cuts)), F.lit(0))
-    return [docs.where(position == index) for index in range(len(set(cuts)) + 1)]
+    cuts = shares and docs.agg(F.percentile_approx(doc_id(), shares, 1000)).first()[0]
+    batches, rest = [], docs
+    for cut in sorted(set(cuts or ()), reverse=True):
+        batches.append(rest.where(doc_id() > cut))
+        rest = rest.where((doc_id() <= cut) | doc_id().isNull())
+    return [*batches, rest]
 
 
 def _keyed(docs: DataFrame, key: KeyFunction) -> DataFrame:
