@@ -109,5 +109,5 @@ def test_large_code_tables_do_not_multiply_the_scans_of_one_another(spark, set_c
         "id", *(f"lpad(if(id % 3 = {i}, 0, id), 3, '0') AS {name}" for i, name in enumerate(names))
     )
     coded = label_encode(table, names)
-    assert sum("id" in columns for columns in scanned_columns(plan(coded))) == 2
+    assert sum("id" in columns for columns in scanned_columns(plan(coded))) == 1
     assert coded.where("id = 299").first() == (299, 200, 199, 0)
