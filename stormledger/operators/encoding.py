@@ -70,7 +70,7 @@ class CategoryCodes:
         too_large = [name for name, codes in self.tables.items() if not codes.fits_broadcast()]
         for name, codes in self.tables.items():
             if name in too_large[1:]:
-                # Each such lookup reads its input three times, which must not compound.
+                # Each such lookup reads its input twice, which must not compound.
                 df = materialize(df)
             lookup = codes.select("value", "code").renamed({"code": "_code", "value": name})
             df = join_lookup(df, lookup, [name]).withColumn(name, F.col("_code")).drop("_code")

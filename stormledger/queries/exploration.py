@@ -100,7 +100,7 @@ def top_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median recovery cost for every category value and year in a single scan."""
+    """Estimate the median recovery cost for every category value and year."""
     return exploration.approx_group_medians(inputs.merged(spark, data_dir))
 
 

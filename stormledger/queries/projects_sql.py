@@ -37,21 +37,35 @@ FROM (SELECT {category("d.incidentType")} AS incidentType,
       WHERE p.totalObligated > 0 AND years_since IS NOT NULL GROUP BY 1, 2)"""
 
 DEVELOPED_OBLIGATIONS = f"""{WITH_MERGED},
-paid AS MATERIALIZED (
-    SELECT *, max(declaration_year + age_then) OVER () - declaration_year AS age_now
-    FROM (SELECT disasterNumber, year(declarationDate)::INT AS declaration_year,
-                 greatest(year(lastObligationDate) - declaration_year, 0) AS age_then,
-                 p.totalObligated AS amount
-          FROM ({TYPED_PROJECTS}) p JOIN merged USING (disasterNumber)
-          WHERE amount > 0 AND declarationDate IS NOT NULL AND lastObligationDate IS NOT NULL)),
+dated AS MATERIALIZED (
+    SELECT disasterNumber, declarationDate, p.totalObligated AS amount,
+           last_day(greatest(lastObligationDate, declarationDate)) AS month_end
+    FROM ({TYPED_PROJECTS}) p JOIN merged USING (disasterNumber)
+    WHERE amount > 0 AND declarationDate IS NOT NULL AND lastObligationDate IS NOT NULL),
+busy AS MATERIALIZED (
+    SELECT month_end, datediff('month', month_end, lead(month_end) OVER (ORDER BY month_end)) AS gap
+    FROM (SELECT month_end FROM dated GROUP BY month_end
+          QUALIFY 3 * count(*) > median(count(*)) OVER ())),
+aged AS MATERIALIZED (
+    SELECT *, floor(datediff('month', declarationDate, valuation_date) / 12) AS age_now,
+           age_now - floor(datediff('month', month_end, valuation_date) / 12) AS age_then
+    FROM dated, (SELECT min(month_end) AS valuation_date FROM busy
+                 WHERE coalesce(gap > 12, true)
+                   AND month_end >= (SELECT quantile_disc(month_end, 0.5) FROM busy))),
+paid AS MATERIALIZED (FROM aged WHERE month_end <= valuation_date),
 steps AS MATERIALIZED (
     SELECT age, sum(amount) / sum(amount) FILTER (age_then < age) AS growth
     FROM (SELECT DISTINCT age_then AS age FROM paid) JOIN paid ON age BETWEEN age_then AND age_now
     GROUP BY age)
-SELECT *, obligated_to_date * development_factor AS expected_total
-FROM (SELECT disasterNumber, declaration_year, sum(amount) AS obligated_to_date,
-             coalesce((SELECT product(growth) FROM steps WHERE age > age_now), 1) development_factor
-      FROM paid GROUP BY disasterNumber, declaration_year, age_now)"""
+SELECT disasterNumber, declaration_year, obligated_to_date, development_factor,
+       obligated_to_date * development_factor AS expected_total, obligated_later, valuation_date
+FROM (SELECT disasterNumber, year(declarationDate)::INT AS declaration_year, valuation_date,
+             sum(if(month_end <= valuation_date, amount, 0)) AS obligated_to_date,
+             sum(if(month_end > valuation_date, amount, 0)) AS obligated_later,
+             if(EXISTS (FROM paid WHERE a.age_now BETWEEN paid.age_then AND paid.age_now),
+                coalesce((SELECT product(growth) FROM steps WHERE age > a.age_now), 1),
+                NULL) AS development_factor
+      FROM aged a GROUP BY disasterNumber, declarationDate, valuation_date, age_now)"""
 
 PROJECT_SIZE_PROFILES = f"""
 SELECT disasterNumber, {NUMERIC_STATISTICS}

@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 from stormledger import feeds
 from stormledger.feeds import DECLARATIONS, DISASTER_SUMMARIES, KEY, PUBLIC_ASSISTANCE, ROW_ID
 from stormledger.functions import dates, numeric
-from stormledger.operators import casting, columns, encoding, missing, pruning, rows
+from stormledger.operators import casting, columns, encoding, joins, missing, pruning, rows
 from stormledger.plans import cleaning, exploration, features
 from stormledger.plans.ingestion import load_feed
 from stormledger.queries import inputs
@@ -137,9 +137,11 @@ def left_join_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def left_join_suffixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the project totals alone to the declared disasters."""
+    """Attach project totals and whole summaries, whose own dates gain a suffix, to disasters."""
     totals = clean_public_assistance(spark, data_dir)
-    return cleaning.attach_projects(clean_declarations(spark, data_dir), totals)
+    funded = cleaning.attach_projects(clean_declarations(spark, data_dir), totals)
+    summaries = clean_disaster_summaries(spark, data_dir)
+    return joins.left_join_suffixed(funded, summaries, KEY, suffixes=("", "_summary"))
 
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from stormledger.plans.cleaning import ZERO_FILLED
 from stormledger.queries.cleaning_sql import (
     DECLARED_DISASTERS,
     FILLED_FEEDS,
+    FIRST_SUMMARIES,
     MERGED,
     PARSED_AMOUNTS,
     PARSED_DATES,
@@ -86,8 +87,12 @@ SELECT row_id, {each(feeds.FLAGS, "coalesce({c}::INT, 0) AS {c}")} FROM ({PARSED
 
 LOG_AMOUNTS = f"SELECT row_id, {read_all(feeds.PROJECT_AMOUNTS, log_scale)} FROM ({PARSED_AMOUNTS})"
 
+_IN_BOTH = ("declarationDate", "incidentBeginDate", "incidentEndDate")
+
 DISASTERS_WITH_PROJECTS = f"""
-SELECT * FROM ({DECLARED_DISASTERS}) LEFT JOIN ({PROJECT_TOTALS}) USING (disasterNumber)"""
+SELECT * FROM ({DECLARED_DISASTERS}) LEFT JOIN ({PROJECT_TOTALS}) USING (disasterNumber)
+LEFT JOIN (SELECT * RENAME ({each(_IN_BOTH, "{c} AS {c}_summary")}) FROM ({FIRST_SUMMARIES}))
+    USING (disasterNumber)"""
 
 ZERO_FILLED_COSTS = f"SELECT disasterNumber, {each(ZERO_FILLED, '{c}')} FROM ({FILLED_FEEDS})"
 
