@@ -44,7 +44,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     `verdicts` has `doc_id`, `digest` (the `text_digest`) and `kept` for every row of `docs`. The
     texts are joined with the kept or the dropped documents, whichever are fewer, and stay where
-    they are while those fit a broadcast.
+    they are while those fit a broadcast. Of a document's repeated rows, any one stays.
     """
     digest = unused_name("digest", docs.columns)
     identity = ["doc_id", digest]

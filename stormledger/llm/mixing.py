@@ -87,7 +87,10 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, recipe: Recipe, size: Column | None = None, quality: Column | None = None
 ) -> DataFrame:
-    """The mix itself: the rows of `docs`, with all columns, as often as `plan_mix` takes them."""
+    """The mix itself: the rows of `docs`, with all columns, as often as `plan_mix` takes them.
+
+    Rows that agree in id, source and text are interchangeable: one of them stands for all.
+    """
     draw, copies = (unused_name(name, docs.columns) for name in ("draw", "copies"))
     identity = ["doc_id", draw]
     planned = stage(

@@ -77,7 +77,10 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of `docs` that `find_near_duplicates` keeps, a repeated one only once."""
+    """The rows of `docs` that `find_near_duplicates` keeps, a repeated one only once.
+
+    Different texts that share a component's smallest id all stay.
+    """
     return keep_documents(docs, find_near_duplicates(docs, minhash))
 
 
