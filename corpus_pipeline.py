@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept and the folder of input
-tables. All but the last return documents, with the columns that they were given. Null, empty and
-repeated rows are treated as `stormledger.llm` and each operator state.
+tables. All but the last return documents with the columns that they were given, whatever their
+names, and an empty table gives an empty result. A null text counts as empty, and a null id loses
+every choice to a real one. Rows that agree in id and text leave the three filters as one row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,39 @@ from stormledger.sources.tables import read_named
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the documents that `labels` trusts, rejects."""
+    """Drop what a classifier, trained on the documents that `labels` trusts, rejects.
+
+    Empty and very long texts are scored like any other. Without trusted texts, all stay.
+    """
     return drop_low_quality(docs, queries.trusted_ids(spark, sf_dir), ~queries.is_quality_test())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of equal texts, the one with the largest id."""
+    """Keep, of equal texts, the one with the largest id. All empty texts are equal."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of texts linked by 80% of their five-word shingles, the one with the smallest id."""
+    """Keep, of texts linked by 80% of their five-word shingles, the one with the smallest id.
+
+    Texts without words are linked with nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    The null source is a source of its own. Texts without words go, and none is ever cut.
+    """
     return mix_sources(docs, queries.TRAINING_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
+    """Place every piece of every row, repeats included, in a training sequence.
+
+    An empty text is one piece of one token, and only a text longer than a sequence is cut.
+    """
     return queries.packing_layout(docs)
 
 
