@@ -30,9 +30,12 @@ _VERSION = "_version"
 _DELETED = "_deleted"
 _CONTENTS = "_contents.json"
 
-# Changes are folded into the base once they have this share of its rows.
+# Several change sets are folded into the base once they have this share of its rows.
 _REWRITE_SHARE = 0.25
 
+# A small table is rewritten into few buckets, since each costs a task in every read.
+_MIN_BUCKET_ROWS = 100_000
+
 
 class _Contents(NamedTuple):
     """What makes up a version. `parts` are (folder, rows) pairs: the base, then the changes."""
@@ -120,22 +123,23 @@ class KeyedTable:
         marked = rows.withColumns({_VERSION: F.expr(f"{version:d}L"), _DELETED: deleted})
         folder, merged = (f"{kind}/{Versions.name(version)}" for kind in ("changes", "merged"))
         if previous is None:
-            contents = self._write_base(marked, folder)
+            contents = self._write_base(marked, folder, shuffle_partitions(self.spark))
         else:
             contents = self._compact(self._append(self._contents(previous), marked, folder), merged)
         listing = json.dumps(contents._asdict()).encode()
         files.write_bytes(self.spark, files.join(self.path, folder, _CONTENTS), listing)
         return version
 
-    def _write_base(self, rows: DataFrame, folder: str) -> _Contents:
-        path, n_buckets = files.join(self.path, folder), shuffle_partitions(self.spark)
+    def _write_base(self, rows: DataFrame, folder: str, n_buckets: int) -> _Contents:
+        path = files.join(self.path, folder)
         write_bucketed(rows.where(f"NOT {_DELETED}"), path, self.key, n_buckets, self._sort_by)
         n_rows = self.spark.read.schema(rows.schema).parquet(path).count()
         return _Contents(rows.schema.jsonValue(), n_buckets, [(folder, n_rows)])
 
     def _append(self, contents: _Contents, rows: DataFrame, folder: str) -> _Contents:
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(contents.schema)}
-        rows = conform(rows, {**stored, **dict(rows.dtypes), **stored})
+        added = {name: kind for name, kind in rows.dtypes if name not in stored}
+        rows = conform(rows, stored | added)
         n_rows = write_counted(rows, files.join(self.path, folder))
         parts = [*contents.parts, (folder, n_rows)] if n_rows else contents.parts
         return contents._replace(schema=rows.schema.jsonValue(), parts=parts)
@@ -143,7 +147,8 @@ class KeyedTable:
     def _compact(self, contents: _Contents, folder: str) -> _Contents:
         sizes = [n_rows for _, n_rows in contents.parts]
         if sum(sizes[1:]) > _REWRITE_SHARE * sizes[0] and len(sizes) > 2:
-            return self._write_base(self._current(contents), folder)
+            n_buckets = min(sum(sizes) // _MIN_BUCKET_ROWS + 1, shuffle_partitions(self.spark))
+            return self._write_base(self._current(contents), folder, n_buckets)
         if len(sizes) - 1 <= self._max_change_sets:
             return contents
         # A set that outweighs all later ones together is left alone, so rows are seldom rewritten.
