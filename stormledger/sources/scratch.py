@@ -4,9 +4,10 @@ A result that is read more than once is written to the cluster's shared checkpoi
 a cache, it outlives the executors that computed it, and later passes read only their columns.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -120,6 +121,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def leaving_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a table store its result, and remove all else that it staged."""
+
+    @functools.wraps(operator)
+    def run(table: DataFrame, /, *args, **kwargs) -> DataFrame:
+        spark = table.sparkSession
+        path = scratch_folder(spark)
+        with scratch_scope(spark):
+            result = operator(table, *args, **kwargs)
+            result.write.parquet(path, mode="errorifexists")
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def _application_folder(spark: SparkSession) -> files.OwnFolder:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)

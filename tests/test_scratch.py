@@ -51,3 +51,16 @@ def test_a_size_bound_follows_the_columns_that_are_kept(frame, set_conf):
     assert not table.fits_broadcast()
     assert table.select("k").fits_broadcast() and table.select("k").n_bytes == 35
     assert table.renamed({"note": "text"}).select("text").n_bytes == 532
+
+
+def test_an_operator_can_leave_only_its_result(frame):
+    on_the_way = []
+
+    @scratch.leaving_only_its_result
+    def add(table, amount):
+        staged = scratch.stage(table)
+        on_the_way.extend(files_of(staged))
+        return staged.frame.selectExpr(f"x + {amount} AS x")
+
+    assert add(frame("x int", [1]), amount=2).collect() == [(3,)]
+    assert on_the_way and not any(path.exists() for path in on_the_way)
