@@ -102,30 +102,48 @@ class _WordMemo:
         return self._ids.take(entries)
 
     def _encode(self, words: pa.StringArray) -> pa.ListArray:
+        # The library is faster on runs of words, which it cuts apart at the same places.
+        data, bounds = flat_bytes(words)
+        ends_run = ~_token_breaks(data)[bounds]
+        ends_run[::_WORDS_PER_CALL] = True
         encodings = (
-            self._tokenizer.encode_batch_fast([some], True, add_special_tokens=False)[0].ids
-            for some in itertools.batched(words.to_pylist(), _WORDS_PER_CALL)
+            self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+            for run in _strings(data, bounds[ends_run]).to_pylist()
         )
         ids = np.fromiter(itertools.chain.from_iterable(encodings), np.int32)
-        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), flat_bytes(words)[1], "right")
+        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before each space that follows no white space; also return each text's first word."""
+    """The texts cut at their `_token_breaks`, and the place of each text's first word."""
     data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
-    # In UTF-8, all white space beyond ASCII starts with byte C2, or with one of E1 to E3.
-    follows_space = (
-        (data[spaces - 1] <= ord(" "))
-        | (data[spaces - 2] == 0xC2)
-        | ((data[spaces - 3] >= 0xE1) & (data[spaces - 3] <= 0xE3))
-    )
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~follows_space]] = is_cut[bounds] = True
+    is_cut = _token_breaks(data)
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
+    return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _token_breaks(data: np.ndarray) -> np.ndarray:
+    """Marks places in UTF-8 text that no token spans.
+
+    These are before a space or line feed that follows no white space, and before a full stop or
+    comma that follows one of the letters a to z.
+    """
+    is_break = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero(data[3:] <= ord(".")) + 3
+    first, second, last, own = (data[at - distance] for distance in (3, 2, 1, 0))
+    # In UTF-8, all white space beyond ASCII starts with byte C2, or with one of E1 to E3.
+    follows_space = (last <= ord(" ")) | (second == 0xC2) | ((first >= 0xE1) & (first <= 0xE3))
+    follows_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_space = (own == ord(" ")) | (own == ord("\n"))
+    is_stop = (own == ord(".")) | (own == ord(","))
+    is_break[at] = (is_space & ~follows_space) | (is_stop & follows_letter)
+    return is_break
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def _stops_at_words(config: dict) -> bool:
@@ -143,7 +161,7 @@ def _stops_at_words(config: dict) -> bool:
         )
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and set(token["content"]).isdisjoint(" \n.,")
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in config.get("added_tokens", [])
         )
