@@ -22,7 +22,13 @@ from stormledger.llm.tasks import ship_library
 from stormledger.operators.joins import N_ROWS, join_lookup, join_salted
 from stormledger.settings import shuffle_partitions
 from stormledger.sources import files
-from stormledger.sources.scratch import Measured, materialize, scratch_folder, stage
+from stormledger.sources.scratch import (
+    Measured,
+    leaving_only_its_result,
+    materialize,
+    scratch_folder,
+    stage,
+)
 
 KeyFunction = Callable[[Column], Column]
 
@@ -158,6 +164,7 @@ def drop_exact_duplicates(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     return keep_documents(docs, _judge_in_batches(docs, n_batches, F.xxhash64))
 
 
+@leaving_only_its_result
 def _judge_in_batches(docs: DataFrame, n_batches: int, key: KeyFunction) -> DataFrame:
     *earlier, last = _by_falling_id(docs, n_batches)
     snapshots, verdicts = [], []
@@ -166,7 +173,7 @@ def _judge_in_batches(docs: DataFrame, n_batches: int, key: KeyFunction) -> Data
         kept, path = keep_documents(batch, judged.frame), scratch_folder(docs.sparkSession)
         snapshots.append(Snapshot.write(kept, path, judged.n_rows, key))
         verdicts.append(judged.frame)
-    return reduce(DataFrame.union, verdicts, materialize(judge_batch(last, snapshots, key)))
+    return reduce(DataFrame.union, verdicts, judge_batch(last, snapshots, key))
 
 
 def _by_falling_id(docs: DataFrame, n_batches: int) -> list[DataFrame]:

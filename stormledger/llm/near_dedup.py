@@ -33,15 +33,16 @@ from stormledger.llm.tasks import (
     runs,
 )
 from stormledger.operators.joins import N_ROWS, join_salted
-from stormledger.sources.scratch import materialize
+from stormledger.sources.scratch import leaving_only_its_result, materialize
 
 # A block holds about this many texts, with a long one counting once per `_BYTES_PER_LOAD`.
 BLOCK_LOAD = 256
 _BYTES_PER_LOAD = 16 << 10
 
 
+@leaving_only_its_result
 def find_near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_load: int = BLOCK_LOAD
+    docs: DataFrame, /, minhash: MinHash = MinHash(), block_load: int = BLOCK_LOAD
 ) -> DataFrame:
     """Group the documents into components of near duplicates.
 
