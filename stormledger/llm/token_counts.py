@@ -12,7 +12,7 @@ from stormledger.llm.tasks import map_texts
 from stormledger.llm.tokenization import Tokenizer
 from stormledger.operators.joins import N_ROWS, join_salted
 from stormledger.sources import files
-from stormledger.sources.scratch import materialize
+from stormledger.sources.scratch import Measured, materialize, stage
 
 _ENTRY = "digest binary, n_tokens long"
 
@@ -34,7 +34,14 @@ class TokenCountCache:
             return self.spark.range(0).selectExpr("binary(NULL) AS digest", "id AS n_tokens")
         return self.spark.read.schema(_ENTRY).parquet(self._folder(tokenizer))
 
+    def look_up(self, tokenizer: Tokenizer, asked: Measured) -> DataFrame:
+        """One entry for each known `digest`. While those asked fit a broadcast, no other moves."""
+        digests = asked.select("digest").broadcast_if_small()
+        hits = self.entries(tokenizer).join(digests, "digest", "semi")
+        return hits.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+
     def append(self, tokenizer: Tokenizer, entries: DataFrame) -> None:
+        """Add rows of `digest` and `n_tokens` for this tokenizer."""
         entries.write.parquet(self._folder(tokenizer), mode="append")
 
     def _folder(self, tokenizer: Tokenizer) -> str:
@@ -61,26 +68,27 @@ def count_tokens(
     rows = materialize(
         texts.select("doc_id", text_digest().alias("digest"), n_bytes.alias("n_bytes"))
     )
-    distinct = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias(N_ROWS)
+    distinct = stage(
+        rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias(N_ROWS))
     )
-    asked = materialize(_with_counts(distinct, cache.entries(tokenizer), "stored"))
+    asked = materialize(distinct.frame.join(cache.look_up(tokenizer, distinct), "digest", "left"))
+    is_miss = F.isnull("n_tokens")
+    answers = asked.where(~is_miss).selectExpr("digest", "n_tokens", "true AS was_cached")
 
-    if not asked.where("stored IS NULL").isEmpty():
-        is_first_miss = F.expr("stored IS NULL AND doc_id <=> first_id")
+    if not asked.where(is_miss).isEmpty():
+        is_first_miss = is_miss & F.expr("doc_id <=> first_id")
         verdicts = join_salted(rows, asked, ["digest"], asked).withColumn("kept", is_first_miss)
-        misses = keep_documents(texts, verdicts).select(text_digest().alias("digest"), "text")
-        counted = map_texts(
-            misses, lambda some: [pc.list_value_length(tokenizer.encode(some))], "n_tokens long"
-        )
+        counted = materialize(_encoded(keep_documents(texts, verdicts), tokenizer))
         cache.append(tokenizer, counted)
+        answers = answers.unionByName(counted.withColumn("was_cached", F.lit(False)))
 
-    answered = _with_counts(asked, cache.entries(tokenizer), "n_tokens")
-    return join_salted(rows, answered, ["digest"], asked).selectExpr(
-        "doc_id", "digest", "n_bytes", "n_tokens", "stored IS NOT NULL AS was_cached"
-    )
+    return join_salted(rows, answers, ["digest"], asked)
 
 
-def _with_counts(digests: DataFrame, entries: DataFrame, name: str) -> DataFrame:
-    counts = entries.groupBy("digest").agg(F.min("n_tokens").alias(name))
-    return digests.join(counts, "digest", "left")
+def _encoded(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The cache entry of each text."""
+    return map_texts(
+        texts.select(text_digest().alias("digest"), "text"),
+        lambda some: [pc.list_value_length(tokenizer.encode(some))],
+        "n_tokens long",
+    )

@@ -11,6 +11,7 @@ from stormledger.llm import tokenization
 from stormledger.llm.token_counts import TokenCountCache, count_tokens
 from stormledger.llm.tokenization import Tokenizer
 from tests.llm.corpus import DOCS, bag, odd_documents, prose, with_clashing_columns
+from tests.work import measured_work
 
 FRAGMENTS = [*" \n\t\r\x1c\x85    　àé漢😀1.,'", " ", " ", "'s", "the", "<|endoftext|>"]
 
@@ -71,6 +72,20 @@ def test_entries_belong_to_one_tokenizer_and_one_normalised_text(spark, frame, t
         assert bag(count_tokens(docs, used, cache, F.lower).select("n_tokens")) == {(n_tokens,): 1}
 
 
+def test_a_small_batch_reads_the_cache_once_and_does_not_shuffle_it(
+    spark, frame, tokenizer, tmp_path, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    cache = TokenCountCache(spark, str(tmp_path / "cache"))
+    # Entries made up for the test: each number, as a text, has that many tokens.
+    entry = ["unhex(sha2(string(id), 256)) AS digest", "id AS n_tokens"]
+    cache.append(tokenizer, spark.range(100_000).selectExpr(*entry))
+    with measured_work(spark) as work:
+        counts = count_tokens(frame(DOCS, [(1, "777"), (2, "word")]), tokenizer, cache)
+        assert bag(counts.select("n_tokens", "was_cached")) == {(777, True): 1, (1, False): 1}
+    assert work.rows_read < 101_000 and work.rows_shuffled < 100
+
+
 def test_an_empty_table(spark, frame, tokenizer, tmp_path):
     cache = TokenCountCache(spark, str(tmp_path / "cache"))
     assert count_tokens(frame(DOCS, []), tokenizer, cache).collect() == []
