@@ -87,12 +87,16 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    suspects = _sharing_a_fingerprint(texts, chunking)
-    removed = _later_occurrences(_with_spans(texts, suspects, "inner"))
+    numbered = F.posexplode_outer(let(_lines(), chunking.chunks)).alias("number", "span")
+    chunks = materialize(texts.select(*_DOCUMENT, numbered))
+    # Every row has one first chunk, or a null for none, so its repeats are counted without texts.
+    repeats = chunks.where("nvl(number, 0) = 0").groupBy(*_DOCUMENT).agg(F.count("*").alias(N_ROWS))
+    suspects = _sharing_a_fingerprint(chunks.where("span IS NOT NULL").drop("number"))
+    removed = _later_occurrences(_with_spans(texts, repeats, suspects, "inner"))
 
     spans = F.nvl(F.col("spans"), F.array().cast(_SPANS))
     cut = let(_lines(), lambda lines: F.array_join(_without(lines, F.col("spans")), "\n"))
-    edited = _with_spans(texts, removed, "left").select(
+    edited = _with_spans(texts, repeats, removed, "left").select(
         "doc_id",
         F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias("text"),
         F.when(F.col("text") == "", 0).otherwise(F.size(_lines())).alias("n_lines"),
@@ -103,10 +107,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     return edited.withColumn("n_removed_bytes", F.col("n_removed_bytes") - F.octet_length("text"))
 
 
-def _sharing_a_fingerprint(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _sharing_a_fingerprint(spans: DataFrame) -> DataFrame:
     """The document and `span` of each chunk whose fingerprint occurs more than once."""
-    spans = texts.select(*_DOCUMENT, F.explode(let(_lines(), chunking.chunks)).alias("span"))
-    chunks = materialize(spans).withColumn("fingerprint", F.col("span.fingerprint"))
+    chunks = spans.withColumn("fingerprint", F.col("span.fingerprint"))
     counts = chunks.groupBy("fingerprint").agg(F.count("*").alias(N_ROWS))
     shared = materialize(counts.where(f"{N_ROWS} > 1"))
     return join_salted(chunks, shared, ["fingerprint"], shared, "semi")
@@ -129,10 +132,10 @@ def _later_occurrences(suspects: DataFrame) -> DataFrame:
     return later.select(*_DOCUMENT, F.struct("start", "n_lines").alias("span"))
 
 
-def _with_spans(texts: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
+def _with_spans(texts: DataFrame, repeats: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
     """Give each text the sorted `spans` of its rows in `chunks`: fewer than it has lines."""
     spans = chunks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    return join_lookup(texts, stage(spans), _DOCUMENT, how, match_nulls=True)
+    return join_lookup(texts, stage(spans), _DOCUMENT, how, match_nulls=True, key_sizes=repeats)
 
 
 def _without(lines: Column, spans: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from stormledger.llm.line_dedup import Chunking, remove_repeated_chunks
 from stormledger.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.llm.corpus import DOCS, bag, odd_documents, prose, with_clashing_columns
+from tests.work import counting_reads
 
 PASSAGE = [prose(("shared", number), 6) for number in range(30)]
 
@@ -72,6 +73,14 @@ def test_bytes_decide_when_all_fingerprints_collide_and_nothing_is_broadcast(fra
     assert bag(result.select("doc_id", "text")) == bag(brute_force(ROWS))
 
 
+def test_without_broadcasts_the_texts_are_still_read_only_three_times(frame, set_conf):
+    set_conf(MAX_BROADCAST_BYTES.key, 100)
+    rows = [*ROWS[:8], *[(None, None)] * 100]
+    docs, n_read = counting_reads(frame(DOCS, rows))
+    assert bag(remove_repeated_chunks(docs).select("doc_id", "text")) == bag(brute_force(rows))
+    assert n_read.value == 3 * len(rows)
+
+
 def test_an_empty_table(frame):
     assert remove_repeated_chunks(frame(DOCS, [])).collect() == []
 
