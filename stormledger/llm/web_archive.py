@@ -16,6 +16,10 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _PAGE_ID_FIELD = "Page-ID"
 _NO_URL = "about:blank"
 
+# The digits of base 32 as RFC 4648 writes them, and as Spark's `conv` reads them.
+_BASE_32_DIGITS = "abcdefghijklmnopqrstuvwxyz234567"
+_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
+
 
 def archive_pages(
     pages: DataFrame,
@@ -54,9 +58,13 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     Returns `record_id`, `record_type`, `page_id`, `url`, and the `payload_bytes` and
     `payload_digest` (hex SHA-1) measured while reading. A revisit gets those of its response, and
     that response's page id as `refers_to`; all three are null if the response is not there.
+
+    `is_intact` says whether that digest is the SHA-1 which the record declares. It is null if
+    either is missing.
     """
+    last_chunks = chunks.where("is_last").withColumn("declared", _declared_digest())
     records = materialize(
-        chunks.where("is_last").selectExpr(
+        last_chunks.selectExpr(
             "record_id",
             "headers['WARC-Type'] AS record_type",
             f"try_cast(headers['{_PAGE_ID_FIELD}'] AS bigint) AS page_id",
@@ -64,6 +72,7 @@ def describe_records(chunks: DataFrame) -> DataFrame:
             "headers['WARC-Refers-To'] AS response_id",
             "bytes_so_far AS payload_bytes",
             "digest_so_far AS payload_digest",
+            "declared",
         )
     )
     payload = ["payload_bytes", "payload_digest"]
@@ -74,7 +83,21 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     )
     sizes = revisits.groupBy("response_id").agg(F.count("*").alias(N_ROWS))
     resolved = join_salted(revisits, responses, ["response_id"], sizes)
-    return whole.unionByName(resolved, allowMissingColumns=True).drop("response_id")
+    return (
+        whole.unionByName(resolved, allowMissingColumns=True)
+        .withColumn("is_intact", F.unhex("payload_digest") == F.col("declared"))
+        .drop("response_id", "declared")
+    )
+
+
+def _declared_digest() -> Column:
+    """The 20 bytes of the payload's SHA-1, if the headers give it in hex or in base 32."""
+    field = F.lower(F.col("headers")["WARC-Payload-Digest"])
+    written = F.regexp_extract(field, "^sha1:([0-9a-f]{40}|[a-z2-7]{32})$", 1)
+    digits = F.translate(written, _BASE_32_DIGITS, _CONV_DIGITS)
+    quarters = [F.lpad(F.conv(digits.substr(at, 8), 32, 16), 10, "0") for at in range(1, 32, 8)]
+    n_digits = F.length(written)
+    return F.unhex(F.when(n_digits == 40, written).when(n_digits == 32, F.concat(*quarters)))
 
 
 def _records(pages: DataFrame) -> DataFrame:

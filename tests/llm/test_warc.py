@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import io
@@ -113,3 +114,26 @@ def test_a_task_that_fails_halfway_repeats_no_record(spark, frame, tmp_path, set
 def test_an_empty_table(spark, frame, tmp_path):
     archive_pages(frame(PAGES, []), str(tmp_path))
     assert described(spark, tmp_path).collect() == []
+
+
+def test_a_payload_is_held_against_the_digest_that_its_record_declares(spark, tmp_path):
+    digest = hashlib.sha1(b"payload").digest()
+    in_hex, in_base_32 = f"sha1:{digest.hex()}", f"sha1:{base64.b32encode(digest).decode()}"
+    # Records made up for the test, some with a deliberately corrupted payload.
+    cases = {
+        "hex": (in_hex, "payload", True),
+        "base 32": (in_base_32, "payload", True),
+        "changed hex": (in_hex, "paYload", False),
+        "changed base 32": (in_base_32, "paYload", False),
+        "other algorithm": (f"md5:{'a' * 32}", "payload", None),
+        "undeclared": ("", "payload", None),
+    }
+    records = (
+        f"WARC/1.1\r\nWARC-Record-ID: {name}\r\nWARC-Payload-Digest: {declared}\r\n"
+        f"Content-Length: {len(payload)}\r\n\r\n{payload}\r\n\r\n"
+        for name, (declared, payload, _) in cases.items()
+    )
+    (tmp_path / "crawl.warc").write_bytes("".join(records).encode())
+    described = describe_records(read_archives(spark, str(tmp_path), chunk_bytes=3))
+    verdicts = dict(described.select("record_id", "is_intact").collect())
+    assert verdicts == {name: is_intact for name, (*_, is_intact) in cases.items()}
