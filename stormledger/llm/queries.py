@@ -10,7 +10,7 @@ from stormledger.llm.line_dedup import remove_repeated_chunks
 from stormledger.llm.minhash import MinHash
 from stormledger.llm.mixing import Recipe, plan_mix
 from stormledger.llm.near_dedup import find_near_duplicates
-from stormledger.llm.packing import cut_into_pieces, place_pieces
+from stormledger.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from stormledger.llm.quality import score_quality
 from stormledger.llm.token_counts import TokenCountCache, count_tokens
 from stormledger.llm.tokenization import Tokenizer
@@ -97,12 +97,15 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Pack these documents, and give each piece's place with a checksum instead of its ids."""
-    tokenizer = Tokenizer.load(docs.sparkSession)
-    pieces = cut_into_pieces(docs, tokenizer, CONTEXT_TOKENS, END_OF_DOCUMENT)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
+    placed = place_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """Pack these documents, and give each sequence's token ids and the pieces that it holds."""
+    return assemble_sequences(place_pieces(_pieces(docs), CONTEXT_TOKENS))
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that `labels` marks as good, and nowhere as bad."""
     marks = read_named(spark, data_dir, "labels").groupBy("doc_id")
@@ -114,5 +117,9 @@ def is_quality_test() -> Column:
     return _in_fold(1, n_folds=3)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_into_pieces(docs, Tokenizer.load(docs.sparkSession), CONTEXT_TOKENS, END_OF_DOCUMENT)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
