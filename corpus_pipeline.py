@@ -6,6 +6,9 @@ names, and an empty table gives an empty result. A null text counts as empty, an
 every choice to a real one. Rows that agree in id and text leave the three filters as one row.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.llm import queries
@@ -13,9 +16,12 @@ from stormledger.llm.exact_dedup import drop_exact_duplicates
 from stormledger.llm.mixing import mix_sources
 from stormledger.llm.near_dedup import drop_near_duplicates
 from stormledger.llm.quality import drop_low_quality
-from stormledger.sources.scratch import materialize
+from stormledger.session import build_session
+from stormledger.sources.scratch import leaving_only_its_result
 from stormledger.sources.tables import read_named
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the documents that `labels` trusts, rejects.
@@ -65,7 +71,35 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each one's result as Parquet for the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but with the token ids of each packed sequence in place of its layout."""
+    return queries.packed_sequences(_apply(STAGES[:-1], spark, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a folder's documents into training sequences, and save them as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master, if not given by spark-submit")
+    parser.add_argument("--data", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    training_sequences(spark or build_session(args.master), args.data).write.parquet(args.output)
+
+
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     table = read_named(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        table = materialize(stage(spark, table, sf_dir))
+    for _, stage in stages:
+        table = _stored_result(table, stage, sf_dir)
     return table
+
+
+@leaving_only_its_result
+def _stored_result(docs: DataFrame, stage: Stage, sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
