@@ -1,6 +1,11 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
+import numpy as np
 
 import corpus_pipeline
+from stormledger.llm.packing import TOKEN_TYPE
 from stormledger.sources.scratch import materialize
 from tests.llm.corpus import edited, odd_documents, prose, with_clashing_columns
 
@@ -34,6 +39,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, tmp_path):
     assert ids_of(tables[-1].where("piece = 0")) == mixed
 
 
+def test_the_command_saves_token_ids_and_frees_working_tables(
+    spark, frame, library_ids, tmp_path, monkeypatch
+):
+    texts, working_files = {1: prose(1, 30), 2: None, 3: "left out"}, []
+    documents = frame(DOCUMENTS, [(*row, "web") for row in texts.items()])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def first_two(spark, docs, sf_dir):
+        working = materialize(docs)
+        working_files.extend(Path(urlparse(name).path) for name in working.inputFiles())
+        return working.where("doc_id <= 2")
+
+    stages = [("first_two", first_two), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "out")], spark)
+
+    (sequence,) = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sequence.doc_ids == [1, 2]
+    assert np.frombuffer(sequence.ids, TOKEN_TYPE).tolist() == [*library_ids(texts[1]), 2, 2]
+    assert working_files and not any(map(Path.exists, working_files))
+
+
 def test_empty_tables(spark, frame, tmp_path):
     frame(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame("doc_id long, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
