@@ -19,7 +19,7 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 # A task works on about this much text at a time, and on a longer text alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _served_applications: set[str] = set()
 
@@ -35,6 +35,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield from pa.table(list(columns), schema=arrow_schema).to_batches()
+        # The worker outlives its task, and would otherwise keep all that Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 
