@@ -2,8 +2,11 @@
 
 A chunk ends wherever a rolling hash over the last few lines' hashes is divisible by the mean chunk
 length. That depends on those lines alone, so a passage is cut at the same places wherever it
-stands. Chunks are counted by fingerprint first, and only those that share one are compared byte
-for byte. Everything here is Spark SQL; no Python runs on the executors.
+stands. A passage seldom begins and ends at such places, so at the finest scale every rolling window
+of the fewest removable lines is a chunk too, and a text loses the union of its repeated chunks.
+
+Chunks are counted by fingerprint first, and only those that share one are compared byte for byte.
+Everything here is Spark SQL; no Python runs on the executors.
 """
 
 from collections.abc import Callable
@@ -27,6 +30,7 @@ class Chunking:
 
     `window` lines decide on a boundary, and one falls after every `mean_lines` lines on average.
     A chunk can be removed only if at least `min_lines` of its lines are more than white space.
+    Any `min_lines` such lines in a row are a chunk as well, wherever the boundaries fall.
     """
 
     window: int = 2
@@ -44,11 +48,23 @@ class Chunking:
         def describe(span: Column) -> Column:
             return span.withField("fingerprint", self.fingerprint(_passage(lines, span)))
 
-        def is_removable(span: Column) -> Column:
-            filled = F.filter(_lines_of(lines, span), lambda line: line.rlike(r"\S"))
-            return F.size(filled) >= self.min_lines
+        def exceeds_a_window(span: Column) -> Column:
+            first, last = F.get(lines, span.start), F.get(lines, span.start + span.n_lines - 1)
+            n_filled = F.size(F.filter(_lines_of(lines, span), _is_filled))
+            has_blank_end = ~(_is_filled(first) & _is_filled(last))
+            return n_filled >= F.when(has_blank_end, self.min_lines).otherwise(self.min_lines + 1)
+
+        filled = F.array_compact(F.transform(lines, lambda line, i: F.when(_is_filled(line), i)))
+        coarse = F.filter(self._spans(lines), exceeds_a_window)
+        return F.transform(F.concat(coarse, let(filled, self._windows)), describe)
+
+    def _windows(self, filled: Column) -> Column:
+        """The span of every `min_lines` successive line numbers in `filled`."""
 
-        return F.transform(F.filter(self._spans(lines), is_removable), describe)
+        def window(start: Column, index: Column) -> Column:
+            return _span(start, F.get(filled, index + self.min_lines - 1) + 1)
+
+        return F.filter(F.transform(filled, window), lambda span: span.n_lines.isNotNull())
 
     def _spans(self, lines: Column) -> Column:
         def end_after(rolling: Column, index: Column) -> Column:
@@ -79,11 +95,12 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """Cut every occurrence but the first of each repeated chunk out of the texts.
 
     Returns one row per row of `docs`: `doc_id`, the remaining `text`, the original `n_lines`,
-    `n_removed_lines`, `n_removed_bytes` and the `removed` spans of lines.
+    `n_removed_lines`, `n_removed_bytes` and the `removed` spans of lines, which never touch.
 
     The first occurrence is that of the smallest id, and then the earliest in its text; two texts
     that share an id are ordered by their hashes. A null text comes back empty, and an empty text
-    has no lines. A repeated row is not a repetition of its own chunks.
+    has no lines. A repeated row is not a repetition of its own chunks, and neither is an occurrence
+    that overlaps the first.
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -96,7 +113,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     spans = F.nvl(F.col("spans"), F.array().cast(_SPANS))
     cut = let(_lines(), lambda lines: F.array_join(_without(lines, F.col("spans")), "\n"))
-    edited = _with_spans(texts, repeats, removed, "left").select(
+    marked = _with_spans(texts, repeats, removed, "left")
+    edited = marked.withColumn("spans", _union(F.col("spans"))).select(
         "doc_id",
         F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias("text"),
         F.when(F.col("text") == "", 0).otherwise(F.size(_lines())).alias("n_lines"),
@@ -128,16 +146,29 @@ def _later_occurrences(suspects: DataFrame) -> DataFrame:
         chunks.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias(N_ROWS))
     )
     sizes = firsts.groupBy("fingerprint").agg(F.sum(N_ROWS).alias(N_ROWS))
-    later = join_salted(chunks, firsts, content, sizes, "semi", place > F.col("first"))
+    first_end = F.col("first").withField("start", F.col("first.start") + F.col("n_lines"))
+    later = join_salted(chunks, firsts, content, sizes, "semi", place >= first_end)
     return later.select(*_DOCUMENT, F.struct("start", "n_lines").alias("span"))
 
 
 def _with_spans(texts: DataFrame, repeats: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
-    """Give each text the sorted `spans` of its rows in `chunks`: fewer than it has lines."""
+    """Give each text the sorted `spans` of its rows in `chunks`: at most two for each line."""
     spans = chunks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("span")).alias("spans"))
     return join_lookup(texts, stage(spans), _DOCUMENT, how, match_nulls=True, key_sizes=repeats)
 
 
+def _union(spans: Column) -> Column:
+    """The fewest sorted, disjoint spans that cover the same lines."""
+
+    def runs(numbers: Column) -> Column:
+        firsts = F.filter(numbers, lambda n, i: ~F.get(numbers, i - 1).eqNullSafe(n - 1))
+        lasts = F.filter(numbers, lambda n, i: ~F.get(numbers, i + 1).eqNullSafe(n + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: _span(first, last + 1))
+
+    covered = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.n_lines - 1))
+    return let(F.sort_array(F.array_distinct(F.flatten(covered))), runs)
+
+
 def _without(lines: Column, spans: Column) -> Column:
     """The lines outside sorted, disjoint spans."""
     starts = F.array_prepend(F.transform(spans, lambda span: span.start + span.n_lines), 0)
@@ -149,6 +180,10 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), (end - start).alias("n_lines"))
 

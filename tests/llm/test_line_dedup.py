@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -29,13 +31,15 @@ ROWS = [
 ]
 
 
-def chunks_of(text: str):
-    lines, start, previous = text.split("\n"), 0, 0
+def chunks_of(lines: list[str]):
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    yield from ((first, last + 1) for first, last in pairwise(filled))
+    start, previous = 0, 0
     for end, line in enumerate(lines, 1):
         current = xxhash.xxh64_intdigest(line.encode(), 42)
         rolling = (current ^ (previous << 1 | previous >> 63)) % 2**64
         if (rolling - (rolling >> 63 << 64)) % 3 == 0 or end == len(lines):
-            yield tuple(lines[start:end])
+            yield start, end
             start = end
         previous = current
 
@@ -43,12 +47,14 @@ def chunks_of(text: str):
 def brute_force(rows):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        kept = []
-        for chunk in chunks_of(text or ""):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        cleaned[doc_id, text] = "\n".join(kept)
+        lines, first_ends, gone = (text or "").split("\n"), {}, set()
+        for start, end in sorted(chunks_of(lines)):
+            chunk = tuple(lines[start:end])
+            is_later = chunk in seen or first_ends.setdefault(chunk, end) <= start
+            if is_later and sum(bool(line.strip()) for line in chunk) >= 2:
+                gone.update(range(start, end))
+        seen.update(first_ends)
+        cleaned[doc_id, text] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in rows]
 
 
@@ -60,11 +66,30 @@ def test_it_equals_a_serial_pass_over_the_corpus(frame):
 
     by_id, texts = {row.doc_id: row for row in rows}, dict(ROWS)
     assert all(by_id[untouched].removed == [] for untouched in (0, 21, 23, 24, 25))
-    assert all(by_id[shifted].n_removed_lines >= 18 for shifted in (*range(1, 8), 26))
+    assert all(by_id[shifted].n_removed_lines == 30 for shifted in (*range(1, 8), 26))
     assert by_id[20].n_removed_bytes == len(texts[20]) - len(by_id[20].text) > 0
     assert (by_id[9001].n_lines, by_id[22].n_lines) == (0, 41)
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_amid_unique_text_go_whole(frame, min_lines):
+    rows, wanted = [], []
+    for n in range(40):
+        n_lines, n_before = 2 + n % 4, n % 5
+        passage = [prose(("passage", n, line), 27) for line in range(n_lines)]
+        first, later = page(n, 2, passage), page(100 + n, n_before, passage)
+        rows += [(n, first), (100 + n, later)]
+        cut = (page(100 + n, n_before, []), [(n_before, n_lines)])
+        wanted += [(n, first, []), (100 + n, *(cut if n_lines >= min_lines else (later, [])))]
+    result = remove_repeated_chunks(frame(DOCS, rows), Chunking(min_lines=min_lines))
+    assert sorted(result.select("doc_id", "text", "removed").collect()) == sorted(wanted)
+
+
+def test_a_chunk_that_overlaps_itself_keeps_its_first_occurrence(frame):
+    result = remove_repeated_chunks(frame(DOCS, [(1, "a\na\na"), (2, "\n".join("b" * 9))]))
+    assert bag(result.select("doc_id", "text")) == bag([(1, "a\na\na"), (2, "b\nb")])
+
+
 def test_bytes_decide_when_all_fingerprints_collide_and_nothing_is_broadcast(frame, set_conf):
     set_conf(MAX_BROADCAST_BYTES.key, 100)
     set_conf(MAX_GROUP_ROWS.key, 500)
