@@ -30,7 +30,8 @@ class Chunking:
 
     `window` lines decide on a boundary, and one falls after every `mean_lines` lines on average.
     A chunk can be removed only if at least `min_lines` of its lines are more than white space.
-    Any `min_lines` such lines in a row are a chunk as well, wherever the boundaries fall.
+    Any `min_lines` such lines in a row are a chunk as well, wherever the boundaries fall. Every line
+    of a text that has so many lies in a removable chunk, so a later copy of it goes in full.
     """
 
     window: int = 2
@@ -56,7 +57,8 @@ class Chunking:
 
         filled = F.array_compact(F.transform(lines, lambda line, i: F.when(_is_filled(line), i)))
         coarse = F.filter(self._spans(lines), exceeds_a_window)
-        return F.transform(F.concat(coarse, let(filled, self._windows)), describe)
+        fine = let(let(filled, self._windows), lambda windows: _with_margins(windows, lines))
+        return F.transform(F.concat(coarse, fine), describe)
 
     def _windows(self, filled: Column) -> Column:
         """The span of every `min_lines` successive line numbers in `filled`."""
@@ -157,6 +159,14 @@ def _with_spans(texts: DataFrame, repeats: DataFrame, chunks: DataFrame, how: st
     return join_lookup(texts, stage(spans), _DOCUMENT, how, match_nulls=True, key_sizes=repeats)
 
 
+def _with_margins(windows: Column, lines: Column) -> Column:
+    """The windows, and the blank lines at each end of the text joined to the nearest of them."""
+    first, last = F.get(windows, 0), F.get(windows, F.size(windows) - 1)
+    opening = F.when(first.start > 0, _span(F.lit(0), first.start + first.n_lines))
+    closing = F.when(last.start + last.n_lines < F.size(lines), _span(last.start, F.size(lines)))
+    return F.concat(windows, F.array_compact(F.array(opening, closing)))
+
+
 def _union(spans: Column) -> Column:
     """The fewest sorted, disjoint spans that cover the same lines."""
 

@@ -1,4 +1,4 @@
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 import xxhash
@@ -34,6 +34,8 @@ ROWS = [
 def chunks_of(lines: list[str]):
     filled = [number for number, line in enumerate(lines) if line.strip()]
     yield from ((first, last + 1) for first, last in pairwise(filled))
+    if len(filled) >= 2:
+        yield from ((0, filled[1] + 1), (filled[-2], len(lines)))
     start, previous = 0, 0
     for end, line in enumerate(lines, 1):
         current = xxhash.xxh64_intdigest(line.encode(), 42)
@@ -85,6 +87,17 @@ def test_short_passages_amid_unique_text_go_whole(frame, min_lines):
     assert sorted(result.select("doc_id", "text", "removed").collect()) == sorted(wanted)
 
 
+def test_later_copies_of_short_texts_go_in_full(frame):
+    texts = [
+        before + between.join(prose(("copy", n, line), 27) for line in range(2 + n % 3)) + after
+        for n, (before, between, after) in enumerate(
+            product(["", "\n", " \n\n"], ["\n", "\n\n"], ["", "\n", "\n\t\n", "\n" * 9])
+        )
+    ]
+    result = remove_repeated_chunks(frame(DOCS, enumerate(texts * 3)))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(texts + [""] * 2 * len(texts)))
+
+
 def test_a_chunk_that_overlaps_itself_keeps_its_first_occurrence(frame):
     result = remove_repeated_chunks(frame(DOCS, [(1, "a\na\na"), (2, "\n".join("b" * 9))]))
     assert bag(result.select("doc_id", "text")) == bag([(1, "a\na\na"), (2, "b\nb")])
