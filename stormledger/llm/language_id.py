@@ -4,13 +4,13 @@ This is the HeLI method (Jauhiainen et al., 2016). A word that any language know
 log frequency in each. An unknown word is scored by the mean over its known n-grams, of the greatest
 length at which it has any. A text's score is the sum over its words.
 
-Frequencies are counted over all training texts. The model, which every task receives, keeps each
-language's most frequent entries; the rest is what the back-off is for.
+Frequencies are counted over all training texts, and all are kept in a table. Every task receives
+the commonest words. Any other word is joined to the table, and backs off only if it is not there.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from stormledger.llm.documents import doc_id, whole_text
 from stormledger.llm.tasks import (
     Batches,
     Columns,
+    as_lists,
     flat_bytes,
     map_batches,
     map_texts,
@@ -30,7 +31,7 @@ from stormledger.llm.tasks import (
     text_slices,
 )
 from stormledger.llm.words import Words, hash_words
-from stormledger.operators.joins import join_lookup
+from stormledger.operators.joins import N_ROWS, join_lookup
 from stormledger.sources.scratch import materialize, stage
 
 UNDETERMINED = "und"
@@ -42,79 +43,41 @@ _WORDS = 0
 _BETWEEN_WORDS = r"^\PL+|[^\pL\pM]\PL*"
 
 
-class _Frequencies:
-    """Each language's log frequencies of the words, or of the n-grams of one length."""
+class _Head:
+    """Each language's log frequencies of the commonest words, which every task receives."""
 
-    def __init__(self, entries: pd.DataFrame, languages: list[str]):
+    def __init__(self, entries: pd.DataFrame, languages: list[str], unseen: float):
         places, keys = pd.factorize(entries["key"].to_numpy())
         self._keys = pd.Index(keys)
-        values = np.log(entries["count"] / entries["total"]).to_numpy(np.float32)
+        values = entries["value"].to_numpy()
         rows = entries.groupby("lang").indices
         self._known = [(places[rows.get(x, [])], values[rows.get(x, [])]) for x in languages]
-        # What a language lacks counts as half an occurrence in the best-known language.
-        self._unseen = math.log(0.5 / entries["total"].max())
-
-    def means(self, keys: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
-        """For each language and owner, the mean over its known keys; NaN if none is known."""
-        places = self._keys.get_indexer(keys)
-        places, owners = places[places >= 0], owners[places >= 0]
-        n_known = np.bincount(owners, minlength=n_owners)
-        sums = np.empty((len(self._known), n_owners))
-        for language, (known, values) in enumerate(self._known):
-            by_place = np.full(len(self._keys), self._unseen)
-            by_place[known] = values
-            sums[language] = np.bincount(owners, by_place[places], n_owners)
-        return sums / np.where(n_known, n_known, np.nan)
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """The learned languages in code point order, and their frequencies in order of back-off."""
-
-    languages: list[str]
-    levels: dict[int, _Frequencies]
-
-    @classmethod
-    def load(cls, entries: DataFrame) -> "LanguageModel":
-        """From the bounded table that `learn_languages` returns, which may have been saved."""
-        table = entries.toArrow().to_pandas()
-        languages = sorted(set(table["lang"]))
-        by_length = dict(list(table.groupby("length")))
-        order = sorted(by_length, key=lambda length: (length != _WORDS, -length))
-        return cls(languages, {n: _Frequencies(by_length[n], languages) for n in order})
-
-    def predict(self, texts: pa.StringArray) -> Columns:
-        """Each text's likeliest language, and the confidence in it."""
-        if not self.languages:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
+        self._unseen = unseen
+
+    def score(self, texts: pa.StringArray) -> Columns:
+        """Each text's number of words, each language's sum over those held here, and the rest."""
         tokens, words = _split(texts)
+        places = self._keys.get_indexer(_keys(words.distinct, _WORDS)[0])
 
         def per_text(by_word: np.ndarray) -> np.ndarray:
             return tokens.per_text(words.per_text(by_word[words.codes])[tokens.codes])
 
-        n_words = per_text(np.ones(len(words.distinct)))
-        totals = np.array([per_text(scores) for scores in self._score_words(words.distinct)])
-        # The words of a text are far from independent, so its evidence grows only as a root.
-        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
-        choices = np.where(n_words > 0, totals.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(choices)
-        return [names, np.where(n_words > 0, 1 / odds.sum(axis=0), 0)]
-
-    def _score_words(self, words: pa.StringArray) -> np.ndarray:
-        scores = np.full((len(self.languages), len(words)), np.nan)
-        for length, frequencies in self.levels.items():
-            unknown = np.flatnonzero(np.isnan(scores[0]))
-            keys, owners = _keys(words.take(unknown), length)
-            scores[:, unknown] = frequencies.means(keys, owners, len(unknown))
-        return np.nan_to_num(scores)
+        sums = np.empty((len(texts), len(self._known)))
+        for language, (known, values) in enumerate(self._known):
+            # A word that is not held here has place -1, and adds nothing.
+            by_place = np.append(np.full(len(self._keys), self._unseen), 0)
+            by_place[known] = values
+            sums[:, language] = per_text(by_place[places])
+        n_words = per_text(np.ones(len(places))).astype(np.int64)
+        return [n_words, as_lists(sums), _occurrences(tokens, words, places < 0)]
 
 
 def learn_languages(docs: DataFrame, max_gram: int = 4, max_entries: int = 1_000_000) -> DataFrame:
-    """Count the words and n-grams of the texts that have a `lang`, and keep the most frequent.
+    """Count all words and n-grams of the texts that have a `lang`.
 
-    Returns `lang`, `length` (0 for words), `key` (a hash), `count` and that list's `total`. The
-    lists share `max_entries` equally; entries that tie at the end of one are all left out.
-    Repeated rows each count.
+    Returns `lang`, `length` (0 for words), `key` (a hash), `count`, that list's `total`, and
+    `in_head` for up to `max_entries` entries of the commonest words. A word is in the head for all
+    its languages or for none, and no score depends on which. Repeated rows each count.
     """
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -128,20 +91,17 @@ def learn_languages(docs: DataFrame, max_gram: int = 4, max_entries: int = 1_000
         map_batches(labelled, count, "lang string, length int, key long, count long")
         .groupBy(*each_list, "key")
         .agg(F.sum("count").alias("count"))
+        .withColumn("overall", F.sum("count").over(Window.partitionBy("length", "key")))
     )
-    # A list over N words has fewer than sqrt(2N) different counts, so these windows are small.
-    spectrum = materialize(counts.groupBy(*each_list, "count").agg(F.count("*").alias("n_keys")))
-    room = max_entries // max(spectrum.select(*each_list).distinct().count(), 1)
-    whole_list = Window.partitionBy(*each_list)
-    cuts = (
-        spectrum.withColumn("total", F.sum(F.expr("count * n_keys")).over(whole_list))
-        .withColumn("n_kept", F.sum("n_keys").over(whole_list.orderBy(F.desc("count"))))
-        .where(F.col("n_kept") <= room)
-        .groupBy(*each_list, "total")
-        .agg(F.min("count").alias("least"))
-    )
-    kept = join_lookup(counts, stage(cuts), each_list, "inner", F.expr("count >= least"))
-    return kept.drop("least")
+    # N words have fewer than sqrt(2N) different counts, so this window is small.
+    is_word = F.col("length") == _WORDS
+    spectrum = counts.where(is_word).groupBy("length", "overall").agg(F.count("*").alias(N_ROWS))
+    n_held = F.sum(N_ROWS).over(Window.partitionBy("length").orderBy(F.desc("overall")))
+    beyond = spectrum.withColumn("n_held", n_held).where(F.col("n_held") > max_entries)
+    in_head = is_word & (F.col("overall") > (beyond.agg(F.max("overall")).first()[0] or 0))
+    totals = stage(counts.groupBy(*each_list).agg(F.sum("count").alias("total")))
+    entries = join_lookup(counts, totals, each_list, "inner")
+    return entries.withColumn("in_head", in_head).drop("overall")
 
 
 def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -149,11 +109,87 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
 
     A text that is null or has no letter is 'und' with score 0, and so is every text if nothing
     was learned. A tie, as for an unknown script, goes to the first language in code point order.
-    Ids, null or repeated, are merely carried.
+    Ids, null or repeated, are merely carried, and the rows keep their order.
     """
-    model = docs.sparkSession.sparkContext.broadcast(LanguageModel.load(entries))
-    schema = "lang_pred string, score double"
-    return map_texts(docs.select(doc_id(), _valid_text()), lambda t: model.value.predict(t), schema)
+    lists = entries.select("lang", "length", "total").distinct().toArrow().to_pandas()
+    if lists.empty:
+        nothing = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
+        return docs.select(doc_id(), *nothing)
+    languages = sorted(set(lists["lang"]))
+    # What a language lacks counts as half an occurrence in the best-known language.
+    largest = lists.groupby("length")["total"].max()
+    unseen = {int(length): math.log(0.5 / total) for length, total in largest.items()}
+    values = entries.withColumn("value", F.log(F.col("count") / F.col("total")))
+
+    held = values.where("in_head").select("lang", "key", "value").toArrow().to_pandas()
+    head = docs.sparkSession.sparkContext.broadcast(_Head(held, languages, unseen[_WORDS]))
+    schema = "n_words long, sums array<double>, rest array<string>"
+    begun = map_texts(docs.select(doc_id(), _valid_text()), lambda t: head.value.score(t), schema)
+    rows = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+
+    rest = rows.select("row", F.explode("rest").alias("text"))
+    rest = rest.withColumn("word", F.xxhash64("text"))
+    words = materialize(rest.groupBy("word", "text").agg(F.count("*").alias(N_ROWS)))
+    scores = stage(_score_words(words, values.where("NOT in_head"), languages, unseen))
+    names = _score_names(languages)
+    added = (
+        join_lookup(rest.drop("text"), scores, ["word"], "inner", key_sizes=words)
+        .groupBy("row")
+        .agg(*(F.sum(name).alias(name) for name in names))
+    )
+    sums = F.array(*(F.col("sums")[i] + F.nvl(F.col(x), F.lit(0.0)) for i, x in enumerate(names)))
+    summed = rows.join(added, "row", "left").withColumn("sums", sums)
+    return summed.select("row", "doc_id", *_verdict(languages)).orderBy("row").drop("row")
+
+
+def _score_words(
+    words: DataFrame, values: DataFrame, languages: list[str], unseen: dict[int, float]
+) -> DataFrame:
+    """Each `word`'s score in each language, from the first level of back-off that knows it."""
+    names = _score_names(languages)
+
+    def at_level(unknown: DataFrame, length: int) -> DataFrame:
+        def keys_of(batches: Batches) -> Iterator[Columns]:
+            for rows in text_slices(batches):
+                keys, owners = _keys(rows["text"], length)
+                yield [rows["word"].take(owners), keys]
+
+        def value_in(lang: str, name: str) -> Column:
+            known = F.max(F.when(F.col("lang") == lang, F.col("value")))
+            return F.nvl(known, F.lit(unseen[length])).alias(name)
+
+        level = values.where(F.col("length") == length).groupBy("key")
+        table = level.agg(*map(value_in, languages, names))
+        keys = map_batches(unknown.select("word", "text"), keys_of, "word long, key long")
+        if length == _WORDS:
+            return keys.join(table, "key").drop("key")
+        found = join_lookup(keys, stage(table), ["key"], "inner")
+        return found.groupBy("word").agg(*(F.avg(name).alias(name) for name in names))
+
+    levels = []
+    for length in sorted(unseen, key=lambda length: (length != _WORDS, -length)):
+        levels.append(materialize(at_level(words, length)))
+        left = stage(words.join(levels[-1], "word", "anti"))
+        if not left.n_rows:
+            break
+        words = left.frame
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _score_names(languages: list[str]) -> list[str]:
+    return [f"score_{index}" for index in range(len(languages))]
+
+
+def _verdict(languages: list[str]) -> tuple[Column, Column]:
+    """The likeliest language by a text's `sums` over `n_words` words, and the confidence in it."""
+    has_words, best = F.col("n_words") > 0, F.array_max("sums")
+    choice = F.element_at(F.lit(languages), F.array_position("sums", best).cast("int"))
+    # The words of a text are far from independent, so its evidence grows only as a root.
+    odds = F.aggregate("sums", F.lit(0.0), lambda n, x: n + F.exp((x - best) / F.sqrt("n_words")))
+    return (
+        F.when(has_words, choice).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_words, 1 / odds).otherwise(0.0).alias("score"),
+    )
 
 
 def _valid_text() -> Column:
@@ -167,6 +203,19 @@ def _split(texts: pa.StringArray) -> tuple[Words, Words]:
     return tokens, Words.of_lists(parts)
 
 
+def _occurrences(tokens: Words, words: Words, is_chosen: np.ndarray) -> pa.ListArray:
+    """For each text, every occurrence in it of the chosen ones of the distinct words."""
+    chosen = is_chosen[words.codes]
+    sizes = words.per_text(chosen)
+    by_token = _lists(sizes, words.distinct.take(words.codes[chosen]))
+    n_chosen = sizes[tokens.codes]
+    return _lists(tokens.per_text(n_chosen), by_token.take(tokens.codes[n_chosen > 0]).flatten())
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)
+
+
 def _count(lang: pa.Scalar, texts: pa.StringArray, max_gram: int) -> Iterator[Columns]:
     tokens, words = _split(texts)
     word_counts = np.bincount(words.codes, np.bincount(tokens.codes)[words.owners])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stormledger.llm import queries
 from stormledger.llm.language_id import identify_languages, learn_languages
+from stormledger.settings import MAX_BROADCAST_BYTES
 from stormledger.sources.tables import read_named
 from tests.llm.corpus import DOCS, odd_documents, prose, with_clashing_columns
 
@@ -55,9 +56,20 @@ def test_predictions_equal_a_plain_implementation(frame):
     assert [row[1:] for row in found] == list(brute_force(text for _, text in rows))
 
 
+@pytest.mark.parametrize(("max_entries", "max_bytes"), [(900, 2**26), (0, 0)])
+def test_scores_do_not_depend_on_what_is_broadcast(frame, set_conf, max_entries, max_bytes):
+    set_conf(MAX_BROADCAST_BYTES.key, max_bytes)
+    learned = [word for _, text, _ in TRAINING[::7] for word in text.split()]
+    unseen = [prose((lang, "new", n), n, LETTERS[lang]) for lang in LETTERS for n in (1, 2, 9)]
+    texts = [*learned, *unseen, *(f"{word}-{word} {word}" for word in learned[:20]), "漢字", None]
+    entries = learn_languages(frame(LABELLED, TRAINING), max_entries=max_entries)
+    found = identify_languages(frame(DOCS, [(None, text) for text in texts]), entries).collect()
+    assert [row[1:] for row in found] == list(brute_force(texts))
+
+
 def test_a_small_model_stays_within_its_bound_and_backs_off(frame):
     entries = learn_languages(frame(LABELLED, TRAINING), max_entries=900)
-    assert 300 < entries.count() <= 900
+    assert 300 < entries.where("in_head").count() <= 900
     rows = [(n, prose(("new", n), 40, letters)) for n, letters in enumerate(LETTERS.values())]
     found = identify_languages(frame(DOCS, rows), entries).collect()
     assert [row.lang_pred for row in found] == list(LETTERS)
