@@ -1,6 +1,6 @@
 """A saved table that takes inserts, updates and deletes, made of ordinary Parquet folders.
 
-A version is a base, bucketed by key, and a few sets of changed rows. Reads and lookups bring the
+A version is a base, bucketed by key, and later sets of changed rows. Reads and lookups bring the
 changes to the base's buckets, so the base is never shuffled. A commit writes only its own rows, and
 the base is rewritten only once the changes have grown to a share of it.
 
@@ -49,22 +49,15 @@ class KeyedTable:
     """One row per value of `key`, whose columns are never null. It takes one writer at a time.
 
     The base's files are sorted by `sort_by`, so that a filter on it skips most of their pages.
-    Beyond `max_change_sets`, the smaller change sets are merged with one another.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        sort_by: Sequence[str] = (),
-        max_change_sets: int = 16,
+        self, spark: SparkSession, path: str, key: Sequence[str], sort_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._sort_by = list(sort_by or key)
-        self._max_change_sets = max_change_sets
         self._versions = Versions(spark, files.join(path, "changes"), marker=_CONTENTS)
 
     def version(self, before: int | None = None) -> int | None:
@@ -149,13 +142,7 @@ class KeyedTable:
         if sum(sizes[1:]) > _REWRITE_SHARE * sizes[0] and len(sizes) > 2:
             n_buckets = min(sum(sizes) // _MIN_BUCKET_ROWS + 1, shuffle_partitions(self.spark))
             return self._write_base(self._current(contents), folder, n_buckets)
-        if len(sizes) - 1 <= self._max_change_sets:
-            return contents
-        # A set that outweighs all later ones together is left alone, so rows are seldom rewritten.
-        first = next((i for i in range(1, len(sizes)) if sizes[i] <= sum(sizes[i + 1 :])), -2)
-        merged = self._latest(contents, self._folders(contents)[first:])
-        part = (folder, write_counted(merged, files.join(self.path, folder)))
-        return contents._replace(parts=[*contents.parts[:first], part])
+        return contents
 
     def _current(self, contents: _Contents, chosen: Measured | None = None) -> DataFrame:
         def narrowed(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.feeds import KEY, STREAM_SCHEMAS
 from stormledger.functions.names import quoted
+from stormledger.operators.joins import only_keys_of
+from stormledger.settings import shuffle_partitions
 from stormledger.sources import files
+from stormledger.sources.bucketed import read_bucketed, write_bucketed
 from stormledger.sources.keyed_table import KeyedTable
 from stormledger.sources.scratch import scratch_folder, scratch_scope, stage
 
@@ -117,12 +120,14 @@ def fixed_lookup(disasters: DataFrame) -> Callable[[DataFrame], DataFrame]:
     The table is stored once, bucketed by disaster. No batch shuffles or broadcasts all of it, and
     a small batch reads only the buckets that it needs.
     """
-    table = KeyedTable(disasters.sparkSession, scratch_folder(disasters.sparkSession), [KEY])
-    table.commit(disasters)
+    spark = disasters.sparkSession
+    path, n_buckets = scratch_folder(spark), shuffle_partitions(spark)
+    write_bucketed(disasters, path, [KEY], n_buckets, sort_by=[KEY])
+    table = read_bucketed(spark, path, disasters.schema, [KEY], n_buckets)
 
     def attach(batch: DataFrame) -> DataFrame:
         rows = stage(batch)
-        return rows.frame.join(table.rows_for(rows), KEY)
+        return rows.frame.join(only_keys_of(table, rows, [KEY], is_unique=True), KEY)
 
     return attach
 

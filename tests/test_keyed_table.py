@@ -7,11 +7,11 @@ from stormledger.sources.scratch import measure
 from tests.work import measured_work
 
 
-@pytest.mark.parametrize("n_more", [0, 100], ids=["base rewritten", "changes merged"])
+@pytest.mark.parametrize("n_more", [0, 100], ids=["base rewritten", "changes kept"])
 def test_every_version_reads_as_its_commits_left_it(spark, frame, tmp_path, n_more):
     commits = [{1: "a", 2: "b"}, {2: None, 3: "c"}, {}, {1: "A", 2: "again", 9: None}, {3: None}]
     commits[0] |= dict.fromkeys(range(100, 100 + n_more), "still")
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_change_sets=1)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
     history, state = [], {}
     for changes in commits:
         table.commit(frame("k int, v string", changes.items()), delete_if=F.isnull("v"))
@@ -22,7 +22,8 @@ def test_every_version_reads_as_its_commits_left_it(spark, frame, tmp_path, n_mo
     for version, wanted in enumerate(history):
         assert sorted(reopened.read(version).collect()) == sorted(wanted.items())
     folders = {"/".join(path.split("/")[-3:-1]) for path in reopened.read(3).inputFiles()}
-    assert folders == {"merged/0000000003", *["changes/0000000000"] * bool(n_more)}
+    as_committed = {f"changes/{version:010d}" for version in (0, 1, 3)}
+    assert folders == (as_committed if n_more else {"merged/0000000003"})
     assert set(reopened.differences(1).collect()) == {(3, "c", 1), (2, "b", -1)}
 
 
@@ -75,5 +76,5 @@ def test_tiny_and_empty_commits_never_rewrite_the_table(spark, frame, large):
             large.commit(frame("k bigint, v bigint", [(key, 1)]))
         before = large.read().inputFiles()
         large.commit(frame("k bigint, v bigint", []))
-    assert work.rows_written < 50 and sorted(large.read().inputFiles()) == sorted(before)
+    assert work.rows_written == 20 and sorted(large.read().inputFiles()) == sorted(before)
     assert large.read().agg(F.count("*"), F.sum("v")).first() == (100_000, 20)

@@ -131,6 +131,14 @@ def test_model_updates(run_with_a_stop, disasters, odd_dir, odd_tables, tmp_path
     assert len(list(Path(tmp_path, "job", "models").iterdir())) == N_BATCHES
 
 
+def test_a_fixed_lookup_stores_only_its_own_columns(spark, frame):
+    attach = runner.fixed_lookup(frame(f"{KEY} long, state string", [(1, "a"), (2, "b")]))
+    joined = attach(frame(f"{KEY} long", [2, 3]))
+    assert joined.collect() == [(2, "b")]
+    stored = spark.read.parquet(*joined.inputFiles(), mergeSchema=True)
+    assert set(stored.columns) == {KEY, "state"}
+
+
 def test_a_batch_leaves_no_staged_table_behind(spark, odd_dir, tmp_path):
     staged_files = []
 
