@@ -5,18 +5,19 @@ log frequency in each. An unknown word is scored by the mean over its known n-gr
 length at which it has any. A text's score is the sum over its words.
 
 Frequencies are counted over all training texts, and all are kept in a table. Every task receives
-the commonest words. Any other word is joined to the table, and backs off only if it is not there.
+the commonest words. Each block of texts fetches its other words from the table, in bulk and once
+each, and only the words that training never saw are joined to the n-grams.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stormledger.llm.documents import doc_id, whole_text
@@ -26,12 +27,13 @@ from stormledger.llm.tasks import (
     as_lists,
     flat_bytes,
     map_batches,
-    map_texts,
+    runs,
     scramble,
     text_slices,
 )
 from stormledger.llm.words import Words, hash_words
 from stormledger.operators.joins import N_ROWS, join_lookup
+from stormledger.settings import shuffle_partitions
 from stormledger.sources.scratch import materialize, stage
 
 UNDETERMINED = "und"
@@ -42,9 +44,17 @@ _WORDS = 0
 # A word is a letter and all the letters and combining marks that follow it.
 _BETWEEN_WORDS = r"^\PL+|[^\pL\pM]\PL*"
 
+# A block is a run of texts whose sums and unscored words take about this much room.
+_BLOCK_BYTES = 2 << 20
 
-class _Head:
-    """Each language's log frequencies of the commonest words, which every task receives."""
+# A shard of the table holds about this many words at most, with those that are asked of it.
+_SHARD_WORDS = 500_000
+
+_ENTRY = ("lang", "key", "value")
+
+
+class _Vocabulary:
+    """Each language's log frequencies of some words: the commonest, or those of one block."""
 
     def __init__(self, entries: pd.DataFrame, languages: list[str], unseen: float):
         places, keys = pd.factorize(entries["key"].to_numpy())
@@ -54,22 +64,21 @@ class _Head:
         self._known = [(places[rows.get(x, [])], values[rows.get(x, [])]) for x in languages]
         self._unseen = unseen
 
-    def score(self, texts: pa.StringArray) -> Columns:
+    def score(self, tokens: Words, words: Words) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """Each text's number of words, each language's sum over those held here, and the rest."""
-        tokens, words = _split(texts)
         places = self._keys.get_indexer(_keys(words.distinct, _WORDS)[0])
 
         def per_text(by_word: np.ndarray) -> np.ndarray:
             return tokens.per_text(words.per_text(by_word[words.codes])[tokens.codes])
 
-        sums = np.empty((len(texts), len(self._known)))
+        sums = np.empty((tokens.n_texts, len(self._known)))
         for language, (known, values) in enumerate(self._known):
             # A word that is not held here has place -1, and adds nothing.
             by_place = np.append(np.full(len(self._keys), self._unseen), 0)
             by_place[known] = values
             sums[:, language] = per_text(by_place[places])
         n_words = per_text(np.ones(len(places))).astype(np.int64)
-        return [n_words, as_lists(sums), _occurrences(tokens, words, places < 0)]
+        return n_words, sums, _occurrences(tokens, words, places < 0)
 
 
 def learn_languages(docs: DataFrame, max_gram: int = 4, max_entries: int = 1_000_000) -> DataFrame:
@@ -111,7 +120,9 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
     was learned. A tie, as for an unknown script, goes to the first language in code point order.
     Ids, null or repeated, are merely carried, and the rows keep their order.
     """
-    lists = entries.select("lang", "length", "total").distinct().toArrow().to_pandas()
+    is_rare = (F.col("length") == _WORDS) & ~F.col("in_head")
+    by_list = entries.groupBy("lang", "length", "total")
+    lists = by_list.agg(F.count_if(is_rare).alias("n_rare")).toArrow().to_pandas()
     if lists.empty:
         nothing = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")
         return docs.select(doc_id(), *nothing)
@@ -121,16 +132,103 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
     unseen = {int(length): math.log(0.5 / total) for length, total in largest.items()}
     values = entries.withColumn("value", F.log(F.col("count") / F.col("total")))
 
-    held = values.where("in_head").select("lang", "key", "value").toArrow().to_pandas()
-    head = docs.sparkSession.sparkContext.broadcast(_Head(held, languages, unseen[_WORDS]))
-    schema = "n_words long, sums array<double>, rest array<string>"
-    begun = map_texts(docs.select(doc_id(), _valid_text()), lambda t: head.value.score(t), schema)
-    rows = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+    vocabulary = partial(_Vocabulary, languages=languages, unseen=unseen[_WORDS])
+    head = vocabulary(values.where("in_head").select(*_ENTRY).toArrow().to_pandas())
+    rows, n_left = _store(_score_head(docs, head))
+    n_rare = int(lists["n_rare"].sum())
+    if n_left and n_rare:
+        n_needed = math.ceil((n_left + n_rare) / _SHARD_WORDS)
+        n_shards = max(n_needed, shuffle_partitions(docs.sparkSession))
+        fetched = _fetch_entries(rows, values.where(is_rare), n_shards)
+        rows, n_left = _store(_add_rare_words(rows, fetched, vocabulary))
+    unseen_grams = {length: value for length, value in unseen.items() if length != _WORDS}
+    if n_left and unseen_grams:
+        rows = _add_unknown_words(rows, values, languages, unseen_grams)
+    return rows.select("row", "doc_id", *_verdict(languages)).orderBy("row").drop("row")
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` partly scored texts, and count the words in their `rest` on the way."""
+    left = Observation()
+    stored = materialize(rows.observe(left, F.sum(F.size("rest")).alias("n_words")))
+    return stored, left.get["n_words"] or 0
+
+
+def _score_head(docs: DataFrame, head: _Vocabulary) -> DataFrame:
+    """Each text's `row`, `block`, `n_words`, `sums` over the words in `head`, and the `rest`."""
+    shared = docs.sparkSession.sparkContext.broadcast(head)
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        n_bytes = 0
+        for rows in text_slices(batches):
+            n_words, sums, rest = shared.value.score(*_split(rows["text"]))
+            block = np.full(len(rows), n_bytes // _BLOCK_BYTES)
+            yield [rows["doc_id"], block, n_words, as_lists(sums), rest]
+            n_bytes += sums.nbytes + rest.nbytes
+
+    schema = "doc_id long, block long, n_words long, sums array<double>, rest array<string>"
+    scored = map_batches(docs.select(doc_id(), _valid_text()), score, schema)
+    block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")
+    return scored.withColumns({"row": F.monotonically_increasing_id(), "block": block})
+
 
+def _fetch_entries(rows: DataFrame, rare: DataFrame, n_shards: int) -> DataFrame:
+    """The entries for each `block`'s `rest`, as one row of lists from each shard of `rare`.
+
+    A block asks only for its distinct words, so that no word is a hot key.
+    """
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for start, stop in runs(batch["block"].to_numpy()):
+                keys, _ = _keys(batch["rest"][start:stop].flatten().unique(), _WORDS)
+                homes = keys % n_shards
+                shards, sizes = np.unique(homes, return_counts=True)
+                block = pa.repeat(batch["block"][start], len(shards))
+                yield [block, shards, _lists(sizes, pa.array(keys[homes.argsort()]))]
+
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        keys = asked["keys"].combine_chunks()
+        blocks = asked["block"].take(keys.value_parent_indices())
+        wanted = pa.table({"block": blocks, "key": keys.flatten()})
+        found = wanted.join(entries, "key", join_type="inner", use_threads=False)
+        return found.group_by("block", use_threads=False).aggregate([(x, "list") for x in _ENTRY])
+
+    schema = "block long, shard long, keys array<long>"
+    requests = map_batches(rows.select("block", "rest"), ask, schema).groupBy("shard")
+    table = rare.select(*_ENTRY, F.pmod("key", F.lit(n_shards)).alias("shard")).groupBy("shard")
+    schema = "block long, lang_list array<string>, key_list array<long>, value_list array<double>"
+    return requests.cogroup(table).applyInArrow(answer, schema)
+
+
+def _add_rare_words(
+    rows: DataFrame, fetched: DataFrame, vocabulary: Callable[[pd.DataFrame], _Vocabulary]
+) -> DataFrame:
+    """Move the words that each block has fetched from its texts' `rest` into their `sums`."""
+    carried = ["row", "doc_id", "n_words"]
+
+    def add(texts: pa.Table, found: pa.Table) -> pa.Table:
+        entries = pa.table({x: pc.list_flatten(found[f"{x}_list"]) for x in _ENTRY}).to_pandas()
+        tokens = Words.of_lists(texts["rest"].combine_chunks())
+        # These tokens are already split, so each is one word.
+        each = np.arange(len(tokens.distinct))
+        words = Words(tokens.distinct, each, each, len(each))
+        _, sums, rest = vocabulary(entries).score(tokens, words)
+        sums += pc.list_flatten(texts["sums"]).to_numpy().reshape(sums.shape)
+        return pa.table({**{x: texts[x] for x in carried}, "sums": as_lists(sums), "rest": rest})
+
+    schema = rows.select(*carried, "sums", "rest").schema
+    return rows.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(add, schema)
+
+
+def _add_unknown_words(
+    rows: DataFrame, values: DataFrame, languages: list[str], unseen: dict[int, float]
+) -> DataFrame:
+    """Add to each text's `sums` the n-gram scores of its `rest`, which training never saw."""
     rest = rows.select("row", F.explode("rest").alias("text"))
     rest = rest.withColumn("word", F.xxhash64("text"))
     words = materialize(rest.groupBy("word", "text").agg(F.count("*").alias(N_ROWS)))
-    scores = stage(_score_words(words, values.where("NOT in_head"), languages, unseen))
+    scores = stage(_score_words(words, values, languages, unseen))
     names = _score_names(languages)
     added = (
         join_lookup(rest.drop("text"), scores, ["word"], "inner", key_sizes=words)
@@ -138,14 +236,13 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in names))
     )
     sums = F.array(*(F.col("sums")[i] + F.nvl(F.col(x), F.lit(0.0)) for i, x in enumerate(names)))
-    summed = rows.join(added, "row", "left").withColumn("sums", sums)
-    return summed.select("row", "doc_id", *_verdict(languages)).orderBy("row").drop("row")
+    return rows.join(added, "row", "left").withColumn("sums", sums)
 
 
 def _score_words(
     words: DataFrame, values: DataFrame, languages: list[str], unseen: dict[int, float]
 ) -> DataFrame:
-    """Each `word`'s score in each language, from the first level of back-off that knows it."""
+    """Each `word`'s score in each language, from the longest of its n-grams that are known."""
     names = _score_names(languages)
 
     def at_level(unknown: DataFrame, length: int) -> DataFrame:
@@ -161,13 +258,11 @@ def _score_words(
         level = values.where(F.col("length") == length).groupBy("key")
         table = level.agg(*map(value_in, languages, names))
         keys = map_batches(unknown.select("word", "text"), keys_of, "word long, key long")
-        if length == _WORDS:
-            return keys.join(table, "key").drop("key")
         found = join_lookup(keys, stage(table), ["key"], "inner")
         return found.groupBy("word").agg(*(F.avg(name).alias(name) for name in names))
 
     levels = []
-    for length in sorted(unseen, key=lambda length: (length != _WORDS, -length)):
+    for length in sorted(unseen, reverse=True):
         levels.append(materialize(at_level(words, length)))
         left = stage(words.join(levels[-1], "word", "anti"))
         if not left.n_rows:

@@ -5,11 +5,13 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from stormledger.llm import queries
+from stormledger.llm import language_id, queries
 from stormledger.llm.language_id import identify_languages, learn_languages
 from stormledger.settings import MAX_BROADCAST_BYTES
+from stormledger.sources.scratch import materialize
 from stormledger.sources.tables import read_named
 from tests.llm.corpus import DOCS, odd_documents, prose, with_clashing_columns
+from tests.work import measured_work
 
 LABELLED = "doc_id long, text string, lang string"
 LETTERS = {"aa": "aeioklmnp", "bb": "aeiouklrstß", "cc": "абвгдеи"}
@@ -67,6 +69,41 @@ def test_scores_do_not_depend_on_what_is_broadcast(frame, set_conf, max_entries,
     assert [row[1:] for row in found] == list(brute_force(texts))
 
 
+def test_learned_words_outside_the_head_are_not_shuffled_one_by_one(spark, frame, set_conf):
+    set_conf(MAX_BROADCAST_BYTES.key, 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    texts, n_copies = [text for _, text, _ in TRAINING], 30
+    entries = materialize(learn_languages(frame(LABELLED, TRAINING), max_entries=0))
+    with measured_work(spark) as work:
+        found = identify_languages(frame(DOCS, enumerate(texts * n_copies)), entries).collect()
+    assert [row[1:] for row in found] == list(brute_force(texts)) * n_copies
+    n_words = n_copies * sum(len(features(text, 0)) for text in texts)
+    assert work.rows_shuffled < n_words / 10
+
+
+@pytest.mark.parametrize("block_bytes", [1, 2**21])
+def test_scores_do_not_depend_on_blocks_or_shards(frame, set_conf, monkeypatch, block_bytes):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr(language_id, "_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(language_id, "_SHARD_WORDS", 50)
+    learned = [word for _, text, _ in TRAINING[::9] for word in text.split()]
+    rows = [*[(None, "12")] * 60, *enumerate(learned), *odd_documents()]
+    entries = learn_languages(frame(LABELLED, TRAINING), max_entries=900)
+    found = identify_languages(frame(DOCS, rows).coalesce(2), entries).collect()
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [row[1:] for row in found] == list(brute_force(text for _, text in rows))
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["two", "neither", "one"]])
+def test_a_model_of_words_alone_gives_unknown_words_no_weight(frame, texts):
+    labelled = frame(LABELLED, [(1, "one", "aa"), (2, "two", "bb")])
+    entries = learn_languages(labelled, max_gram=0, max_entries=0)
+    found = identify_languages(frame(DOCS, enumerate(texts)), entries).collect()
+    sure = pytest.approx(2 / 3)
+    expected = {None: ("und", 0), "one": ("aa", sure), "two": ("bb", sure), "neither": ("aa", 0.5)}
+    assert [row[1:] for row in found] == [expected[text] for text in texts]
+
+
 def test_a_small_model_stays_within_its_bound_and_backs_off(frame):
     entries = learn_languages(frame(LABELLED, TRAINING), max_entries=900)
     assert 300 < entries.where("in_head").count() <= 900
