@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import Accumulator
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark import Accumulator, SparkJobInfo
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,13 +26,27 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     context.listenerBus().waitUntilEmpty()
     jobs = range(first, context.dagScheduler().numTotalJobs())
     infos = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
-    for number in {stage for info in infos for stage in info.stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
+    stages = {s.stageId(): s for info in infos for s in _stages_of(info, context.statusStore())}
+    for stage in stages.values():
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
 
 
+def _stages_of(job: SparkJobInfo, store: JavaObject) -> list[JavaObject]:
+    """A job's stages. A long session forgets skipped ones first; none that ran may be missing."""
+    stages = []
+    for number in job.stageIds:
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+    n_complete = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert n_complete >= store.job(job.jobId).numCompletedStages()
+    return stages
+
+
 def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same table, and a count of the rows that have been read from it."""
     n_rows = table.sparkSession.sparkContext.accumulator(0)
