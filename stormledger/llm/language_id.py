@@ -6,12 +6,13 @@ length at which it has any. A text's score is the sum over its words.
 
 Frequencies are counted over all training texts, and all are kept in a table. Every task receives
 the commonest words. Each block of texts fetches its other words from the table, in bulk and once
-each, and only the words that training never saw are joined to the n-grams.
+each, and only the words that training never saw are joined to the n-grams. The blocks are stored
+in buckets, so the entries travel to them and their texts' words stay where they are.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -27,14 +28,16 @@ from stormledger.llm.tasks import (
     as_lists,
     flat_bytes,
     map_batches,
+    map_texts,
     runs,
     scramble,
     text_slices,
 )
 from stormledger.llm.words import Words, hash_words
-from stormledger.operators.joins import N_ROWS, join_lookup
+from stormledger.operators.joins import N_ROWS, join_lookup, join_salted
 from stormledger.settings import shuffle_partitions
-from stormledger.sources.scratch import materialize, stage
+from stormledger.sources.bucketed import materialize_bucketed
+from stormledger.sources.scratch import Measured, materialize, stage
 
 UNDETERMINED = "und"
 
@@ -50,18 +53,19 @@ _BLOCK_BYTES = 2 << 20
 # A shard of the table holds about this many words at most, with those that are asked of it.
 _SHARD_WORDS = 500_000
 
-_ENTRY = ("lang", "key", "value")
+# An entry names its language by its place among the sorted languages.
+_ENTRY = ("lang_id", "key", "value")
 
 
 class _Vocabulary:
     """Each language's log frequencies of some words: the commonest, or those of one block."""
 
-    def __init__(self, entries: pd.DataFrame, languages: list[str], unseen: float):
+    def __init__(self, entries: pd.DataFrame, lang_ids: range, unseen: float):
         places, keys = pd.factorize(entries["key"].to_numpy())
         self._keys = pd.Index(keys)
         values = entries["value"].to_numpy()
-        rows = entries.groupby("lang").indices
-        self._known = [(places[rows.get(x, [])], values[rows.get(x, [])]) for x in languages]
+        rows = entries.groupby("lang_id").indices
+        self._known = [(places[rows.get(x, [])], values[rows.get(x, [])]) for x in lang_ids]
         self._unseen = unseen
 
     def score(self, tokens: Words, words: Words) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
@@ -130,12 +134,14 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
     # What a language lacks counts as half an occurrence in the best-known language.
     largest = lists.groupby("length")["total"].max()
     unseen = {int(length): math.log(0.5 / total) for length, total in largest.items()}
-    values = entries.withColumn("value", F.log(F.col("count") / F.col("total")))
+    lang_id = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    value = F.log(F.col("count") / F.col("total"))
+    values = entries.withColumns({"lang_id": lang_id, "value": value})
 
-    vocabulary = partial(_Vocabulary, languages=languages, unseen=unseen[_WORDS])
+    vocabulary = partial(_Vocabulary, lang_ids=range(len(languages)), unseen=unseen[_WORDS])
     head = vocabulary(values.where("in_head").select(*_ENTRY).toArrow().to_pandas())
-    rows, n_left = _store(_score_head(docs, head))
     n_rare = int(lists["n_rare"].sum())
+    rows, n_left = _store(_score_head(docs, head), by_block=n_rare > 0)
     if n_left and n_rare:
         n_needed = math.ceil((n_left + n_rare) / _SHARD_WORDS)
         n_shards = max(n_needed, shuffle_partitions(docs.sparkSession))
@@ -147,10 +153,11 @@ def identify_languages(docs: DataFrame, entries: DataFrame) -> DataFrame:
     return rows.select("row", "doc_id", *_verdict(languages)).orderBy("row").drop("row")
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, int]:
+def _store(rows: DataFrame, by_block: bool = False) -> tuple[DataFrame, int]:
     """`materialize` partly scored texts, and count the words in their `rest` on the way."""
     left = Observation()
-    stored = materialize(rows.observe(left, F.sum(F.size("rest")).alias("n_words")))
+    observed = rows.observe(left, F.sum(F.size("rest")).alias("n_words"))
+    stored = materialize_bucketed(observed, "block") if by_block else materialize(observed)
     return stored, left.get["n_words"] or 0
 
 
@@ -192,12 +199,14 @@ def _fetch_entries(rows: DataFrame, rare: DataFrame, n_shards: int) -> DataFrame
         blocks = asked["block"].take(keys.value_parent_indices())
         wanted = pa.table({"block": blocks, "key": keys.flatten()})
         found = wanted.join(entries, "key", join_type="inner", use_threads=False)
+        # Rare words have few different values, which compress to little when side by side.
+        found = found.sort_by([("lang_id", "ascending"), ("value", "ascending")])
         return found.group_by("block", use_threads=False).aggregate([(x, "list") for x in _ENTRY])
 
     schema = "block long, shard long, keys array<long>"
     requests = map_batches(rows.select("block", "rest"), ask, schema).groupBy("shard")
     table = rare.select(*_ENTRY, F.pmod("key", F.lit(n_shards)).alias("shard")).groupBy("shard")
-    schema = "block long, lang_list array<string>, key_list array<long>, value_list array<double>"
+    schema = "block long, lang_id_list array<int>, key_list array<long>, value_list array<double>"
     return requests.cogroup(table).applyInArrow(answer, schema)
 
 
@@ -205,7 +214,7 @@ def _add_rare_words(
     rows: DataFrame, fetched: DataFrame, vocabulary: Callable[[pd.DataFrame], _Vocabulary]
 ) -> DataFrame:
     """Move the words that each block has fetched from its texts' `rest` into their `sums`."""
-    carried = ["row", "doc_id", "n_words"]
+    carried = ["block", "row", "doc_id", "n_words"]
 
     def add(texts: pa.Table, found: pa.Table) -> pa.Table:
         entries = pa.table({x: pc.list_flatten(found[f"{x}_list"]) for x in _ENTRY}).to_pandas()
@@ -225,45 +234,62 @@ def _add_unknown_words(
     rows: DataFrame, values: DataFrame, languages: list[str], unseen: dict[int, float]
 ) -> DataFrame:
     """Add to each text's `sums` the n-gram scores of its `rest`, which training never saw."""
-    rest = rows.select("row", F.explode("rest").alias("text"))
-    rest = rest.withColumn("word", F.xxhash64("text"))
-    words = materialize(rest.groupBy("word", "text").agg(F.count("*").alias(N_ROWS)))
-    scores = stage(_score_words(words, values, languages, unseen))
     names = _score_names(languages)
+
+    @cache
+    def grams(length: int) -> Measured:
+        def value_in(lang: str, name: str) -> Column:
+            known = F.max(F.when(F.col("lang") == lang, F.col("value")))
+            return F.nvl(known, F.lit(unseen[length])).alias(name)
+
+        level = values.where(F.col("length") == length).groupBy("key")
+        return stage(level.agg(*map(value_in, languages, names)))
+
+    rest = rows.select("block", "row", F.posexplode("rest").alias("place", "text"))
+    scored = _score_occurrences(rest, grams, sorted(unseen, reverse=True), names)
     added = (
-        join_lookup(rest.drop("text"), scores, ["word"], "inner", key_sizes=words)
+        reduce(DataFrame.unionByName, (part.select("row", *names) for part in scored))
         .groupBy("row")
         .agg(*(F.sum(name).alias(name) for name in names))
     )
     sums = F.array(*(F.col("sums")[i] + F.nvl(F.col(x), F.lit(0.0)) for i, x in enumerate(names)))
-    return rows.join(added, "row", "left").withColumn("sums", sums)
+    has_rest = F.size("rest") > 0
+    completed = rows.where(has_rest).join(added, "row", "left").withColumn("sums", sums)
+    return rows.where(~has_rest).unionByName(completed.drop(*names))
 
 
-def _score_words(
-    words: DataFrame, values: DataFrame, languages: list[str], unseen: dict[int, float]
-) -> DataFrame:
-    """Each `word`'s score in each language, from the longest of its n-grams that are known."""
-    names = _score_names(languages)
-
-    def at_level(unknown: DataFrame, length: int) -> DataFrame:
-        def keys_of(batches: Batches) -> Iterator[Columns]:
-            for rows in text_slices(batches):
-                keys, owners = _keys(rows["text"], length)
-                yield [rows["word"].take(owners), keys]
+def _score_occurrences(
+    rest: DataFrame, grams: Callable[[int], Measured], lengths: list[int], names: list[str]
+) -> Iterator[DataFrame]:
+    """Tables that together hold the `row` and scores of each word in `rest` with a known n-gram.
 
-        def value_in(lang: str, name: str) -> Column:
-            known = F.max(F.when(F.col("lang") == lang, F.col("value")))
-            return F.nvl(known, F.lit(unseen[length])).alias(name)
+    If the longest n-grams fit a broadcast, they score nearly all words where those lie. The other
+    words are scored once each, and joined by a shuffle since their number grows with the corpus.
+    """
+    longest = grams(lengths[0])
+    if longest.fits_broadcast():
+        listed = materialize_bucketed(_with_gram_keys(rest, lengths[0]), "block")
+        scored = materialize(_mean_values(listed, longest, names, "left"))
+        yield scored.dropna()
+        missed = stage(scored.where(F.isnull(names[0])).select("row", "place"))
+        lengths = lengths[1:]
+        if not (missed.n_rows and lengths):
+            return
+        rest = materialize(rest.join(missed.frame, ["row", "place"], "semi"))
+    rest = rest.withColumn("word", F.xxhash64("text"))
+    words = materialize(rest.groupBy("word", "text").agg(F.count("*").alias(N_ROWS)))
+    scores = _score_words(words.drop(N_ROWS), grams, lengths, names)
+    yield join_salted(rest.select("row", "word"), scores, ["word"], words, "inner")
 
-        level = values.where(F.col("length") == length).groupBy("key")
-        table = level.agg(*map(value_in, languages, names))
-        keys = map_batches(unknown.select("word", "text"), keys_of, "word long, key long")
-        found = join_lookup(keys, stage(table), ["key"], "inner")
-        return found.groupBy("word").agg(*(F.avg(name).alias(name) for name in names))
 
+def _score_words(
+    words: DataFrame, grams: Callable[[int], Measured], lengths: list[int], names: list[str]
+) -> DataFrame:
+    """Each `word`'s score in each language, from the longest of its n-grams that are known."""
     levels = []
-    for length in sorted(unseen, reverse=True):
-        levels.append(materialize(at_level(words, length)))
+    for length in lengths:
+        listed = _with_gram_keys(words, length)
+        levels.append(materialize(_mean_values(listed, grams(length), names, "inner")))
         left = stage(words.join(levels[-1], "word", "anti"))
         if not left.n_rows:
             break
@@ -271,6 +297,24 @@ def _score_words(
     return reduce(DataFrame.unionByName, levels)
 
 
+def _with_gram_keys(words: DataFrame, length: int) -> DataFrame:
+    """Replace each word's `text` by the `keys` of its n-grams."""
+
+    def keys_of(some: pa.StringArray) -> Columns:
+        keys, owners = _keys(some, length)
+        return [_lists(np.bincount(owners, minlength=len(some)), pa.array(keys))]
+
+    return map_texts(words, keys_of, "keys array<long>")
+
+
+def _mean_values(words: DataFrame, table: Measured, names: list[str], how: str) -> DataFrame:
+    """Replace each word's `keys` by each language's mean value over those that `table` has."""
+    identity = words.drop("keys").columns
+    keys = words.select(*identity, F.explode_outer("keys").alias("key"))
+    found = join_lookup(keys, table, ["key"], how)
+    return found.groupBy(*identity).agg(*(F.avg(name).alias(name) for name in names))
+
+
 def _score_names(languages: list[str]) -> list[str]:
     return [f"score_{index}" for index in range(len(languages))]
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stormledger.functions.names import quoted, sql_text
+from stormledger.settings import shuffle_partitions
 from stormledger.sources import files
+from stormledger.sources.scratch import scratch_folder
 
 
 def write_bucketed(
@@ -37,6 +39,21 @@ def read_bucketed(
         return spark.table(name)
 
 
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """`materialize` a table without moving its rows, so that grouping it by `key` moves none.
+
+    Each task writes a file for each of its buckets, so this suits a key of which a task holds
+    only a few values.
+    """
+    spark = df.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(shuffle_partitions(spark), most)
+    path = files.qualified(spark, scratch_folder(spark))
+    with _catalog_name(spark) as name:
+        df.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=path)
+    return read_bucketed(spark, path, df.schema, [key], n_buckets)
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     name = f"stormledger_{uuid.uuid4().hex}"

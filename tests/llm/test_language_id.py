@@ -81,6 +81,31 @@ def test_learned_words_outside_the_head_are_not_shuffled_one_by_one(spark, frame
     assert work.rows_shuffled < n_words / 10
 
 
+def test_texts_are_not_shuffled_to_meet_their_rare_words(spark, frame):
+    texts, n_copies = [" ".join(text.split()[:3]) for _, text, _ in TRAINING] + [None, ""], 300
+    entries = materialize(learn_languages(frame(LABELLED, TRAINING), max_entries=0))
+    docs = frame(DOCS, [(None, text) for text in texts * n_copies])
+    with measured_work(spark) as work:
+        found = identify_languages(docs, entries).collect()
+    assert [row[1:] for row in found] == list(brute_force(texts)) * n_copies
+    # Each verdict moves once, to restore the order of the rows.
+    assert work.rows_shuffled < 1.5 * len(found)
+
+
+def test_unknown_words_are_scored_where_they_lie(spark, frame):
+    learned = [word for word in features(TRAINING[0][1] + TRAINING[25][1], 0) if len(word) > 3]
+    texts = [" ".join(a + joint + b for b in learned for joint in "aeio") for a in learned]
+    odd = [(7, "xq xq 漢字"), (7, "aq aq"), (None, texts[0]), (8, None), (9, "")]
+    rows = [*enumerate(texts), *odd, *odd]
+    entries = materialize(learn_languages(frame(LABELLED, TRAINING)))
+    with measured_work(spark) as work:
+        found = identify_languages(frame(DOCS, rows), entries).collect()
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [row[1:] for row in found] == list(brute_force(text for _, text in rows))
+    n_words = sum(len(text.split()) for text in texts)
+    assert work.rows_shuffled < entries.count() + n_words / 10
+
+
 @pytest.mark.parametrize("block_bytes", [1, 2**21])
 def test_scores_do_not_depend_on_blocks_or_shards(frame, set_conf, monkeypatch, block_bytes):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
