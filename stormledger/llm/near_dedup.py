@@ -114,7 +114,8 @@ def _connect(
     blocks: DataFrame, candidates: DataFrame, minhash: MinHash, block_load: int
 ) -> DataFrame:
     """Each node's `root`: from links within blocks, and then from those across a split bucket."""
-    within = _links(blocks.withColumn("group", F.col("node")), candidates, minhash)
+    needed = _without_repeated_buckets(blocks, candidates)
+    within = _links(needed.withColumn("group", F.col("node")), candidates, minhash)
     roots = connected_components(within)
     split = blocks.where("is_split").select("bucket", "node", "load")
     if split.isEmpty():
@@ -129,6 +130,24 @@ def _connect(
     return roots if across.isEmpty() else connected_components(roots.union(across))
 
 
+def _without_repeated_buckets(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Of unsplit buckets with the very same members, keep that of the earliest band.
+
+    Near copies share most of their bands, but a pair is compared only in its first shared one.
+    """
+    whole = blocks.where("NOT is_split")
+    earliest = (
+        whole.groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .groupBy("nodes")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .selectExpr("nodes[0] AS node", "buckets")
+        .join(candidates.select("node", "bands"), "node")
+        .selectExpr("get(filter(bands, band -> array_contains(buckets, band)), 0) AS bucket")
+    )
+    return whole.join(earliest, "bucket", "semi").unionByName(blocks.where("is_split"))
+
+
 def _has_mixed_bucket(members: DataFrame) -> bool:
     mixed = members.groupBy("bucket").agg(F.expr("min(group) < max(group) AS is_mixed"))
     return mixed.where("is_mixed").count() > 0

@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.llm.tasks import Batches, Columns, map_batches, runs, whole_groups
 from stormledger.operators.joins import N_ROWS, join_salted
-from stormledger.sources.scratch import materialize
+from stormledger.sources.scratch import materialize, stage
 
 # A tile's `side`: its members meet one another, or each of the left meets each of the right.
 WITHIN, LEFT, RIGHT = 0, 1, 2
@@ -28,12 +28,31 @@ def tiles_within_blocks(members: DataFrame, block_load: int) -> DataFrame:
 
     Adds `tile`, `side` and `is_split`. Where that is false, these tiles cover the whole bucket.
     """
-    shared = materialize(
-        members.groupBy("bucket")
-        .agg(F.ceil(F.sum("load") / block_load).alias("n_blocks"), F.count("*").alias(N_ROWS))
+    # A bucket's first members are all of it, or prove it crowded. Spark applies this limit before
+    # the shuffle as well, so a crowd never gathers in one task.
+    bucket = Window.partitionBy("bucket")
+    firsts = materialize(
+        members.withColumn("_place", F.row_number().over(bucket.orderBy("node")))
+        .where(F.col("_place") <= block_load + 1)
+        .withColumns({N_ROWS: F.count("*").over(bucket), "_total": F.sum("load").over(bucket)})
         .where(f"{N_ROWS} > 1")
     )
-    return join_salted(members, shared, ["bucket"], shared, "inner").selectExpr(
+    is_whole = F.greatest(N_ROWS, "_total") <= block_load
+    whole = firsts.where(is_whole).selectExpr(
+        *members.columns, "0L AS tile", f"{WITHIN} AS side", "false AS is_split"
+    )
+    crowded = stage(firsts.where(~is_whole & (F.col("_place") == 1)).select("bucket"))
+    if not crowded.n_rows:
+        return whole
+    # With nothing after it, this join is one whose skewed partitions Spark can split.
+    crowds = materialize(members.join(crowded.frame, "bucket", "semi"))
+    return whole.unionByName(_deal_into_blocks(crowds, block_load))
+
+
+def _deal_into_blocks(members: DataFrame, block_load: int) -> DataFrame:
+    n_blocks = F.ceil(F.sum("load") / block_load).alias("n_blocks")
+    sizes = materialize(members.groupBy("bucket").agg(n_blocks, F.count("*").alias(N_ROWS)))
+    return join_salted(members, sizes, ["bucket"], sizes, "inner").selectExpr(
         *members.columns,
         "pmod(xxhash64(bucket, node), n_blocks) AS tile",
         f"{WITHIN} AS side",

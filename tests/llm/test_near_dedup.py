@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stormledger.llm import tiles
 from stormledger.llm.minhash import MinHash, Shingles
 from stormledger.llm.near_dedup import find_near_duplicates
 from tests.llm.corpus import (
@@ -14,6 +15,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.work import measured_work
 
 
 def shingle_set(text: str | None) -> set[tuple]:
@@ -67,6 +69,37 @@ def test_crowds_of_copies_and_of_boilerplate_need_no_second_pass(frame, monkeypa
     assert bag(found.select("component_id")) == {(0,): 1500} | {(n,): 1 for n, _ in others}
 
 
+def test_bucket_members_are_shuffled_once_and_a_crowd_stays_complete(spark, frame, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "20k")
+    couples = [(node // 2, node, 1) for node in range(40_000)]
+    full = [(-1, node, 1) for node in range(8)]
+    heavy = [(-2, node, 4) for node in range(3)]
+    crowd = [(-3, node, 1) for node in range(10_000)]
+    alone = [(-4, 0, 1), (-5, 0, 20)]
+    members = frame("bucket long, node long, load long", couples + full + heavy + crowd + alone)
+    with measured_work(spark) as work:
+        found = tiles.tiles_within_blocks(members, block_load=8).collect()
+    assert bag(row[:3] for row in found if not row.is_split) == bag(couples + full)
+    assert bag(row[:3] for row in found if row.is_split) == bag(heavy + crowd)
+    assert max(bag((row.bucket, row.tile) for row in found).values()) < 30
+    assert work.rows_shuffled < 1.01 * members.count()
+
+
+def test_near_copies_meet_once_however_many_bands_they_share(frame, monkeypatch):
+    n_members, map_tiles = [], tiles.map_tiles
+
+    def counting(members, *args):
+        n_members.append(members.count())
+        return map_tiles(members, *args)
+
+    monkeypatch.setattr(tiles, "map_tiles", counting)
+    copies = [(number, edited(prose(number // 2, 300), number, 1)) for number in range(60)]
+    rows = copies + odd_documents()
+    found = find_near_duplicates(frame(DOCS, rows), MinHash(percent=85)).drop("digest")
+    assert bag(found) == bag(brute_force(rows, 85))
+    assert max(n_members) == len(copies)
+
+
 def test_an_empty_table(frame):
     assert find_near_duplicates(frame(DOCS, [])).collect() == []
 
