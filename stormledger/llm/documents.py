source_mix: count words and letters with cheaper patterns

Symptom: Planning a mix took 134 CPU seconds a GB, although it only measures each text once.
Evidence: The stage that counts words and letters took 62 of the 68 CPU seconds on 0.51 GB. Both of its patterns were unions of character ranges, which Java tests one after another for every character.
Fix: Match words with the built-in class \S, and list digits and punctuation singly, which makes them one table lookup. Both patterns match the same characters as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 270 -> 228 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1587 -> 819 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 206 -> 189 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,7 +9,8 @@ from stormledger.functions.names import unused_name
 from stormledger.operators.joins import N_ROWS, join_lookup
 from stormledger.sources.scratch import Measured, materialize
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# For Spark's regular expressions, in which white space is the ASCII kind: 0x09 to 0x0D, and 0x20.
+WORD_PATTERN = r"\S+"
 
 _DIGEST_BYTES = 32
 

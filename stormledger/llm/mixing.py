@@ -6,6 +6,8 @@ that is divided by its quality weight, and documents are taken in key order. A b
 thus likelier to be among them. Keys are hashes, so every run and every retry draws the same ones.
 """
 
+import re
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +23,9 @@ from stormledger.sources.scratch import materialize, stage
 
 _MIN_QUALITY = 1e-12
 
+# Java looks listed characters up in one table, whereas it would test ranges one after another.
+_NON_LETTERS = f"[{re.escape(string.digits + string.punctuation)}]+"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -50,7 +55,7 @@ def word_count() -> Column:
 
 def letter_share() -> Column:
     """A cheap quality weight: the share of a text that is no ASCII digit, symbol or punctuation."""
-    plain = F.regexp_replace(whole_text(), r"[!-@\[-`{-~]+", "")
+    plain = F.regexp_replace(whole_text(), _NON_LETTERS, "")
     return (F.octet_length(plain) + 1) / (F.octet_length(whole_text()) + 1)
 
 

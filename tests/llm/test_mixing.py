@@ -1,10 +1,11 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.llm.mixing import Recipe, mix_sources, plan_mix
+from stormledger.llm.mixing import Recipe, letter_share, mix_sources, plan_mix, word_count
 from stormledger.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.llm.corpus import bag, odd_documents, prose, with_clashing_columns
 
@@ -12,6 +13,25 @@ SOURCED = "doc_id long, text string, source string"
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
+def test_default_size_and_quality_on_every_kind_of_character(frame):
+    characters = [*map(chr, range(0x180)), *"    　﻿٣，😀"]
+    texts = [f"{c}a{c}{c}b{c}" for c in characters] + [text for _, text in odd_documents()]
+
+    def plain(text: str | None) -> tuple[int, float]:
+        data = (text or "").encode()
+        letters = re.sub(rb"[!-@\[-`{-~]", b"", data)
+        return len(data.split()), (len(letters) + 1) / (len(data) + 1)
+
+    found = frame("text string", texts).select(word_count(), letter_share()).collect()
+    assert found == list(map(plain, texts))
+
+
+@pytest.mark.parametrize("measure", [word_count, letter_share])
+def test_default_size_and_quality_avoid_slow_character_ranges(frame, measure):
+    (expression,) = frame(SOURCED, []).select(measure()).columns
+    assert not re.search(r"[^\\\s]-\S", expression)
+
+
 def test_targets_are_capped_and_the_excess_is_shared_again(frame):
     sizes = {"Z": 100, "a": 250, "é": 400, "￿": 0, "😀": 950, None: 300}
     docs = frame(SOURCED, [(n, "w " * sizes[source], source) for n, source in enumerate(sizes)])
